@@ -1 +1 @@
-SELECT * EXCLUDE (uses, keeper) FROM springs
+SELECT * EXCLUDE (altitude_m, uses, keeper) FROM springs

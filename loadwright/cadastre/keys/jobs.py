@@ -25,6 +25,7 @@ from loadwright.operators.key_space import (
 from loadwright.operators.rekeying import WORKING_KEY, rekey, translate
 from loadwright.operators.relations import distinct_keys, sole_rows, stack
 from loadwright.plans.identifiers import fill_identifiers
+from loadwright.sources.scratch import scratch_path
 from loadwright.sources.target import TargetSchema
 
 # Far above every key that the cadastre has given out.
@@ -50,7 +51,7 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_keys_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the counter at `RESTART_KEY`, then give a key to each patch and to each message."""
-    target = working_copy(spark, data_dir)
+    target = TargetSchema.create(spark, scratch_path(spark), CADASTRE)
     with target.publishing():
         target.keys.restart(RESTART_KEY)
 

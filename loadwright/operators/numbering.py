@@ -1,22 +1,20 @@
 """Consecutive keys for any number of rows, without moving them through one task.
 
-Rows lie in blocks: sorted ranges, or files. One row per block is collected to learn the block
-sizes, the counter gives one range of keys for all of them, and each task adds its block's first key
-to positions that it knows by itself. Blocks are always read from written files, so a task that is
-run again gives the same keys.
+Rows lie in blocks: sorted ranges, or files. The blocks are counted, the counter gives each a range
+of keys, and every task adds its block's offset to positions that it knows by itself. Blocks are
+always read from written files, so a task that is run again gives the same keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.counter import KeyCounter
 from loadwright.definitions import KEY
-from loadwright.operators.relations import literal_rows, lookup
+from loadwright.operators.relations import literal_rows
 from loadwright.sources.scratch import stage
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
@@ -31,7 +29,7 @@ def assign_keys(
 
     The keys do not depend on how the input is ordered or split. Tied rows get neighbouring keys.
     """
-    return _number(_sorted_blocks(rows, order_by), counter, key)
+    return _number(_with_offsets(_sorted_blocks(rows, order_by), lambda: counter), key)
 
 
 def assign_keys_as_written(files: DataFrame, counter: KeyCounter, key: str = KEY) -> DataFrame:
@@ -39,7 +37,22 @@ def assign_keys_as_written(files: DataFrame, counter: KeyCounter, key: str = KEY
     blocks = files.withColumns(
         {"_block": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index")}
     )
-    return _number(blocks, counter, key)
+    return _number(_with_offsets(blocks, lambda: counter), key)
+
+
+def assign_keys_per_schema(
+    rows: DataFrame,
+    schema: str,
+    counters: Mapping[int, KeyCounter],
+    order_by: Sequence[str],
+    key: str = KEY,
+) -> DataFrame:
+    """Like `assign_keys`, for rows bound for several schemas: the column `schema` picks the counter.
+
+    Unlike a window, this spreads the rows of one large schema over many tasks.
+    """
+    blocks = _sorted_blocks(rows, [schema, *order_by])
+    return _number(_with_offsets(blocks, counters.__getitem__, by=[schema]), key)
 
 
 def fill_missing_keys(
@@ -50,27 +63,16 @@ def fill_missing_keys(
     return rows.where(F.isnotnull(key)).unionByName(numbered)
 
 
-def number_within(rows: DataFrame, group: str, order_by: Sequence[str], column: str) -> DataFrame:
-    """Number the rows of each group from 1. Unlike a window, this splits a large group."""
-    numbered = assign_keys(rows, KeyCounter(), [group, *order_by], column)
-    starts = numbered.groupBy(group).agg(F.min(column).alias("_start"))
-    return (
-        lookup(numbered, starts, [group], null_safe=True)
-        .withColumn(column, F.col(column) - F.col("_start") + 1)
-        .drop("_start")
-    )
-
-
 def reserve_blocks(
     needs: DataFrame, counter: KeyCounter, order_by: Sequence[str], size: str = "key_count"
 ) -> DataFrame:
     """Give each row `size` consecutive keys, from `first_key` to `last_key`, without gaps."""
-    blocks = _with_first_keys(_sorted_blocks(needs, order_by), counter, F.sum(size))
+    blocks = _with_offsets(_sorted_blocks(needs, order_by), lambda: counter, size=size)
     taken = F.sum(size).over(Window.partitionBy("_block").orderBy("_position"))
     return blocks.select(
         *needs.columns,
-        (F.col("_first") + (taken - F.col(size))).alias("first_key"),
-        (F.col("_first") + (taken - 1)).alias("last_key"),
+        (F.col("_offset") + (taken - F.col(size))).alias("first_key"),
+        (F.col("_offset") + (taken - 1)).alias("last_key"),
     )
 
 
@@ -110,21 +112,27 @@ def _sorted_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _number(blocks: DataFrame, counter: KeyCounter, key: str) -> DataFrame:
-    return (
-        _with_first_keys(blocks, counter, F.count("*"))
-        .withColumn(key, F.col("_first") + F.col("_position"))
-        .drop("_block", "_position", "_first")
-    )
-
+def _with_offsets(
+    blocks: DataFrame,
+    counter_for: Callable[..., KeyCounter],
+    by: Sequence[str] = (),
+    size: str | None = None,
+) -> DataFrame:
+    """Draw the keys for each block, and add the `_offset` that turns its positions into them.
 
-def _with_first_keys(blocks: DataFrame, counter: KeyCounter, needed: Column) -> DataFrame:
-    """Add each block's first key. What is collected and broadcast is one row per block."""
-    sizes = dict(sorted(blocks.groupBy("_block").agg(needed).collect()))
-    firsts = accumulate(sizes.values(), initial=counter.take(sum(sizes.values())))
-    offsets = literal_rows(
-        blocks.sparkSession,
-        [{"_block": block, "_first": first} for block, first in zip(sizes, firsts)],
-        f"_block {blocks.schema['_block'].dataType.simpleString()}, _first bigint",
-    )
-    return blocks.join(F.broadcast(offsets), "_block")
+    What is collected and broadcast is one row per block and counter.
+    """
+    labels = [*by, "_block"]
+    needed = F.sum(size) if size else F.count("*")
+    sizes = blocks.groupBy(labels).agg(F.min("_position").alias("_offset"), needed)
+    offsets = [
+        (*owner, block, counter_for(*owner).take(count) - start)
+        for *owner, block, start, count in sorted(sizes.collect())
+    ]
+    table = literal_rows(blocks.sparkSession, offsets, sizes.select(*labels, "_offset").schema)
+    return blocks.join(F.broadcast(table), labels)
+
+
+def _number(blocks: DataFrame, key: str) -> DataFrame:
+    numbered = blocks.withColumn(key, F.col("_offset") + F.col("_position"))
+    return numbered.drop("_block", "_position", "_offset")

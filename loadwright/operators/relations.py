@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from loadwright.functions.predicates import has_null
 
@@ -81,9 +82,8 @@ def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def literal_rows(spark: SparkSession, records: Sequence[Mapping], columns: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a constant of the plan; `createDataFrame` would start Python workers."""
-    parsed = F.from_json(
-        F.lit(json.dumps(records)), f"array<struct<{columns}>>", {"mode": "FAILFAST"}
-    )
+    records = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -17,8 +17,8 @@ large share of the rows hold does not end up in one task.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from loadwright.operators.chains import supported_keys
 from loadwright.operators.merge import conflict_columns
 from loadwright.operators.rekeying import WORKING_KEY
 from loadwright.operators.relations import distinct_keys, lookup, mark_members
+from loadwright.operators.sizing import candidates, sized_for
 from loadwright.sources.parquet import ROUTE
 
 REASONS = "reasons"
@@ -62,7 +63,7 @@ class Screening:
         self._on: list[str] = []
         self._updated: list[str] = []
         self._matched = self._match_repeats = F.lit(False)
-        self._helper_names = (f"_screen_{number}" for number in count())
+        self._helper_names = (f"_screen_{number}" for number in itertools.count())
 
     @property
     def supplied(self) -> list[str]:
@@ -86,8 +87,13 @@ class Screening:
         self._sent[column], self._values[column] = by, F.col(found)
         self._resolved.add(column)
 
-    def match(self, stored: DataFrame, on: Sequence[str], protect: Sequence[str] = ()) -> list[str]:
-        """Treat rows whose unique key `on` is stored as updates. Returns that key's columns."""
+    def match(
+        self, stored: DataFrame, on: Sequence[str], protect: Sequence[str], compacted: bool = False
+    ) -> list[str]:
+        """Treat rows whose unique key `on` is stored as updates. Returns that key's columns.
+
+        A `compacted` source is known to hold each key once, so its keys need not be counted.
+        """
         self._on = on = conflict_columns(self.table, self.supplied, on)
         self.table.check_unique_key(on)
         self._updated = names_except(self.supplied, [*on, *protect])
@@ -95,12 +101,15 @@ class Screening:
         moving = set().union(*filter(self._moves, self.table.unique_keys.values()))
         if moving:
             held = (
-                lookup(stored, distinct_keys(self._select(key), on), on, "left_semi")
+                candidates(stored, self._select(key), on)
                 .groupBy(*on)
                 .agg(F.min(F.struct(*sorted(moving))).alias("_held"), F.count("*").alias("_holders"))
             )
             self._settled = self._rows = lookup(self._rows, held, key)
-        self._match_repeats, self._matched = self._count_holders(key, stored)
+        if compacted:
+            self._matched = self._is_stored(key, stored)
+        else:
+            self._match_repeats, self._matched = self._count_holders(key, stored)
         return on
 
     def check_required(self) -> None:
@@ -163,7 +172,7 @@ class Screening:
         """Refuse all rows of a batch if any is refused. Null is a batch like any other."""
         refused, failed = self._is_refused(), next(self._helper_names)
         batches = self._rows.where(refused).select(batch, F.lit(True).alias(failed)).distinct()
-        self._rows = lookup(self._rows, batches, [batch], null_safe=True)
+        self._rows = lookup(self._rows, sized_for(self._rows, batches), [batch], null_safe=True)
         self._faults[FAILED_BATCH] = F.col(failed) & ~refused
 
     def violations(self) -> DataFrame:
@@ -206,22 +215,29 @@ class Screening:
     def _count_holders(
         self, key: Mapping[str, Column], stored: DataFrame | None
     ) -> tuple[Column, Column]:
-        """Whether another source row holds a row's key, and whether a stored row does."""
-        names = list(key)
-        repeats, is_stored = next(self._helper_names), next(self._helper_names)
-        sent = self._select(key).where(~has_null(names))
-        counted = sent.groupBy(*names).agg((F.count("*") > 1).alias(repeats))
-        contested = counted.where(repeats).withColumn(is_stored, F.lit(False))
+        """Whether another source row holds a row's key, and whether a stored row does.
+
+        Only contested keys are joined back, so for a mostly sound source they can be broadcast.
+        """
+        names, sent = list(key), self._select(key)
+        holders = sent.withColumn("_sent", F.when(~has_null(names), True))
         if stored is not None:
-            # An inner join lets a small source be broadcast, so that the table is only scanned.
-            held = lookup(stored.select(*names), counted, names, "inner")
-            contested = (
-                contested.unionByName(held.withColumn(is_stored, F.lit(True)))
-                .groupBy(*names, repeats)
-                .agg(F.bool_or(is_stored).alias(is_stored))
-            )
-        self._rows = lookup(self._rows, contested, key)
-        return F.col(repeats).eqNullSafe(True), F.col(is_stored).eqNullSafe(True)
+            held = candidates(stored.select(*names), sent, names)
+            holders = holders.unionByName(held.withColumn("_sent", F.lit(False)))
+        count, only_sent = next(self._helper_names), next(self._helper_names)
+        contested = (
+            holders.groupBy(*names)
+            .agg(F.count_if("_sent").alias(count), F.bool_and("_sent").alias(only_sent))
+            .where(f"{count} > 1 OR ({count} = 1 AND NOT {only_sent})")
+        )
+        self._rows = lookup(self._rows, sized_for(self._rows, contested), key)
+        return F.zeroifnull(count) > 1, F.col(only_sent).eqNullSafe(False)
+
+    def _is_stored(self, key: Mapping[str, Column], stored: DataFrame) -> Column:
+        flag, names = next(self._helper_names), list(key)
+        held = distinct_keys(candidates(stored, self._select(key), names), names)
+        self._rows = lookup(self._rows, held.withColumn(flag, F.lit(True)), key)
+        return F.isnotnull(flag)
 
     def _inserted_value(self, column: str) -> Column:
         field = self.table[column]

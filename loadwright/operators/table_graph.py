@@ -1,8 +1,7 @@
 """The graph of references between the target tables of a catalog (see `catalog`).
 
 All schemas are handled together by repeated joins, and none has to fit into one task. References
-to tables that the catalog does not list are ignored. Only `cascade_pairs`, whose result is pairs
-of tables, ever holds more than one row per table or reference.
+to tables that the catalog does not list are ignored.
 """
 
 from __future__ import annotations
@@ -21,30 +20,13 @@ _STEPS_PER_PASS = 5
 
 
 def cascade_pairs(catalog: DataFrame) -> DataFrame:
-    """For each start table, every table that a cascading truncate empties, and at what distance.
-
-    With all distances up to n known, those up to 2n follow by going on from the pairs that are
-    exactly n apart. So the number of passes grows with the logarithm of the depth.
-    """
-    pair = ["schema_name", "start_table", "emptied_table"]
-    direct = _references(catalog).where("table_name != parent")
-    known = direct.select("schema_name", "parent", "table_name", F.lit(1)).toDF(*pair, "distance")
-    reach = 1
-    while True:
-        known, found = stage_measured(known, farthest=F.max("distance"))
-        if found["farthest"] != reach:
-            break
-        first_leg = known.where(F.col("distance") == reach).select(
-            "schema_name", "start_table", F.col("emptied_table").alias("via")
-        )
-        longer = (
-            first_leg.join(known.withColumnRenamed("start_table", "via"), ["schema_name", "via"])
-            .where("start_table != emptied_table")
-            .select(*pair, (F.col("distance") + reach).alias("distance"))
-        )
-        known = known.union(longer).groupBy(*pair).agg(F.min("distance").alias("distance"))
-        reach *= 2
-    return known.union(_tables(catalog).select(*_TABLE, "table_name", F.lit(0)))
+    """For each start table, every table that a cascading truncate empties, and at what distance."""
+    paths = _shortest_paths(_references(catalog)).where("table_name != parent")
+    return (
+        paths.select("schema_name", "parent", "table_name", "distance")
+        .union(_tables(catalog).select(*_TABLE, "table_name", F.lit(0)))
+        .toDF("schema_name", "start_table", "emptied_table", "distance")
+    )
 
 
 def load_levels(catalog: DataFrame) -> DataFrame:
@@ -80,27 +62,21 @@ def load_levels(catalog: DataFrame) -> DataFrame:
     return levels.select(*_TABLE, "parent_count", level.alias("load_level"))
 
 
-def cycle_groups(catalog: DataFrame) -> DataFrame:
+def cycle_groups(catalog: DataFrame, few_references: int = 500) -> DataFrame:
     """The tables that reach themselves, each with the first name and the size of its group.
 
-    Every table learns the first name among the tables it reaches, and among those that reach it.
-    Where the two agree, that is its group. Tables of one group learn the same two names, so a
-    reference between tables that did not is on no cycle; the search goes on without these.
+    In schemas with `few_references`, the groups are read off the paths between tables, which takes
+    few passes. The paths of a larger schema could be too many, so it is searched by spreading
+    names, which takes more passes but only one row per table. Both ways are exact.
     """
-    references = stage(_references(catalog))
-    own_parent = references.where("table_name = parent")
-    members = [own_parent.select(*_TABLE, F.col("table_name").alias("group_name"))]
-    links = references.where("table_name != parent")
-    while True:
-        names = _first_names(links)
-        ends = _with_parent(lookup(links, names, _TABLE), names.toDF(*_TABLE, "parent_names"))
-        settled = F.col("names.reached") == F.col("names.reaching")
-        alike, found = stage_measured(ends.where("names = parent_names"), open=F.count_if(~settled))
-        members.append(alike.where(settled).selectExpr(*_TABLE, "names.reached AS group_name"))
-        if not found["open"]:
-            break
-        links = alike.where(~settled).select(*_TABLE, "parent")
-    groups = union_all(members).groupBy(*_TABLE).agg(F.min("group_name").alias("group_name"))
+    references = _references(catalog)
+    counts = references.groupBy("schema_name").agg((F.count("*") > few_references).alias("many"))
+    references, found = stage_measured(
+        lookup(references, counts, ["schema_name"]), many=F.count_if("many")
+    )
+    groups = _groups_by_paths(references.where("NOT many").drop("many"))
+    if found["many"]:
+        groups = groups.unionByName(_groups_by_names(references.where("many").drop("many")))
     sizes = groups.groupBy("schema_name", "group_name").agg(F.count("*").alias("group_size"))
     return lookup(groups, sizes, ["schema_name", "group_name"])
 
@@ -120,9 +96,60 @@ def _with_parent(links: DataFrame, tables: DataFrame, *also_on: str) -> DataFram
     return lookup(links, tables, {**on, "table_name": F.col("parent")}, "inner")
 
 
+def _shortest_paths(references: DataFrame) -> DataFrame:
+    """Each table with every `parent` that it reaches along one or more references.
+
+    With all distances up to n known, those up to 2n follow by going on from the pairs that are
+    exactly n apart. So the number of passes grows with the logarithm of the depth.
+    """
+    known, reach = references.withColumn("distance", F.lit(1)), 1
+    while True:
+        known, found = stage_measured(known, farthest=F.max("distance"))
+        if found["farthest"] != reach:
+            return known
+        first_leg = known.where(F.col("distance") == reach).select(*_TABLE, "parent")
+        longer = (
+            first_leg.withColumnRenamed("parent", "via")
+            .join(known.withColumnRenamed("table_name", "via"), ["schema_name", "via"])
+            .select(*_TABLE, "parent", F.col("distance") + reach)
+        )
+        shortest = F.min("distance").alias("distance")
+        known, reach = known.union(longer).groupBy(*_TABLE, "parent").agg(shortest), 2 * reach
+
+
+def _groups_by_paths(references: DataFrame) -> DataFrame:
+    paths = _shortest_paths(references).drop("distance")
+    mutual = paths.join(_reversed(paths), paths.columns)
+    return mutual.groupBy(*_TABLE).agg(F.min("parent").alias("group_name"))
+
+
+def _groups_by_names(references: DataFrame) -> DataFrame:
+    """Every table learns the first name among those it reaches, and among those that reach it.
+
+    Where the two agree, that is its group. Tables of one group learn the same two names, so a
+    reference between tables that did not is on no cycle; the search goes on without these.
+    """
+    own_parent = references.where("table_name = parent")
+    members = [own_parent.select(*_TABLE, F.col("table_name").alias("group_name"))]
+    links = references.where("table_name != parent")
+    while True:
+        names = _first_names(links)
+        ends = _with_parent(lookup(links, names, _TABLE), names.toDF(*_TABLE, "parent_names"))
+        settled = F.col("names.reached") == F.col("names.reaching")
+        alike, found = stage_measured(ends.where("names = parent_names"), open=F.count_if(~settled))
+        members.append(alike.where(settled).selectExpr(*_TABLE, "names.reached AS group_name"))
+        if not found["open"]:
+            return union_all(members).groupBy(*_TABLE).agg(F.min("group_name").alias("group_name"))
+        links = alike.where(~settled).select(*_TABLE, "parent")
+
+
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.select("schema_name", "parent", "table_name").toDF(*_TABLE, "parent")
+
+
 def _first_names(links: DataFrame) -> DataFrame:
     """Per table on a link, `names`: the first name that it has `reached` and that is `reaching` it."""
-    backwards = links.select("schema_name", "parent", "table_name").toDF(*_TABLE, "parent")
+    backwards = _reversed(links)
     stays = links.union(backwards).withColumn("parent", F.col("table_name")).distinct()
     both_ways = stage(
         stack({"reached": links.union(stays), "reaching": backwards.union(stays)}, "direction")

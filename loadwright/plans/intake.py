@@ -18,8 +18,9 @@ from loadwright.definitions import Table
 from loadwright.operators.binding import names_except
 from loadwright.operators.merge import CHANGED, update_rows
 from loadwright.operators.numbering import assign_keys, assign_keys_as_written
-from loadwright.operators.relations import lookup, union_all
+from loadwright.operators.relations import union_all
 from loadwright.operators.screening import ROUTES, Screening
+from loadwright.operators.sizing import with_keys
 from loadwright.plans.quarantine import quarantine_part, unwrap
 from loadwright.sources.parquet import Part, counted, write_routed
 from loadwright.sources.scratch import scratch_scope
@@ -147,7 +148,7 @@ def update_stored_rows(
     unprotected_if: Column | None = None,
 ) -> int:
     """Rewrite the files that hold a matched row (see `update_rows`); return the rows changed."""
-    touched = target.withdraw(table, lambda rows: lookup(rows, updates.select(*on), on, "left_semi"))
+    touched = target.withdraw(table, lambda rows: with_keys(rows, updates.select(*on)))
     updated, changed = counted(update_rows(touched, updates, on, protect, unprotected_if), CHANGED)
     target.append(table, updated)
     return changed()

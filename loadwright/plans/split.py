@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.counter import KeyCounter
 from loadwright.definitions import SchemaDefinition, Table
-from loadwright.operators.numbering import number_within
-from loadwright.operators.relations import lookup, union_all
+from loadwright.operators.numbering import assign_keys_per_schema
+from loadwright.operators.relations import lookup
 from loadwright.sources.filesystem import list_names
 from loadwright.sources.parquet import read_parquet
 from loadwright.sources.scratch import scratch_scope
@@ -17,6 +20,7 @@ from loadwright.sources.target import TargetSchema
 
 OLD_DATASET = "old_dataset"
 OLD_KEY = "old_t_id"
+DATASET_KEY = 1
 
 
 def split_schema(source: TargetSchema, root: str) -> dict[str, DataFrame]:
@@ -32,9 +36,10 @@ def split_schema(source: TargetSchema, root: str) -> dict[str, DataFrame]:
     """
     spark, definition = source.spark, source.definition
     written: dict[str, DataFrame] = {}
+    counters = defaultdict(lambda: KeyCounter(DATASET_KEY + 1))
     for name in definition.parents_first(definition.with_dependents([definition.datasets])):
         with scratch_scope(spark):
-            rows = _renumber(source, definition[name], written)
+            rows = _renumber(source, definition[name], written, counters)
             rows.write.partitionBy(OLD_DATASET).parquet(f"{root}/tables/{name}")
         written[name] = read_parquet(spark, [f"{root}/tables/{name}"], rows.schema)
 
@@ -49,22 +54,22 @@ def split_schema(source: TargetSchema, root: str) -> dict[str, DataFrame]:
     return written
 
 
-def _renumber(source: TargetSchema, table: Table, written: dict[str, DataFrame]) -> DataFrame:
+def _renumber(
+    source: TargetSchema,
+    table: Table,
+    written: Mapping[str, DataFrame],
+    counters: Mapping[int, KeyCounter],
+) -> DataFrame:
     rows = source.read(table.name).withColumn(OLD_KEY, F.col(table.key))
-    if not written:
-        return rows.withColumns({OLD_DATASET: F.col(OLD_KEY), table.key: F.lit(1).cast("bigint")})
+    if table.name == source.definition.datasets:
+        own_key = F.lit(DATASET_KEY).cast("bigint")
+        return rows.withColumns({OLD_DATASET: F.col(OLD_KEY), table.key: own_key})
 
-    key_maps = {name: _key_map(t, source.definition[name]) for name, t in written.items()}
+    key_maps = {name: _key_map(written[name], source.definition[name]) for name in written}
     owner = next(column for column, parent in table.references.items() if parent in written)
-    owned = lookup(rows, key_maps[table.references[owner]], {"_old": F.col(owner)}, "inner")
-    owned = owned.withColumn(owner, F.col("_new")).drop("_new")
-
-    used = union_all(key_maps.values()).groupBy(OLD_DATASET).agg(F.max("_new").alias("_used"))
-    rows = (
-        lookup(number_within(owned, OLD_DATASET, [OLD_KEY], table.key), used, [OLD_DATASET])
-        .withColumn(table.key, F.col(table.key) + F.col("_used"))
-        .drop("_used")
-    )
+    rows = lookup(rows, key_maps[table.references[owner]], {"_old": F.col(owner)}, "inner")
+    rows = rows.withColumn(owner, F.col("_new")).drop("_new")
+    rows = assign_keys_per_schema(rows, OLD_DATASET, counters, [OLD_KEY], table.key)
 
     key_maps[table.name] = _key_map(rows, table)
     for field in table.fields:

@@ -87,7 +87,7 @@ def upsert_patches(
         first = F.min(SEQUENCE).alias(FIRST_PATCH)
         compacted = compact(sound_patches(sound, sequence), on, SEQUENCE, protect, [first])
         screening = Screening(compacted, sound.table, [FIRST_PATCH])
-        check_keys(target, screening, on, protect)
+        check_keys(target, screening, on, protect, compacted=True)
         intake = sort_out(target, screening, [FIRST_PATCH])
         intake = replace(intake, refusals=[*sound.refusals, *intake.refusals])
         return _apply(target, intake, on, protect, [FIRST_PATCH, *on])
@@ -119,11 +119,15 @@ def sound_patches(intake: Intake, sequence: str) -> DataFrame:
 
 
 def check_keys(
-    target: TargetSchema, screening: Screening, on: Sequence[str], protect: Sequence[str]
+    target: TargetSchema,
+    screening: Screening,
+    on: Sequence[str],
+    protect: Sequence[str],
+    compacted: bool = False,
 ) -> list[str]:
     """Match the rows and test the rules that depend on it. Returns the columns matched on."""
     stored = target.read(screening.table.name)
-    on = screening.match(stored, on, protect)
+    on = screening.match(stored, on, protect, compacted)
     screening.check_required()
     screening.check_unique(stored)
     if referrers := target.definition.referrers(screening.table.name):

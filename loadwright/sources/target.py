@@ -24,6 +24,7 @@ from loadwright.counter import KeyCounter
 from loadwright.definitions import SchemaDefinition
 from loadwright.errors import ConflictError, DefinitionError
 from loadwright.operators.key_space import highest_key
+from loadwright.operators.sizing import is_small
 from loadwright.sources import filesystem
 from loadwright.sources.parquet import Part, read_parquet, write_part
 
@@ -197,10 +198,11 @@ class TargetSchema:
         """Take out the files that hold any row which `affected` keeps, and return all their rows.
 
         The caller appends what should stay. A small change thus rewrites few files of a large table.
+        A small table is taken out whole, which is cheaper than a search and merges its files.
         """
         rows = self.read(name)
         files = touched = {_plain_path(uri) for uri in rows.inputFiles()}
-        if len(files) > 1:
+        if len(files) > 1 and not is_small(rows):
             located = affected(rows.withColumn("_file", F.col("_metadata.file_path")))
             touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
         if touched:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.relations import distinct_keys, lookup, mark_members, union_all
-from loadwright.sources.parquet import ROUTE, write_routed
+from loadwright.operators.relations import mark_members, union_all
+from loadwright.operators.sizing import candidates, with_keys
+from loadwright.sources.parquet import ROUTE, Part, write_routed
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.runner import StreamOptions, start_load
 
@@ -55,28 +56,41 @@ class ParentGate:
         return start_load(self.target, both.where(F.isnotnull(self.on)), self._load, self.options)
 
     def _load(self, increment: DataFrame) -> None:
-        target, on = self.target, [self.on]
-        # The large tables of parents are only scanned for the values that matter now.
-        asked = distinct_keys(increment.select(on).union(self.waiting.select(on)), on)
-        earlier = target.read(self.parent_table).select(on).union(self.arrived)
-        known = lookup(earlier, asked, on, "left_semi").distinct()
-        named = distinct_keys(increment.where("NOT _is_child"), on)
-        new = target.append(self._side_table("arrived"), named.join(known, on, "left_anti"))
-        known = known.union(new.rows)
-
-        woken = target.withdraw(
-            self._side_table("waiting"), lambda rows: lookup(rows, known, on, "left_semi")
+        known = self._learn_parents(increment)
+        woken = self.target.withdraw(
+            self._side_table("waiting"), lambda rows: with_keys(rows, known)
         )
         children = increment.where("_is_child").drop("_is_child").unionByName(woken)
-        routed = (
-            mark_members(children, F.col(self.on), known, "_known")
-            .withColumn(ROUTE, F.when(F.col("_known"), "released").otherwise("waiting"))
-            .drop("_known")
+        marked = mark_members(children, F.col(self.on), known, "_known")
+        released, waiting = self._split(marked, "_known")
+        self.target.attach(self._side_table("released"), released)
+        self.target.attach(self._side_table("waiting"), waiting)
+
+    def _learn_parents(self, increment: DataFrame) -> DataFrame:
+        """Note the parents that are new. Returns those known that any child may be asking for."""
+        asked = union_all([increment.select(self.on, "_is_child"), self.waiting.select(self.on)])
+        earlier = (
+            candidates(parents, asked, [self.on]).select(self.on, F.lit(True).alias("_earlier"))
+            for parents in (self.target.read(self.parent_table), self.arrived)
+        )
+        known = (
+            union_all([asked.withColumn("_earlier", F.lit(False)), *earlier])
+            .groupBy(self.on)
+            .agg(
+                F.bool_or("_earlier").alias("_was_known"),
+                F.bool_or(~F.col("_earlier")).alias("_is_asked"),
+                F.bool_or(~F.col("_is_child")).alias("_is_named"),
+            )
+            .where("_is_asked AND (_was_known OR _is_named)")
         )
-        routes = ("released", "waiting")
-        parts = write_routed(routed, target.new_folder(self.options.name), routes)
-        for purpose, part in zip(routes, parts):
-            target.attach(self._side_table(purpose), part)
+        old, new = self._split(known.select(self.on, "_was_known"), "_was_known")
+        self.target.attach(self._side_table("arrived"), new)
+        return old.rows.union(new.rows)
+
+    def _split(self, rows: DataFrame, flag: str) -> list[Part]:
+        """Write the rows for which the flag is true, and those for which it is false."""
+        routed = rows.withColumn(ROUTE, F.col(flag).cast("string")).drop(flag)
+        return write_routed(routed, self.target.new_folder(self.options.name), ["true", "false"])
 
     def _side_table(self, purpose: str) -> str:
         return f"{self.options.name}.{purpose}"

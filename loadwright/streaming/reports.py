@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.predicates import has_null
 from loadwright.operators.relations import distinct_keys, lookup, mark_members
+from loadwright.operators.sizing import with_keys
 from loadwright.sources.parquet import read_parquet
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.runner import StreamOptions, start_load
@@ -45,7 +46,7 @@ def watch_repeated_keys(
 
     def load(updated: DataFrame) -> None:
         keys = updated.select(*on)
-        touched = target.withdraw(report, lambda rows: lookup(rows, keys, on, "left_semi"))
+        touched = target.withdraw(report, lambda rows: with_keys(rows, keys))
         target.append(report, lookup(touched, keys, on, "left_anti").unionByName(updated))
 
     return start_load(target, findings, load, options)

@@ -22,6 +22,7 @@ from loadwright.operators.merge import conflict_columns
 from loadwright.operators.patches import compact, sequence_if_set
 from loadwright.operators.relations import lookup, union_all
 from loadwright.operators.screening import Screening
+from loadwright.operators.sizing import with_keys
 from loadwright.plans.intake import (
     BY_NAME,
     Binding,
@@ -61,7 +62,7 @@ def upsert_stream(
 
         compacted = compact(sound_patches(sound, sequence), key, SEQUENCE, protect, history.stamps())
         screening = Screening(compacted, sound.table, history.columns)
-        check_keys(target, screening, key, protect)
+        check_keys(target, screening, key, protect, compacted=True)
         intake = sort_out(target, screening, history.columns)
 
         earlier = history.record(intake)
@@ -109,7 +110,7 @@ class _PatchHistory:
     def news(self, intake: Intake, earlier: DataFrame) -> DataFrame:
         """The matched rows, without the values that a later patch has replaced already."""
         rows = intake.matched.rows
-        before = self._fold(lookup(earlier, rows.select(*self.on), self.on, "left_semi"))
+        before = self._fold(with_keys(earlier, rows.select(*self.on)))
         before = before.select(*self.on, F.struct(*self.columns, _INSERTED).alias("_before"))
         past = F.col("_before")
         current = {
