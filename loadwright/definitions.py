@@ -65,6 +65,8 @@ class Table:
         key_columns = {column for columns in self.unique_keys.values() for column in columns}
         if unknown := key_columns - set(self.columns):
             raise DefinitionError(f"{self.name} lacks its key columns {sorted(unknown)}")
+        if self.key and self[self.key].type.lower() not in ("bigint", "long"):
+            raise DefinitionError(f"the surrogate key of {self.name} must be a bigint")
 
     @classmethod
     def from_schema(cls, name: str, schema: StructType) -> Table:

@@ -11,12 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from loadwright.operators.relations import distinct_keys, lookup
 from loadwright.sources.scratch import stage
 
 # From this ratio of table to source on, another pass over the source pays for itself.
 _LOPSIDED = 8
+# Types whose values come back unchanged from text, in any time zone.
+_EXACT_AS_TEXT = (IntegralType, DecimalType, StringType, DateType, TimestampNTZType)
 
 
 def sized_for(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -36,11 +39,8 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
     The range of the keys reaches the Parquet scan, which skips the row groups outside it.
     """
-    if not is_small(stored):
-        for column in keys.columns:
-            low, high = (keys.agg(bound(column)).scalar() for bound in (F.min, F.max))
-            stored = stored.where(F.col(column).between(low, high))
-    return lookup(stored, keys, keys.columns, "left_semi")
+    scanned = stored if is_small(stored) else _within_range(stored, keys)
+    return lookup(scanned, keys, keys.columns, "left_semi")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -49,6 +49,19 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= max(settings.autoBroadcastJoinThreshold(), 0)
 
 
+def _within_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Filter by literal bounds: Spark does not push a minimum and a maximum subquery down."""
+    fields = [field for field in keys.schema if isinstance(field.dataType, _EXACT_AS_TEXT)]
+    ranges = (
+        F.array(F.min(field.name), F.max(field.name)).cast("array<string>").cast("array<binary>")
+        for field in fields
+    )
+    for field, bounds in zip(fields, keys.select(*ranges).first() or ()):
+        low, high = (F.lit(bound).cast("string").cast(field.dataType) for bound in bounds)
+        stored = stored.where(F.col(field.name).between(low, high))
+    return stored
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the first input of the plan, and so without the tables that are looked up."""
     first_input = rows._jdf.queryExecution().analyzed().collectLeaves().head()

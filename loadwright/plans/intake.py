@@ -57,6 +57,10 @@ class LoadResult:
     refused: int
     _refusals: Sequence[Part] = field(repr=False, compare=False)
 
+    def __str__(self) -> str:
+        counts = ("inserted", "matched", "changed", "refused")
+        return ", ".join(f"{getattr(self, name)} {name}" for name in counts)
+
     @property
     def refused_rows(self) -> DataFrame:
         """The rows that this load put into quarantine."""

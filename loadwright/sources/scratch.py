@@ -58,7 +58,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return read_parquet(spark or rows.sparkSession, [path], rows.schema)
 
 
-def stage_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `stage`, with aggregates that are computed during the write."""
     path = scratch_path(rows.sparkSession)
     measured = write_measured(rows, path, metrics)

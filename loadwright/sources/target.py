@@ -34,8 +34,8 @@ _RECORDS = "_published"
 @dataclass
 class _State:
     paths: dict[str, list[str]]
-    # Tables whose keys the counter has yet to be moved past.
-    uncounted: list[str]
+    # Paths, by table, whose keys the counter has yet to be moved past.
+    uncounted: dict[str, list[str]] = field(default_factory=dict)
     side_schemas: dict[str, dict] = field(default_factory=dict)
     progress: dict[str, object] = field(default_factory=dict)
     keys: KeyCounter = field(default_factory=KeyCounter)
@@ -78,7 +78,8 @@ class TargetSchema:
         paths = {name: [] for name in definition.names}
         for name, path in (existing or {}).items():
             paths[definition[name].name].append(filesystem.qualified(spark, path))
-        target = cls(spark, root, definition, _State(paths, uncounted=list(existing or {})))
+        target = cls(spark, root, definition, _State(paths))
+        target.restart_keys()
         target._publish()
         return target
 
@@ -123,7 +124,7 @@ class TargetSchema:
 
     def obsolete_files(self) -> list[str]:
         """Data files below the root that no table uses, for a retention job to remove."""
-        used = {path for paths in self._state.paths.values() for path in paths}
+        used = set().union(*self._state.paths.values(), *self._state.uncounted.values())
         return [
             file
             for file in filesystem.walk_files(self.spark, self.root)
@@ -133,10 +134,10 @@ class TargetSchema:
     @property
     def keys(self) -> KeyCounter:
         """The counter of all tables. Rows that no load brought in are scanned on its first use."""
-        keyed = [name for name in self._state.uncounted if self.definition[name].key]
-        if keyed:
-            self._state.keys.advance_past(highest_key(map(self.read_keys, keyed)))
-        self._state.uncounted = []
+        if uncounted := self._state.uncounted.items():
+            keys = (self._read(t, paths).select(self.definition[t].key) for t, paths in uncounted)
+            self._state.keys.advance_past(highest_key(keys))
+            self._state.uncounted = {}
         return self._state.keys
 
     @property
@@ -167,7 +168,11 @@ class TargetSchema:
     def restart_keys(self) -> None:
         """Restart the counter at 1, or right after the highest key that is still stored."""
         self._state.keys.restart()
-        self._state.uncounted = [name for name in self.definition.names if self._state.paths[name]]
+        self._state.uncounted = {
+            table.name: list(paths)
+            for table in self.definition.tables
+            if table.key and (paths := self._state.paths[table.name])
+        }
 
     def add_side_table(self, name: str, schema: StructType) -> None:
         """Declare a side table, unless it exists."""
