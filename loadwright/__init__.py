@@ -9,7 +9,12 @@ from loadwright.plans.insert import insert, report_violations, retry_refused, tr
 from loadwright.plans.intake import Binding, LoadResult
 from loadwright.plans.natural_transfer import transfer_by_natural_keys
 from loadwright.plans.quarantine import read_quarantine
-from loadwright.plans.registry import register_baskets, register_datasets, reset_schema
+from loadwright.plans.registry import (
+    refused_entries,
+    register_baskets,
+    register_datasets,
+    reset_schema,
+)
 from loadwright.plans.removal import purge, remove_orphans, replace_groups, truncate
 from loadwright.plans.split import split_schema
 from loadwright.plans.transfer import Model, transfer
@@ -45,6 +50,7 @@ __all__ = [
     "purge",
     "read_quarantine",
     "read_report",
+    "refused_entries",
     "register_baskets",
     "register_datasets",
     "registry_tables",

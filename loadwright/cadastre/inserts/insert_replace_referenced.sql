@@ -21,5 +21,6 @@ WITH sent_springs AS (
         NOT EXISTS (FROM orphans) AS is_replaced
     FROM basket_registry b
 )
-SELECT * EXCLUDE (is_replaced), if(is_replaced, rows_offered, rows_before) AS rows_after, is_replaced
+SELECT * EXCLUDE (is_replaced), if(is_replaced, rows_offered, rows_before) AS rows_after,
+    is_replaced
 FROM counts

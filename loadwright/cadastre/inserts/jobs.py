@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.cadastre.tables import MESSAGES, SPRING_BY_NUMBER, SPRING_KEY, read, working_copy
+from loadwright.cadastre.tables import (
+    MESSAGES,
+    SPRING_BY_NUMBER,
+    SPRING_KEY,
+    SPRINGS,
+    read,
+    working_copy,
+)
 from loadwright.definitions import BASKETS, Field, Table
 from loadwright.operators.relations import lookup, stack, union_all
-from loadwright.operators.screening import FAILED_BATCH, REASONS
+from loadwright.operators.rules import FAILED_BATCH
+from loadwright.operators.screening import REASONS
 from loadwright.plans.insert import insert, report_violations, retry_refused, try_replace
 from loadwright.plans.intake import Binding
 from loadwright.plans.quarantine import read_quarantine
@@ -38,6 +47,22 @@ def insert_with_generated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read("readings")
 
 
+def insert_self_referencing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the spring model under the added rule that `feeds` must find its spring.
+
+    A spring that feeds a refused one is refused too, however long the chain. One row per row of the
+    model, with its `reasons`, which are '' if it was loaded.
+    """
+    strict = replace(SPRINGS, fields=[replace(field, enforced=True) for field in SPRINGS.fields])
+    target = working_copy(spark, data_dir, strict)
+    before = target.snapshot()
+    result = insert(target, "springs", read(spark, data_dir, "spring_mirror"))
+
+    columns = ["t_id", "spring_no", "feeds", REASONS]
+    loaded = target.read_since(before, "springs").where("is_new").withColumn(REASONS, F.lit(""))
+    return loaded.select(columns).union(result.refused_rows.select(columns))
+
+
 def insert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the reading model as one strict load per origin; account for each load."""
     target = working_copy(spark, data_dir)
@@ -59,7 +84,7 @@ def insert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_replace_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the springs unless a reading would lose its spring; show per basket what is at stake."""
+    """Replace the springs unless a reading would be orphaned; show what is at stake per basket."""
     target = working_copy(spark, data_dir)
     stored = target.read("springs")
     attempt = try_replace(target, "springs", read(spark, data_dir, "spring_mirror"))
@@ -68,7 +93,9 @@ def insert_replace_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             stored.selectExpr("t_basket", "1 AS rows_before"),
             attempt.offered.selectExpr("t_basket", "1 AS rows_offered"),
-            attempt.lost.selectExpr("t_basket", "1 AS lost_springs", "orphans AS orphaned_readings"),
+            attempt.lost.selectExpr(
+                "t_basket", "1 AS lost_springs", "orphans AS orphaned_readings"
+            ),
             target.read("springs").selectExpr("t_basket", "1 AS rows_after"),
         ]
     )

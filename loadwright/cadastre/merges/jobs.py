@@ -16,7 +16,7 @@ _PATCHED = ["t_basket", "spring_name", "flow_lpm", "in_use", "note"]
 
 
 def upsert_whole_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the model's geometries, lists and structs into the springs', each whole or not at all."""
+    """Merge the model's geometries, lists and structs into the springs; each is taken whole."""
     columns = ["t_id", "geom", "uses", "keeper"]
     model = sole_rows(read(spark, data_dir, "spring_mirror").select(columns), ["t_id"])
     return merge_rows(read(spark, data_dir, "springs").select(columns), model, ["t_id"])
@@ -24,7 +24,7 @@ def upsert_whole_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_keep_on_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The springs as they would be with all patches taken on trust; "no news" erases nothing."""
-    patches = _numbered_patches(spark, data_dir).select(*SPRING_KEY, "patch_no", *_PATCHED)
+    patches = _numbered_patches(spark, data_dir, *_PATCHED)
     stored = read(spark, data_dir, "springs").select(*SPRING_KEY, *_PATCHED)
     return merge_rows(stored, compact(patches, SPRING_KEY, "patch_no"), SPRING_KEY)
 
@@ -74,8 +74,8 @@ def upsert_column_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch log as one row per spring, with how many patches went into it and the last one."""
-    patches = _numbered_patches(spark, data_dir).select(*SPRING_KEY, "patch_no", *_PATCHED, "origin")
-    tally = [F.count("*").alias("patch_count"), F.max("patch_no").alias("last_patch_no")]
+    patches = _numbered_patches(spark, data_dir, *_PATCHED, "origin")
+    tally = {"patch_count": F.count("*"), "last_patch_no": F.max("patch_no")}
     return compact(patches.distinct(), SPRING_KEY, "patch_no", protect=["origin"], extra=tally)
 
 
@@ -90,5 +90,6 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _numbered_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "spring_patches").where(F.isnotnull("spring_no"))
+def _numbered_patches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    patches = read(spark, data_dir, "spring_patches").where(F.isnotnull("spring_no"))
+    return patches.select(*SPRING_KEY, "patch_no", *columns)

@@ -6,7 +6,8 @@ WITH model AS (
     SELECT spring_no, holders, s.t_id IS NOT NULL AS is_stored,
         concat_ws(',',
             if(coalesce(m.t_basket <> s.t_basket, m.t_basket IS NOT NULL), 't_basket', NULL),
-            if(coalesce(m.spring_name <> s.spring_name, m.spring_name IS NOT NULL), 'spring_name', NULL),
+            if(coalesce(m.spring_name <> s.spring_name, m.spring_name IS NOT NULL),
+                'spring_name', NULL),
             if(coalesce(m.kind <> s.kind, m.kind IS NOT NULL), 'kind', NULL),
             if(coalesce(m.flow_lpm <> s.flow_lpm, m.flow_lpm IS NOT NULL), 'flow_lpm', NULL),
             if(coalesce(m.note <> s.note, m.note IS NOT NULL), 'note', NULL)

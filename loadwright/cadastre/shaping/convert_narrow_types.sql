@@ -2,7 +2,8 @@ WITH converted AS (
     SELECT *,
         try_cast(round_even(altitude_m, 0) AS SMALLINT) AS altitude,
         try_cast(round(flow_lpm, 2) AS DECIMAL(6, 2)) AS flow,
-        if(replace(substr(spring_name, 61), ' ', '') = '', left(spring_name, 60), NULL) AS short_name
+        if(replace(substr(spring_name, 61), ' ', '') = '', left(spring_name, 60), NULL)
+            AS short_name
     FROM spring_mirror
 )
 SELECT t_id, altitude AS altitude_m, flow AS flow_lpm, short_name AS spring_name,

@@ -26,6 +26,7 @@ from loadwright.definitions import BASKETS, Field, Table
 from loadwright.functions.predicates import first_label
 from loadwright.operators.relations import stack
 from loadwright.plans.intake import Binding
+from loadwright.sources.target import TargetSchema
 from loadwright.streaming.append import append_stream
 from loadwright.streaming.parents_first import ParentGate
 from loadwright.streaming.replay import replay
@@ -41,45 +42,45 @@ REPORTED_READINGS = Table(
 
 
 def stream_append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each sound message once to `REPORTED_READINGS`, with a key from the schema's counter."""
-    target, table = working_copy(spark, data_dir, REPORTED_READINGS), REPORTED_READINGS.name
-    options = StreamOptions("append_feed")
+    """Append each sound message once to `REPORTED_READINGS`, with a key from the counter."""
+    table, options = REPORTED_READINGS.name, StreamOptions("append_feed")
     binding = Binding(unstored=["sent_at"], parents_by=SPRING_BY_NUMBER)
 
-    def start(feed: DataFrame) -> StreamingQuery:
+    def start(target: TargetSchema, feed: DataFrame) -> StreamingQuery:
         return append_stream(target, table, feed, "message_no", options, binding=binding)
 
-    replay(start, read(spark, data_dir, "reading_feed"))
-    return target.read(table)
+    before = working_copy(spark, data_dir, REPORTED_READINGS)
+    return replay(before, start, read(spark, data_dir, "reading_feed")).read(table)
 
 
 def stream_upsert_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the springs current from their patches; a spring keeps the origin it came with."""
-    target, options = working_copy(spark, data_dir), StreamOptions("upsert_patches")
-    first_new_key = target.keys.next_key
+    options = StreamOptions("upsert_patches")
 
-    def start(patches: DataFrame) -> StreamingQuery:
+    def start(target: TargetSchema, patches: DataFrame) -> StreamingQuery:
         return upsert_stream(
             target, "springs", patches, SPRING_KEY, "patch_no", options, "origin", binding=PATCHES
         )
 
-    replay(start, read(spark, data_dir, "spring_patches"))
-    return patched_springs(target, first_new_key)
+    before = working_copy(spark, data_dir)
+    first_new_key = before.keys.next_key
+    after = replay(before, start, read(spark, data_dir, "spring_patches"))
+    return patched_springs(after, first_new_key)
 
 
 def stream_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply new measurements and corrections to the readings; `stored_t_id` is null for new rows."""
-    target, options = working_copy(spark, data_dir), StreamOptions("upsert_feed")
-    first_new_key = target.keys.next_key
+    """Apply new measurements and corrections to the readings; new rows have no `stored_t_id`."""
+    options = StreamOptions("upsert_feed")
 
-    def start(feed: DataFrame) -> StreamingQuery:
+    def start(target: TargetSchema, feed: DataFrame) -> StreamingQuery:
         return upsert_stream(
             target, "readings", feed, READING_KEY, "message_no", options, "origin", binding=MESSAGES
         )
 
-    replay(start, read(spark, data_dir, "reading_feed"))
-    stored_key = F.when(F.col("t_id") < first_new_key, F.col("t_id"))
-    return target.read("readings").withColumn("stored_t_id", stored_key)
+    before = working_copy(spark, data_dir)
+    stored_key = F.when(F.col("t_id") < before.keys.next_key, F.col("t_id"))
+    after = replay(before, start, read(spark, data_dir, "reading_feed"))
+    return after.read("readings").withColumn("stored_t_id", stored_key)
 
 
 def stream_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +88,16 @@ def stream_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per cadastre number of the feed, with its released and its waiting messages.
     """
-    target = working_copy(spark, data_dir)
-    gate = ParentGate(target, "springs", "spring_no", StreamOptions("feed_gate"))
-    baskets = target.read_keys(BASKETS).toDF("t_basket")
 
-    def start(patches: DataFrame, feed: DataFrame) -> StreamingQuery:
-        return gate.start(patches.join(baskets, "t_basket", "left_semi"), feed, "message_no")
+    def open_gate(target: TargetSchema) -> ParentGate:
+        return ParentGate(target, "springs", "spring_no", StreamOptions("feed_gate"))
 
-    replay(start, read(spark, data_dir, "spring_patches"), read(spark, data_dir, "reading_feed"))
+    def start(target: TargetSchema, patches: DataFrame, feed: DataFrame) -> StreamingQuery:
+        placed = patches.join(target.read_keys(BASKETS).toDF("t_basket"), "t_basket", "left_semi")
+        return open_gate(target).start(placed, feed, "message_no")
+
+    sources = read(spark, data_dir, "spring_patches"), read(spark, data_dir, "reading_feed")
+    gate = open_gate(replay(working_copy(spark, data_dir), start, *sources))
 
     places = {"released": gate.released, "waiting": gate.waiting, "arrived": gate.arrived}
     known_from = {"patch": F.col("arrived") > 0, "stored": F.col("released") > 0}
@@ -114,24 +117,24 @@ def stream_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that arrive in more than one message; a redelivery is no finding."""
-    target, options = working_copy(spark, data_dir), StreamOptions("repeated_measurements")
+    options = StreamOptions("repeated_measurements")
 
-    def start(feed: DataFrame) -> StreamingQuery:
+    def start(target: TargetSchema, feed: DataFrame) -> StreamingQuery:
         return watch_repeated_keys(target, feed, MESSAGE_KEY, "message_no", options)
 
-    replay(start, read(spark, data_dir, "reading_feed"))
-    return read_report(target, options)
+    after = replay(working_copy(spark, data_dir), start, read(spark, data_dir, "reading_feed"))
+    return read_report(after, options)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and sender, the rows of the feed and those that lack a value or a known spring."""
-    target, options = working_copy(spark, data_dir), StreamOptions("feed_monitor")
+    options, by = StreamOptions("feed_monitor"), ["sent_on", "origin"]
 
-    def start(feed: DataFrame) -> StreamingQuery:
-        dated, by = feed.withColumn("sent_on", F.col("sent_at").cast("date")), ["sent_on", "origin"]
+    def start(target: TargetSchema, feed: DataFrame) -> StreamingQuery:
+        dated = feed.withColumn("sent_on", F.col("sent_at").cast("date"))
         return watch_violations(
             target, "readings", dated, by, "message_no", options, parents_by=SPRING_BY_NUMBER
         )
 
-    replay(start, read(spark, data_dir, "reading_feed"))
-    return read_report(target, options)
+    after = replay(working_copy(spark, data_dir), start, read(spark, data_dir, "reading_feed"))
+    return read_report(after, options)

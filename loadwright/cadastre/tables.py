@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.definitions import BASKETS, DATASETS, KEY, Field, SchemaDefinition, Table, registry_tables
+from loadwright.definitions import (
+    BASKETS,
+    DATASETS,
+    KEY,
+    Field,
+    SchemaDefinition,
+    Table,
+    registry_tables,
+)
 from loadwright.operators.registry_config import BASKET_ENTRY, DATASET_ENTRY, RegistryConfig
 from loadwright.plans.intake import Binding
 from loadwright.sources.parquet import read_parquet
@@ -122,9 +130,13 @@ def read_config(spark: SparkSession, data_dir: str) -> RegistryConfig:
     )
 
 
-def working_copy(spark: SparkSession, data_dir: str, *new_tables: Table) -> TargetSchema:
-    """A target of its own that starts as the stored cadastre. No data is copied to make it."""
-    definition = SchemaDefinition([*CADASTRE.tables, *new_tables])
+def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TargetSchema:
+    """A target of its own that starts as the stored cadastre. No data is copied to make it.
+
+    `tables` are added to the cadastre's definition, or replace the tables of their names.
+    """
+    by_name = {table.name: table for table in (*CADASTRE.tables, *tables)}
+    definition = SchemaDefinition(list(by_name.values()))
     stored = {name: _path(data_dir, name) for name in CADASTRE.names}
     return TargetSchema.create(spark, scratch_path(spark), definition, stored)
 

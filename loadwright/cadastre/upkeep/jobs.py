@@ -62,7 +62,8 @@ def replace_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_retired_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the datasets and baskets that are no longer configured; list every row that goes."""
     target, config = working_copy(spark, data_dir), read_config(spark, data_dir)
-    purge(target, {DATASETS: config.datasets.select("t_id"), BASKETS: config.baskets.select("t_id")})
+    configured = {DATASETS: config.datasets.select("t_id"), BASKETS: config.baskets.select("t_id")}
+    purge(target, keep=configured)
     return stack(
         {
             name: read_quarantine(target, name).select("t_id", parent_id(name))

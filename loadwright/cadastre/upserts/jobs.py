@@ -16,7 +16,7 @@ from loadwright.cadastre.tables import (
 )
 from loadwright.operators.binding import names_except
 from loadwright.operators.relations import union_all
-from loadwright.plans.upsert import upsert, upsert_patches
+from loadwright.plans.upsert import failed_batches, upsert, upsert_patches
 from loadwright.sources.target import TargetSchema
 
 
@@ -77,19 +77,26 @@ def upsert_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the backlog of patch deliveries in order; a delivery with a bad row fails whole."""
+    """Apply the backlog of patch deliveries in order; a delivery with a bad row fails whole.
+
+    The failed deliveries and their reasons are reported in a side table of the springs.
+    """
     target = working_copy(spark, data_dir)
     first_new_key = target.keys.next_key
-    upsert_patches(
-        target,
-        "springs",
-        read(spark, data_dir, "spring_patches"),
-        SPRING_KEY,
-        sequence="batch_no",
-        protect="origin",
-        binding=PATCHES,
-        strict_batches=True,
-    )
+    with target.publishing():
+        result = upsert_patches(
+            target,
+            "springs",
+            read(spark, data_dir, "spring_patches"),
+            SPRING_KEY,
+            sequence="batch_no",
+            protect="origin",
+            binding=PATCHES,
+            strict_batches=True,
+        )
+        report = failed_batches(result.refused_rows, "batch_no")
+        target.add_side_table("springs.failed_batches", report.schema)
+        target.append("springs.failed_batches", report)
     return patched_springs(target, first_new_key)
 
 

@@ -14,7 +14,7 @@ from loadwright.errors import LoadError
 from loadwright.operators.key_space import high_water_marks
 from loadwright.plans.intake import LoadResult
 from loadwright.plans.quarantine import read_quarantine
-from loadwright.plans.registry import reset_schema
+from loadwright.plans.registry import refused_entries, reset_schema
 from loadwright.plans.transfer import transfer
 from loadwright.project import Project
 from loadwright.session import build_session
@@ -43,13 +43,15 @@ def _transfer(options: argparse.Namespace) -> None:
 def _reset(options: argparse.Namespace) -> None:
     """Empty a project's target and seed its registries."""
     project = _project(options)
-    _print_results(reset_schema(project.target(), project.config()))
+    target = project.target()
+    _print_results(reset_schema(target, project.config()))
+    refused_entries(target).show(truncate=False)
 
 
 def _status(options: argparse.Namespace) -> None:
     """Show the rows and highest key of each table, and the counter's next key."""
     target = _project(options).target()
-    keys = {table.name: target.read_keys(table.name) for table in target.definition.tables if table.key}
+    keys = {t.name: target.read_keys(t.name) for t in target.definition.tables if t.key}
     high_water_marks(keys).orderBy("table_name").drop("next_key").show(len(keys) + 1, False)
     print(f"next key: {target.keys.next_key}")
 
@@ -63,7 +65,8 @@ def _export(options: argparse.Namespace) -> None:
 
 def _cadastre(options: argparse.Namespace) -> None:
     """Run a job of the spring cadastre on a folder of Parquet tables."""
-    _output(all_jobs()[options.job](build_session(options.master), options.data_dir), options.output)
+    job = all_jobs()[options.job]
+    _output(job(build_session(options.master), options.data_dir), options.output)
 
 
 def _jobs(options: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.definitions import Table
+from loadwright.definitions import Field, Table
 from loadwright.errors import BindingError
 from loadwright.functions.conversion import convert, is_misfit, limit_length, same_type
 from loadwright.functions.predicates import all_labels
@@ -56,11 +56,15 @@ def convert_columns(
     return values, misfits
 
 
+def default_of(field: Field) -> Column:
+    return F.lit(field.default).cast(field.type)
+
+
 def with_defaults(table: Table, values: Mapping[str, Column]) -> list[Column]:
     """All columns of the table. A default fills an omitted column, never a supplied null."""
     return [
-        (values[f.name] if f.name in values else F.lit(f.default).cast(f.type)).alias(f.name)
-        for f in table.fields
+        (values[field.name] if field.name in values else default_of(field)).alias(field.name)
+        for field in table.fields
     ]
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from loadwright.operators.relations import collapse_keys, lookup, mark_members, union_all
 from loadwright.sources.scratch import stage, stage_measured
 
+_POINTERS_PER_PASS = 4
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """The `root` that each row's chain of parents ends in, and its `depth` below that root.
@@ -17,8 +19,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     `links` has a unique `key`, a `parent` that is null or one of the keys, and a `mark`. Each row
     of the result has the `mark` of its root. Rows whose chain runs into a loop are left out.
 
-    Every pass lets a row take over the pointer of the row that it points to, which doubles its
-    reach: a chain of a million rows takes twenty passes. Only unfinished rows are written again.
+    Each row points as far up its chain as is known. A pass follows four such pointers in a row,
+    which quadruples their reach: a chain of a million rows takes ten passes. Only unfinished rows
+    are written again.
     """
     is_root = F.isnull("parent")
     state = links.select(
@@ -28,22 +31,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
         "mark",
         is_root.alias("done"),
     )
-    finished = []
+    finished, reach = [], 1
     while True:
-        state, rows = stage_measured(state, done=F.count_if("done"), all=F.count("*"))
-        everything = union_all([*finished, state])
+        state, found = stage_measured(
+            state,
+            unfinished=F.count_if(~F.col("done")),
+            deepest=F.max(F.when(F.col("done"), F.col("depth")).otherwise(-1)),
+        )
+        pointers = union_all([*finished, state]).select("key", F.struct("*").alias("ahead"))
         finished.append(state.where("done"))
-        # Depths have no holes, so once a pass finishes no row, the rest hang on loops.
-        if rows["done"] in (0, rows["all"]):
+        # All rows less than `reach` deep are done. If none is at the edge, none lies beyond it.
+        if not found["unfinished"] or found["deepest"] < reach - 1:
             return union_all(finished).drop("done")
-        ahead = everything.select("key", F.struct("root", "depth", "mark", "done").alias("ahead"))
-        state = lookup(state.where("NOT done"), ahead, {"key": F.col("root")}, "inner").select(
-            "key",
-            "ahead.root",
-            (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-            "ahead.mark",
-            "ahead.done",
-        )
+        state, reach = state.where("NOT done"), reach * _POINTERS_PER_PASS
+        for _ in range(_POINTERS_PER_PASS - 1):
+            state = lookup(state, pointers, {"key": F.col("root")}, "inner").selectExpr(
+                "key", "ahead.root", "depth + ahead.depth AS depth", "ahead.mark", "ahead.done"
+            )
 
 
 def load_waves(rows: DataFrame, key: str, parent: str) -> DataFrame:

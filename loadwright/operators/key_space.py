@@ -57,7 +57,7 @@ def unused_ranges(keys: Iterable[DataFrame]) -> DataFrame:
 
 
 def shared_keys(stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys that several tables hold, or would hold once the `incoming` keys are loaded into them."""
+    """Keys that several tables hold, or would hold once the `incoming` keys are loaded."""
     names = sorted({*stored, *incoming})
     holders = union_all(
         rows.toDF(KEY).select(

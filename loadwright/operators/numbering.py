@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.counter import KeyCounter
@@ -47,7 +47,7 @@ def assign_keys_per_schema(
     order_by: Sequence[str],
     key: str = KEY,
 ) -> DataFrame:
-    """Like `assign_keys`, for rows bound for several schemas: the column `schema` picks the counter.
+    """Like `assign_keys`, for rows of several schemas: the column `schema` picks the counter.
 
     Unlike a window, this spreads the rows of one large schema over many tasks.
     """

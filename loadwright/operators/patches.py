@@ -6,7 +6,7 @@ number are copies and count once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def compact(
     on: Sequence[str],
     sequence: str,
     protect: Sequence[str] = (),
-    extra: Sequence[Column] = (),
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key that, upserted once, has the effect of all its patches in order.
 
@@ -43,7 +43,7 @@ def compact(
     ]
     return (
         patches.groupBy(*on, F.when(has_null(on), F.col(sequence)).alias("_alone"))
-        .agg(*values, *extra)
+        .agg(*values, *(value.alias(name) for name, value in (extra or {}).items()))
         .drop("_alone")
     )
 

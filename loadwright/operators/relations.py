@@ -26,19 +26,20 @@ def lookup(
     The result has the columns of `rows` and the table's other columns.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the
-    partition of a hot key over many tasks, but only if both sides come straight from a shuffle.
-    A table that was just grouped by the same key would skip its shuffle and so prevent the split.
-    Passing its keys through a generator makes Spark forget how it is partitioned.
+    partition of a hot key over many tasks, but only if no step before or after the join shares its
+    shuffle, as a grouping by the same key would. So both sides are joined on copies of their keys,
+    made by a generator, which Spark cannot trace back to the originals.
     """
-    probes = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
-    hidden = {name: f"_lookup_{name}" for name in probes}
-    keys = F.struct(*(F.col(name).alias(alias) for name, alias in hidden.items()))
-    side = table.select(F.inline(F.array(keys)), *(c for c in table.columns if c not in probes))
-    condition = [
-        probe.eqNullSafe(F.col(hidden[name])) if null_safe else probe == F.col(hidden[name])
-        for name, probe in probes.items()
-    ]
-    return rows.join(side, condition, how).drop(*hidden.values())
+    probes = list(on.values()) if isinstance(on, Mapping) else list(on)
+    left, right = ([f"_{side}_{index}" for index in range(len(on))] for side in ("probe", "build"))
+    equal = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"{a} {equal} {b}" for a, b in zip(left, right)))
+    payload = [column for column in table.columns if column not in on]
+    return (
+        rows.select("*", _copies(probes, left))
+        .join(table.select(*payload, _copies(list(on), right)), condition, how)
+        .drop(*left, *right)
+    )
 
 
 def mark_members(rows: DataFrame, value: Column, members: DataFrame, flag: str) -> DataFrame:
@@ -87,3 +88,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     records = json.dumps([dict(zip(schema.names, row)) for row in rows])
     parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _copies(keys: Sequence[Column | str], names: Sequence[str]) -> Column:
+    return F.inline(F.array(F.struct(*keys))).alias(*names)

@@ -1,74 +1,54 @@
-"""Testing incoming rows against the rules of their target table.
+"""A source on its way into a table: what each row would write, and why it may be refused.
 
-Every rule is tested on its own against the whole source, so a row is refused with all its reasons,
-and of several rows with one key none wins:
-
-    null_required       a required column is null
-    repeated_<key>      another source row holds this unique key
-    stored_<key>        the table already holds this unique key
-    referenced_<key>    an update would change a surrogate key that child rows refer to
-    misfit_<column>     the value does not fit the column's type or length
-    unknown_<column>    the reference finds no parent
-    failed_batch        the row is sound, but another row of its batch is not
-
-Keys are counted by aggregation and joined back with `lookup`, never in a window, so a key that a
-large share of the rows hold does not end up in one task.
+The tests themselves are in `rules`. They read the source more than once, so it has to give the same
+rows every time, as files and tables do; `scratch.stage` makes any other source do so.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.definitions import Table
 from loadwright.errors import BindingError
-from loadwright.functions.predicates import all_labels, any_of, first_label, has_null
+from loadwright.functions.predicates import all_labels, any_of, first_label
 from loadwright.operators.binding import bind_names, convert_columns, names_except, with_defaults
-from loadwright.operators.chains import supported_keys
-from loadwright.operators.merge import conflict_columns
-from loadwright.operators.rekeying import WORKING_KEY
-from loadwright.operators.relations import distinct_keys, lookup, mark_members
-from loadwright.operators.sizing import candidates, sized_for
+from loadwright.operators.relations import lookup
 from loadwright.sources.parquet import ROUTE
 
 REASONS = "reasons"
 REFUSAL = "_refusal"
-FAILED_BATCH = "failed_batch"
 NEW, MATCHED, REFUSED = ROUTES = ("new", "matched", "refused")
 
 
 class Screening:
-    """Builds the plan that tests one source against one table.
+    """Collects the joins and conditions that test one source against one table.
 
-    Call `resolve_parent` and `match` first, since they settle what a row would write. Then call the
-    checks that apply, in the order in which their reasons should be listed. `violations` and
-    `routed` give the outcome.
+    For each table column that the source supplies, `sent` names the source column and `values` has
+    the expression that would be stored. All expressions are over `rows`.
     """
 
     def __init__(self, source: DataFrame, table: Table, unstored: Iterable[str] = ()):
         if names_except(source.columns, [REASONS]) != source.columns:
             raise BindingError(f"the column name {REASONS!r} is kept for the quarantine")
         self.table = table
+        self.rows = source
+        self.sent = bind_names(source, table, unstored)
+        self.values, self.misfits = convert_columns(source, table, self.sent)
+        self.resolved: set[str] = set()
+        self.is_matched = F.lit(False)
         self._source_columns = source.columns
-        self._sent = bind_names(source, table, unstored)
-        self._values, self._misfits = convert_columns(source, table, self._sent)
-        # `_settled` has the joins that values depend on; `_rows` also has those of the checks.
-        self._settled = self._rows = source
-        self._resolved: set[str] = set()
-        self._has_working_key = False
+        # The rows with only those joins that `values` depend on.
+        self._settled = source
         self._faults: dict[str, Column] = {}
-        self._on: list[str] = []
-        self._updated: list[str] = []
-        self._matched = self._match_repeats = F.lit(False)
-        self._helper_names = (f"_screen_{number}" for number in itertools.count())
+        self._helper_names = (f"_found_{number}" for number in count())
 
     @property
     def supplied(self) -> list[str]:
-        """The table's columns for which the source has values."""
-        return list(self._values)
+        return list(self.values)
 
     @property
     def lacking(self) -> list[str]:
@@ -76,202 +56,66 @@ class Screening:
         return [
             name
             for name in self.table.required
-            if name not in (*self._values, self.table.key) and self.table[name].default is None
+            if name not in (*self.values, self.table.key) and self.table[name].default is None
         ]
 
-    def resolve_parent(self, column: str, by: str, parents: DataFrame) -> None:
-        """Fill a reference by looking up the source column `by` in pairs of (value, parent key)."""
-        found = next(self._helper_names)
-        self._rows = lookup(self._rows, parents.toDF("_value", found), {"_value": F.col(by)})
-        self._settled = self._rows
-        self._sent[column], self._values[column] = by, F.col(found)
-        self._resolved.add(column)
-
-    def match(
-        self, stored: DataFrame, on: Sequence[str], protect: Sequence[str], compacted: bool = False
-    ) -> list[str]:
-        """Treat rows whose unique key `on` is stored as updates. Returns that key's columns.
-
-        A `compacted` source is known to hold each key once, so its keys need not be counted.
-        """
-        self._on = on = conflict_columns(self.table, self.supplied, on)
-        self.table.check_unique_key(on)
-        self._updated = names_except(self.supplied, [*on, *protect])
-        key = {name: self._values[name] for name in on}
-        moving = set().union(*filter(self._moves, self.table.unique_keys.values()))
-        if moving:
-            held = (
-                candidates(stored, self._select(key), on)
-                .groupBy(*on)
-                .agg(F.min(F.struct(*sorted(moving))).alias("_held"), F.count("*").alias("_holders"))
-            )
-            self._settled = self._rows = lookup(self._rows, held, key)
-        if compacted:
-            self._matched = self._is_stored(key, stored)
-        else:
-            self._match_repeats, self._matched = self._count_holders(key, stored)
-        return on
-
-    def check_required(self) -> None:
-        missing = has_null(self._sent[name] for name in self.table.required if name in self._sent)
-        self._faults["null_required"] = missing | ~self._matched if self._needs_match else missing
-
-    def check_unique(self, stored: DataFrame | None = None) -> None:
-        """Refuse rows that would write a unique key which another row brings, or `stored` holds."""
-        for name, columns in self.table.unique_keys.items():
-            if set(columns) == set(self._on):
-                self._faults[f"repeated_{name}"] = self._match_repeats
-            elif self._moves(columns):
-                self._check_moving_key(name, columns, stored)
-            elif all(c in self._values or self.table[c].default is not None for c in columns):
-                key = {column: self._inserted_value(column) for column in columns}
-                repeats, is_stored = self._count_holders(key, stored)
-                self._faults[f"repeated_{name}"] = repeats & ~self._matched
-                self._faults[f"stored_{name}"] = is_stored & ~self._matched
-
-    def check_unique_within(self, batch: str, on: Sequence[str]) -> None:
-        """Refuse rows that share their key with another row of the same batch."""
-        columns = conflict_columns(self.table, self.supplied, on)
-        key = {batch: F.col(batch), **{name: self._values[name] for name in columns}}
-        self._faults[f"repeated_{'_'.join(columns)}"], _ = self._count_holders(key, None)
-
-    def check_working_key(self) -> None:
-        """Require the source's own, unstored key: rows name each other by it, not by stored keys."""
-        key = self.table.key
-        self._has_working_key = True
-        self._faults["null_required"] |= F.isnull(key)
-        self._faults[f"repeated_{key}"], _ = self._count_holders({key: F.col(key)}, None)
-
-    def check_key_changes(self, referenced_keys: DataFrame) -> None:
-        """Refuse updates that would take a surrogate key away from under child rows."""
-        key = self.table.key
-        if key in self._updated:
-            old = F.col("_held")[key]
-            replaced = F.when(self._values[key] != old, old)
-            self._faults[f"referenced_{key}"] = self._is_member(replaced, referenced_keys)
+    @property
+    def is_refused(self) -> Column:
+        """Whether any of the tests so far refuses the row."""
+        return any_of(self._faults.values()).eqNullSafe(True)
 
-    def check_types(self) -> None:
-        self._faults.update({f"misfit_{name}": test for name, test in self._misfits.items()})
+    def refuse(self, reason: str, condition: Column) -> None:
+        """Refuse the rows for which the condition is true. Reasons are listed in calling order."""
+        earlier = self._faults.get(reason)
+        self._faults[reason] = condition if earlier is None else earlier | condition
+
+    def fetch(
+        self,
+        table: DataFrame,
+        on: Mapping[str, Column],
+        value: Column | bool = True,
+        null_safe: bool = False,
+    ) -> Column:
+        """For each row, `value` from the one row of `table` that matches it, or null."""
+        name = next(self._helper_names)
+        self.rows = lookup(
+            self.rows, table.select(*on, F.lit(value).alias(name)), on, null_safe=null_safe
+        )
+        return F.col(name)
 
-    def check_references(self, parent_keys: Mapping[str, DataFrame]) -> None:
-        """Refuse rows with a reference that is not among the keys of its parent table.
+    def settle(self, table: DataFrame, on: Mapping[str, Column], value: Column) -> Column:
+        """Like `fetch`, for something that affects what a row would write."""
+        found = self.fetch(table, on, value)
+        self._settled = self.rows
+        return found
 
-        A reference to the table itself may also name a source row that is accepted, so this check
-        comes after those that can refuse such a row.
-        """
-        references = {c: p for c, p in self.table.references.items() if c in self._values}
-        own = [c for c, p in references.items() if p == self.table.name and c not in self._resolved]
-        for column in names_except(references, own):
-            self._check_reference(column, parent_keys[references[column]])
-        if own:
-            keys = self._keys_after_load(own, parent_keys[self.table.name])
-            for column in own:
-                self._check_reference(column, keys)
+    def select(self, values: Mapping[str, Column]) -> DataFrame:
+        """Values of all rows, without the joins that only serve tests."""
+        return self._settled.select(*(value.alias(name) for name, value in values.items()))
 
-    def fail_together(self, batch: str) -> None:
-        """Refuse all rows of a batch if any is refused. Null is a batch like any other."""
-        refused, failed = self._is_refused(), next(self._helper_names)
-        batches = self._rows.where(refused).select(batch, F.lit(True).alias(failed)).distinct()
-        self._rows = lookup(self._rows, sized_for(self._rows, batches), [batch], null_safe=True)
-        self._faults[FAILED_BATCH] = F.col(failed) & ~refused
+    def resolve_parent(self, column: str, by: str, parents: DataFrame) -> None:
+        """Fill a reference by looking up the source column `by` in pairs of (name, parent key)."""
+        pairs = parents.toDF("name", "key")
+        self.values[column] = self.settle(pairs, {"name": F.col(by)}, F.col("key"))
+        self.sent[column] = by
+        self.resolved.add(column)
 
     def violations(self) -> DataFrame:
         """The refused rows as they were sent, with their `reasons`."""
         return self._judged().where(F.col(REASONS) != "").select(*self._source_columns, REASONS)
 
-    def routed(self, carry: Sequence[str] = ()) -> DataFrame:
-        """Every row in the table's shape, with its `ROUTE` and the source columns in `carry`.
+    def routed(self, *carried: Column | str) -> DataFrame:
+        """Every row in the table's shape, with its `ROUTE` and any `carried` source columns.
 
         A refused row also has its `REFUSAL`: the row as it was sent, with its reasons.
         """
         refused = F.col(REASONS) != ""
         return self._judged().select(
-            *with_defaults(self.table, self._values),
-            *names_except(carry, self.table.columns),
-            *([F.col(self.table.key).alias(WORKING_KEY)] if self._has_working_key else []),
+            *with_defaults(self.table, self.values),
+            *carried,
             F.when(refused, F.struct(*self._source_columns, REASONS)).alias(REFUSAL),
-            first_label({REFUSED: refused, MATCHED: self._matched}, NEW).alias(ROUTE),
+            first_label({REFUSED: refused, MATCHED: self.is_matched}, NEW).alias(ROUTE),
         )
 
-    @property
-    def _needs_match(self) -> bool:
-        """An upsert from a source that lacks a required column can update rows but not add any."""
-        return bool(self._on and self.lacking)
-
     def _judged(self) -> DataFrame:
-        return self._rows.withColumn(REASONS, all_labels(self._faults))
-
-    def _is_refused(self) -> Column:
-        return any_of(self._faults.values()).eqNullSafe(True)
-
-    def _select(self, values: Mapping[str, Column]) -> DataFrame:
-        return self._settled.select(*(value.alias(name) for name, value in values.items()))
-
-    def _is_member(self, value: Column, members: DataFrame) -> Column:
-        flag = next(self._helper_names)
-        self._rows = mark_members(self._rows, value, members, flag)
-        return F.col(flag)
-
-    def _count_holders(
-        self, key: Mapping[str, Column], stored: DataFrame | None
-    ) -> tuple[Column, Column]:
-        """Whether another source row holds a row's key, and whether a stored row does.
-
-        Only contested keys are joined back, so for a mostly sound source they can be broadcast.
-        """
-        names, sent = list(key), self._select(key)
-        holders = sent.withColumn("_sent", F.when(~has_null(names), True))
-        if stored is not None:
-            held = candidates(stored.select(*names), sent, names)
-            holders = holders.unionByName(held.withColumn("_sent", F.lit(False)))
-        count, only_sent = next(self._helper_names), next(self._helper_names)
-        contested = (
-            holders.groupBy(*names)
-            .agg(F.count_if("_sent").alias(count), F.bool_and("_sent").alias(only_sent))
-            .where(f"{count} > 1 OR ({count} = 1 AND NOT {only_sent})")
-        )
-        self._rows = lookup(self._rows, sized_for(self._rows, contested), key)
-        return F.zeroifnull(count) > 1, F.col(only_sent).eqNullSafe(False)
-
-    def _is_stored(self, key: Mapping[str, Column], stored: DataFrame) -> Column:
-        flag, names = next(self._helper_names), list(key)
-        held = distinct_keys(candidates(stored, self._select(key), names), names)
-        self._rows = lookup(self._rows, held.withColumn(flag, F.lit(True)), key)
-        return F.isnotnull(flag)
-
-    def _inserted_value(self, column: str) -> Column:
-        field = self.table[column]
-        return self._values.get(column, F.lit(field.default).cast(field.type))
-
-    def _moves(self, unique_key: Sequence[str]) -> bool:
-        """Whether an update can change this unique key."""
-        return any(column in self._updated for column in unique_key)
-
-    def _check_moving_key(self, name: str, columns: Sequence[str], stored: DataFrame) -> None:
-        """A matched row claims the key that it has after the update, if that is another one."""
-        held, key = F.col("_held"), {}
-        for column in columns:
-            sent = self._inserted_value(column)
-            merged = F.coalesce(sent, held[column]) if column in self._updated else held[column]
-            key[column] = F.when(held.isNull(), sent).otherwise(merged)
-        claims = any_of(~value.eqNullSafe(held[column]) for column, value in key.items())
-        repeats, is_stored = self._count_holders(key, stored)
-        self._faults[f"repeated_{name}"] = claims & (repeats | (F.col("_holders") > 1))
-        self._faults[f"stored_{name}"] = claims & is_stored
-
-    def _check_reference(self, column: str, keys: DataFrame) -> None:
-        value = self._values[column]
-        found = value.isNotNull() if column in self._resolved else self._is_member(value, keys)
-        self._faults[f"unknown_{column}"] = F.isnotnull(self._sent[column]) & ~found
-
-    def _keys_after_load(self, own_references: Sequence[str], stored_keys: DataFrame) -> DataFrame:
-        key = self.table.key
-        sound = self._rows.where(~self._is_refused())
-        parents = [self._values[name].alias(name) for name in own_references]
-        if self._has_working_key:
-            nothing = stored_keys.limit(0)
-            return supported_keys(sound.select(key, *parents), key, own_references, nothing)
-        if key not in self._values:
-            return stored_keys
-        new_rows = sound.where(~self._matched).select(self._values[key].alias(key), *parents)
-        return stored_keys.union(supported_keys(new_rows, key, own_references, stored_keys))
+        return self.rows.withColumn(REASONS, all_labels(self._faults))

@@ -62,21 +62,16 @@ def load_levels(catalog: DataFrame) -> DataFrame:
     return levels.select(*_TABLE, "parent_count", level.alias("load_level"))
 
 
-def cycle_groups(catalog: DataFrame, few_references: int = 500) -> DataFrame:
+def cycle_groups(catalog: DataFrame, paths_per_reference: int = 100) -> DataFrame:
     """The tables that reach themselves, each with the first name and the size of its group.
 
-    In schemas with `few_references`, the groups are read off the paths between tables, which takes
-    few passes. The paths of a larger schema could be too many, so it is searched by spreading
-    names, which takes more passes but only one row per table. Both ways are exact.
+    Usually tables reach few others, and the groups are read off their paths in a few passes. If a
+    pass would build more than `paths_per_reference`, the groups are found by spreading names
+    instead, which takes more passes but only one row per table. Both ways are exact.
     """
-    references = _references(catalog)
-    counts = references.groupBy("schema_name").agg((F.count("*") > few_references).alias("many"))
-    references, found = stage_measured(
-        lookup(references, counts, ["schema_name"]), many=F.count_if("many")
-    )
-    groups = _groups_by_paths(references.where("NOT many").drop("many"))
-    if found["many"]:
-        groups = groups.unionByName(_groups_by_names(references.where("many").drop("many")))
+    references, found = stage_measured(_references(catalog), size=F.count("*"))
+    paths = _shortest_paths(references, limit=paths_per_reference * found["size"])
+    groups = _groups_by_names(references) if paths is None else _groups_by_paths(paths)
     sizes = groups.groupBy("schema_name", "group_name").agg(F.count("*").alias("group_size"))
     return lookup(groups, sizes, ["schema_name", "group_name"])
 
@@ -96,30 +91,38 @@ def _with_parent(links: DataFrame, tables: DataFrame, *also_on: str) -> DataFram
     return lookup(links, tables, {**on, "table_name": F.col("parent")}, "inner")
 
 
-def _shortest_paths(references: DataFrame) -> DataFrame:
-    """Each table with every `parent` that it reaches along one or more references.
+def _shortest_paths(references: DataFrame, limit: int | None = None) -> DataFrame | None:
+    """Each table with every `parent` that it reaches; None if a pass would exceed `limit` rows.
 
     With all distances up to n known, those up to 2n follow by going on from the pairs that are
     exactly n apart. So the number of passes grows with the logarithm of the depth.
     """
     known, reach = references.withColumn("distance", F.lit(1)), 1
+    via = ["schema_name", "via"]
     while True:
         known, found = stage_measured(known, farthest=F.max("distance"))
         if found["farthest"] != reach:
             return known
-        first_leg = known.where(F.col("distance") == reach).select(*_TABLE, "parent")
-        longer = (
-            first_leg.withColumnRenamed("parent", "via")
-            .join(known.withColumnRenamed("table_name", "via"), ["schema_name", "via"])
-            .select(*_TABLE, "parent", F.col("distance") + reach)
-        )
+        first_leg = known.where(F.col("distance") == reach).selectExpr(*_TABLE, "parent AS via")
+        second_leg = known.withColumnRenamed("table_name", "via")
+        if limit is not None and _join_size(first_leg, second_leg, via) > limit:
+            return None
+        both_legs = first_leg.join(second_leg, via)
+        longer = both_legs.select(*_TABLE, "parent", F.col("distance") + reach)
         shortest = F.min("distance").alias("distance")
         known, reach = known.union(longer).groupBy(*_TABLE, "parent").agg(shortest), 2 * reach
 
 
-def _groups_by_paths(references: DataFrame) -> DataFrame:
-    paths = _shortest_paths(references).drop("distance")
-    mutual = paths.join(_reversed(paths), paths.columns)
+def _join_size(left: DataFrame, right: DataFrame, on: list[str]) -> int:
+    """How many rows the join would have, without building them."""
+    is_left = F.col("side") == "left"
+    sides = stack({"left": left.select(on), "right": right.select(on)}, "side")
+    pairs = sides.groupBy(on).agg((F.count_if(is_left) * F.count_if(~is_left)).alias("pairs"))
+    return pairs.agg(F.sum("pairs")).first()[0] or 0
+
+
+def _groups_by_paths(paths: DataFrame) -> DataFrame:
+    mutual = paths.join(_reversed(paths), [*_TABLE, "parent"])
     return mutual.groupBy(*_TABLE).agg(F.min("parent").alias("group_name"))
 
 
@@ -148,7 +151,7 @@ def _reversed(links: DataFrame) -> DataFrame:
 
 
 def _first_names(links: DataFrame) -> DataFrame:
-    """Per table on a link, `names`: the first name that it has `reached` and that is `reaching` it."""
+    """Per linked table, `names`: the first that it has `reached`, and the first `reaching` it."""
     backwards = _reversed(links)
     stays = links.union(backwards).withColumn("parent", F.col("table_name")).distinct()
     both_ways = stage(

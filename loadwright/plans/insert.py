@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import BindingError, OrphanError
 from loadwright.operators.relations import union_all
+from loadwright.operators.rules import check_required, check_unique, fail_together
 from loadwright.operators.screening import REASONS, Screening
 from loadwright.plans.intake import (
     BY_NAME,
     Binding,
     LoadResult,
     add_new_rows,
-    check_values,
+    check_row_by_row,
+    check_together,
+    loading,
     sort_out,
     start_screening,
 )
@@ -57,9 +60,9 @@ def insert(
     Omitted columns take their defaults, and an omitted surrogate key comes from the counter.
     `truncate_target` replaces the stored rows instead; that raises `OrphanError` if a child row
     would lose its parent. With `batch`, the rows that share a value of that column are one strict
-    load: a single bad row fails them all, and no others.
+    load: a single bad row fails them all, and no others. Such rows can only refer to stored ones.
     """
-    with target.publishing():
+    with loading(target):
         if truncate_target and _child_references(target, table):
             attempt = try_replace(target, table, source, binding=binding, batch=batch)
             if not attempt.is_replaced:
@@ -67,7 +70,10 @@ def insert(
             return attempt.result
         if truncate_target:
             target.clear(table)
-        return _append(target, table, source, binding, batch)
+        screening = _screen(target, table, source, binding, batch)
+        intake = sort_out(target, screening, *binding.carried(screening.table))
+        add_new_rows(target, intake, binding.key_order)
+        return intake.result()
 
 
 def try_replace(
@@ -82,7 +88,7 @@ def try_replace(
     key = target.definition[table].key
     trial = target.snapshot()
     trial.clear(table)
-    result = _append(trial, table, source, binding, batch)
+    result = insert(trial, table, source, binding=binding, batch=batch)
 
     references = union_all(_child_references(target, table) or [target.read_keys(table).limit(0)])
     children = references.groupBy(key).agg(F.count("*").alias("orphans"))
@@ -103,7 +109,7 @@ def report_violations(
     target: TargetSchema, table: str, source: DataFrame, *, binding: Binding = BY_NAME
 ) -> DataFrame:
     """Quarantine and return the rows that an append would refuse, without loading the others."""
-    with target.publishing():
+    with loading(target):
         screening = _screen(target, table, source, binding)
         return quarantine_rows(target, table, screening.violations())
 
@@ -118,7 +124,7 @@ def retry_refused(
     """
     only_lacks_parents = F.forall(F.split(REASONS, ","), lambda r: r.startswith("unknown_"))
     results = []
-    with target.publishing():
+    with loading(target):
         for name in quarantine_tables(target, table):
             held = unwrap(target.read(name))
             target.clear(name)
@@ -127,24 +133,19 @@ def retry_refused(
     return results
 
 
-def _append(
-    target: TargetSchema, table: str, source: DataFrame, binding: Binding, batch: str | None
-) -> LoadResult:
-    screening = _screen(target, table, source, binding)
-    if batch:
-        screening.fail_together(batch)
-    intake = sort_out(target, screening, binding.key_order)
-    add_new_rows(target, intake, binding.key_order)
-    return intake.result()
-
-
-def _screen(target: TargetSchema, table: str, source: DataFrame, binding: Binding) -> Screening:
+def _screen(
+    target: TargetSchema, table: str, source: DataFrame, binding: Binding, batch: str | None = None
+) -> Screening:
     screening = start_screening(target, table, source, binding)
     if screening.lacking:
         raise BindingError(f"the source lacks required columns of {table}: {screening.lacking}")
-    screening.check_required()
-    screening.check_unique(target.read(table))
-    check_values(target, screening)
+    check_required(screening)
+    check_unique(screening, target.read(table))
+    if batch:
+        check_row_by_row(target, screening)
+        fail_together(screening, batch)
+    else:
+        check_together(target, screening)
     return screening
 
 

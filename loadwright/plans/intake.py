@@ -8,7 +8,8 @@ their keys. An append thus writes every row once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from loadwright.operators.binding import names_except
 from loadwright.operators.merge import CHANGED, update_rows
 from loadwright.operators.numbering import assign_keys, assign_keys_as_written
 from loadwright.operators.relations import union_all
+from loadwright.operators.rules import check_reference, check_self_references, check_types
 from loadwright.operators.screening import ROUTES, Screening
 from loadwright.operators.sizing import with_keys
 from loadwright.plans.quarantine import quarantine_part, unwrap
@@ -43,6 +45,10 @@ class Binding:
     parents_by: Mapping[str, str] = field(default_factory=dict)
     key_order: Sequence[str] = ()
 
+    def carried(self, table: Table) -> list[str]:
+        """The source columns that rows must keep until they have their keys."""
+        return names_except(self.key_order, table.columns)
+
 
 BY_NAME = Binding()
 
@@ -92,6 +98,13 @@ class Intake:
         return result
 
 
+@contextmanager
+def loading(target: TargetSchema) -> Iterator[None]:
+    """One load: its changes are published together, and what it has staged is freed."""
+    with scratch_scope(target.spark), target.publishing():
+        yield
+
+
 def start_screening(
     target: TargetSchema, table: str, source: DataFrame, binding: Binding
 ) -> Screening:
@@ -107,18 +120,41 @@ def start_screening(
     return screening
 
 
-def check_values(target: TargetSchema, screening: Screening) -> None:
-    """Test types, and references against the parents as they are now."""
-    screening.check_types()
-    parents = screening.table.references.values()
-    screening.check_references({parent: target.read_keys(parent) for parent in parents})
+def check_values(target: TargetSchema, screening: Screening) -> list[str]:
+    """Test types, and references to other tables. Returns the table's references to itself."""
+    check_types(screening)
+    table, to_itself = screening.table, []
+    for column, parent in table.references.items():
+        if column not in screening.values:
+            continue
+        if parent == table.name and column not in screening.resolved:
+            to_itself.append(column)
+        else:
+            check_reference(screening, column, target.read_keys(parent))
+    return to_itself
+
+
+def check_row_by_row(target: TargetSchema, screening: Screening) -> None:
+    """Test types and references, for rows that may only refer to rows already stored."""
+    for column in check_values(target, screening):
+        check_reference(screening, column, target.read_keys(screening.table.name))
+
+
+def check_together(target: TargetSchema, screening: Screening) -> None:
+    """Test types and references, for rows that may also refer to new rows of the same source."""
+    table = screening.table
+    if table.key not in screening.values:
+        check_row_by_row(target, screening)
+    elif to_itself := check_values(target, screening):
+        new_key = F.when(~screening.is_matched, screening.values[table.key])
+        check_self_references(screening, to_itself, new_key, target.read_keys(table.name))
 
 
-def sort_out(target: TargetSchema, screening: Screening, carry: Sequence[str] = ()) -> Intake:
+def sort_out(target: TargetSchema, screening: Screening, *carried: Column | str) -> Intake:
     """Run the screening and quarantine what it refuses."""
     table = screening.table
     folder = target.new_folder(table.name)
-    new, matched, refused = write_routed(screening.routed(carry), folder, ROUTES, table.key)
+    new, matched, refused = write_routed(screening.routed(*carried), folder, ROUTES, table.key)
     quarantine_part(target, table.name, refused)
     return Intake(table, screening.supplied, new, matched, [refused])
 
@@ -137,8 +173,7 @@ def keyed_new_rows(
 
 def add_new_rows(target: TargetSchema, intake: Intake, key_order: Sequence[str] = ()) -> None:
     if intake.needs_keys:
-        with scratch_scope(target.spark):
-            target.append(intake.table.name, keyed_new_rows(target, intake, key_order))
+        target.append(intake.table.name, keyed_new_rows(target, intake, key_order))
     else:
         target.attach(intake.table.name, intake.new)
 

@@ -10,20 +10,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadwright.definitions import Table
 from loadwright.operators.rekeying import WORKING_KEY, stored_keys, translate
+from loadwright.operators.rules import check_no_repeats, check_self_references
 from loadwright.operators.screening import Screening
 from loadwright.plans.intake import (
     Intake,
     LoadResult,
     check_values,
     keyed_new_rows,
+    loading,
     sort_out,
     update_stored_rows,
 )
 from loadwright.plans.upsert import check_keys
-from loadwright.sources.scratch import scratch_scope, stage
+from loadwright.sources.scratch import stage
 from loadwright.sources.target import TargetSchema
 
 
@@ -38,14 +41,11 @@ def transfer_by_natural_keys(
     definition = target.definition
     parents = {field.references for name in models for field in definition[name].fields}
     results, key_maps = {}, {}
-    with target.publishing(), scratch_scope(target.spark):
+    with loading(target):
         for name in definition.parents_first(models):
             screening = _bind(models[name], definition[name], key_maps)
             natural_key = check_keys(target, screening, on[name], protect=())
-            if name in parents:
-                screening.check_working_key()
-            check_values(target, screening)
-            intake = sort_out(target, screening)
+            intake = _sort_out(target, screening, is_parent=name in parents)
 
             new, matched = keyed_new_rows(target, intake), intake.matched.rows
             if name in parents:
@@ -68,6 +68,21 @@ def _bind(model: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) ->
     return screening
 
 
+def _sort_out(target: TargetSchema, screening: Screening, is_parent: bool) -> Intake:
+    """Others name the rows of a parent by their working keys, so each must have one of its own."""
+    to_itself = check_values(target, screening)
+    if not is_parent:
+        return sort_out(target, screening)
+    table = screening.table
+    working_key = F.col(table.key)
+    screening.refuse("null_required", working_key.isNull())
+    check_no_repeats(screening, table.key, {table.key: working_key})
+    if to_itself:
+        no_stored_keys = target.read_keys(table.name).limit(0)
+        check_self_references(screening, to_itself, working_key, no_stored_keys)
+    return sort_out(target, screening, working_key.alias(WORKING_KEY))
+
+
 def _key_map(target: TargetSchema, intake: Intake, new: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pairs of working key and target key for all accepted rows."""
     name, key = intake.table.name, intake.table.key
@@ -78,7 +93,7 @@ def _key_map(target: TargetSchema, intake: Intake, new: DataFrame, on: Sequence[
 def _translate_links(
     rows: DataFrame, intake: Intake, key_maps: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Translate the references that `_bind` did not: unenforced ones, and those within the table."""
+    """Translate the references that `_bind` did not: unenforced ones and self-references."""
     table = intake.table
     for field in (table[column] for column in intake.supplied):
         if field.references in key_maps and (field.references == table.name or not field.enforced):

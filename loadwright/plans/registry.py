@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.registry_config import LABEL, RegistryConfig
+from loadwright.operators.relations import stack
+from loadwright.operators.screening import REASONS
 from loadwright.plans.insert import insert
 from loadwright.plans.intake import Binding, LoadResult
+from loadwright.plans.quarantine import read_quarantine
 from loadwright.plans.removal import truncate
 from loadwright.sources.target import TargetSchema
 
@@ -18,7 +21,7 @@ _ENTRIES = Binding(unstored=[LABEL])
 
 
 def register_datasets(target: TargetSchema, entries: DataFrame) -> LoadResult:
-    """Append one dataset per entry. Refused entries are quarantined with their labels."""
+    """Append one dataset per entry. `refused_entries` reports those that break a rule."""
     return insert(target, target.definition.datasets, entries, binding=_ENTRIES)
 
 
@@ -51,3 +54,11 @@ def reset_schema(target: TargetSchema, config: RegistryConfig) -> dict[str, Load
             datasets: register_datasets(target, config.datasets),
             baskets: register_baskets(target, config.baskets),
         }
+
+
+def refused_entries(target: TargetSchema) -> DataFrame:
+    """The label and the reasons of every entry that was refused since the last reset."""
+    registries = target.definition.datasets, target.definition.baskets
+    refused = stack({name: read_quarantine(target, name) for name in registries}, "registry")
+    label = F.col(LABEL) if LABEL in refused.columns else F.lit(None).cast("string")
+    return refused.select("registry", label.alias(LABEL), REASONS).where(F.isnotnull(LABEL))

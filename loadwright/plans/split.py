@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.counter import KeyCounter
-from loadwright.definitions import SchemaDefinition, Table
+from loadwright.definitions import Field, SchemaDefinition, Table
 from loadwright.operators.numbering import assign_keys_per_schema
 from loadwright.operators.relations import lookup
 from loadwright.sources.filesystem import list_names
@@ -86,12 +86,10 @@ def _key_map(rows: DataFrame, table: Table) -> DataFrame:
 
 def _restrict(definition: SchemaDefinition, names: list[str]) -> SchemaDefinition:
     """The named tables, without their references to any others."""
-    tables = [
-        replace(
-            table,
-            fields=[f if f.references in names else replace(f, references=None) for f in table.fields],
-        )
-        for table in definition.tables
-        if table.name in names
-    ]
+
+    def confined(field: Field) -> Field:
+        return field if field.references in names else replace(field, references=None)
+
+    named = (definition[name] for name in names)
+    tables = [replace(table, fields=list(map(confined, table.fields))) for table in named]
     return replace(definition, tables=tables)

@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.binding import as_names
 from loadwright.operators.merge import conflict_columns
 from loadwright.operators.patches import compact
 from loadwright.operators.relations import union_all
-from loadwright.operators.screening import FAILED_BATCH, REASONS, Screening
+from loadwright.operators.rules import (
+    FAILED_BATCH,
+    check_key_changes,
+    check_no_repeats,
+    check_required,
+    check_unique,
+    fail_together,
+    match_rows,
+)
+from loadwright.operators.screening import REASONS, Screening
 from loadwright.plans.intake import (
     BY_NAME,
     Binding,
     Intake,
     LoadResult,
     add_new_rows,
-    check_values,
+    check_row_by_row,
+    check_together,
+    loading,
     sort_out,
     start_screening,
     update_stored_rows,
@@ -30,6 +41,27 @@ SEQUENCE = "_sequence"
 FIRST_PATCH = "_first_patch"
 
 
+@dataclass(frozen=True)
+class SoundPatches:
+    """Patches that have passed the rules for single rows, numbered in the column `SEQUENCE`."""
+
+    intake: Intake
+    on: Sequence[str]
+
+    def match(self, target: TargetSchema, protect: Sequence[str], **stamps: Column) -> Intake:
+        """Compact the patches to one row per key, and sort these rows into new and matched ones.
+
+        Each keeps the number of its `FIRST_PATCH`, and any `stamps`: aggregates over its patches.
+        """
+        stamps = {FIRST_PATCH: F.min(SEQUENCE), **stamps}
+        patches = self.intake.new.rows.select(*self.intake.supplied, SEQUENCE)
+        compacted = compact(patches, self.on, SEQUENCE, protect, stamps)
+        screening = Screening(compacted, self.intake.table, unstored=stamps)
+        check_keys(target, screening, self.on, protect, compacted=True)
+        intake = sort_out(target, screening, *stamps)
+        return replace(intake, refusals=[*self.intake.refusals, *intake.refusals])
+
+
 def upsert(
     target: TargetSchema,
     table: str,
@@ -45,11 +77,11 @@ def upsert(
     A key with a null matches nothing. Rows that break a rule of the table are quarantined.
     """
     protect = as_names(protect)
-    with target.publishing():
+    with loading(target):
         screening = start_screening(target, table, source, binding)
         on = check_keys(target, screening, as_names(on), protect)
-        check_values(target, screening)
-        intake = sort_out(target, screening, binding.key_order)
+        check_together(target, screening)
+        intake = sort_out(target, screening, *binding.carried(screening.table))
         return _apply(target, intake, on, protect, binding.key_order)
 
 
@@ -74,23 +106,12 @@ def upsert_patches(
     their first patches. `inserted` and `matched` count keys.
     """
     protect = as_names(protect)
-    with target.publishing():
+    with loading(target):
         if not strict_batches:
             patches = patches.dropDuplicates([sequence])
-        screening = screen_patches(target, table, patches, binding)
-        on = conflict_columns(screening.table, screening.supplied, as_names(on))
-        if strict_batches:
-            screening.check_unique_within(sequence, on)
-            screening.fail_together(sequence)
-        sound = sort_out(target, screening, [sequence])
-
-        first = F.min(SEQUENCE).alias(FIRST_PATCH)
-        compacted = compact(sound_patches(sound, sequence), on, SEQUENCE, protect, [first])
-        screening = Screening(compacted, sound.table, [FIRST_PATCH])
-        check_keys(target, screening, on, protect, compacted=True)
-        intake = sort_out(target, screening, [FIRST_PATCH])
-        intake = replace(intake, refusals=[*sound.refusals, *intake.refusals])
-        return _apply(target, intake, on, protect, [FIRST_PATCH, *on])
+        sound = screen_patches(target, table, patches, on, sequence, binding, strict_batches)
+        intake = sound.match(target, protect)
+        return _apply(target, intake, sound.on, protect, [FIRST_PATCH, *sound.on])
 
 
 def failed_batches(refused_rows: DataFrame, batch: str) -> DataFrame:
@@ -104,18 +125,24 @@ def failed_batches(refused_rows: DataFrame, batch: str) -> DataFrame:
 
 
 def screen_patches(
-    target: TargetSchema, table: str, patches: DataFrame, binding: Binding
-) -> Screening:
-    """Test the rules that hold for each patch on its own."""
+    target: TargetSchema,
+    table: str,
+    patches: DataFrame,
+    on: str | Sequence[str],
+    sequence: str,
+    binding: Binding,
+    strict_batches: bool = False,
+) -> SoundPatches:
+    """Quarantine the patches, or the deliveries, that break a rule whatever else is applied."""
     screening = start_screening(target, table, patches, binding)
-    screening.check_required()
-    check_values(target, screening)
-    return screening
-
-
-def sound_patches(intake: Intake, sequence: str) -> DataFrame:
-    """The accepted patches: the columns that they supply, and their numbers as `SEQUENCE`."""
-    return intake.new.rows.select(*intake.supplied, F.col(sequence).alias(SEQUENCE))
+    on = conflict_columns(screening.table, screening.supplied, as_names(on))
+    check_required(screening)
+    check_row_by_row(target, screening)
+    if strict_batches:
+        key = {name: screening.values[name] for name in on}
+        check_no_repeats(screening, "_".join(on), {SEQUENCE: F.col(sequence), **key})
+        fail_together(screening, sequence)
+    return SoundPatches(sort_out(target, screening, F.col(sequence).alias(SEQUENCE)), on)
 
 
 def check_keys(
@@ -126,14 +153,15 @@ def check_keys(
     compacted: bool = False,
 ) -> list[str]:
     """Match the rows and test the rules that depend on it. Returns the columns matched on."""
-    stored = target.read(screening.table.name)
-    on = screening.match(stored, on, protect, compacted)
-    screening.check_required()
-    screening.check_unique(stored)
-    if referrers := target.definition.referrers(screening.table.name):
+    table = screening.table
+    stored = target.read(table.name)
+    match = match_rows(screening, stored, on, protect, compacted)
+    check_required(screening, match)
+    check_unique(screening, stored, match)
+    if table.key in match.updated and (referrers := target.definition.referrers(table.name)):
         references = (target.read(child).select(column).toDF("key") for child, column in referrers)
-        screening.check_key_changes(union_all(references).distinct())
-    return on
+        check_key_changes(screening, match, union_all(references).distinct())
+    return list(match.on)
 
 
 def _apply(

@@ -18,6 +18,7 @@ from loadwright.errors import DefinitionError
 from loadwright.operators.registry_config import RegistryConfig
 from loadwright.plans.intake import Binding
 from loadwright.plans.transfer import Model
+from loadwright.sources.scratch import stage
 from loadwright.sources.target import TargetSchema
 
 _SECTIONS = {"target", "registries", "tables", "datasets", "baskets", "models"}
@@ -41,7 +42,8 @@ class Project:
 
     def target(self) -> TargetSchema:
         """The target schema, which is created on first use."""
-        return TargetSchema.create(self.spark, self._path(self.settings["target"]), self.definition())
+        root = self._path(self.settings["target"])
+        return TargetSchema.create(self.spark, root, self.definition())
 
     def definition(self) -> SchemaDefinition:
         registries = self._section("registries")
@@ -62,7 +64,10 @@ class Project:
         """A query on the session's catalog, or whatever `spark.read.load` reads, JDBC included."""
         if sql:
             return self.spark.sql(sql)
-        return self.spark.read.load(path and self._path(path), **reader)
+        if path:
+            return self.spark.read.load(self._path(path), **reader)
+        # A load reads its source more than once, and a database may change in between.
+        return stage(self.spark.read.load(**reader))
 
     def _section(self, name: str) -> Mapping:
         return self.settings.get(name, {})

@@ -34,13 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the enclosing `scratch_scope`, or the application."""
-    return f"{_scope.get() or _make_folder(spark)}/{uuid4().hex}"
+    folder = _scope.get()
+    if folder is None:
+        folder = _new_folder_name(spark)
+        filesystem, location = locate(spark, folder)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+    return f"{folder}/{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free everything that is staged inside the block as soon as the block ends."""
-    folder = _make_folder(spark)
+    folder = _new_folder_name(spark)
     token = _scope.set(folder)
     try:
         yield
@@ -48,7 +54,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         filesystem, location = locate(spark, folder)
         filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -65,9 +70,5 @@ def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, di
     return read_parquet(rows.sparkSession, [path], rows.schema), measured
 
 
-def _make_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/loadwright-{uuid4().hex}"
-    filesystem, location = locate(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+def _new_folder_name(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/loadwright-{uuid4().hex}"

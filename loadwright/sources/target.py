@@ -113,7 +113,7 @@ class TargetSchema:
             self._state = replace(copy.deepcopy(trial._state), version=self._state.version)
 
     def read_since(self, earlier: TargetSchema, name: str) -> DataFrame:
-        """A table that was only appended to since a snapshot, with the added rows marked `is_new`."""
+        """A table only appended to since a snapshot, with the added rows marked `is_new`."""
         known = set(earlier._state.paths[name])
         added = self._read(name, [path for path in self._state.paths[name] if path not in known])
         old = earlier.read(name).withColumn("is_new", F.lit(False))
@@ -176,8 +176,9 @@ class TargetSchema:
 
     def add_side_table(self, name: str, schema: StructType) -> None:
         """Declare a side table, unless it exists."""
-        self._state.side_schemas.setdefault(name, schema.jsonValue())
-        self._state.paths.setdefault(name, [])
+        with self.publishing():
+            self._state.side_schemas.setdefault(name, schema.jsonValue())
+            self._state.paths.setdefault(name, [])
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid4().hex}"
@@ -202,8 +203,8 @@ class TargetSchema:
     def withdraw(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Take out the files that hold any row which `affected` keeps, and return all their rows.
 
-        The caller appends what should stay. A small change thus rewrites few files of a large table.
-        A small table is taken out whole, which is cheaper than a search and merges its files.
+        The caller appends what should stay. A small change thus rewrites few files of a large
+        table. A small table is taken out whole, which costs less than a search.
         """
         rows = self.read(name)
         files = touched = {_plain_path(uri) for uri in rows.inputFiles()}

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.sources.filesystem import move
 from loadwright.sources.parquet import ROUTE, write_routed
 from loadwright.sources.scratch import scratch_path, scratch_scope
+from loadwright.sources.target import TargetSchema
 
 
 class Replay:
@@ -35,14 +36,22 @@ class Replay:
             move(self._spark, part.path, f"{self._inbox}/{len(self._undelivered)}")
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments: int = 3) -> None:
-    """Feed tables to a streaming load, which is stopped and started again between increments.
+def replay(
+    target: TargetSchema,
+    start: Callable[..., StreamingQuery],
+    *tables: DataFrame,
+    increments: int = 3,
+) -> TargetSchema:
+    """Feed tables to a streaming load, and return the target as that leaves it.
 
-    `start` takes one stream per table and starts a query that ends once it has caught up.
+    `start` takes the target and one stream per table, and starts a query that ends once it has
+    caught up. It is called anew for each increment, knowing only what has been published so far.
     """
-    with scratch_scope(tables[0].sparkSession):
+    with scratch_scope(target.spark):
         replays = [Replay(table, increments) for table in tables]
         for _ in range(increments):
             for source in replays:
                 source.deliver_next()
-            start(*(source.stream for source in replays)).awaitTermination()
+            start(target, *(source.stream for source in replays)).awaitTermination()
+            target = TargetSchema.open(target.spark, target.root)
+    return target

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.predicates import has_null
 from loadwright.operators.relations import distinct_keys, lookup, mark_members
-from loadwright.operators.sizing import with_keys
+from loadwright.operators.sizing import candidates, with_keys
 from loadwright.sources.parquet import read_parquet
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.runner import StreamOptions, start_load
@@ -85,7 +85,9 @@ def watch_violations(
     def judge(summary: DataFrame) -> DataFrame:
         for column, parent in references.items():
             identifier = (parents_by or {}).get(column, parent.key)
-            parents = distinct_keys(target.read(parent.name), [identifier])
+            asked = summary.select(F.col(sent[column]).alias(identifier))
+            held = candidates(target.read(parent.name), asked, [identifier])
+            parents = distinct_keys(held, [identifier])
             unknown = F.isnotnull(sent[column]) & ~F.col("_known")
             summary = (
                 mark_members(summary, F.col(sent[column]), parents, "_known")

@@ -17,7 +17,7 @@ from loadwright.errors import ConflictError
 from loadwright.sources.scratch import scratch_scope, stage
 from loadwright.sources.target import TargetSchema
 
-# No message may be dropped for being late, so state never expires and has to live on disk.
+# Defaults for the state store. Nothing is dropped for being late, so state has to live on disk.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,7 +64,8 @@ def start_load(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
-    with _settings(spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}):
+    store = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
+    with _settings(spark, {**store, "spark.sql.shuffle.partitions": str(partitions)}):
         return (
             stream.writeStream.foreachBatch(load_once)
             .outputMode("update")

@@ -12,26 +12,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.predicates import has_null
-from loadwright.operators.binding import as_names
-from loadwright.operators.merge import conflict_columns
-from loadwright.operators.patches import compact, sequence_if_set
+from loadwright.operators.binding import as_names, names_except
+from loadwright.operators.patches import sequence_if_set
 from loadwright.operators.relations import lookup, union_all
-from loadwright.operators.screening import Screening
 from loadwright.operators.sizing import with_keys
-from loadwright.plans.intake import (
-    BY_NAME,
-    Binding,
-    Intake,
-    add_new_rows,
-    sort_out,
-    update_stored_rows,
-)
-from loadwright.plans.upsert import FIRST_PATCH, SEQUENCE, check_keys, screen_patches, sound_patches
+from loadwright.plans.intake import BY_NAME, Binding, Intake, add_new_rows, update_stored_rows
+from loadwright.plans.upsert import FIRST_PATCH, SEQUENCE, screen_patches
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.runner import StreamOptions, start_load
 
@@ -55,20 +46,16 @@ def upsert_stream(
     protect = as_names(protect)
 
     def load(increment: DataFrame) -> None:
-        sound = sort_out(target, screen_patches(target, table, increment, binding), [sequence])
-        key = conflict_columns(sound.table, sound.supplied, as_names(on))
-        name = f"{table}.patched.{options.name}"
-        history = _PatchHistory(target, name, key, sound.writable(key, protect))
-
-        compacted = compact(sound_patches(sound, sequence), key, SEQUENCE, protect, history.stamps())
-        screening = Screening(compacted, sound.table, history.columns)
-        check_keys(target, screening, key, protect, compacted=True)
-        intake = sort_out(target, screening, history.columns)
+        sound = screen_patches(target, table, increment, on, sequence, binding)
+        writable = sound.intake.writable(sound.on, protect)
+        history = _PatchHistory(target, f"{table}.patched.{options.name}", sound.on, writable)
+        latest = {_set_by(name): F.max(sequence_if_set(name, SEQUENCE)) for name in writable}
+        intake = sound.match(target, protect, **latest)
 
         earlier = history.record(intake)
         if intake.matched.count:
             news = history.news(intake, earlier)
-            update_stored_rows(target, table, news, key, protect, F.col("_precedes_insert"))
+            update_stored_rows(target, table, news, sound.on, protect, F.col("_precedes_insert"))
         add_new_rows(target, intake)
 
     return start_load(target, patches.dropDuplicates([sequence]), load, options)
@@ -87,11 +74,6 @@ class _PatchHistory:
     def columns(self) -> list[str]:
         return [FIRST_PATCH, *map(_set_by, self.writable)]
 
-    def stamps(self) -> list[Column]:
-        """The aggregates over the patches of one key that make up `columns`."""
-        latest = (F.max(sequence_if_set(c, SEQUENCE)).alias(_set_by(c)) for c in self.writable)
-        return [F.min(SEQUENCE).alias(FIRST_PATCH), *latest]
-
     def record(self, intake: Intake) -> DataFrame:
         """Add an increment to the history, and return the history before it."""
         entries = union_all(
@@ -118,10 +100,13 @@ class _PatchHistory:
             for name in self.writable
         }
         precedes_insert = past[_INSERTED] & (F.col(FIRST_PATCH) < past[FIRST_PATCH])
+        # A protected unique column stays as it was inserted: other rows may rely on it by now.
+        unique = set().union(*intake.table.unique_keys.values())
+        columns = names_except(intake.supplied, unique.difference(self.on, self.writable))
         return (
             lookup(rows, before, self.on)
             .withColumns(current)
-            .select(*intake.supplied, precedes_insert.alias("_precedes_insert"))
+            .select(*columns, precedes_insert.alias("_precedes_insert"))
         )
 
     def _fold(self, entries: DataFrame) -> DataFrame:

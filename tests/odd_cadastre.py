@@ -27,7 +27,7 @@ TIMES = [datetime(2020, 3, 29, 2, 30) + timedelta(microseconds=n) for n in range
 
 
 def write_cadastre(folder: Path, like: Path, seed: int, empty: tuple[str, ...] = ()) -> str:
-    """Write the tables with the Parquet schemas of those in `like`; the `empty` ones get no rows."""
+    """Write the tables with the Parquet schemas of those in `like`; `empty` ones get no rows."""
     for name, rows in _Generator(seed).tables().items():
         schema = pq.read_schema(like / f"{name}.parquet")
         table = pa.Table.from_pylist([] if name in empty else rows, schema)
@@ -63,12 +63,7 @@ class _Generator(random.Random):
             "dataset_config": self.entries(self.datasets, self.dataset),
             "basket_config": self.entries(self.baskets, self.basket_entry),
             "spring_mirror": self.with_copies([self.sent_spring(*identity) for identity in sent]),
-            "reading_mirror": self.with_copies(
-                [
-                    {**self.reading(), "t_id": self.maybe(self.readings), "spring": self.maybe(busy)}
-                    for _ in range(200)
-                ]
-            ),
+            "reading_mirror": self.with_copies([self.sent_reading(busy) for _ in range(200)]),
             "spring_patches": self.with_copies([self.patch(n) for n in self.sequence(250)]),
             "reading_feed": self.with_copies(
                 [self.message(n, [number for _, number in sent[::4]]) for n in self.sequence(400)]
@@ -145,6 +140,9 @@ class _Generator(random.Random):
             "note": self.maybe([*TEXTS, "long " * 8000], 0.4),
         }
 
+    def sent_reading(self, springs: list[int]) -> dict:
+        return self.reading() | dict(t_id=self.maybe(self.readings), spring=self.maybe(springs))
+
     def sent_at(self) -> datetime:
         return datetime(2024, 1, 1) - timedelta(microseconds=self.choice([0, 1, 10**11]))
 

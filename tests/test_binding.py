@@ -61,7 +61,8 @@ def test_only_spaces_are_cut_off_a_long_text(spark):
 
 
 def test_a_nested_value_fits_only_if_all_of_it_does(spark):
-    lists = converted(spark, "array<bigint>", Field("v", "array<int>"), [1, None], [], [2**40], None)
+    field = Field("v", "array<int>")
+    lists = converted(spark, "array<bigint>", field, [1, None], [], [2**40], None)
     assert lists == [[1, None], [], "misfit", None]
     field = Field("v", "map<string,int>")
     maps = converted(spark, "map<string,bigint>", field, {"a": 1}, {"a": 2**40})

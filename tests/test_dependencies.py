@@ -75,11 +75,11 @@ def test_load_levels(catalog):
     assert rows_of(load_levels(catalog)) == bag(*expected)
 
 
-@pytest.mark.parametrize("few_references", [0, 9, 500])
-def test_cycle_groups_are_the_same_either_way(catalog, few_references):
+@pytest.mark.parametrize("paths_per_reference", [0, 100])
+def test_cycle_groups_are_the_same_either_way(catalog, paths_per_reference):
     groups = {(s, t): [o for o in distances(s, t) if t in distances(s, o)] for s, t in TABLES}
     expected = [(*table, min(group), len(group)) for table, group in groups.items() if group]
-    assert rows_of(cycle_groups(catalog, few_references)) == bag(*expected)
+    assert rows_of(cycle_groups(catalog, paths_per_reference)) == bag(*expected)
 
 
 def test_waves_of_a_long_chain_a_loop_and_rows_without_a_parent(spark):

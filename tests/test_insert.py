@@ -30,7 +30,8 @@ def target(spark, tmp_path):
 
 
 def test_an_append_binds_by_name_fills_defaults_and_moves_the_counter(spark, target):
-    result = insert(target, "farms", frame(spark, "LABEL string, code string, t_id int", ("c", "C", 77)))
+    source = frame(spark, "LABEL string, code string, t_id int", ("c", "C", 77))
+    result = insert(target, "farms", source)
     published = reopened(target)
     assert (result.inserted, result.refused, published.keys.next_key) == (1, 0, 78)
     assert rows_of(published.read("farms"), "t_id code label note") == bag(
@@ -63,12 +64,13 @@ def test_refused_rows_are_quarantined_as_sent_with_all_reasons(
     source = frame(spark, f"{FARM}, basket bigint", *(row[:-1] for row in rows))
     result = insert(target, "farms", source)
     refused = bag(*(row for row in rows if row[-1]))
-    assert rows_of(result.refused_rows) == rows_of(read_quarantine(reopened(target), "farms")) == refused
+    assert rows_of(result.refused_rows) == refused
+    assert rows_of(read_quarantine(reopened(target), "farms")) == refused
     assert values_of(target.read("farms"), "t_id") == [1, 2, 12, 13, 14]
     assert target.keys.next_key == 31
 
 
-@pytest.mark.parametrize("columns", [f"{FARM}, extra int", "t_id bigint", f"{FARM}, reasons string"])
+@pytest.mark.parametrize("columns", [f"{FARM}, extra int", "t_id bigint", "reasons string"])
 def test_a_source_that_does_not_bind_fails_before_anything_is_removed(spark, target, columns):
     with pytest.raises(BindingError):
         insert(target, "farms", frame(spark, columns), truncate_target=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.merge import merge_rows
 from loadwright.operators.profiling import estimate_distinct, estimate_overlap, key_ranges
 from loadwright.operators.relations import lookup
+from loadwright.operators.rules import check_reference, check_unique
 from loadwright.operators.screening import Screening
 from loadwright.operators.sizing import candidates
 from loadwright.sources.scratch import stage
@@ -51,8 +52,8 @@ def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(plots, how):
 @pytest.mark.usefixtures("strict_about_skew")
 def test_screening_splits_a_hot_parent_and_uses_no_window_or_python(spark, plots):
     screening = Screening(plots, PLOTS)
-    screening.check_unique()
-    screening.check_references({"farms": stage(spark.range(60_000))})
+    check_unique(screening)
+    check_reference(screening, "farm", stage(spark.range(60_000)))
     plan = executed_plan(screening.routed())
     assert "skew=true" in plan
     assert not re.search("Window|Python|SinglePartition|Cartesian|NestedLoop", plan)
@@ -61,7 +62,7 @@ def test_screening_splits_a_hot_parent_and_uses_no_window_or_python(spark, plots
 def test_a_large_sound_source_is_screened_without_shuffling_its_rows(plots, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     screening = Screening(plots, PLOTS)
-    screening.check_unique()
+    check_unique(screening)
     assert shuffled_keys(executed_plan(screening.routed())) == []
 
 

@@ -51,8 +51,9 @@ def test_an_increment_counts_once_wherever_the_load_stops(
     publish = filesystem.write_new_text
 
     def run():
-        query = append_stream(reopened(target), "farms", inbox.stream, "n", OPTIONS, binding=NUMBERED)
-        query.awaitTermination()
+        append_stream(
+            reopened(target), "farms", inbox.stream, "n", OPTIONS, binding=NUMBERED
+        ).awaitTermination()
 
     inbox.deliver((1, "one"), (1, "one"), (2, None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -71,12 +72,14 @@ def test_late_patches_leave_the_table_as_if_all_had_come_in_order(
     spark, tmp_path, target, monkeypatch
 ):
     monkeypatch.setattr(streaming_upsert, "_INCREMENTS_PER_FOLD", 2)
-    inbox = Inbox(spark, tmp_path / "in", "n int, code string, label string, size int, origin string")
+    columns = "n int, code string, label string, size int, origin string"
+    inbox = Inbox(spark, tmp_path / "inbox", columns)
 
     def farms_after(*patches: tuple):
         inbox.deliver(*patches)
+        restarted = reopened(target)
         upsert_stream(
-            reopened(target), "farms", inbox.stream, "code", "n", OPTIONS, "origin", binding=NUMBERED
+            restarted, "farms", inbox.stream, "code", "n", OPTIONS, "origin", binding=NUMBERED
         ).awaitTermination()
         return rows_of(reopened(target).read("farms"), "t_id code label size origin")
 
@@ -114,7 +117,8 @@ def test_the_report_of_repeated_keys_is_current_after_each_increment(spark, tmp_
 
     def report_after(*messages: tuple):
         inbox.deliver(*messages)
-        watch_repeated_keys(reopened(target), inbox.stream, ["code"], "n", OPTIONS).awaitTermination()
+        query = watch_repeated_keys(reopened(target), inbox.stream, ["code"], "n", OPTIONS)
+        query.awaitTermination()
         return rows_of(read_report(reopened(target), OPTIONS))
 
     assert report_after((5, "a"), (6, "a"), (7, "b"), (8, None), (9, None)) == bag(("a", 2, 5, 6))

@@ -11,13 +11,24 @@ from loadwright import (
     fill_identifiers,
     insert,
     read_quarantine,
+    refused_entries,
     reset_schema,
     transfer,
     transfer_by_natural_keys,
 )
 from loadwright.errors import BindingError
 from loadwright.operators.numbering import assign_keys
-from tests.support import UUID_V4, Stopped, bag, frame, new_target, reopened, rows_of, stop, values_of
+from tests.support import (
+    UUID_V4,
+    Stopped,
+    bag,
+    frame,
+    new_target,
+    reopened,
+    rows_of,
+    stop,
+    values_of,
+)
 
 FARM = "t_id bigint, code string, label string"
 PLOT = "t_id bigint, farm bigint, number int"
@@ -47,7 +58,7 @@ def config(spark):
     )
 
 
-def test_a_reset_empties_dependents_keeps_code_lists_and_restarts_the_counter(spark, target, config):
+def test_a_reset_keeps_only_code_lists_and_restarts_the_counter(spark, target, config):
     insert(target, "farms", frame(spark, FARM, (None, None, None)))
     identifiers = []
     for _ in range(2):
@@ -66,8 +77,10 @@ def test_a_reset_empties_dependents_keeps_code_lists_and_restarts_the_counter(sp
     assert len(set(identifiers)) == 4
     assert all(re.fullmatch(UUID_V4, identifier) for identifier in identifiers)
     assert read_quarantine(target, "farms").count() == 0
-    refused = read_quarantine(target, "basket_registry")
-    assert rows_of(refused, "entry_label reasons") == bag(("stray", "unknown_dataset"))
+    assert rows_of(refused_entries(target)) == bag(
+        ("dataset_registry", "keyless", "null_required"),
+        ("basket_registry", "stray", "unknown_dataset"),
+    )
 
 
 def test_a_reset_with_an_unusable_config_empties_nothing(target, config):
@@ -140,7 +153,9 @@ def test_a_transfer_by_natural_keys_translates_every_working_key(spark, target):
         *[(1, "A", "restated", 2), (2, "B", "new", 1), (3, "C", "x", 1), (3, "D", "x", 1)],
     )
     plots = frame(
-        spark, f"{PLOT}, crop bigint", (1, 1, 1, 20), (1, 2, 1, None), (1, 3, 1, None), (1, 100, 5, None)
+        spark,
+        f"{PLOT}, crop bigint",
+        *[(1, 1, 1, 20), (1, 2, 1, None), (1, 3, 1, None), (1, 100, 5, None)],
     )
     models, on = {"plots": plots, "farms": farms}, {"farms": ["code"], "plots": ["farm", "number"]}
     results = transfer_by_natural_keys(target, models, on)

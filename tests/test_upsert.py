@@ -26,7 +26,8 @@ STORED = [
 @pytest.fixture
 def target(spark, tmp_path):
     plots = frame(spark, "t_id bigint, farm bigint, number int", (7, 3, 1), (8, 3, 2), (9, 3, 3))
-    return new_target(spark, tmp_path, farms=frame(spark, f"{SENT}, note string", *STORED), plots=plots)
+    farms = frame(spark, f"{SENT}, note string", *STORED)
+    return new_target(spark, tmp_path, farms=farms, plots=plots)
 
 
 def test_null_and_defaults_never_overwrite_and_protected_columns_never_change(spark, target):
@@ -58,7 +59,8 @@ def test_null_and_defaults_never_overwrite_and_protected_columns_never_change(sp
 
 
 def test_of_several_rows_with_one_key_none_wins(spark, target):
-    source = frame(spark, "code string, label string", ("A", "x"), ("A", "y"), ("N", "x"), ("N", "x"))
+    rows = ("A", "x"), ("A", "y"), ("N", "x"), ("N", "x")
+    source = frame(spark, "code string, label string", *rows)
     result = upsert(target, "farms", source, "code")
     assert rows_of(result.refused_rows, "reasons") == {("repeated_code",): 4}
     assert rows_of(target.read("farms"), SHOWN) == bag(*STORED)
@@ -81,20 +83,20 @@ def test_with_everything_protected_only_absent_rows_are_added_and_only_they_use_
 
 
 def test_a_source_without_a_required_column_can_update_but_not_insert(spark, target):
-    result = upsert(target, "farms", frame(spark, "code string, size int", ("A", 5), ("N", 6)), "code")
+    source = frame(spark, "code string, size int", ("A", 5), ("N", 6))
+    result = upsert(target, "farms", source, "code")
     assert rows_of(result.refused_rows) == bag(("N", 6, "null_required"))
     assert rows_of(target.read("farms").where("t_id = 1"), "label size") == bag(("old", 5))
 
 
 def test_an_unprotected_surrogate_key_changes_unless_it_is_taken_or_referred_to(spark, target):
-    source = frame(
-        spark, "t_id bigint, code string, label string", (21, "A", "x"), (4, "B", "x"), (23, "C", "x")
-    )
+    source = frame(spark, "t_id bigint, code string", (21, "A"), (4, "B"), (23, "C"))
     result = upsert(target, "farms", source, "code")
     assert rows_of(result.refused_rows, "code reasons") == bag(
         ("B", "stored_t_id"), ("C", "referenced_t_id")
     )
-    assert rows_of(target.read("farms"), "t_id code") == bag((21, "A"), (2, "B"), (3, "C"), (4, None))
+    farms = rows_of(target.read("farms"), "t_id code")
+    assert farms == bag((21, "A"), (2, "B"), (3, "C"), (4, None))
     assert target.keys.next_key == 22
 
 
@@ -145,7 +147,8 @@ def test_a_value_is_replaced_whole_or_kept_whole(spark, kind, old, new):
 
 
 maybe_number = st.none() | st.integers(0, 2)
-row_lists = st.lists(st.tuples(st.none() | st.integers(0, 4), maybe_number, maybe_number), max_size=25)
+maybe_key = st.none() | st.integers(0, 4)
+row_lists = st.lists(st.tuples(maybe_key, maybe_number, maybe_number), max_size=25)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
