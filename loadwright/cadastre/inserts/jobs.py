@@ -8,18 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.cadastre.tables import (
-    MESSAGES,
-    SPRING_BY_NUMBER,
-    SPRING_KEY,
-    SPRINGS,
-    read,
-    working_copy,
-)
+from loadwright.cadastre.tables import MESSAGES, SPRING_BY_NUMBER, SPRINGS, read, working_copy
 from loadwright.definitions import BASKETS, Field, Table
-from loadwright.operators.relations import lookup, stack, union_all
+from loadwright.operators.relations import stack, union_all
 from loadwright.operators.rules import FAILED_BATCH
 from loadwright.operators.screening import REASONS
+from loadwright.operators.skew import spread_lookup
 from loadwright.plans.insert import insert, report_violations, retry_refused, try_replace
 from loadwright.plans.intake import Binding
 from loadwright.plans.quarantine import read_quarantine
@@ -121,7 +115,8 @@ def retry_refused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     binding = Binding(parents_by=SPRING_BY_NUMBER)
 
     target = working_copy(spark, data_dir, messages)
-    strays = lookup(feed, target.read("springs").select(SPRING_KEY), SPRING_KEY, "left_anti")
+    numbers = target.read("springs").select("spring_no")
+    strays = spread_lookup(feed, numbers, {"spring_no": F.col("spring_no")}, "left_anti")
     report_violations(target, "messages", strays.distinct(), binding=binding)
     insert(target, "springs", read(spark, data_dir, "spring_mirror"))
     retry_refused(target, "messages", partial(insert, target, "messages", binding=binding))

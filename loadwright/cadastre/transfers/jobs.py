@@ -16,7 +16,8 @@ from loadwright.cadastre.tables import (
     row_label,
     working_copy,
 )
-from loadwright.operators.relations import lookup, stack, union_all
+from loadwright.operators.relations import stack, union_all
+from loadwright.operators.skew import spread_lookup
 from loadwright.plans.natural_transfer import transfer_by_natural_keys
 from loadwright.plans.quarantine import read_quarantine
 from loadwright.plans.transfer import transfer
@@ -74,8 +75,8 @@ def transfer_by_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     natural_keys = {"springs": SPRING_KEY, "readings": READING_KEY}
     transfer_by_natural_keys(target, _models(spark, data_dir), natural_keys)
 
-    numbers = target.read("springs").select(F.col("t_id").alias("spring"), "spring_no")
-    return lookup(target.read("readings"), numbers, ["spring"]).select(
+    numbers = target.read("springs").select("t_id", "spring_no")
+    return spread_lookup(target.read("readings"), numbers, {"t_id": F.col("spring")}).select(
         "t_id",
         F.when(F.col("t_id") < first_new_key, F.col("t_id")).alias("stored_t_id"),
         "spring_no",

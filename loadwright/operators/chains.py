@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.relations import collapse_keys, lookup, mark_members, union_all
+from loadwright.operators.relations import collapse_keys, union_all
+from loadwright.operators.sizing import is_small
+from loadwright.operators.skew import mark_members, spread_lookup
 from loadwright.sources.scratch import stage, stage_measured
 
-_POINTERS_PER_PASS = 4
-
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """The `root` that each row's chain of parents ends in, and its `depth` below that root.
@@ -19,9 +19,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     `links` has a unique `key`, a `parent` that is null or one of the keys, and a `mark`. Each row
     of the result has the `mark` of its root. Rows whose chain runs into a loop are left out.
 
-    Each row points as far up its chain as is known. A pass follows four such pointers in a row,
-    which quadruples their reach: a chain of a million rows takes ten passes. Only unfinished rows
-    are written again.
+    Each row points as far up its chain as is known. In a pass it takes over the pointer of the row
+    that it points to, which doubles its reach: a chain of a million rows takes twenty passes. Only
+    unfinished rows are written again, and once they are few they hop several times per pass.
     """
     is_root = F.isnull("parent")
     state = links.select(
@@ -43,9 +43,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
         # All rows less than `reach` deep are done. If none is at the edge, none lies beyond it.
         if not found["unfinished"] or found["deepest"] < reach - 1:
             return union_all(finished).drop("done")
-        state, reach = state.where("NOT done"), reach * _POINTERS_PER_PASS
-        for _ in range(_POINTERS_PER_PASS - 1):
-            state = lookup(state, pointers, {"key": F.col("root")}, "inner").selectExpr(
+        hops = 3 if is_small(state) else 1
+        state, reach = state.where("NOT done"), reach * (hops + 1)
+        for _ in range(hops):
+            state = spread_lookup(state, pointers, {"key": F.col("root")}, "inner").selectExpr(
                 "key", "ahead.root", "depth + ahead.depth AS depth", "ahead.mark", "ahead.done"
             )
 

@@ -13,7 +13,8 @@ from loadwright.definitions import BASKETS, DATASETS, KEY
 from loadwright.errors import BindingError
 from loadwright.functions.predicates import all_labels
 from loadwright.operators.comparison import compare_rows, renamed_outcome
-from loadwright.operators.relations import distinct_keys, lookup, mark_members, stack
+from loadwright.operators.relations import distinct_keys, lookup, stack
+from loadwright.operators.skew import mark_members
 
 LABEL = "entry_label"
 DATASET_ENTRY = f"{LABEL} string, {KEY} bigint, datasetname string"

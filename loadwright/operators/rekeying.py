@@ -11,6 +11,7 @@ from loadwright.counter import KeyCounter
 from loadwright.definitions import KEY
 from loadwright.operators.numbering import assign_keys, fill_missing_keys
 from loadwright.operators.relations import lookup
+from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import stage
 
 WORKING_KEY = "_working_key"
@@ -42,7 +43,7 @@ def stored_keys(rows: DataFrame, stored: DataFrame, on: Sequence[str], key: str
 def translate(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
     """Rewrite a reference by pairs of (working key, target key); null where there is no pair."""
     return (
-        lookup(rows, key_map.toDF("_from", "_to"), {"_from": F.col(column)})
+        spread_lookup(rows, key_map.toDF("_from", "_to"), {"_from": F.col(column)})
         .withColumn(column, F.col("_to"))
         .drop("_to")
     )

@@ -42,12 +42,6 @@ def lookup(
     )
 
 
-def mark_members(rows: DataFrame, value: Column, members: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: whether `value` is in `members`, a single column without repeats."""
-    marked = members.toDF("_member").withColumn(flag, F.lit(True))
-    return lookup(rows, marked, {"_member": value}).withColumn(flag, F.isnotnull(flag))
-
-
 def distinct_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each combination of the columns once, without those that have a null."""
     return rows.select(*on).where(~has_null(on)).distinct()

@@ -16,8 +16,10 @@ from loadwright.definitions import Table
 from loadwright.errors import BindingError
 from loadwright.functions.predicates import all_labels, any_of, first_label
 from loadwright.operators.binding import bind_names, convert_columns, names_except, with_defaults
-from loadwright.operators.relations import lookup
+from loadwright.operators.sizing import is_broadcast, is_small
+from loadwright.operators.skew import spread_lookup
 from loadwright.sources.parquet import ROUTE
+from loadwright.sources.scratch import stage
 
 REASONS = "reasons"
 REFUSAL = "_refusal"
@@ -78,14 +80,16 @@ class Screening:
     ) -> Column:
         """For each row, `value` from the one row of `table` that matches it, or null."""
         name = next(self._helper_names)
-        self.rows = lookup(
-            self.rows, table.select(*on, F.lit(value).alias(name)), on, null_safe=null_safe
-        )
+        side = table.select(*on, F.lit(value).alias(name))
+        self.rows = spread_lookup(self.rows, side, on, null_safe=null_safe, count_in=self._settled)
         return F.col(name)
 
     def settle(self, table: DataFrame, on: Mapping[str, Column], value: Column) -> Column:
         """Like `fetch`, for something that affects what a row would write."""
         found = self.fetch(table, on, value)
+        if not (is_small(self.rows) or is_broadcast(table)):
+            # Every test reads these rows again, and should not repeat a shuffle to do so.
+            self.rows = stage(self.rows)
         self._settled = self.rows
         return found
 

@@ -45,8 +45,18 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from an input below the session's broadcast threshold."""
+    return _input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the table from the start, going by its own estimate."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_threshold(table)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _input_bytes(rows) <= max(settings.autoBroadcastJoinThreshold(), 0)
+    return max(settings.autoBroadcastJoinThreshold(), 0)
 
 
 def _within_range(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadwright.counter import KeyCounter
 from loadwright.definitions import Field, SchemaDefinition, Table
 from loadwright.operators.numbering import assign_keys_per_schema
-from loadwright.operators.relations import lookup
+from loadwright.operators.skew import spread_lookup
 from loadwright.sources.filesystem import list_names
 from loadwright.sources.parquet import read_parquet
 from loadwright.sources.scratch import scratch_scope
@@ -67,7 +67,7 @@ def _renumber(
 
     key_maps = {name: _key_map(written[name], source.definition[name]) for name in written}
     owner = next(column for column, parent in table.references.items() if parent in written)
-    rows = lookup(rows, key_maps[table.references[owner]], {"_old": F.col(owner)}, "inner")
+    rows = spread_lookup(rows, key_maps[table.references[owner]], {"_old": F.col(owner)}, "inner")
     rows = rows.withColumn(owner, F.col("_new")).drop("_new")
     rows = assign_keys_per_schema(rows, OLD_DATASET, counters, [OLD_KEY], table.key)
 
@@ -75,7 +75,7 @@ def _renumber(
     for field in table.fields:
         if field.references in key_maps and field.name != owner:
             within_dataset = {OLD_DATASET: F.col(OLD_DATASET), "_old": F.col(field.name)}
-            rows = lookup(rows, key_maps[field.references], within_dataset)
+            rows = spread_lookup(rows, key_maps[field.references], within_dataset)
             rows = rows.withColumn(field.name, F.col("_new")).drop("_new")
     return rows
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.plans.insert import insert
 from loadwright.plans.intake import BY_NAME, Binding
 from loadwright.sources.target import TargetSchema
+from loadwright.streaming.copies import first_deliveries
 from loadwright.streaming.runner import StreamOptions, start_load
 
 
@@ -23,7 +24,7 @@ def append_stream(
     """`insert` each message once, however late copies with its `sequence` number arrive."""
     return start_load(
         target,
-        messages.dropDuplicates([sequence]),
+        first_deliveries(messages, sequence),
         lambda increment: insert(target, table, increment, binding=binding),
         options,
     )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.relations import mark_members, union_all
+from loadwright.operators.relations import union_all
 from loadwright.operators.sizing import candidates, with_keys
+from loadwright.operators.skew import mark_members
 from loadwright.sources.parquet import ROUTE, Part, write_routed
 from loadwright.sources.target import TargetSchema
+from loadwright.streaming.copies import first_deliveries
 from loadwright.streaming.runner import StreamOptions, start_load
 
 
@@ -49,7 +51,7 @@ class ParentGate:
             self.target.add_side_table(self._side_table(purpose), children.schema)
         both = union_all(
             [
-                children.dropDuplicates([sequence]).withColumn("_is_child", F.lit(True)),
+                first_deliveries(children, sequence).withColumn("_is_child", F.lit(True)),
                 parents.select(self.on, F.lit(False).alias("_is_child")),
             ]
         )

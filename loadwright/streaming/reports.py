@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.predicates import has_null
-from loadwright.operators.relations import distinct_keys, lookup, mark_members
+from loadwright.operators.relations import distinct_keys, lookup
 from loadwright.operators.sizing import candidates, with_keys
+from loadwright.operators.skew import mark_members
 from loadwright.sources.parquet import read_parquet
 from loadwright.sources.target import TargetSchema
+from loadwright.streaming.copies import first_deliveries
 from loadwright.streaming.runner import StreamOptions, start_load
 
 
@@ -30,9 +32,7 @@ def watch_repeated_keys(
 ) -> StreamingQuery:
     """Report the keys that arrive under more than one `sequence` number, however far apart."""
     findings = (
-        messages.where(~has_null(on))
-        .select(*on, sequence)
-        .dropDuplicates([sequence])
+        first_deliveries(messages.where(~has_null(on)).select(*on, sequence), sequence)
         .groupBy(*on)
         .agg(
             F.count("*").alias("message_count"),

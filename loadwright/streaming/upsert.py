@@ -24,6 +24,7 @@ from loadwright.operators.sizing import with_keys
 from loadwright.plans.intake import BY_NAME, Binding, Intake, add_new_rows, update_stored_rows
 from loadwright.plans.upsert import FIRST_PATCH, SEQUENCE, screen_patches
 from loadwright.sources.target import TargetSchema
+from loadwright.streaming.copies import first_deliveries
 from loadwright.streaming.runner import StreamOptions, start_load
 
 _INSERTED = "_inserted"
@@ -58,7 +59,7 @@ def upsert_stream(
             update_stored_rows(target, table, news, sound.on, protect, F.col("_precedes_insert"))
         add_new_rows(target, intake)
 
-    return start_load(target, patches.dropDuplicates([sequence]), load, options)
+    return start_load(target, first_deliveries(patches, sequence), load, options)
 
 
 @dataclass(frozen=True)

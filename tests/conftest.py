@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # The tests run many plans over few rows, so setting a plan up is what takes the time.
         "spark.buffer.pageSize": "1m",
-        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+        "spark.sql.codegen.wholeStage": "false",
         "spark.sql.ui.explainMode": "simple",
     }
     return build_session("local[*]", settings)

@@ -13,8 +13,9 @@ from loadwright.operators.relations import lookup
 from loadwright.operators.rules import check_reference, check_unique
 from loadwright.operators.screening import Screening
 from loadwright.operators.sizing import candidates
+from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import stage
-from tests.support import PLOTS, executed_plan, frame, values_of
+from tests.support import PLOTS, executed_plan, frame, rows_of, values_of
 
 
 @pytest.fixture
@@ -31,13 +32,22 @@ def strict_about_skew(configure, as_if_large):
     )
 
 
+@pytest.fixture
+def without_adaptive_help(configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.enabled": False})
+
+
 @pytest.fixture(scope="module")
 def plots(spark):
-    """Plots of which a third belong to farm 1."""
+    """60,000 plots, of which a third belong to farm 1."""
     rows = spark.range(60_000, numPartitions=8)
     return stage(rows.selectExpr("id t_id", "IF(id % 3 = 0, 1, id) farm", "int(id) number"))
 
 
+def largest_task(rows) -> int:
+    return max(rows_of(rows.withColumn("task", F.spark_partition_id()), "task").values())
+
+
 def shuffled_keys(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
 
@@ -49,13 +59,25 @@ def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(plots, how):
     assert "skew=true" in executed_plan(lookup(plots, sizes, ["farm"], how))
 
 
-@pytest.mark.usefixtures("strict_about_skew")
-def test_screening_splits_a_hot_parent_and_uses_no_window_or_python(spark, plots):
-    screening = Screening(plots, PLOTS)
+@pytest.mark.usefixtures("without_adaptive_help")
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result_even_if_key_types_differ(spark, plots, how):
+    farms = spark.range(1, 60_000, 2).selectExpr("int(id) farm", "id * 2 size")
+    on = {"farm": F.nullif("farm", F.lit(7))}
+    salted = spread_lookup(plots, farms, on, how)
+    assert rows_of(salted) == rows_of(lookup(plots, farms, on, how))
+    assert largest_task(salted) < 10_000
+
+
+@pytest.mark.usefixtures("without_adaptive_help")
+@pytest.mark.parametrize("hot_row", ["t_id, 1, number", "1, 1, 1", "NULL, NULL, NULL"])
+def test_screening_spreads_a_hot_parent_copies_and_nulls(spark, plots, hot_row):
+    row = F.expr(f"IF(farm = 1, array({hot_row}), array(t_id, farm, number))")
+    screening = Screening(plots.select(row[0], row[1], row[2]).toDF(*plots.columns), PLOTS)
     check_unique(screening)
     check_reference(screening, "farm", stage(spark.range(60_000)))
+    assert largest_task(screening.routed()) <= 12_000
     plan = executed_plan(screening.routed())
-    assert "skew=true" in plan
     assert not re.search("Window|Python|SinglePartition|Cartesian|NestedLoop", plan)
 
 

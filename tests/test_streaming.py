@@ -68,6 +68,15 @@ def test_an_increment_counts_once_wherever_the_load_stops(
     assert rows_of(read_quarantine(reopened(target), "farms")) == bag((2, None, "null_required"))
 
 
+def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path / "inbox", "n int, label string")
+    inbox.deliver(*[(1, "flood")] * 30_000, (2, "other"))
+    query = append_stream(target, "farms", inbox.stream, "n", OPTIONS, binding=NUMBERED)
+    query.awaitTermination()
+    assert values_of(target.read("farms"), "label") == ["flood", "other", "stored"]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_late_patches_leave_the_table_as_if_all_had_come_in_order(
     spark, tmp_path, target, monkeypatch
 ):
