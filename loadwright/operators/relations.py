@@ -27,19 +27,16 @@ def lookup(
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the
     partition of a hot key over many tasks, but only if no step before or after the join shares its
-    shuffle, as a grouping by the same key would. So both sides are joined on copies of their keys,
-    made by a generator, which Spark cannot trace back to the originals.
+    shuffle, as a grouping by the same key would. Joining on `greatest(key, key)`, which Spark does
+    not recognise as the key, gives the join shuffles of its own.
     """
-    probes = list(on.values()) if isinstance(on, Mapping) else list(on)
-    left, right = ([f"_{side}_{index}" for index in range(len(on))] for side in ("probe", "build"))
-    equal = "<=>" if null_safe else "="
-    condition = F.expr(" AND ".join(f"{a} {equal} {b}" for a, b in zip(left, right)))
-    payload = [column for column in table.columns if column not in on]
-    return (
-        rows.select("*", _copies(probes, left))
-        .join(table.select(*payload, _copies(list(on), right)), condition, how)
-        .drop(*left, *right)
-    )
+    probes = on.values() if isinstance(on, Mapping) else on
+    hidden = {f"_lookup_{name}": F.greatest(name, name) for name in on}
+    payload = (column for column in table.columns if column not in on)
+    side = table.select(*(key.alias(name) for name, key in hidden.items()), *payload)
+    pairs = ((F.greatest(probe, probe), F.col(name)) for probe, name in zip(probes, hidden))
+    condition = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
+    return rows.join(side, condition, how).drop(*hidden)
 
 
 def distinct_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -82,7 +79,3 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     records = json.dumps([dict(zip(schema.names, row)) for row in rows])
     parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def _copies(keys: Sequence[Column | str], names: Sequence[str]) -> Column:
-    return F.inline(F.array(F.struct(*keys))).alias(*names)

@@ -36,6 +36,9 @@ def spread_lookup(
         return lookup(rows, table, on, how, null_safe)
 
     keys = (rows if count_in is None else count_in).select(*on.values()).toDF(*on)
+    if "collate" in keys.schema.simpleString():
+        # Texts that a collation takes as equal need not have equal hashes.
+        return lookup(rows, table, on, how, null_safe)
     hot = keys.select(F.xxhash64(*on).alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

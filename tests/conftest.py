@@ -53,3 +53,10 @@ def configure(spark):
 def as_if_large(configure):
     """Make the library and Spark treat every table as too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(params=["small", "large"])
+def small_and_large(request):
+    """Run a test once with the plans for small tables and once with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -82,6 +82,7 @@ def test_cycle_groups_are_the_same_either_way(catalog, paths_per_reference):
     assert rows_of(cycle_groups(catalog, paths_per_reference)) == bag(*expected)
 
 
+@pytest.mark.usefixtures("small_and_large")
 def test_waves_of_a_long_chain_a_loop_and_rows_without_a_parent(spark):
     chain = [(key, key - 1) for key in range(1000, 1300)]
     others = [(1, None), (2, 2), (3, 4), (4, 3), (5, 3), (6, 2)]

@@ -45,11 +45,8 @@ def test_low_keys_and_empty_sources_never_move_the_counter_back(spark, target):
     assert reopened(target).keys.next_key == 31
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
-def test_refused_rows_are_quarantined_as_sent_with_all_reasons(
-    spark, target, configure, broadcast_limit
-):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+@pytest.mark.usefixtures("small_and_large")
+def test_refused_rows_are_quarantined_as_sent_with_all_reasons(spark, target):
     rows = [
         (None, "N", "x", None, "null_required"),
         (900, "O", None, None, "null_required"),

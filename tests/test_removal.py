@@ -48,11 +48,8 @@ def test_the_keys_of_removed_rows_are_not_given_out_again(target):
     assert reopened(target).keys.next_key == 51
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
-def test_a_purge_follows_references_but_leaves_null_and_dangling_ones(
-    spark, target, configure, broadcast_limit
-):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+@pytest.mark.usefixtures("small_and_large")
+def test_a_purge_follows_references_but_leaves_null_and_dangling_ones(spark, target):
     keep = {"dataset_registry": frame(spark, "t_id bigint", (1,), (1,), (None,), (3,))}
     for _ in range(2):
         purge(target, keep)
