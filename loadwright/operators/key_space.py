@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.counter import MIN_KEY
@@ -43,15 +43,15 @@ def high_water_marks(keys: Mapping[str, DataFrame], total: str = "schema") -> Da
 
 def unused_ranges(keys: Iterable[DataFrame]) -> DataFrame:
     """Every maximal run of unused keys below the highest used one."""
-    used = _all_keys(keys).where(F.col(KEY) >= MIN_KEY)
-    below = F.coalesce("below", F.lit(MIN_KEY - 1))
+    runs = _used_runs(_all_keys(keys).where(F.col(KEY) >= MIN_KEY))
+    below, above = F.coalesce("below", F.lit(MIN_KEY - 1)), F.col("first")
     return (
-        with_previous(used, [], [KEY], KEY, "below")
-        .where(F.col(KEY) - below > 1)
+        with_previous(runs, [], ["first"], "last", "below")
+        .where(above - below > 1)
         .select(
             (below + 1).alias("first_key"),
-            (F.col(KEY) - 1).alias("last_key"),
-            (F.col(KEY) - below - 1).alias("key_count"),
+            (above - 1).alias("last_key"),
+            (above - below - 1).alias("key_count"),
         )
     )
 
@@ -122,3 +122,22 @@ def audit_counter_sync(
 
 def _all_keys(keys: Iterable[DataFrame]) -> DataFrame:
     return union_all(rows.toDF(KEY) for rows in keys)
+
+
+def _used_runs(keys: DataFrame) -> DataFrame:
+    """The keys as runs from `first` to `last`, none of which crosses a multiple of 64.
+
+    Keys from a counter are dense, so packing them into words of bits shrinks the shuffle a lot.
+    """
+    words = keys.groupBy(F.col(KEY).bitwiseAND(~63).alias("base")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({KEY} & 63)))").alias("bits")
+    )
+
+    def keys_without(neighbours: Column) -> Column:
+        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        positions = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(edges, bit) == 1)
+        return F.transform(positions, lambda bit: F.col("base") + bit)
+
+    firsts = keys_without(F.shiftleft("bits", 1)).alias("first")
+    lasts = keys_without(F.shiftrightunsigned("bits", 1)).alias("last")
+    return words.select(F.inline(F.arrays_zip(firsts, lasts)))

@@ -1,6 +1,6 @@
 """Lookups for rows that are likely to crowd on one key, like the children of one parent.
 
-Adaptive execution judges skew by compressed bytes, and by average sizes once there are thousands of
+Adaptive execution sees skew in compressed bytes, and only average sizes once there are thousands of
 partitions. It can thus overlook a hot key, above all one made of identical rows. These lookups find
 the hot keys by counting rows, and salt them.
 """

@@ -42,24 +42,21 @@ def load_levels(catalog: DataFrame) -> DataFrame:
             ]
         )
     )
-    levels = links.groupBy(*_TABLE).agg(F.max("rise").alias("level"))
+    rising, settled = links.groupBy(*_TABLE).agg(F.max("rise").alias("load_level")), []
+    level = F.col("load_level")
     # After n steps a table stands at its level or at n, whichever is lower. Levels have no holes,
     # so once no table stands at n - 1, those at n will rise for ever.
     for steps in count(1 + _STEPS_PER_PASS, _STEPS_PER_PASS):
         for _ in range(_STEPS_PER_PASS):
-            levels = (
-                _with_parent(links, levels.select(*_TABLE, "level"))
-                .groupBy(*_TABLE)
-                .agg(
-                    F.sum("rise").alias("parent_count"),
-                    F.max(F.col("level") + F.col("rise")).alias("level"),
-                )
-            )
-        levels, found = stage_measured(levels, rising=F.count_if(F.col("level") == steps - 1))
-        if not found["rising"]:
+            highest = F.max(level + F.col("rise")).alias("load_level")
+            rising = _with_parent(links, rising).groupBy(*_TABLE).agg(highest)
+        levels, found = stage_measured(rising, just_settled=F.count_if(level == steps - 1))
+        settled.append(levels.where(level < steps))
+        if not found["just_settled"]:
             break
-    level = F.when(F.col("level") < steps, F.col("level"))
-    return levels.select(*_TABLE, "parent_count", level.alias("load_level"))
+        rising = levels.where(level == steps)
+    parents = links.groupBy(*_TABLE).agg(F.sum("rise").alias("parent_count"))
+    return parents.join(union_all(settled), _TABLE, "left")
 
 
 def cycle_groups(catalog: DataFrame, paths_per_reference: int = 100) -> DataFrame:

@@ -1,8 +1,8 @@
 """The steps that all loads share: screen the source, sort its rows out, add and update.
 
 One Spark job screens a source and writes it to three folders: new, matched and refused rows. The
-refused folder joins the quarantine as it is, and so does the new one the table if its rows bring
-their keys. An append thus writes every row once.
+refused folder becomes part of the quarantine as it is. If the new rows bring their keys, their
+folder becomes part of the table, so that such an append writes every row once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from loadwright.operators.screening import ROUTES, Screening
 from loadwright.operators.sizing import with_keys
 from loadwright.plans.quarantine import quarantine_part, unwrap
 from loadwright.sources.parquet import Part, counted, write_routed
-from loadwright.sources.scratch import scratch_scope
+from loadwright.sources.scratch import free_with_scope, scratch_scope
 from loadwright.sources.target import TargetSchema
 
 log = logging.getLogger(__name__)
@@ -156,7 +156,11 @@ def sort_out(target: TargetSchema, screening: Screening, *carried: Column | str)
     folder = target.new_folder(table.name)
     new, matched, refused = write_routed(screening.routed(*carried), folder, ROUTES, table.key)
     quarantine_part(target, table.name, refused)
-    return Intake(table, screening.supplied, new, matched, [refused])
+    intake = Intake(table, screening.supplied, new, matched, [refused])
+    free_with_scope(matched)
+    if intake.needs_keys:
+        free_with_scope(new)
+    return intake
 
 
 def keyed_new_rows(

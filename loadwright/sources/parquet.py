@@ -6,6 +6,9 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import basename
+from urllib.parse import unquote, urlsplit
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,21 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*literal)
 
 
+def list_files(rows: DataFrame) -> list[str]:
+    """The files behind a scan, as paths that `read_parquet` takes."""
+    return [_plain_path(uri) for uri in rows.inputFiles()]
+
+
+def files_with(rows: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """The files behind a scan that hold a row which `wanted` keeps, and rarely one that does not.
+
+    Rows carry a checksum of their file's name through `wanted`, which is far shorter than a path.
+    """
+    located = wanted(rows.withColumn("_file", F.crc32("_metadata.file_name")))
+    found = {checksum for (checksum,) in located.select("_file").distinct().collect()}
+    return [_plain_path(uri) for uri in rows.inputFiles() if crc32(basename(uri).encode()) in found]
+
+
 def write_measured(
     rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: Sequence[str] = ()
 ) -> dict:
@@ -84,3 +102,9 @@ def write_routed(
 
 def _key(name: str | None) -> Column:
     return F.col(name) if name else F.lit(None).cast("bigint")
+
+
+def _plain_path(uri: str) -> str:
+    """Spark reports files as encoded URIs, but reads plain paths."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}://{host}{unquote(path)}" if host else f"{scheme}:{unquote(path)}"

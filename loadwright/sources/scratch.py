@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
 A staged result survives the loss of any executor, is the same on every read, and has a known size,
-from which Spark decides whether to broadcast it. The folders made here are the only ones that the
-library ever removes.
+from which Spark decides whether to broadcast it. This is the only place where the library removes
+files, and it removes only folders that it has named and written itself during the same run.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadwright.errors import LoadError
 from loadwright.sources.filesystem import locate
-from loadwright.sources.parquet import read_parquet, write_measured
+from loadwright.sources.parquet import Part, read_parquet, write_measured
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The folders that the innermost scope will free; the first is its own.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,26 +35,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the enclosing `scratch_scope`, or the application."""
-    folder = _scope.get()
-    if folder is None:
-        folder = _new_folder_name(spark)
-        filesystem, location = locate(spark, folder)
-        filesystem.mkdirs(location)
-        filesystem.deleteOnExit(location)
-    return f"{folder}/{uuid4().hex}"
+    if folders := _scope.get():
+        return f"{folders[0]}/{uuid4().hex}"
+    folder = _new_folder_name(spark)
+    filesystem, location = locate(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return f"{folder}/data"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free everything that is staged inside the block as soon as the block ends."""
-    folder = _new_folder_name(spark)
-    token = _scope.set(folder)
+    folders = [_new_folder_name(spark)]
+    token = _scope.set(folders)
     try:
         yield
     finally:
         _scope.reset(token)
-        filesystem, location = locate(spark, folder)
-        filesystem.delete(location, True)
+        for folder in folders:
+            filesystem, location = locate(spark, folder)
+            filesystem.delete(location, True)
+
+
+def free_with_scope(part: Part) -> None:
+    """Count a part that was just written elsewhere as staged in the enclosing `scratch_scope`."""
+    if folders := _scope.get():
+        folders.append(part.path)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -12,8 +12,7 @@ import copy
 import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from urllib.parse import unquote, urlsplit
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,11 @@ from pyspark.sql.types import StructType
 
 from loadwright.counter import KeyCounter
 from loadwright.definitions import SchemaDefinition
-from loadwright.errors import ConflictError, DefinitionError
+from loadwright.errors import ConflictError, DefinitionError, LoadError
 from loadwright.operators.key_space import highest_key
 from loadwright.operators.sizing import is_small
 from loadwright.sources import filesystem
-from loadwright.sources.parquet import Part, read_parquet, write_part
+from loadwright.sources.parquet import Part, files_with, list_files, read_parquet, write_part
 
 _RECORDS = "_published"
 
@@ -109,8 +108,10 @@ class TargetSchema:
 
     def accept(self, trial: TargetSchema) -> None:
         """Make the schema what one of its snapshots has become."""
+        if trial._state.version != self._state.version:
+            raise ConflictError(f"{self.root} has changed since the snapshot was taken")
         with self.publishing():
-            self._state = replace(copy.deepcopy(trial._state), version=self._state.version)
+            self._state = copy.deepcopy(trial._state)
 
     def read_since(self, earlier: TargetSchema, name: str) -> DataFrame:
         """A table only appended to since a snapshot, with the added rows marked `is_new`."""
@@ -123,8 +124,9 @@ class TargetSchema:
         return [name for name in self._state.side_schemas if name.startswith(f"{prefix}.")]
 
     def obsolete_files(self) -> list[str]:
-        """Data files below the root that no table uses, for a retention job to remove."""
-        used = set().union(*self._state.paths.values(), *self._state.uncounted.values())
+        """Data files below the root that no table uses, for a retention job between loads."""
+        latest = self.open(self.spark, self.root)._state
+        used = set().union(*latest.paths.values(), *latest.uncounted.values())
         return [
             file
             for file in filesystem.walk_files(self.spark, self.root)
@@ -186,7 +188,7 @@ class TargetSchema:
     def attach(self, name: str, part: Part) -> None:
         """Add a written part to a table. The counter moves past the keys of a defined table."""
         if part.count:
-            self._state.paths[name].append(part.path)
+            self._paths_to_change(name).append(part.path)
         if name in self.definition.names:
             self._state.keys.advance_past(part.max_key)
 
@@ -198,7 +200,7 @@ class TargetSchema:
         return part
 
     def clear(self, name: str) -> None:
-        self._state.paths[name].clear()
+        self._paths_to_change(name).clear()
 
     def withdraw(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Take out the files that hold any row which `affected` keeps, and return all their rows.
@@ -207,13 +209,17 @@ class TargetSchema:
         table. A small table is taken out whole, which costs less than a search.
         """
         rows = self.read(name)
-        files = touched = {_plain_path(uri) for uri in rows.inputFiles()}
+        files = touched = list_files(rows)
         if len(files) > 1 and not is_small(rows):
-            located = affected(rows.withColumn("_file", F.col("_metadata.file_path")))
-            touched = {_plain_path(uri) for (uri,) in located.select("_file").distinct().collect()}
+            touched = files_with(rows, affected)
         if touched:
-            self._state.paths[name] = sorted(files - touched)
-        return self._read(name, sorted(touched))
+            self._paths_to_change(name)[:] = sorted(set(files).difference(touched))
+        return self._read(name, touched)
+
+    def _paths_to_change(self, name: str) -> list[str]:
+        if not self._open_blocks:
+            raise LoadError(f"{name} can only be changed inside `publishing()`")
+        return self._state.paths[name]
 
     def _schema(self, name: str) -> StructType:
         if name in self._state.side_schemas:
@@ -237,9 +243,3 @@ def _latest_record(spark: SparkSession, root: str) -> str | None:
     folder = f"{root}/{_RECORDS}"
     names = [name for name in filesystem.list_names(spark, folder) if name.endswith(".json")]
     return f"{folder}/{names[-1]}" if names else None
-
-
-def _plain_path(uri: str) -> str:
-    """Spark reports files as encoded URIs in two spellings, but reads plain paths."""
-    scheme, host, path, *_ = urlsplit(uri)
-    return f"{scheme}:{f'//{host}' if host else ''}{unquote(path)}"

@@ -95,6 +95,11 @@ def test_unused_ranges_span_the_whole_key_space(spark):
     assert rows_of(unused_ranges(tables)) == expected
 
 
+def test_unused_ranges_are_maximal_across_long_runs_of_keys(spark):
+    used = spark.range(1, 1000).where("id NOT IN (63, 128) AND id NOT BETWEEN 191 AND 320")
+    assert rows_of(unused_ranges([used])) == bag((63, 63, 1), (128, 128, 1), (191, 320, 130))
+
+
 def test_high_water_marks_of_empty_negative_and_exhausted_tables(spark):
     tables = {
         "empty": frame(spark, "k bigint"),

@@ -3,6 +3,8 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loadwright import SchemaDefinition, TargetSchema, insert, upsert
@@ -67,6 +69,13 @@ def test_a_load_into_a_snapshot_is_only_a_trial(spark, tmp_path):
     assert (trial.read("crops").count(), reopened(target).read("crops").count()) == (1, 0)
     target.accept(trial)
     assert reopened(target).read("crops").count() == 1
+    with pytest.raises(ConflictError):
+        target.accept(trial)
+
+
+def test_a_change_that_would_never_be_published_fails(spark, tmp_path):
+    with pytest.raises(LoadError, match="publishing"):
+        new_target(spark, tmp_path).clear("crops")
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, tmp_path):
@@ -97,6 +106,21 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert reopened(target).read("crops").count() == 40
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_adopted_files_with_odd_names_are_found_and_never_changed(spark, tmp_path):
+    files = [tmp_path / "crops" / f"{key} é+%20[x].parquet" for key in (1, 2)]
+    files[0].parent.mkdir()
+    for key, file in enumerate(files, start=1):
+        pq.write_table(pa.table({"t_id": [key], "name": ["old"]}), file)
+    contents = [file.read_bytes() for file in files]
+
+    existing = {"crops": str(tmp_path / "crops")}
+    target = TargetSchema.create(spark, str(tmp_path / "target"), LAND, existing)
+    upsert(target, "crops", crops(spark, 2), "t_id")
+    assert rows_of(reopened(target).read("crops")) == bag((1, "old"), (2, "crop 2"))
+    assert [file.read_bytes() for file in files] == contents
+
+
 def test_a_scratch_scope_frees_what_it_staged_and_nothing_else(spark):
     shared = Path(shared_folder(spark))
     outside = stage(spark.range(3))
