@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.counter import KeyCounter
 from loadwright.definitions import KEY
-from loadwright.operators.relations import literal_rows
 from loadwright.sources.scratch import stage
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
@@ -123,14 +123,15 @@ def _with_offsets(
     What is collected and broadcast is one row per block and counter.
     """
     labels = [*by, "_block"]
-    needed = F.sum(size) if size else F.count("*")
-    sizes = blocks.groupBy(labels).agg(F.min("_position").alias("_offset"), needed)
+    needed = (F.sum(size) if size else F.count("*")).alias("_size")
+    per_block = blocks.groupBy(labels).agg(needed, F.min("_position").alias("_start"))
+    sizes = per_block.toArrow().sort_by("_block")
     offsets = [
-        (*owner, block, counter_for(*owner).take(count) - start)
-        for *owner, block, start, count in sorted(sizes.collect())
+        counter_for(*(block[name] for name in by)).take(block["_size"]) - block["_start"]
+        for block in sizes.to_pylist()
     ]
-    table = literal_rows(blocks.sparkSession, offsets, sizes.select(*labels, "_offset").schema)
-    return blocks.join(F.broadcast(table), labels)
+    table = sizes.select(labels).append_column("_offset", pa.array(offsets, pa.int64()))
+    return blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(table)), labels)
 
 
 def _number(blocks: DataFrame, key: str) -> DataFrame:

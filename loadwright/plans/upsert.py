@@ -159,8 +159,13 @@ def check_keys(
     check_required(screening, match)
     check_unique(screening, stored, match)
     if table.key in match.updated and (referrers := target.definition.referrers(table.name)):
-        references = (target.read(child).select(column).toDF("key") for child, column in referrers)
-        check_key_changes(screening, match, union_all(references).distinct())
+        named = [target.read(child).select(column).toDF("key") for child, column in referrers]
+        named += [
+            screening.select({"key": screening.values[column]})
+            for child, column in referrers
+            if child == table.name and column in screening.values
+        ]
+        check_key_changes(screening, match, union_all(named).distinct())
     return list(match.on)
 
 

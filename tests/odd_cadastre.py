@@ -7,6 +7,7 @@ tables too. Only what the tables guarantee holds, such as unique surrogate keys
 from __future__ import annotations
 
 import random
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -26,7 +27,7 @@ METRICS = ["flow", "Flow", "flow ", ""]
 TIMES = [datetime(2020, 3, 29, 2, 30) + timedelta(microseconds=n) for n in range(7)]
 
 
-def write_cadastre(folder: Path, like: Path, seed: int, empty: tuple[str, ...] = ()) -> str:
+def write_cadastre(folder: Path, like: Path, seed: int, empty: Collection[str] = ()) -> str:
     """Write the tables with the Parquet schemas of those in `like`; `empty` ones get no rows."""
     for name, rows in _Generator(seed).tables().items():
         schema = pq.read_schema(like / f"{name}.parquet")
