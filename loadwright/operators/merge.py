@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from loadwright.definitions import Table
 from loadwright.errors import BindingError
-from loadwright.functions.predicates import any_of, differs
+from loadwright.functions.predicates import any_of, differs, has_null
 from loadwright.operators.binding import align, bind_names, names_except
-from loadwright.operators.relations import distinct_keys, lookup
+from loadwright.operators.relations import distinct_keys, lookup, union_all
+from loadwright.operators.sizing import candidates, is_lopsided
 
 CHANGED = "_changed"
 
@@ -34,23 +35,18 @@ def update_rows(
     protected values, nulls included, as an insert would.
     """
     supplied = [name for name in names_except(source.columns, on) if name in stored.columns]
-    writable = names_except(supplied, protect)
-    forced = F.lit(False) if unprotected_if is None else unprotected_if
-    incoming = source.select(
-        *on, forced.alias("_forced"), *(F.col(name).alias(f"_new_{name}") for name in supplied)
-    )
-    merged = {}
-    for name in supplied:
-        if name in writable:
-            merged[name] = F.coalesce(f"_new_{name}", name)
-        elif unprotected_if is not None:
-            merged[name] = F.when(F.col("_forced"), F.col(f"_new_{name}")).otherwise(F.col(name))
+    unprotected = F.lit(False) if unprotected_if is None else unprotected_if
+    if unprotected_if is None:
+        supplied = names_except(supplied, protect)
+    merged = _merged_values(supplied, protect, F.col("_unprotected"))
     changed = any_of(
         differs(value, F.col(name), stored.schema[name].dataType) for name, value in merged.items()
     )
-    return lookup(stored, incoming, on).select(
-        *(merged[name].alias(name) if name in merged else name for name in stored.columns),
-        changed.alias(CHANGED),
+    incoming = source.select(*on, *_as_new(supplied), unprotected.alias("_unprotected"))
+    return (
+        lookup(stored, incoming, on)
+        .withColumns({**merged, CHANGED: changed})
+        .select(*stored.columns, CHANGED)
     )
 
 
@@ -62,9 +58,22 @@ def merge_rows(
     supplied = list(bind_names(source, table))
     on = conflict_columns(table, supplied, on)
     aligned = align(source, table)
-    updated = update_rows(stored, aligned.select(supplied), on, protect).drop(CHANGED)
-    matched = lookup(stored.select(*on), distinct_keys(aligned, on), on, "left_semi").distinct()
-    return updated.unionByName(lookup(aligned, matched, on, "left_anti"))
+
+    if is_lopsided(stored, source):
+        # A full join would shuffle the table however small the source is.
+        updated = update_rows(stored, aligned.select(supplied), on, protect).drop(CHANGED)
+        matched = distinct_keys(candidates(stored, aligned, on), on)
+        return updated.unionByName(lookup(aligned, matched, on, "left_anti"))
+
+    # Rows with a null in the key bypass the join, in which they would crowd into one task.
+    keyless, values = has_null(on), names_except(supplied, on)
+    pairs = (
+        stored.where(~keyless)
+        .withColumn("_stored", F.lit(True))
+        .join(aligned.where(~keyless).select(*on, *_as_new(values)), on, "full")
+    )
+    merged = pairs.withColumns(_merged_values(values, protect, F.isnull("_stored")))
+    return union_all([merged.select(stored.columns), stored.where(keyless), aligned.where(keyless)])
 
 
 def conflict_columns(table: Table, supplied: Sequence[str], on: Sequence[str]) -> list[str]:
@@ -75,3 +84,19 @@ def conflict_columns(table: Table, supplied: Sequence[str], on: Sequence[str]) -
     if missing := [name for name in columns if name not in supplied]:
         raise BindingError(f"the source lacks the columns to match on: {missing}")
     return columns
+
+
+def _as_new(columns: Sequence[str]) -> list[Column]:
+    return [F.col(name).alias(f"_new_{name}") for name in columns]
+
+
+def _merged_values(
+    columns: Sequence[str], protect: Sequence[str], unprotected: Column
+) -> dict[str, Column]:
+    writable = names_except(columns, protect)
+    return {
+        name: F.coalesce(f"_new_{name}", name)
+        if name in writable
+        else F.when(unprotected, F.col(f"_new_{name}")).otherwise(F.col(name))
+        for name in columns
+    }

@@ -19,6 +19,7 @@ from loadwright.sources.scratch import stage
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _POSITION_MASK = 2**33 - 1
+# `with_previous` puts at most 2^12 rows, and one visitor, into a window.
 _CHUNK_BITS = 12
 
 

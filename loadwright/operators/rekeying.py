@@ -11,6 +11,7 @@ from loadwright.counter import KeyCounter
 from loadwright.definitions import KEY
 from loadwright.operators.numbering import assign_keys, fill_missing_keys
 from loadwright.operators.relations import lookup
+from loadwright.operators.sizing import candidates
 from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import stage
 
@@ -37,7 +38,8 @@ def rekey(
 
 def stored_keys(rows: DataFrame, stored: DataFrame, on: Sequence[str], key: str = KEY) -> DataFrame:
     """Add the key of the stored row that has the same natural key, or null."""
-    return lookup(rows, stored.groupBy(*on).agg(F.min(key).alias(key)), on)
+    known = candidates(stored, rows, on).groupBy(*on).agg(F.min(key).alias(key))
+    return lookup(rows, known, on)
 
 
 def translate(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:

@@ -163,7 +163,9 @@ def fail_together(screening: Screening, batch: str) -> None:
 
 
 def _is_among(screening: Screening, value: Column, keys: DataFrame) -> Column:
-    return screening.fetch(keys.toDF("key"), {"key": value}).isNotNull()
+    on = {"key": value}
+    relevant = candidates(keys.toDF("key"), screening.select(on), ["key"])
+    return screening.fetch(relevant, on).isNotNull()
 
 
 def _other_holders(

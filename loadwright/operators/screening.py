@@ -16,7 +16,7 @@ from loadwright.definitions import Table
 from loadwright.errors import BindingError
 from loadwright.functions.predicates import all_labels, any_of, first_label
 from loadwright.operators.binding import bind_names, convert_columns, names_except, with_defaults
-from loadwright.operators.sizing import is_broadcast, is_small
+from loadwright.operators.sizing import candidates, is_broadcast, is_small
 from loadwright.operators.skew import spread_lookup
 from loadwright.sources.parquet import ROUTE
 from loadwright.sources.scratch import stage
@@ -99,8 +99,9 @@ class Screening:
 
     def resolve_parent(self, column: str, by: str, parents: DataFrame) -> None:
         """Fill a reference by looking up the source column `by` in pairs of (name, parent key)."""
-        pairs = parents.toDF("name", "key")
-        self.values[column] = self.settle(pairs, {"name": F.col(by)}, F.col("key"))
+        on = {"name": F.col(by)}
+        pairs = candidates(parents.toDF("name", "key"), self.select(on), ["name"])
+        self.values[column] = self.settle(pairs, on, F.col("key"))
         self.sent[column] = by
         self.resolved.add(column)
 

@@ -29,7 +29,7 @@ def sized_for(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 def candidates(stored: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key the source holds; all rows, unless the source is much smaller."""
-    if is_small(stored) or _input_bytes(stored) < _LOPSIDED * _input_bytes(source):
+    if not is_lopsided(stored, source):
         return stored
     return with_keys(stored, stage(distinct_keys(source, on)))
 
@@ -48,6 +48,11 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def is_lopsided(stored: DataFrame, source: DataFrame) -> bool:
+    """Whether the table is large, and much larger than the source."""
+    return not is_small(stored) and _input_bytes(stored) >= _LOPSIDED * _input_bytes(source)
+
+
 def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table from the start, going by its own estimate."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

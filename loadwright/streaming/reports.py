@@ -82,7 +82,7 @@ def watch_violations(
             F.max(sequence).alias(latest),
         )
 
-    def judge(summary: DataFrame) -> DataFrame:
+    def count_unknown(summary: DataFrame) -> DataFrame:
         for column, parent in references.items():
             identifier = (parents_by or {}).get(column, parent.key)
             asked = summary.select(F.col(sent[column]).alias(identifier))
@@ -99,7 +99,7 @@ def watch_violations(
     def load(summary: DataFrame) -> None:
         totals = (
             target.read(report)
-            .unionByName(judge(summary))
+            .unionByName(count_unknown(summary))
             .groupBy(*by)
             .agg(*(F.sum(name).alias(name) for name in counts), F.max(latest).alias(latest))
         )
@@ -108,7 +108,7 @@ def watch_violations(
 
     report = _report(options)
     no_rows = read_parquet(target.spark, [], rows.schema)
-    target.add_side_table(report, judge(summarize(no_rows)).schema)
+    target.add_side_table(report, count_unknown(summarize(no_rows)).schema)
     return start_load(target, rows, load, options, summarize)
 
 

@@ -37,6 +37,11 @@ def without_adaptive_help(configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.enabled": False})
 
 
+@pytest.fixture
+def many_bundles(monkeypatch):
+    monkeypatch.setattr("loadwright.operators.profiling._PARTITIONS_PER_BUNDLE", 2)
+
+
 @pytest.fixture(scope="module")
 def plots(spark):
     """60,000 plots, of which a third belong to farm 1."""
@@ -105,6 +110,7 @@ def test_merging_a_small_source_never_sorts_the_table(spark, plots, configure):
     assert values_of(merged, "t_id") == [-5, 5]
 
 
+@pytest.mark.usefixtures("many_bundles")
 def test_estimates_hold_beyond_the_sizes_that_sketches_count_exactly(spark):
     stored = spark.range(900_000).withColumn("team", F.lit("all"))
     source = spark.range(600_000, 1_000_000).withColumn("team", F.lit("all"))
@@ -116,6 +122,7 @@ def test_estimates_hold_beyond_the_sizes_that_sketches_count_exactly(spark):
     assert overlap.new_keys == pytest.approx(100_000, abs=20_000)
 
 
+@pytest.mark.usefixtures("many_bundles")
 def test_key_ranges_stay_exact_keys_at_the_top_of_the_key_space(spark):
     first, size = 2**63 - 1_000_001, 1_000_000
     bounds = values_of(key_ranges(spark.range(first, first + size), "id", 8), "upper_key")

@@ -146,6 +146,24 @@ def test_a_value_is_replaced_whole_or_kept_whole(spark, kind, old, new):
     assert {row.k: row.asDict(True)["v"] for row in merged.collect()} == {1: new, 2: old}
 
 
+@pytest.mark.parametrize("lopsided", [False, True])
+def test_both_ways_to_merge_treat_nulls_and_protection_alike(spark, monkeypatch, lopsided):
+    monkeypatch.setattr("loadwright.operators.merge.is_lopsided", lambda *_: lopsided)
+    stored = frame(spark, f"{SENT}, note string", *STORED)
+    source = frame(
+        spark,
+        "ORIGIN string, code string, size bigint",
+        *[("second", "A", None), ("second", "B", 0), ("second", "D", 50), ("second", None, 60)],
+    )
+    assert rows_of(merge_rows(stored, source, ["Code"], ["origin"])) == bag(
+        STORED[0],
+        (2, "B", "old", 0, None, None),
+        *STORED[2:],
+        (None, "D", None, 50, "second", None),
+        (None, None, None, 60, "second", None),
+    )
+
+
 maybe_number = st.none() | st.integers(0, 2)
 maybe_key = st.none() | st.integers(0, 4)
 row_lists = st.lists(st.tuples(maybe_key, maybe_number, maybe_number), max_size=25)
