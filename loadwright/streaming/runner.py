@@ -6,14 +6,15 @@ If a restart delivers the same increment again, it is recognised by that number
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.errors import ConflictError
+from loadwright.session import overridden
 from loadwright.sources.scratch import scratch_scope, stage
 from loadwright.sources.target import TargetSchema
 
@@ -25,6 +26,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ def start_load(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
     store = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
-    with _settings(spark, {**store, "spark.sql.shuffle.partitions": str(partitions)}):
+    # A query copies the session's settings when it starts, so they are only needed until then.
+    with _STARTING, overridden(spark, {**store, "spark.sql.shuffle.partitions": partitions}):
         return (
             stream.writeStream.foreachBatch(load_once)
             .outputMode("update")
@@ -73,19 +76,3 @@ def start_load(
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are only needed until then."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from loadwright import build_session
+from loadwright.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -34,19 +35,8 @@ def data_root() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""
-    before = {}
-
-    def apply(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture
