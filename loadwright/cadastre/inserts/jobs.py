@@ -13,6 +13,7 @@ from loadwright.definitions import BASKETS, Field, Table
 from loadwright.operators.relations import stack, union_all
 from loadwright.operators.rules import FAILED_BATCH
 from loadwright.operators.screening import REASONS
+from loadwright.operators.sizing import stage_if_large
 from loadwright.operators.skew import spread_lookup
 from loadwright.plans.insert import insert, report_violations, retry_refused, try_replace
 from loadwright.plans.intake import Binding
@@ -36,7 +37,7 @@ def insert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_with_generated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each message of the feed once, finding its spring by number and giving it a key."""
     target = working_copy(spark, data_dir)
-    messages = read(spark, data_dir, "reading_feed").distinct()
+    messages = stage_if_large(read(spark, data_dir, "reading_feed").distinct())
     insert(target, "readings", messages, binding=MESSAGES)
     return target.read("readings")
 

@@ -24,6 +24,7 @@ from loadwright.operators.key_space import (
 )
 from loadwright.operators.rekeying import WORKING_KEY, rekey, translate
 from loadwright.operators.relations import distinct_keys, sole_rows, stack
+from loadwright.operators.sizing import sized_for
 from loadwright.plans.identifiers import fill_identifiers
 from loadwright.sources.scratch import scratch_path
 from loadwright.sources.target import TargetSchema
@@ -94,7 +95,7 @@ def rekey_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
     with target.publishing():
         springs = sole_rows(springs, ["t_id"], SPRING_KEY)
         springs = rekey(springs, target.keys, target.read("springs"), SPRING_KEY)
-        key_map = springs.select(WORKING_KEY, "t_id")
+        key_map = sized_for(readings, springs.select(WORKING_KEY, "t_id"))
         readings = translate(sole_rows(readings, ["t_id"]), "spring", key_map)
         readings = rekey(readings.where(F.isnotnull("spring")), target.keys)
 

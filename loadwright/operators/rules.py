@@ -27,7 +27,6 @@ from loadwright.functions.predicates import any_of, has_null
 from loadwright.operators.binding import default_of, names_except
 from loadwright.operators.chains import supported_keys
 from loadwright.operators.merge import conflict_columns
-from loadwright.operators.relations import distinct_keys
 from loadwright.operators.screening import Screening
 from loadwright.operators.sizing import candidates, sized_for
 
@@ -53,16 +52,9 @@ NO_MATCH = Match()
 
 
 def match_rows(
-    screening: Screening,
-    stored: DataFrame,
-    on: Sequence[str],
-    protect: Sequence[str],
-    compacted: bool = False,
+    screening: Screening, stored: DataFrame, on: Sequence[str], protect: Sequence[str]
 ) -> Match:
-    """Mark the rows whose unique key `on` is stored as updates; call this before any check.
-
-    A `compacted` source is known to hold each key once, so its keys need not be counted.
-    """
+    """Mark the rows whose unique key `on` is stored as updates; call this before any check."""
     table = screening.table
     on = conflict_columns(table, screening.supplied, on)
     table.check_unique_key(on)
@@ -75,11 +67,7 @@ def match_rows(
         per_key = candidates(stored, screening.select(key), on).groupBy(*on)
         held = screening.settle(per_key.agg(values.alias("_held")), key, F.col("_held"))
 
-    if compacted:
-        keys = distinct_keys(candidates(stored, screening.select(key), on), on)
-        repeats, screening.is_matched = F.lit(False), screening.fetch(keys, key).isNotNull()
-    else:
-        repeats, screening.is_matched = _other_holders(screening, key, stored)
+    repeats, screening.is_matched = _other_holders(screening, key, stored)
     return Match(on, updated, repeats, held)
 
 

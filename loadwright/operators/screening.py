@@ -16,10 +16,9 @@ from loadwright.definitions import Table
 from loadwright.errors import BindingError
 from loadwright.functions.predicates import all_labels, any_of, first_label
 from loadwright.operators.binding import bind_names, convert_columns, names_except, with_defaults
-from loadwright.operators.sizing import candidates, is_broadcast, is_small
+from loadwright.operators.sizing import candidates, is_broadcast, stage_if_large
 from loadwright.operators.skew import spread_lookup
 from loadwright.sources.parquet import ROUTE
-from loadwright.sources.scratch import stage
 
 REASONS = "reasons"
 REFUSAL = "_refusal"
@@ -87,9 +86,9 @@ class Screening:
     def settle(self, table: DataFrame, on: Mapping[str, Column], value: Column) -> Column:
         """Like `fetch`, for something that affects what a row would write."""
         found = self.fetch(table, on, value)
-        if not (is_small(self.rows) or is_broadcast(table)):
+        if not is_broadcast(table):
             # Every test reads these rows again, and should not repeat a shuffle to do so.
-            self.rows = stage(self.rows)
+            self.rows = stage_if_large(self.rows)
         self._settled = self.rows
         return found
 

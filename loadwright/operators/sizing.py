@@ -27,6 +27,11 @@ def sized_for(rows: DataFrame, table: DataFrame) -> DataFrame:
     return table if is_small(rows) else stage(table)
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that will be read several times, written down unless they are cheap to compute again."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def candidates(stored: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key the source holds; all rows, unless the source is much smaller."""
     if not is_lopsided(stored, source):

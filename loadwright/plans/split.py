@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadwright.counter import KeyCounter
 from loadwright.definitions import Field, SchemaDefinition, Table
 from loadwright.operators.numbering import assign_keys_per_schema
+from loadwright.operators.sizing import sized_for
 from loadwright.operators.skew import spread_lookup
 from loadwright.sources.filesystem import list_names
 from loadwright.sources.parquet import read_parquet
@@ -71,7 +72,8 @@ def _renumber(
     rows = rows.withColumn(owner, F.col("_new")).drop("_new")
     rows = assign_keys_per_schema(rows, OLD_DATASET, counters, [OLD_KEY], table.key)
 
-    key_maps[table.name] = _key_map(rows, table)
+    if any(field.references == table.name for field in table.fields):
+        key_maps[table.name] = sized_for(rows, _key_map(rows, table))
     for field in table.fields:
         if field.references in key_maps and field.name != owner:
             within_dataset = {OLD_DATASET: F.col(OLD_DATASET), "_old": F.col(field.name)}

@@ -57,7 +57,7 @@ class SoundPatches:
         patches = self.intake.new.rows.select(*self.intake.supplied, SEQUENCE)
         compacted = compact(patches, self.on, SEQUENCE, protect, stamps)
         screening = Screening(compacted, self.intake.table, unstored=stamps)
-        check_keys(target, screening, self.on, protect, compacted=True)
+        check_keys(target, screening, self.on, protect)
         intake = sort_out(target, screening, *stamps)
         return replace(intake, refusals=[*self.intake.refusals, *intake.refusals])
 
@@ -146,16 +146,12 @@ def screen_patches(
 
 
 def check_keys(
-    target: TargetSchema,
-    screening: Screening,
-    on: Sequence[str],
-    protect: Sequence[str],
-    compacted: bool = False,
+    target: TargetSchema, screening: Screening, on: Sequence[str], protect: Sequence[str]
 ) -> list[str]:
     """Match the rows and test the rules that depend on it. Returns the columns matched on."""
     table = screening.table
     stored = target.read(table.name)
-    match = match_rows(screening, stored, on, protect, compacted)
+    match = match_rows(screening, stored, on, protect)
     check_required(screening, match)
     check_unique(screening, stored, match)
     if table.key in match.updated and (referrers := target.definition.referrers(table.name)):

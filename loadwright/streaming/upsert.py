@@ -20,7 +20,7 @@ from loadwright.functions.predicates import has_null
 from loadwright.operators.binding import as_names, names_except
 from loadwright.operators.patches import sequence_if_set
 from loadwright.operators.relations import lookup, union_all
-from loadwright.operators.sizing import with_keys
+from loadwright.operators.sizing import sized_for, with_keys
 from loadwright.plans.intake import BY_NAME, Binding, Intake, add_new_rows, update_stored_rows
 from loadwright.plans.upsert import FIRST_PATCH, SEQUENCE, screen_patches
 from loadwright.sources.target import TargetSchema
@@ -55,7 +55,7 @@ def upsert_stream(
 
         earlier = history.record(intake)
         if intake.matched.count:
-            news = history.news(intake, earlier)
+            news = sized_for(target.read(table), history.news(intake, earlier))
             update_stored_rows(target, table, news, sound.on, protect, F.col("_precedes_insert"))
         add_new_rows(target, intake)
 
