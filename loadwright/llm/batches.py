@@ -68,7 +68,8 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     pieces = pc.ascii_split_whitespace(texts)
     words = pieces.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
-    return words.dictionary_encode().filter(filled), pc.list_parent_indices(pieces).to_numpy()[filled]
+    owner = pc.list_parent_indices(pieces).to_numpy()
+    return words.dictionary_encode().filter(filled), owner[filled]
 
 
 def codes_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -102,7 +102,8 @@ def build_index(
         directory, depth = _grow_directory(loads.where(~overflows), depth, capacity)
         directory.write.parquet(f"{folder}/directory")
 
-        pages = loads.where(overflows).select("key", F.ceil(F.col("load") / capacity).alias("pages"))
+        needed = F.ceil(F.col("load") / capacity)
+        pages = loads.where(overflows).select("key", needed.alias("pages"))
         placed = _with_bucket(rows, directory, depth).join(F.broadcast(pages), "key", "left")
         page = F.zeroifnull(1 + F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages"))
         _chain(placed.withColumn("page", page)).write.parquet(f"{folder}/entries")
@@ -140,7 +141,10 @@ def _chain(placed: DataFrame) -> DataFrame:
     chain = Window.partitionBy("bucket", "page", "key").orderBy("content")
     equal = chain.rangeBetween(Window.currentRow, Window.currentRow)
     merit = F.struct(
-        (-F.col("length")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id", "page"
+        (-F.col("length")).alias("shortness"),
+        F.isnull("doc_id").alias("nameless"),
+        "doc_id",
+        "page",
     )
     heads_link = F.row_number().over(chain.orderBy("content", "merit")) == F.rank().over(chain)
     owned = (

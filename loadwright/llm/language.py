@@ -92,7 +92,10 @@ def _nodes(longest: DataFrame, order: int) -> DataFrame:
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .groupBy("lang", F.shiftright("gram", 8).alias("node"))
-        .agg(F.sum("count").alias("total"), F.collect_list(F.struct("gram", "count")).alias("entries"))
+        .agg(
+            F.sum("count").alias("total"),
+            F.collect_list(F.struct("gram", "count")).alias("entries"),
+        )
     )
 
 
@@ -108,7 +111,8 @@ def _pruned(nodes: DataFrame, max_entries: int) -> DataFrame:
         "level", F.when(F.col("node") == _ROOT, -1).otherwise(rarity)
     )
     sizes = dict(sorted(ranked.groupBy("level").agg(F.sum(F.size("entries"))).collect()))
-    fitting = (level for level, used in zip(sizes, accumulate(sizes.values())) if used <= max_entries)
+    running = zip(sizes, accumulate(sizes.values()))
+    fitting = (level for level, entries in running if entries <= max_entries)
     kept = ranked.where(F.col("level") <= max(fitting, default=-1))
     return kept.select("lang", F.inline("entries"))
 

@@ -76,7 +76,8 @@ def passages(text: Column) -> Column:
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), body.alias("body"))
 
     def at_level(lines: Column, level: Column) -> Column:
         bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]))

@@ -47,12 +47,14 @@ def _tour(nodes: DataFrame) -> DataFrame:
         return F.struct(number.alias("step"), before.alias("before"), *counts)
 
     node, parent = F.col("node"), F.col("parent")
-    families = nodes.select("node", "parent", "tree_size", F.coalesce(parent, -node).alias("family"))
+    family = F.coalesce(parent, -node).alias("family")
+    families = nodes.select("node", "parent", "tree_size", family)
     youngest = nodes.groupBy(parent.alias("node")).agg(F.max("node").alias("youngest"))
     related = with_previous(families, ["family"], ["node"], "node", "elder")
     enter = step(2 * node, F.coalesce(2 * F.col("elder") + 1, 2 * parent, -node), 1)
     leave = step(2 * node + 1, F.coalesce(2 * F.col("youngest") + 1, 2 * node), 0)
-    return related.join(youngest, "node", "left").select("tree_size", F.inline(F.array(enter, leave)))
+    both = F.inline(F.array(enter, leave))
+    return related.join(youngest, "node", "left").select("tree_size", both)
 
 
 def _jump(steps: DataFrame) -> DataFrame:

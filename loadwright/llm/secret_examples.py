@@ -22,11 +22,11 @@ Example = tuple[str, list[tuple[int, int]]]
 
 def training_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     """`count` texts, each with the code points [start, end) of its secrets."""
-    chance = Random(seed)
+    chance, passages = Random(seed), passages or [" ".join(_WORDS)]
     examples = []
     for number in range(count):
         if number % 4:
-            own = passages[number % len(passages)] if passages else " ".join(chance.sample(_WORDS, 12))
+            own = passages[number % len(passages)]
             pieces, separator = [(word, "", "") for word in own.split(" ")], " "
             pieces.insert(chance.randint(0, len(pieces)), (chance.choice(SECRET_WORDS), "", ""))
         else:
@@ -74,7 +74,8 @@ def _credential(chance: Random, is_announced: bool) -> str:
         f"eyJ{draw(url_safe, 15, 30)}.eyJ{draw(url_safe, 20, 50)}.{draw(_ALPHANUMERIC, 30, 43)}",
     ]
     if is_announced:
-        kinds += [draw(_ALPHANUMERIC, 8, 16), chance.choice(_WORDS).title() + draw("0123456789", 2, 4)]
+        weak_password = chance.choice(_WORDS).title() + draw(string.digits, 2, 4)
+        kinds += [draw(_ALPHANUMERIC, 8, 16), weak_password]
     return chance.choice(kinds)
 
 

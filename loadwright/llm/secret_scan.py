@@ -23,7 +23,8 @@ TAGGED = "tagged"
 # For each kind, a pattern whose last group is the secret, and the secret's least length.
 BASE_PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         12,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -36,7 +37,7 @@ _PASSAGE_LENGTH = 100
 
 
 def sample_passages(docs: DataFrame, max_passages: int = 2000) -> list[str]:
-    """At most `max_passages` short passages that the patterns find clean, to train the tagger on."""
+    """At most `max_passages` short passages that the patterns find clean, to train on."""
     text = whole_text()
     start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _PASSAGE_LENGTH, F.lit(1)))
     passages = docs.select(F.substring(text, start.cast("int"), _PASSAGE_LENGTH).alias("passage"))

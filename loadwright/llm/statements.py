@@ -5,7 +5,8 @@ WITH lines AS (
     SELECT doc_id, source, unnest(pieces) AS line, generate_subscripts(pieces, 1) AS place
     FROM (SELECT doc_id, source, string_split(text, chr(10)) AS pieces FROM documents)
 ), bare AS (
-    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+    FROM lines
 ), boilerplate AS (
     SELECT bare.source, bare.bare
     FROM bare JOIN (SELECT source, count(*) AS pages FROM documents GROUP BY source) AS host

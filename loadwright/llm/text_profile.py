@@ -62,7 +62,8 @@ def profile(texts: pa.Array) -> Profile:
     data, offsets = bytes_of(stripped)
     kinds = len(_BYTE_CLASSES)
     cells = np.repeat(np.arange(len(lines)) * kinds, np.diff(offsets)) + _CLASS_OF.take(data)
-    held = dict(zip(_BYTE_CLASSES, np.bincount(cells, None, len(lines) * kinds).reshape(-1, kinds).T))
+    tally = np.bincount(cells, minlength=len(lines) * kinds).reshape(-1, kinds)
+    held = dict(zip(_BYTE_CLASSES, tally.T))
     chars = np.diff(offsets) - held["blank"] - held["continuation"]
 
     encoded, line = words_of(stripped)

@@ -157,7 +157,8 @@ def _with_features(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
     columns, features = rows.columns, list(lexical_features(F.col("url")).values())
     for name in _SUFFIXES:
         statistics = suffixes.toDF("suffix", f"{name}_urls", f"{name}_block_rate")
-        rows = spread_lookup(rows.withColumn(name, _suffix(name)), statistics, {"suffix": F.col(name)})
+        rows = rows.withColumn(name, _suffix(name))
+        rows = spread_lookup(rows, statistics, {"suffix": F.col(name)})
         features += [F.log1p(f"{name}_urls"), F.col(f"{name}_block_rate")]
     values = F.array(*(F.zeroifnull(feature).cast("double") for feature in features))
     return rows.select(*columns, values.alias("features"))

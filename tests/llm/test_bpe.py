@@ -22,7 +22,7 @@ from tests.support import frame
 def published():
     lines = Path(os.environ["TOKENIZER_DIR"], VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,8 @@ def test_ids_equal_the_published_ones_and_decode_to_the_text(spark, tokenizer, p
 def test_digests_of_odd_rows(odd_docs, no_docs, tokenizer, published):
     for text, found in odd_docs.select("text", tokenizer.round_trip("text")).collect():
         ids = published.encode_ordinary(text or "")
-        digests = (sha256(data).hexdigest() for data in (np.array(ids, "<u4"), (text or "").encode()))
+        contents = np.array(ids, "<u4"), (text or "").encode()
+        digests = (sha256(content).hexdigest() for content in contents)
         assert tuple(found) == (len(ids), *digests, ids)
     assert no_docs.select(tokenizer.round_trip("text")).collect() == []
 

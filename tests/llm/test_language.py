@@ -30,7 +30,8 @@ def plain_bits(training: list[str], text: str, order: int) -> float:
         for depth in range(min(at, order), -1, -1):
             counts = {b: n for b, n in followers[data[at - depth : at]].items() if b not in offered}
             if counts:
-                bits -= math.log2(counts.get(byte, len(counts)) / (sum(counts.values()) + len(counts)))
+                total = sum(counts.values()) + len(counts)
+                bits -= math.log2(counts.get(byte, len(counts)) / total)
             if byte in counts:
                 break
             offered |= set(counts)
@@ -67,7 +68,8 @@ def test_a_pruned_tree_is_bounded_and_still_gives_distributions(training):
 
 
 def test_unseen_texts_get_their_language(spark, models):
-    rows = [(prose(Random(n), 8, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in range(50, 70)]
+    seeds = range(50, 70)
+    rows = [(prose(Random(n), 8, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in seeds]
     found = identify_languages(frame(spark, "text string, lang string", *rows), models)
     assert rows_of(found, "lang lang_pred") == bag(*[("aa", "aa"), ("bb", "bb")] * 20)
 

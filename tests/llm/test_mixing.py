@@ -40,10 +40,11 @@ def test_each_source_gets_its_part_in_permuted_epochs(docs, small_and_large):
         own = [row for row in drawn if row.source == source]
         assert own[0].weight == pytest.approx(wanted[source])
         assert abs(sum(row.n_tokens for row in own) - 8000 * wanted[source]) <= 5.5
-        assert set(Counter(row.doc_id for row in own).values()) <= {len(own) // size + n for n in (0, 1)}
+        draws = Counter(row.doc_id for row in own)
+        assert set(draws.values()) <= {len(own) // size, len(own) // size + 1}
         assert len({(row.doc_id, row.epoch) for row in own}) == len(own)
 
-    visits = sorted({(row.progress, row.epoch, row.block) for row in drawn if row.source == "small"})
+    visits = sorted({(r.progress, r.epoch, r.block) for r in drawn if r.source == "small"})
     first, second = ([block for _, epoch, block in visits if epoch == n] for n in (0, 1))
     assert sorted(first) == sorted(second) and first != second
     assert visits[0][0] == 0 and visits[-1][0] <= 1
@@ -58,7 +59,8 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitions(docs):
 
 def test_natural_weights_draw_every_odd_row_with_a_source_of_words_once(odd_docs):
     drawn = mix_sources(odd_docs, target_entropy=0)
-    assert rows_of(drawn, "doc_id key") == rows_of(odd_docs.where("source IS NOT NULL"), "doc_id key")
+    expected = odd_docs.where("source IS NOT NULL")
+    assert rows_of(drawn, "doc_id key") == rows_of(expected, "doc_id key")
 
 
 def test_no_rows_give_no_rows(no_docs):

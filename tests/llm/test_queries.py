@@ -15,7 +15,8 @@ from tests.support import rows_of
 
 @pytest.fixture(scope="module")
 def docs(spark, sample_folder):
-    return {row.doc_id: row for row in queries.read_table(spark, sample_folder, "documents").collect()}
+    rows = queries.read_table(spark, sample_folder, "documents").collect()
+    return {row.doc_id: row for row in rows}
 
 
 @pytest.mark.parametrize(
@@ -45,7 +46,8 @@ def test_url_verdicts(spark, sample_folder):
     found = queries.url_verdicts(spark, sample_folder)
     assert found.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
     unruled = found.where("rule IS NULL").collect()
-    assert sum((row.verdict == "block") == ("-" in row.host) for row in unruled) > 0.97 * len(unruled)
+    right = [(row.verdict == "block") == ("-" in row.host) for row in unruled]
+    assert sum(right) > 0.97 * len(unruled)
 
 
 def test_held_out_languages(spark, sample_folder, docs):
@@ -68,7 +70,8 @@ def test_secret_spans(spark, sample_folder, docs):
 
 def test_tokens_decode_to_their_texts(spark, sample_folder, docs):
     found = queries.token_digests(spark, sample_folder).select("doc_id", "decoded_sha256")
-    assert dict(found.collect()) == {n: sha256(d.text.encode()).hexdigest() for n, d in docs.items()}
+    expected = {number: sha256(doc.text.encode()).hexdigest() for number, doc in docs.items()}
+    assert dict(found.collect()) == expected
 
 
 def test_the_mixture_is_as_large_as_the_corpus(spark, sample_folder, docs):

@@ -24,7 +24,8 @@ def test_quotes_link_to_their_originals_and_are_removed(spark):
     ]
     rows = [(1, 10 * n, "user", text) for n, text in enumerate(texts)]
     linked = link_replies(frame(spark, MESSAGES, *rows, (0, 0, "user", "Elsewhere.")))
-    assert rows_of(linked.where("conv_id = 1"), "position number parent quote_level content") == bag(
+    thread = linked.where("conv_id = 1")
+    assert rows_of(thread, "position number parent quote_level content") == bag(
         (0, 0, None, None, texts[0]),
         (1, 1, 0, 1, "Behind the mill."),
         (2, 3, 1, 1, "Thanks!"),

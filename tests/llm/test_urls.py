@@ -55,7 +55,7 @@ def test_trees_judge_held_out_and_odd_urls(spark):
 
     odd = frame(spark, "url string", (None,), ("",), ("://",), ("http://" + "a" * 100_000,))
     judged = judge_urls(with_clashing_columns(odd), model, URL_RULES).collect()
-    assert [(0 <= row.block_probability <= 1, row.features) for row in judged] == [(True, "mine")] * 4
+    assert [row.features for row in judged if 0 <= row.block_probability <= 1] == ["mine"] * 4
     assert judge_urls(odd.limit(0), model, URL_RULES).collect() == []
 
 
