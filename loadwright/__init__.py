@@ -1,7 +1,14 @@
 """Load finished models into a fixed schema of related tables, with Spark."""
 
 from loadwright.counter import KeyCounter
-from loadwright.definitions import Field, SchemaDefinition, Table, registry_tables
+from loadwright.definitions import (
+    LOAD_TIME,
+    NEW_UUID,
+    Field,
+    SchemaDefinition,
+    Table,
+    registry_tables,
+)
 from loadwright.errors import LoadError
 from loadwright.operators.registry_config import RegistryConfig
 from loadwright.plans.identifiers import fill_identifiers
@@ -29,6 +36,8 @@ from loadwright.streaming.runner import StreamOptions
 from loadwright.streaming.upsert import upsert_stream
 
 __all__ = [
+    "LOAD_TIME",
+    "NEW_UUID",
     "Binding",
     "Database",
     "Field",

@@ -13,7 +13,6 @@ from loadwright.definitions import BASKETS, Field, Table
 from loadwright.operators.relations import stack, union_all
 from loadwright.operators.rules import FAILED_BATCH
 from loadwright.operators.screening import REASONS
-from loadwright.operators.sizing import stage_if_large
 from loadwright.operators.skew import spread_lookup
 from loadwright.plans.insert import insert, report_violations, retry_refused, try_replace
 from loadwright.plans.intake import Binding
@@ -37,8 +36,7 @@ def insert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_with_generated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each message of the feed once, finding its spring by number and giving it a key."""
     target = working_copy(spark, data_dir)
-    messages = stage_if_large(read(spark, data_dir, "reading_feed").distinct())
-    insert(target, "readings", messages, binding=MESSAGES)
+    insert(target, "readings", read(spark, data_dir, "reading_feed"), binding=MESSAGES)
     return target.read("readings")
 
 
@@ -50,21 +48,19 @@ def insert_self_referencing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     strict = replace(SPRINGS, fields=[replace(field, enforced=True) for field in SPRINGS.fields])
     target = working_copy(spark, data_dir, strict)
-    before = target.snapshot()
     result = insert(target, "springs", read(spark, data_dir, "spring_mirror"))
 
     columns = ["t_id", "spring_no", "feeds", REASONS]
-    loaded = target.read_since(before, "springs").where("is_new").withColumn(REASONS, F.lit(""))
+    loaded = result.added_rows.withColumn(REASONS, F.lit(""))
     return loaded.select(columns).union(result.refused_rows.select(columns))
 
 
 def insert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the reading model as one strict load per origin; account for each load."""
     target = working_copy(spark, data_dir)
-    before = target.snapshot()
     result = insert(target, "readings", read(spark, data_dir, "reading_mirror"), batch="origin")
 
-    added = target.read_since(before, "readings").where("is_new").select("origin", "t_id")
+    added = result.added_rows.select("origin", "t_id")
     return (
         union_all([added, result.refused_rows.select("origin", REASONS)])
         .groupBy("origin")

@@ -130,9 +130,6 @@ def counter_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the springs without a transfer identifier one; show each spring's before and after."""
-    target = working_copy(spark, data_dir)
-    before = target.read("springs").select(
-        "t_id", F.col("t_ili_tid").alias("kept_tid"), F.isnull("t_ili_tid").alias("is_generated")
-    )
-    fill_identifiers(target, "springs")
-    return before.join(target.read("springs").select("t_id", "t_ili_tid"), "t_id")
+    springs = fill_identifiers(working_copy(spark, data_dir), "springs")
+    kept = F.when(~F.col("is_generated"), F.col("t_ili_tid"))
+    return springs.select("t_id", kept.alias("kept_tid"), "is_generated", "t_ili_tid")

@@ -10,7 +10,7 @@ from loadwright.operators.binding import align
 from loadwright.operators.comparison import column_effects, preview_upsert
 from loadwright.operators.merge import merge_rows
 from loadwright.operators.patches import change_log, compact
-from loadwright.operators.relations import lookup, sole_rows
+from loadwright.operators.relations import sole_rows
 
 _PATCHED = ["t_basket", "spring_name", "flow_lpm", "in_use", "note"]
 
@@ -49,9 +49,8 @@ def upsert_unprotected_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     readings = read(spark, data_dir, "readings").groupBy(F.col("spring").alias("old_t_id")).count()
     stranded = F.zeroifnull(F.when(F.col("t_id") != F.col("old_t_id"), F.col("count")))
-    return lookup(merge_rows(stored, model, SPRING_KEY), readings, ["old_t_id"]).select(
-        *stored.columns, stranded.alias("stranded_readings")
-    )
+    merged = merge_rows(stored.join(readings, "old_t_id", "left"), model, SPRING_KEY)
+    return merged.select(*stored.columns, stranded.alias("stranded_readings"))
 
 
 def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

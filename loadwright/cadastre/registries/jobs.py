@@ -21,17 +21,15 @@ from loadwright.plans.registry import register_baskets, register_datasets, reset
 def seed_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the configured datasets to their registry; return it with the new rows marked."""
     target = working_copy(spark, data_dir)
-    before = target.snapshot()
-    register_datasets(target, read(spark, data_dir, "dataset_config"))
-    return target.read_since(before, DATASETS)
+    before = target.read(DATASETS)
+    return register_datasets(target, read(spark, data_dir, "dataset_config")).appended_to(before)
 
 
 def seed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the configured baskets, with new UUIDs, to their registry; return it, new rows marked."""
     target = working_copy(spark, data_dir)
-    before = target.snapshot()
-    register_baskets(target, read(spark, data_dir, "basket_config"))
-    return target.read_since(before, BASKETS)
+    before = target.read(BASKETS)
+    return register_baskets(target, read(spark, data_dir, "basket_config")).appended_to(before)
 
 
 def reset_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:

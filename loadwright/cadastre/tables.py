@@ -52,6 +52,7 @@ SPRINGS = Table(
         Field("note", "string", default="n/a"),
     ],
     unique={"spring_no": SPRING_KEY},
+    partition_by="pmod(t_basket, 4)",
 )
 READINGS = Table(
     "readings",
@@ -66,6 +67,7 @@ READINGS = Table(
         Field("note", "string", default="n/a"),
     ],
     unique={"key": READING_KEY},
+    partition_by="year(measured_at) % 100",
 )
 CADASTRE = SchemaDefinition([*registry_tables(), SPRING_KINDS, SPRINGS, READINGS])
 
@@ -96,6 +98,9 @@ SOURCES = {
     "reading_feed": """
         message_no bigint, sent_at timestamp_ntz, spring_no string, metric string,
         measured_at timestamp_ntz, amount decimal(12,3), verified boolean, origin string""",
+    "reading_fixes": """
+        t_id bigint, spring bigint, metric string, measured_at timestamp_ntz, amount decimal(12,3),
+        verified boolean""",
     "catalog_columns": """
         schema_name string, side string, table_name string, column_name string, ordinal int,
         data_type string, is_required boolean, default_value string, ref_table string""",
@@ -110,7 +115,9 @@ RELOAD_SOURCES = {
 
 SPRING_BY_NUMBER = {"spring": "spring_no"}
 PATCHES = Binding(unstored=["patch_no", "batch_no", "sent_at"])
-MESSAGES = Binding(["message_no", "sent_at"], SPRING_BY_NUMBER, key_order=["message_no"])
+MESSAGES = Binding(
+    ["message_no", "sent_at"], SPRING_BY_NUMBER, key_order=["message_no"], sequence="message_no"
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

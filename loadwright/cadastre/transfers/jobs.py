@@ -36,8 +36,10 @@ def transfer_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append both models to what is stored; list the springs and readings, marking new ones."""
     target, models = working_copy(spark, data_dir), _models(spark, data_dir)
     before = target.snapshot()
-    transfer(target, models)
-    listings = {name: _listing(target.read_since(before, name), name, "is_new") for name in models}
+    listings = {
+        name: _listing(result.appended_to(before.read(name)), name, "is_new")
+        for name, result in transfer(target, models).items()
+    }
     return stack(listings).select("*", next_key(target))
 
 

@@ -107,7 +107,6 @@ def reset_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dataset a schema of its own; list every written row with its old and new key."""
     written = split_schema(working_copy(spark, data_dir), scratch_path(spark))
-    return union_all(
-        rows.select(OLD_DATASET, "t_id", F.lit(name).alias("table_name"), OLD_KEY, parent_id(name))
-        for name, rows in written.items()
-    )
+    listing = stack({name: rows.select("*", parent_id(name)) for name, rows in written.items()})
+    links = ["parent_id", "feeds", "old_feeds"]
+    return listing.select(OLD_DATASET, "t_id", "table_name", OLD_KEY, *links)

@@ -7,7 +7,7 @@ applied to incoming rows by `loadwright.operators.screening`.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from graphlib import CycleError, TopologicalSorter
 
@@ -19,6 +19,10 @@ KEY = "t_id"
 DATASETS = "dataset_registry"
 BASKETS = "basket_registry"
 
+# Expressions for `Field.default_sql`: a random UUID, and the time of the load in UTC.
+NEW_UUID = "uuid()"
+LOAD_TIME = "timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
 
 def _check_names(names: Sequence[str]) -> None:
     """Names are plain identifiers; a leading underscore is kept for helper columns."""
@@ -32,9 +36,10 @@ def _check_names(names: Sequence[str]) -> None:
 class Field:
     """One column of a target table.
 
-    `type` is a Spark SQL type. `default` fills the column when a source lacks it. `references`
-    names the table whose key the column holds. A reference that is not `enforced` is translated
-    when keys change, but never checked or cascaded along.
+    `type` is a Spark SQL type. When a source lacks the column, a new row gets the value `default`,
+    or that of the Spark SQL expression `default_sql`, which is computed once, while the row is
+    written. `references` names the table whose key the column holds. A reference that is not
+    `enforced` is translated when keys change, but never checked or cascaded along.
     """
 
     name: str
@@ -44,6 +49,15 @@ class Field:
     max_length: int | None = None
     references: str | None = None
     enforced: bool = True
+    default_sql: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.default_sql and self.default is not None:
+            raise DefinitionError(f"{self.name} has two defaults")
+
+    @property
+    def has_default(self) -> bool:
+        return self.default is not None or bool(self.default_sql)
 
 
 @dataclass(frozen=True)
@@ -52,12 +66,15 @@ class Table:
 
     `key` is the surrogate key: required, unique and drawn from the schema's counter when a source
     lacks it. `unique` holds the natural keys, under the names that refusals give them.
+    `partition_by` is a SQL expression that gives each row a whole number, like `year(taken_on)`.
+    Rows with one number are stored together, and a change rewrites only the partitions it touches.
     """
 
     name: str
     fields: Sequence[Field]
     key: str | None = KEY
     unique: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    partition_by: str | None = None
 
     def __post_init__(self) -> None:
         _check_names([self.name])
@@ -95,11 +112,6 @@ class Table:
         """The parent table of each column with an enforced reference."""
         return {f.name: f.references for f in self.fields if f.references and f.enforced}
 
-    def identified_by(self, columns: Sequence[str]) -> Table:
-        """This table with one more natural key, whose columns are required."""
-        fields = [replace(f, required=True) if f.name in columns else f for f in self.fields]
-        return replace(self, fields=fields, unique={**self.unique, "_".join(columns): columns})
-
     def check_unique_key(self, columns: Sequence[str]) -> None:
         """Fail unless the columns are declared unique, and so identify a row."""
         if {self[column].name for column in columns} not in map(set, self.unique_keys.values()):

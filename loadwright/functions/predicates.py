@@ -15,7 +15,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def has_null(columns: Iterable[str]) -> Column:
+def has_null(columns: Iterable[Column | str]) -> Column:
     """Whether any of the columns is null. Such a key matches nothing and repeats nothing."""
     return any_of(F.isnull(column) for column in columns)
 

@@ -57,7 +57,8 @@ def convert_columns(
 
 
 def default_of(field: Field) -> Column:
-    return F.lit(field.default).cast(field.type)
+    value = F.expr(field.default_sql) if field.default_sql else F.lit(field.default)
+    return value.cast(field.type)
 
 
 def with_defaults(table: Table, values: Mapping[str, Column]) -> list[Column]:

@@ -34,10 +34,12 @@ def assign_keys(
 
 
 def assign_keys_as_written(files: DataFrame, counter: KeyCounter, key: str = KEY) -> DataFrame:
-    """Number rows read from Parquet files in the order in which they lie, without a shuffle."""
-    blocks = files.withColumns(
-        {"_block": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index")}
-    )
+    """Number rows read from Parquet files without a shuffle.
+
+    They go in the order of `sort_into_blocks` if they were written from it, else as they lie.
+    """
+    places = {"_block": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index")}
+    blocks = files if "_block" in files.columns else files.withColumns(places)
     return _number(_with_offsets(blocks, lambda: counter), key)
 
 
@@ -96,8 +98,8 @@ def with_previous(
     )
 
 
-def _sorted_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort rows into ranges. Their bounds come from a sample, so the outcome is written down."""
+def sort_into_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort rows into ranges. Their bounds come from a sample, so the outcome must be written."""
     order = [F.asc_nulls_last(column) for column in order_by]
     # The input partition breaks ties, so that many equal rows can spread over several ranges.
     ranges = (
@@ -106,11 +108,12 @@ def _sorted_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
         .sortWithinPartitions(*order)
     )
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return stage(
-        ranges.select(
-            *rows.columns, F.spark_partition_id().alias("_block"), position.alias("_position")
-        )
-    )
+    block = F.spark_partition_id()
+    return ranges.select(*rows.columns, block.alias("_block"), position.alias("_position"))
+
+
+def _sorted_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return stage(sort_into_blocks(rows, order_by))
 
 
 def _with_offsets(

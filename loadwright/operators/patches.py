@@ -1,7 +1,7 @@
 """Logs of sparse patches, in which null means "no news".
 
 Patches take effect in the order of their `sequence` column. Rows with the same key and sequence
-number are copies and count once.
+number are copies and count once. Every patch must have a number.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ def compact(
     sequence: str,
     protect: Sequence[str] = (),
     extra: Mapping[str, Column] | None = None,
+    identity: str | None = None,
 ) -> DataFrame:
     """One row per key that, upserted once, has the effect of all its patches in order.
 
     A column takes its latest non-null value. A protected one is only written on insert, so it takes
-    the value of the first patch, even null. A patch with a null in its key stays a row of its own.
-    `extra` adds aggregates over the patches of a key. Each task reduces its patches before the
-    shuffle, so a key that is patched very often costs no more than any other.
+    the value of the first patch, even null. A patch with a null in its key stays a row of its own;
+    such patches are told apart by the column `identity`, or else by their numbers. `extra` adds
+    aggregates over the patches of a key. Each task reduces its patches before the shuffle, so a key
+    that is patched very often costs no more than any other.
     """
-    columns = names_except(patches.columns, [*on, sequence])
+    columns = names_except(patches.columns, [*on, sequence, identity or sequence])
     writable = names_except(columns, protect)
     values = [
         (
@@ -41,8 +43,10 @@ def compact(
         ).alias(name)
         for name in columns
     ]
+    number = F.coalesce(sequence, F.raise_error(f"a patch has no {sequence}"))
     return (
-        patches.groupBy(*on, F.when(has_null(on), F.col(sequence)).alias("_alone"))
+        patches.withColumn(sequence, number)
+        .groupBy(*on, F.when(has_null(on), F.col(identity or sequence)).alias("_alone"))
         .agg(*values, *(value.alias(name) for name, value in (extra or {}).items()))
         .drop("_alone")
     )

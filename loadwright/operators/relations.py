@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.conversion import convert
 from loadwright.functions.predicates import has_null
 
 
@@ -26,7 +27,8 @@ def lookup(
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the
     partition of a hot key over many tasks, but only if no step before or after the join shares its
     shuffle, as a grouping by the same key would. Joining on `greatest(key, key)`, which Spark does
-    not recognise as the key, gives the join shuffles of its own.
+    not recognise as the key, gives the join shuffles of its own. Where both sides hold each key
+    once, a plain join is better, because it can share them.
     """
     probes = on.values() if isinstance(on, Mapping) else on
     hidden = {f"_lookup_{name}": F.greatest(name, name) for name in on}
@@ -37,6 +39,21 @@ def lookup(
     return rows.join(side, condition, how).drop(*hidden)
 
 
+def in_types_of(table: DataFrame, rows: DataFrame, on: Mapping[str, Column]) -> dict[str, Column]:
+    """Expressions over `rows`, converted as for an insert into the table's columns."""
+    sent = rows.select(*on.values()).schema
+    stored = table.select(*on).schema
+    return {
+        name: convert(value, source.dataType, target.dataType)
+        for (name, value), source, target in zip(on.items(), sent, stored)
+    }
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like `distinct`, which refuses rows with a map."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).drop("_copies")
+
+
 def distinct_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each combination of the columns once, without those that have a null."""
     return rows.select(*on).where(~has_null(on)).distinct()
@@ -58,8 +75,8 @@ def sole_rows(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
     first, *others = keys
     sole = collapse_keys(rows, first, "_holders").where("_holders = 1").drop("_holders")
     for key in others:
-        sole = lookup(sole, sole_rows(rows.select(*key), key), key, "left_semi")
-    return sole
+        sole = sole.join(sole_rows(rows.select(*key), key), list(key), "left_semi")
+    return sole.select(rows.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,7 +4,8 @@ Every rule is tested on its own against the whole source, so a row is refused wi
 and of several rows with one key none wins:
 
     null_required       a required column is null
-    repeated_<key>      another source row holds this unique key
+    null_sequence       a message or a patch has no number
+    repeated_<key>      another source row holds this unique key, or a different one this number
     stored_<key>        the table already holds this unique key
     referenced_<key>    an update would change a surrogate key that child rows refer to
     misfit_<column>     the value does not fit the column's type or length
@@ -17,58 +18,97 @@ the rows hold does not end up in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.predicates import any_of, has_null
-from loadwright.operators.binding import default_of, names_except
+from loadwright.operators.binding import names_except
 from loadwright.operators.chains import supported_keys
 from loadwright.operators.merge import conflict_columns
 from loadwright.operators.screening import Screening
 from loadwright.operators.sizing import candidates, sized_for
+from loadwright.operators.skew import HotKeys, hottest
+from loadwright.sources.parquet import partition_number
 
 FAILED_BATCH = "failed_batch"
+NULL_SEQUENCE = "null_sequence"
+
+# An aggregate, and the value of stored rows that it is taken of.
+Fact = tuple[Callable[[str], Column], Column]
+
+
+@dataclass(frozen=True)
+class Holders:
+    """The `contested` values of a key, and for each source row what was `found` of its own."""
+
+    contested: DataFrame
+    found: Column
+
+    @property
+    def repeats(self) -> Column:
+        return (self.found["_sent"] > 1).eqNullSafe(True)
+
+    @property
+    def is_stored(self) -> Column:
+        return (self.found["_stored"] > 0).eqNullSafe(True)
 
 
 @dataclass(frozen=True)
 class Match:
     """How the rows of an upsert meet the stored ones.
 
-    They match `on` a unique key, which a row `repeats` if another source row has it, and may change
-    the `updated` columns. Where these are part of another unique key, `held` is a struct of the
-    matched row's values of such keys, with `_rows`, the number of stored rows that match.
+    They match `on` a unique key, with its `holders`, and may change the `updated` columns. Rows
+    with a `sequence` column are patches, of which any number may have one key.
     """
 
     on: Sequence[str] = ()
     updated: Sequence[str] = ()
-    repeats: Column | None = None
-    held: Column | None = None
+    holders: Holders | None = None
+    sequence: str | None = None
+
+    @property
+    def held(self) -> Column:
+        """The matched row's values of the other unique keys that have an updated column."""
+        return self.holders.found["_held"]
 
 
 NO_MATCH = Match()
 
 
 def match_rows(
-    screening: Screening, stored: DataFrame, on: Sequence[str], protect: Sequence[str]
+    screening: Screening,
+    stored: DataFrame,
+    on: Sequence[str],
+    protect: Sequence[str],
+    sequence: str | None = None,
 ) -> Match:
-    """Mark the rows whose unique key `on` is stored as updates; call this before any check."""
+    """Mark the rows whose unique key `on` is stored as updates; call this before checking keys.
+
+    The same pass finds all else that is needed of the matched rows, so they are searched only once.
+    """
     table = screening.table
     on = conflict_columns(table, screening.supplied, on)
     table.check_unique_key(on)
-    key = _written_on_insert(screening, on)
     updated = names_except(screening.supplied, [*on, *protect])
 
-    held = None
+    partition = partition_number(table.partition_by or "0")
+    place = {"first_partition": (F.min, partition), "last_partition": (F.max, partition)}
+    if table.key:
+        place["key"] = F.min, F.col(table.key)
+    facts = {f"_{name}": fact for name, fact in place.items()}
     if moving := {c for k in table.unique_keys.values() if set(k) & set(updated) for c in k}:
-        values = F.min(F.struct(*sorted(moving))).withField("_rows", F.count("*"))
-        per_key = candidates(stored, screening.select(key), on).groupBy(*on)
-        held = screening.settle(per_key.agg(values.alias("_held")), key, F.col("_held"))
+        facts["_held"] = F.min, F.struct(*sorted(moving))
 
-    repeats, screening.is_matched = _other_holders(screening, key, stored)
-    return Match(on, updated, repeats, held)
+    holders = _other_holders(screening, _written_on_insert(screening, on), stored, facts)
+    if moving:
+        screening.settle(holders.contested)
+    screening.is_matched = holders.is_stored
+    screening.stored = F.struct(*(holders.found[f"_{name}"].alias(name) for name in place))
+    return Match(on, updated, holders, sequence)
 
 
 def check_required(screening: Screening, match: Match = NO_MATCH) -> None:
@@ -86,33 +126,37 @@ def check_unique(
     table = screening.table
     for name, columns in table.unique_keys.items():
         if set(columns) == set(match.on):
-            screening.refuse(f"repeated_{name}", match.repeats)
+            if not match.sequence:
+                screening.refuse(f"repeated_{name}", match.holders.repeats)
             continue
         if set(columns) & set(match.updated):
             key = _written_on_upsert(screening, columns, match)
             writes = any_of(~value.eqNullSafe(match.held[c]) for c, value in key.items())
-            screening.refuse(f"repeated_{name}", writes & (match.held["_rows"] > 1))
-        elif all(c in screening.values or table[c].default is not None for c in columns):
+            screening.refuse(f"repeated_{name}", writes & (match.holders.found["_stored"] > 1))
+        elif all(c in screening.values or table[c].has_default for c in columns):
             key, writes = _written_on_insert(screening, columns), ~screening.is_matched
         else:
             # The key will be generated, or has a null in every new row.
             continue
-        repeats, is_stored = _other_holders(screening, key, stored)
+        holders = _other_holders(screening, key, stored)
+        repeats = holders.repeats
+        if match.sequence:
+            repeats = _claimed_before(screening, key, writes, match)
         screening.refuse(f"repeated_{name}", writes & repeats)
-        screening.refuse(f"stored_{name}", writes & is_stored)
+        screening.refuse(f"stored_{name}", writes & holders.is_stored)
 
 
 def check_no_repeats(screening: Screening, name: str, key: Mapping[str, Column]) -> None:
     """Refuse source rows that share a key which the table does not declare."""
-    repeats, _ = _other_holders(screening, key, None)
-    screening.refuse(f"repeated_{name}", repeats)
+    screening.refuse(f"repeated_{name}", _other_holders(screening, key, None).repeats)
 
 
 def check_key_changes(screening: Screening, match: Match, referenced_keys: DataFrame) -> None:
     """Refuse updates that would take a surrogate key away from under child rows."""
     key = screening.table.key
     replaced = F.when(screening.values[key] != match.held[key], match.held[key])
-    screening.refuse(f"referenced_{key}", _is_among(screening, replaced, referenced_keys))
+    hot = partial(hottest, match.holders.contested, [F.col("_held")[key]], "_sent")
+    screening.refuse(f"referenced_{key}", _is_among(screening, replaced, referenced_keys, hot))
 
 
 def check_types(screening: Screening) -> None:
@@ -123,8 +167,9 @@ def check_types(screening: Screening) -> None:
 def check_reference(screening: Screening, column: str, parent_keys: DataFrame) -> None:
     """Refuse rows that name a parent which is not among the keys, each of which occurs once."""
     value = screening.values[column]
-    resolved = column in screening.resolved
-    found = value.isNotNull() if resolved else _is_among(screening, value, parent_keys)
+    found = value.isNotNull()
+    if column not in screening.resolved:
+        found = _is_among(screening, value, parent_keys, screening.hot_parents(column))
     screening.refuse(f"unknown_{column}", F.isnotnull(screening.sent[column]) & ~found)
 
 
@@ -144,42 +189,71 @@ def check_self_references(
 
 def fail_together(screening: Screening, batch: str) -> None:
     """Refuse all rows of a batch if any is refused so far. Null is a batch like any other."""
-    refused = screening.is_refused
-    failed = sized_for(screening.rows, screening.rows.where(refused).select(batch).distinct())
-    has_failed = screening.fetch(failed, {batch: F.col(batch)}, null_safe=True)
+    refused, on = screening.is_refused, {"_batch": F.col(batch)}
+    tallies = screening.rows.groupBy(F.col(batch).alias("_batch")).agg(
+        F.count("*").alias("_rows"), F.bool_or(refused).alias("_failed")
+    )
+    tallies = sized_for(screening.rows, tallies)
+    hot = partial(hottest, tallies, on, "_rows")
+    has_failed = screening.fetch(tallies.where("_failed"), on, hot, null_safe=True)
     screening.refuse(FAILED_BATCH, has_failed & ~refused)
+    screening.is_strict = True
 
 
-def _is_among(screening: Screening, value: Column, keys: DataFrame) -> Column:
+def _is_among(screening: Screening, value: Column, keys: DataFrame, hot: HotKeys) -> Column:
     on = {"key": value}
     relevant = candidates(keys.toDF("key"), screening.select(on), ["key"])
-    return screening.fetch(relevant, on).isNotNull()
+    return screening.fetch(relevant, on, hot).isNotNull()
 
 
 def _other_holders(
-    screening: Screening, key: Mapping[str, Column], stored: DataFrame | None
-) -> tuple[Column, Column]:
-    """Whether another source row holds a row's key, and whether a stored row does.
-
-    Only contested keys are joined back, so for a mostly sound source they can be broadcast.
+    screening: Screening,
+    key: Mapping[str, Column],
+    stored: DataFrame | None,
+    facts: Mapping[str, Fact] | None = None,
+) -> Holders:
+    """Count the source rows and the stored rows that hold each row's key, with `facts` on these.
+
+    Only contested keys are joined back, so for a mostly sound source they can be broadcast. If not,
+    their counts tell which of them are hot.
     """
-    names, sent = list(key), screening.select(key)
-    holders = sent.withColumn("_sent", F.when(~has_null(names), True))
+    names, sent, facts = list(key), screening.select(key), facts or {}
+    holders = sent.where(~has_null(names)).withColumn("_sent", F.lit(True))
     if stored is not None:
-        held = candidates(stored.select(*names), sent, names)
-        holders = holders.unionByName(held.withColumn("_sent", F.lit(False)))
-    contested = (
-        holders.groupBy(*names)
-        .agg(F.count_if("_sent").alias("_sent"), F.bool_or(~F.col("_sent")).alias("_stored"))
-        .where("_sent > 1 OR (_sent = 1 AND _stored)")
+        held = stored.select(*names, *(value.alias(name) for name, (_, value) in facts.items()))
+        held = candidates(held, sent, names).withColumn("_sent", F.lit(False))
+        holders = holders.unionByName(held, allowMissingColumns=True)
+    counted = holders.groupBy(*names).agg(
+        F.count_if("_sent").alias("_sent"),
+        F.count_if(~F.col("_sent")).alias("_stored"),
+        *(aggregate(name).alias(name) for name, (aggregate, _) in facts.items()),
+    )
+    contested = sized_for(sent, counted.where("_sent > 0 AND _sent + _stored > 1"))
+    hot = partial(hottest, contested, names, "_sent")
+    found = screening.fetch(contested, key, hot, F.struct("_sent", "_stored", *facts))
+    return Holders(contested, found)
+
+
+def _claimed_before(
+    screening: Screening, key: Mapping[str, Column], writes: Column, match: Match
+) -> Column:
+    """Whether an earlier patch, so far a sound one, gives the key to another row."""
+    number, own = F.col(match.sequence), _written_on_insert(screening, match.on).values()
+    parts = [*own, F.when(has_null(own), number)]
+    row = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+    first = F.min(F.struct(number, row.alias("_row")))
+    claims = (
+        screening.rows.where(writes & ~screening.is_refused & ~has_null(key.values()))
+        .groupBy(*(value.alias(name) for name, value in key.items()))
+        .agg(first.alias("_first"), F.count("*").alias("_sent"))
     )
-    found = screening.fetch(sized_for(sent, contested), key, F.struct("_sent", "_stored"))
-    return (found["_sent"] > 1).eqNullSafe(True), found["_stored"].eqNullSafe(True)
+    claims = sized_for(screening.rows, claims)
+    hot = partial(hottest, claims, key, "_sent")
+    return screening.fetch(claims, key, hot, F.col("_first._row")) != row
 
 
 def _written_on_insert(screening: Screening, columns: Sequence[str]) -> dict[str, Column]:
-    values, table = screening.values, screening.table
-    return {c: values[c] if c in values else default_of(table[c]) for c in columns}
+    return {column: screening.inserted(column) for column in columns}
 
 
 def _written_on_upsert(

@@ -7,6 +7,7 @@ rows every time, as files and tables do; `scratch.stage` makes any other source
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,22 @@ from pyspark.sql import functions as F
 from loadwright.definitions import Table
 from loadwright.errors import BindingError
 from loadwright.functions.predicates import all_labels, any_of, first_label
-from loadwright.operators.binding import bind_names, convert_columns, names_except, with_defaults
+from loadwright.operators.binding import (
+    bind_names,
+    convert_columns,
+    default_of,
+    names_except,
+    with_defaults,
+)
+from loadwright.operators.relations import distinct_rows, in_types_of
 from loadwright.operators.sizing import candidates, is_broadcast, stage_if_large
-from loadwright.operators.skew import spread_lookup
+from loadwright.operators.skew import HotKeys, find_hot_keys, spread_lookup
 from loadwright.sources.parquet import ROUTE
+from loadwright.sources.scratch import stage
 
 REASONS = "reasons"
 REFUSAL = "_refusal"
+STORED = "_stored"
 NEW, MATCHED, REFUSED = ROUTES = ("new", "matched", "refused")
 
 
@@ -29,21 +39,35 @@ class Screening:
     """Collects the joins and conditions that test one source against one table.
 
     For each table column that the source supplies, `sent` names the source column and `values` has
-    the expression that would be stored. All expressions are over `rows`.
+    the expression that would be stored. All expressions are over `rows`. With `merge_copies`,
+    identical rows count as one.
     """
 
-    def __init__(self, source: DataFrame, table: Table, unstored: Iterable[str] = ()):
+    def __init__(
+        self,
+        source: DataFrame,
+        table: Table,
+        unstored: Iterable[str] = (),
+        merge_copies: bool = False,
+    ):
         if names_except(source.columns, [REASONS]) != source.columns:
             raise BindingError(f"the column name {REASONS!r} is kept for the quarantine")
         self.table = table
-        self.rows = source
+        self.rows = distinct_rows(source) if merge_copies else source
         self.sent = bind_names(source, table, unstored)
         self.values, self.misfits = convert_columns(source, table, self.sent)
         self.resolved: set[str] = set()
         self.is_matched = F.lit(False)
-        self._source_columns = source.columns
+        # Of the rows that a row matches: the lowest key, and their first and last partition.
+        self.stored: Column | None = None
+        # Whether rows stand or fall with the others of their batch.
+        self.is_strict = False
+        self._source = source
+        self._is_shuffled = merge_copies
+        self._parent_names = {c: self.values[c] for c in table.references if c in self.values}
+        self._drawn = self._draw_unique_defaults()
         # The rows with only those joins that `values` depend on.
-        self._settled = source
+        self._settled = self.rows
         self._faults: dict[str, Column] = {}
         self._helper_names = (f"_found_{number}" for number in count())
 
@@ -57,7 +81,7 @@ class Screening:
         return [
             name
             for name in self.table.required
-            if name not in (*self.values, self.table.key) and self.table[name].default is None
+            if name not in (*self.values, self.table.key) and not self.table[name].has_default
         ]
 
     @property
@@ -70,56 +94,91 @@ class Screening:
         earlier = self._faults.get(reason)
         self._faults[reason] = condition if earlier is None else earlier | condition
 
+    def inserted(self, column: str) -> Column:
+        """What the column would hold in a new row."""
+        return {**self._drawn, **self.values}.get(column, default_of(self.table[column]))
+
+    def hot_parents(self, column: str) -> HotKeys:
+        """The crowded values of a reference. One scan of the source finds those of all of them."""
+        return lambda: self._crowds[column]
+
     def fetch(
         self,
         table: DataFrame,
         on: Mapping[str, Column],
+        hot: HotKeys,
         value: Column | bool = True,
         null_safe: bool = False,
     ) -> Column:
         """For each row, `value` from the one row of `table` that matches it, or null."""
         name = next(self._helper_names)
         side = table.select(*on, F.lit(value).alias(name))
-        self.rows = spread_lookup(self.rows, side, on, null_safe=null_safe, count_in=self._settled)
+        self.rows = spread_lookup(self.rows, side, on, null_safe=null_safe, hot=hot)
         return F.col(name)
 
-    def settle(self, table: DataFrame, on: Mapping[str, Column], value: Column) -> Column:
-        """Like `fetch`, for something that affects what a row would write."""
-        found = self.fetch(table, on, value)
-        if not is_broadcast(table):
+    def settle(self, *fetched_from: DataFrame) -> None:
+        """Make what has been fetched so far part of what the rows would write."""
+        if self._is_shuffled or not all(map(is_broadcast, fetched_from)):
             # Every test reads these rows again, and should not repeat a shuffle to do so.
-            self.rows = stage_if_large(self.rows)
+            self.rows, self._is_shuffled = stage_if_large(self.rows), False
         self._settled = self.rows
-        return found
 
     def select(self, values: Mapping[str, Column]) -> DataFrame:
         """Values of all rows, without the joins that only serve tests."""
         return self._settled.select(*(value.alias(name) for name, value in values.items()))
 
-    def resolve_parent(self, column: str, by: str, parents: DataFrame) -> None:
-        """Fill a reference by looking up the source column `by` in pairs of (name, parent key)."""
-        on = {"name": F.col(by)}
-        pairs = candidates(parents.toDF("name", "key"), self.select(on), ["name"])
-        self.values[column] = self.settle(pairs, on, F.col("key"))
-        self.sent[column] = by
-        self.resolved.add(column)
+    def resolve_parents(self, named: Mapping[str, tuple[str, DataFrame]]) -> None:
+        """Fill references by looking a source column up in pairs of (name, parent key).
+
+        The source column is converted to the type of the names, and names no parent where it does
+        not fit. Call this before any test.
+        """
+        tables = {}
+        for column, (by, pairs) in named.items():
+            pairs = pairs.toDF("name", "key")
+            name = in_types_of(pairs, self._source, {"name": F.col(by)})["name"]
+            tables[column] = candidates(pairs, self._source.select(name.alias("name")), ["name"])
+            self._parent_names[column], self.sent[column] = name, by
+        for column, pairs in tables.items():
+            on = {"name": self._parent_names[column]}
+            self.values[column] = self.fetch(pairs, on, self.hot_parents(column), F.col("key"))
+        self.resolved.update(named)
+        self.settle(*tables.values())
 
     def violations(self) -> DataFrame:
         """The refused rows as they were sent, with their `reasons`."""
-        return self._judged().where(F.col(REASONS) != "").select(*self._source_columns, REASONS)
+        return self._judged().where(F.col(REASONS) != "").select(*self._source.columns, REASONS)
 
     def routed(self, *carried: Column | str) -> DataFrame:
         """Every row in the table's shape, with its `ROUTE` and any `carried` source columns.
 
-        A refused row also has its `REFUSAL`: the row as it was sent, with its reasons.
+        A refused row also has its `REFUSAL`: the row as it was sent, with its reasons. A matched
+        one has `STORED`, which says where its match lies.
         """
         refused = F.col(REASONS) != ""
         return self._judged().select(
-            *with_defaults(self.table, self.values),
+            *with_defaults(self.table, {**self._drawn, **self.values}),
             *carried,
-            F.when(refused, F.struct(*self._source_columns, REASONS)).alias(REFUSAL),
+            *([] if self.stored is None else [self.stored.alias(STORED)]),
+            F.when(refused, F.struct(*self._source.columns, REASONS)).alias(REFUSAL),
             first_label({REFUSED: refused, MATCHED: self.is_matched}, NEW).alias(ROUTE),
         )
 
+    def as_sent(self) -> Column:
+        return F.struct(*self._source.columns)
+
+    @cached_property
+    def _crowds(self) -> dict[str, list[int]]:
+        return find_hot_keys(self._source, {c: [name] for c, name in self._parent_names.items()})
+
+    def _draw_unique_defaults(self) -> dict[str, Column]:
+        """Write computed defaults down if they are tested, so that the tested values are stored."""
+        tested = set().union(*self.table.unique.values()).difference(self.values)
+        drawn = [field for field in self.table.fields if field.default_sql and field.name in tested]
+        if drawn:
+            columns = {f"_default_{field.name}": default_of(field) for field in drawn}
+            self.rows, self._is_shuffled = stage(self.rows.withColumns(columns)), False
+        return {field.name: F.col(f"_default_{field.name}") for field in drawn}
+
     def _judged(self) -> DataFrame:
         return self.rows.withColumn(REASONS, all_labels(self._faults))

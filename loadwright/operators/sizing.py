@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
-from loadwright.operators.relations import distinct_keys, lookup
+from loadwright.operators.relations import distinct_keys, in_types_of, lookup
 from loadwright.sources.scratch import stage
 
 # From this ratio of table to source on, another pass over the source pays for itself.
@@ -42,14 +42,16 @@ def candidates(stored: DataFrame, source: DataFrame, on: Sequence[str]) -> DataF
 def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that have one of the written `keys`.
 
-    The range of the keys reaches the Parquet scan, which skips the row groups outside it.
+    The keys are converted to the stored types. Their range in those types reaches the Parquet scan,
+    which skips the row groups outside it.
     """
+    keys = keys.withColumns(in_types_of(stored, keys, {name: F.col(name) for name in keys.columns}))
     scanned = stored if is_small(stored) else _within_range(stored, keys)
     return lookup(scanned, keys, keys.columns, "left_semi")
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from an input below the session's broadcast threshold."""
+    """Whether the rows come from inputs below the session's broadcast threshold."""
     return _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
@@ -83,6 +85,14 @@ def _within_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    """The size of the first input of the plan, and so without the tables that are looked up."""
-    first_input = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    return int(first_input.stats().sizeInBytes())
+    """The size of what the rows come from: all branches of a union, but no table looked up."""
+    size, plans = 0, [rows._jdf.queryExecution().analyzed()]
+    while plans:
+        plan = plans.pop()
+        leaves, children = plan.collectLeaves(), plan.children()
+        if leaves.size() == 1:
+            size += int(leaves.head().stats().sizeInBytes())
+        else:
+            branches = 1 if plan.nodeName() == "Join" else children.size()
+            plans += map(children.apply, range(branches))
+    return size

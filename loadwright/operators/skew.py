@@ -7,16 +7,21 @@ the hot keys by counting rows, and salt them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.relations import lookup
+from loadwright.functions.predicates import has_null
+from loadwright.operators.relations import in_types_of, lookup
 from loadwright.operators.sizing import is_broadcast, is_small
 
 # Keys with this share of the rows are salted, so there are at most 200 of them.
 _HOT_SHARE = 0.005
+_FEWEST_HOT_ROWS = 1000
+
+# Gives the hashes of the hot keys. It is only called if the join will shuffle.
+HotKeys = Callable[[], list[int]]
 
 
 def spread_lookup(
@@ -25,27 +30,27 @@ def spread_lookup(
     on: Mapping[str, Column],
     how: str = "left",
     null_safe: bool = False,
-    count_in: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A `lookup` in which the rows of a hot key stay as spread out as they were read.
 
-    If the join will shuffle, the keys are counted first: in `rows`, or in `count_in` if that has
-    the same keys and is cheaper to read. The counts only steer the work and cannot change a result.
+    Keys are compared, and hashed, in the types that the table stores. If the join will shuffle and
+    the `hot` keys are not known, the rows are counted first. That only steers the work.
     """
+    on = in_types_of(table, rows, on)
     if is_small(rows) or is_broadcast(table):
         return lookup(rows, table, on, how, null_safe)
-
-    keys = (rows if count_in is None else count_in).select(*on.values()).toDF(*on)
-    if "collate" in keys.schema.simpleString():
+    if "collate" in table.select(*on).schema.simpleString():
         # Texts that a collation takes as equal need not have equal hashes.
         return lookup(rows, table, on, how, null_safe)
-    hot = keys.select(F.xxhash64(*on).alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+    hashes = hot() if hot else find_hot_keys(rows, {"key": on.values()})["key"]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # A task that is run again reads the same partition, and so gives its rows the same salt.
-    salt = F.when(F.xxhash64(*on.values()).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    table_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
-    every_salt = F.sequence(F.lit(0), F.when(table_hash.isin(hot), salts - 1).otherwise(0))
+    matches_nothing = has_null(() if null_safe else on.values())
+    spreads = F.xxhash64(*on.values()).isin(hashes) | matches_nothing
+    salt = F.when(spreads, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(F.xxhash64(*on).isin(hashes), salts - 1).otherwise(0))
     return lookup(
         rows.withColumn("_salt", salt),
         table.withColumn("_salt", F.explode(every_salt)),
@@ -55,6 +60,18 @@ def spread_lookup(
     ).drop("_salt")
 
 
+def find_hot_keys(rows: DataFrame, keys: Mapping[str, Iterable[Column]]) -> dict[str, list[int]]:
+    """The hashes of the hot values of several keys, from one scan of the rows."""
+    hashes = rows.select(*(F.xxhash64(*key).alias(name) for name, key in keys.items()))
+    return dict(zip(keys, hashes.freqItems(list(keys), _HOT_SHARE).first()))
+
+
+def hottest(counts: DataFrame, key: Iterable[Column | str], count: str) -> list[int]:
+    """The same for a key whose rows have been counted already."""
+    crowded = counts.where(F.col(count) >= _FEWEST_HOT_ROWS).select(F.xxhash64(*key), count)
+    return [row[0] for row in crowded.orderBy(F.desc(count)).take(round(1 / _HOT_SHARE))]
+
+
 def mark_members(rows: DataFrame, value: Column, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `value` is in `members`, a single column without repeats."""
     marked = members.toDF("_member").withColumn(flag, F.lit(True))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.relations import lookup, stack, union_all
-from loadwright.sources.scratch import stage, stage_measured
+from loadwright.sources.scratch import Passes, stage, stage_measured
 
 _TABLE = ["schema_name", "table_name"]
 # Steps along the references that are planned together before their outcome is written down.
@@ -95,9 +95,9 @@ def _shortest_paths(references: DataFrame, limit: int | None = None) -> DataFram
     exactly n apart. So the number of passes grows with the logarithm of the depth.
     """
     known, reach = references.withColumn("distance", F.lit(1)), 1
-    via = ["schema_name", "via"]
+    via, passes = ["schema_name", "via"], Passes()
     while True:
-        known, found = stage_measured(known, farthest=F.max("distance"))
+        known, found = passes.stage(known, farthest=F.max("distance"))
         if found["farthest"] != reach:
             return known
         first_leg = known.where(F.col("distance") == reach).selectExpr(*_TABLE, "parent AS via")
@@ -156,7 +156,7 @@ def _first_names(links: DataFrame) -> DataFrame:
     )
     is_stay = F.col("table_name") == F.col("parent")
     names = both_ways.groupBy("direction", *_TABLE).agg(F.min("parent").alias("name"))
-    changing = True
+    changing, passes = True, Passes()
     while changing:
         for _ in range(_STEPS_PER_PASS):
             names = (
@@ -167,7 +167,7 @@ def _first_names(links: DataFrame) -> DataFrame:
                     F.min(F.when(is_stay, F.col("name"))).alias("before"),
                 )
             )
-        names, found = stage_measured(names, changed=F.count_if(F.col("name") != F.col("before")))
+        names, found = passes.stage(names, changed=F.count_if(F.col("name") != F.col("before")))
         changing = found["changed"] > 0
     per_direction = (
         F.min(F.when(F.col("direction") == direction, F.col("name"))).alias(direction)

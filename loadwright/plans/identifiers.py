@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.sources.parquet import write_part
 from loadwright.sources.target import TargetSchema
 
 
-def fill_identifiers(target: TargetSchema, table: str, column: str = "t_ili_tid") -> None:
+def fill_identifiers(target: TargetSchema, table: str, column: str = "t_ili_tid") -> DataFrame:
     """Give a random version-4 UUID to every row that has none.
 
     The values are drawn while the table is written, so every later read sees the same ones.
+    Returns the table, with the rows that got one marked `is_generated`.
     """
     with target.publishing():
         rows = target.withdraw(table, lambda stored: stored.where(F.isnull(column)))
-        target.append(table, rows.withColumn(column, F.coalesce(column, F.uuid())))
+        untouched = target.read(table).withColumn("is_generated", F.lit(False))
+        drawn = {"is_generated": F.isnull(column), column: F.coalesce(column, F.uuid())}
+        folder, partition = target.new_folder(table), target.partition_of(table)
+        written = write_part(rows.withColumns(drawn), folder, partition=partition)
+        target.attach(table, written)
+    return written.rows.unionByName(untouched)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from loadwright.plans.intake import (
     sort_out,
     start_screening,
 )
-from loadwright.plans.quarantine import quarantine_rows, quarantine_tables, unwrap
+from loadwright.plans.quarantine import STRICT, quarantine_rows, quarantine_tables, unwrap
 from loadwright.sources.scratch import stage_measured
 from loadwright.sources.target import TargetSchema
 
@@ -71,9 +72,9 @@ def insert(
         if truncate_target:
             target.clear(table)
         screening = _screen(target, table, source, binding, batch)
-        intake = sort_out(target, screening, *binding.carried(screening.table))
-        add_new_rows(target, intake, binding.key_order)
-        return intake.result()
+        carried = binding.carried(screening.table)
+        intake = sort_out(target, screening, *carried, key_order=binding.key_order)
+        return intake.result(add_new_rows(target, intake))
 
 
 def try_replace(
@@ -111,7 +112,7 @@ def report_violations(
     """Quarantine and return the rows that an append would refuse, without loading the others."""
     with loading(target):
         screening = _screen(target, table, source, binding)
-        return quarantine_rows(target, table, screening.violations())
+        return unwrap(quarantine_rows(target, table, screening.violations()).rows)
 
 
 def retry_refused(
@@ -120,19 +121,30 @@ def retry_refused(
     """Offer the quarantined rows whose only fault was a missing parent to `load` again.
 
     `load` is the insert or upsert that refused them; what it refuses anew stays in quarantine. It
-    is called once for each shape of source in the quarantine.
+    is called once for each shape of source in the quarantine. Failed batches are offered whole,
+    whatever their faults, and stay where they are unless `load` is strict too.
     """
     only_lacks_parents = F.forall(F.split(REASONS, ","), lambda r: r.startswith("unknown_"))
     results = []
     with loading(target):
         for name in quarantine_tables(target, table):
-            held = unwrap(target.read(name))
-            target.clear(name)
-            quarantine_rows(target, table, held.where(~only_lacks_parents))
-            results.append(load(held.where(only_lacks_parents).drop(REASONS)))
+            with suppress(_NotStrict), target.publishing():
+                held = unwrap(target.read(name))
+                target.clear(name)
+                if not name.endswith(STRICT):
+                    quarantine_rows(target, table, held.where(~only_lacks_parents))
+                    held = held.where(only_lacks_parents)
+                result = load(held.drop(REASONS))
+                if name.endswith(STRICT) and not result.is_strict:
+                    raise _NotStrict
+                results.append(result)
     return results
 
 
+class _NotStrict(Exception):
+    """Undoes a retry that took failed batches row by row."""
+
+
 def _screen(
     target: TargetSchema, table: str, source: DataFrame, binding: Binding, batch: str | None = None
 ) -> Screening:

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from loadwright.definitions import Table
 from loadwright.operators.binding import names_except
 from loadwright.operators.merge import CHANGED, update_rows
-from loadwright.operators.numbering import assign_keys, assign_keys_as_written
+from loadwright.operators.numbering import assign_keys_as_written, sort_into_blocks
 from loadwright.operators.relations import union_all
-from loadwright.operators.rules import check_reference, check_self_references, check_types
-from loadwright.operators.screening import ROUTES, Screening
-from loadwright.operators.sizing import with_keys
+from loadwright.operators.rules import (
+    NULL_SEQUENCE,
+    check_no_repeats,
+    check_reference,
+    check_self_references,
+    check_types,
+)
+from loadwright.operators.screening import ROUTES, STORED, Screening
 from loadwright.plans.quarantine import quarantine_part, unwrap
-from loadwright.sources.parquet import Part, counted, write_routed
+from loadwright.sources.parquet import ROUTE, Part, counted, write_routed
 from loadwright.sources.scratch import free_with_scope, scratch_scope
 from loadwright.sources.target import TargetSchema
 
@@ -39,11 +44,15 @@ class Binding:
     `parents_by` fills references from natural keys: `{"spring": "spring_no"}` looks up the source's
     `spring_no` in the table that `spring` refers to. `key_order` makes generated keys reproducible;
     without it they are given in any order, which saves a sort.
+
+    `sequence` names a column that numbers messages. Identical rows then count once. Rows without a
+    number are refused, and so are different rows with one number.
     """
 
     unstored: Sequence[str] = ()
     parents_by: Mapping[str, str] = field(default_factory=dict)
     key_order: Sequence[str] = ()
+    sequence: str | None = None
 
     def carried(self, table: Table) -> list[str]:
         """The source columns that rows must keep until they have their keys."""
@@ -61,7 +70,10 @@ class LoadResult:
     matched: int
     changed: int
     refused: int
+    is_strict: bool = field(repr=False, compare=False)
     _refusals: Sequence[Part] = field(repr=False, compare=False)
+    _added: Part = field(repr=False, compare=False)
+    _columns: Sequence[str] = field(repr=False, compare=False)
 
     def __str__(self) -> str:
         counts = ("inserted", "matched", "changed", "refused")
@@ -72,6 +84,16 @@ class LoadResult:
         """The rows that this load put into quarantine."""
         return union_all(unwrap(part.rows) for part in self._refusals)
 
+    @property
+    def added_rows(self) -> DataFrame:
+        """The rows that this load inserted, as it wrote them."""
+        return self._added.rows.select(*self._columns)
+
+    def appended_to(self, earlier: DataFrame) -> DataFrame:
+        """The table after an append, given its rows before; the added ones are marked `is_new`."""
+        added = self.added_rows.withColumn("is_new", F.lit(True))
+        return earlier.withColumn("is_new", F.lit(False)).union(added)
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -82,6 +104,7 @@ class Intake:
     new: Part
     matched: Part
     refusals: Sequence[Part]
+    is_strict: bool
 
     @property
     def needs_keys(self) -> bool:
@@ -91,9 +114,9 @@ class Intake:
         """The columns that an upsert of this source may change in a matched row."""
         return names_except(self.supplied, [*on, *protect])
 
-    def result(self, changed: int = 0) -> LoadResult:
-        refused = sum(part.count for part in self.refusals)
-        result = LoadResult(self.new.count, self.matched.count, changed, refused, self.refusals)
+    def result(self, added: Part, changed: int = 0) -> LoadResult:
+        counts = self.new.count, self.matched.count, changed, sum(p.count for p in self.refusals)
+        result = LoadResult(*counts, self.is_strict, self.refusals, added, self.table.columns)
         log.info("%s: %s", self.table.name, result)
         return result
 
@@ -111,12 +134,17 @@ def start_screening(
     """Bind the source to the table and resolve the parents that it names by natural key."""
     definition = target.definition[table]
     naming = [name for name in binding.parents_by.values() if name not in definition.columns]
-    screening = Screening(source, definition, [*binding.unstored, *naming])
+    screening = Screening(source, definition, [*binding.unstored, *naming], bool(binding.sequence))
+    named = {}
     for column, natural_key in binding.parents_by.items():
         parent = target.definition[definition[column].references]
         parent.check_unique_key([natural_key])
         pairs = target.read(parent.name).select(natural_key, parent.key)
-        screening.resolve_parent(definition[column].name, natural_key, pairs)
+        named[definition[column].name] = natural_key, pairs
+    screening.resolve_parents(named)
+    if number := binding.sequence:
+        screening.refuse(NULL_SEQUENCE, F.isnull(number))
+        check_no_repeats(screening, number, {number: F.col(number)})
     return screening
 
 
@@ -150,48 +178,61 @@ def check_together(target: TargetSchema, screening: Screening) -> None:
         check_self_references(screening, to_itself, new_key, target.read_keys(table.name))
 
 
-def sort_out(target: TargetSchema, screening: Screening, *carried: Column | str) -> Intake:
-    """Run the screening and quarantine what it refuses."""
-    table = screening.table
+def sort_out(
+    target: TargetSchema,
+    screening: Screening,
+    *carried: Column | str,
+    key_order: Sequence[str] = (),
+    keeps_new: bool = True,
+    keeps_refused: bool = True,
+) -> Intake:
+    """Run the screening and quarantine what it refuses. What is not kept is freed with the load.
+
+    Rows that will be numbered in a `key_order` are sorted on the way, which saves a write.
+    """
+    table, routed = screening.table, screening.routed(*carried)
+    brings_keys = table.key in (None, *screening.supplied)
+    if key_order and not brings_keys:
+        routed = sort_into_blocks(routed, [ROUTE, *key_order])
+    is_final = brings_keys and keeps_new
+    partition = target.partition_of(table.name) if is_final else None
     folder = target.new_folder(table.name)
-    new, matched, refused = write_routed(screening.routed(*carried), folder, ROUTES, table.key)
-    quarantine_part(target, table.name, refused)
-    intake = Intake(table, screening.supplied, new, matched, [refused])
-    free_with_scope(matched)
-    if intake.needs_keys:
-        free_with_scope(new)
-    return intake
+    new, matched, refused = write_routed(routed, folder, ROUTES, table.key, partition)
+    for part, stays in ((new, is_final), (matched, False), (refused, keeps_refused)):
+        if not stays:
+            free_with_scope(part)
+    if keeps_refused:
+        quarantine_part(target, table.name, refused, screening.is_strict)
+    return Intake(table, screening.supplied, new, matched, [refused], screening.is_strict)
 
 
-def keyed_new_rows(
-    target: TargetSchema, intake: Intake, key_order: Sequence[str] = ()
-) -> DataFrame:
+def keyed_new_rows(target: TargetSchema, intake: Intake) -> DataFrame:
     """The new rows, with keys from the schema's counter if the source has none."""
-    rows, key = intake.new.rows, intake.table.key
-    if not intake.needs_keys:
-        return rows
-    if key_order:
-        return assign_keys(rows, target.keys, key_order, key)
-    return assign_keys_as_written(rows, target.keys, key)
+    rows = intake.new.rows
+    if intake.needs_keys:
+        rows = assign_keys_as_written(rows, target.keys, intake.table.key)
+    return rows
 
 
-def add_new_rows(target: TargetSchema, intake: Intake, key_order: Sequence[str] = ()) -> None:
+def add_new_rows(target: TargetSchema, intake: Intake) -> Part:
     if intake.needs_keys:
-        target.append(intake.table.name, keyed_new_rows(target, intake, key_order))
-    else:
-        target.attach(intake.table.name, intake.new)
+        return target.append(intake.table.name, keyed_new_rows(target, intake))
+    target.attach(intake.table.name, intake.new)
+    return intake.new
 
 
 def update_stored_rows(
     target: TargetSchema,
-    table: str,
+    intake: Intake,
     updates: DataFrame,
     on: Sequence[str],
     protect: Sequence[str] = (),
     unprotected_if: Column | None = None,
 ) -> int:
-    """Rewrite the files that hold a matched row (see `update_rows`); return the rows changed."""
-    touched = target.withdraw(table, lambda rows: with_keys(rows, updates.select(*on)))
+    """Rewrite the partitions with a matched row (see `update_rows`); return the rows changed."""
+    spans = (f"{STORED}.first_partition", f"{STORED}.last_partition")
+    name = intake.table.name
+    touched = target.withdraw_partitions(name, lambda: intake.matched.rows.select(*spans))
     updated, changed = counted(update_rows(touched, updates, on, protect, unprotected_if), CHANGED)
-    target.append(table, updated)
+    target.append(name, updated)
     return changed()

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.definitions import Table
-from loadwright.operators.rekeying import WORKING_KEY, stored_keys, translate
+from loadwright.operators.rekeying import WORKING_KEY, translate
 from loadwright.operators.rules import check_no_repeats, check_self_references
-from loadwright.operators.screening import Screening
+from loadwright.operators.screening import STORED, Screening
 from loadwright.plans.intake import (
     Intake,
     LoadResult,
@@ -49,22 +49,21 @@ def transfer_by_natural_keys(
 
             new, matched = keyed_new_rows(target, intake), intake.matched.rows
             if name in parents:
-                key_maps[name] = _key_map(target, intake, new, natural_key)
+                key_maps[name] = _key_map(intake, new)
             changed = 0
             if intake.matched.count:
                 updates = _translate_links(matched, intake, key_maps).select(intake.supplied)
-                changed = update_stored_rows(target, name, updates, natural_key)
-            target.append(name, _translate_links(new, intake, key_maps))
-            results[name] = intake.result(changed)
+                changed = update_stored_rows(target, intake, updates, natural_key)
+            added = target.append(name, _translate_links(new, intake, key_maps))
+            results[name] = intake.result(added, changed)
     return results
 
 
 def _bind(model: DataFrame, table: Table, key_maps: Mapping[str, DataFrame]) -> Screening:
     """Bind a model without its key, and resolve its references to the models loaded before."""
     screening = Screening(model, table, unstored=[table.key] if table.key else [])
-    for column, parent in table.references.items():
-        if parent in key_maps and column in screening.supplied:
-            screening.resolve_parent(column, column, key_maps[parent])
+    references = ((c, p) for c, p in table.references.items() if c in screening.supplied)
+    screening.resolve_parents({c: (c, key_maps[p]) for c, p in references if p in key_maps})
     return screening
 
 
@@ -83,11 +82,10 @@ def _sort_out(target: TargetSchema, screening: Screening, is_parent: bool) -> In
     return sort_out(target, screening, working_key.alias(WORKING_KEY))
 
 
-def _key_map(target: TargetSchema, intake: Intake, new: DataFrame, on: Sequence[str]) -> DataFrame:
+def _key_map(intake: Intake, new: DataFrame) -> DataFrame:
     """Pairs of working key and target key for all accepted rows."""
-    name, key = intake.table.name, intake.table.key
-    matched = stored_keys(intake.matched.rows.select(WORKING_KEY, *on), target.read(name), on, key)
-    return stage(new.select(WORKING_KEY, key).union(matched.select(WORKING_KEY, key)))
+    matched = intake.matched.rows.select(WORKING_KEY, f"{STORED}.key")
+    return stage(new.select(WORKING_KEY, intake.table.key).union(matched))
 
 
 def _translate_links(

@@ -1,6 +1,7 @@
 """Where refused rows are kept, as they were sent and with their reasons.
 
 Sources of one table can have different columns, so a table has one side table per shape of source.
+The failed batches of strict loads have their own, because they may only be offered again whole.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from loadwright.operators.screening import REASONS, REFUSAL
 from loadwright.sources.parquet import Part
 from loadwright.sources.target import TargetSchema
 
+STRICT = ".strict"
+
 
 def read_quarantine(target: TargetSchema, table: str) -> DataFrame:
     """All rows that loads into the table have refused."""
@@ -27,23 +30,26 @@ def quarantine_tables(target: TargetSchema, table: str) -> list[str]:
     return target.side_tables(f"{table}.refused")
 
 
-def quarantine_part(target: TargetSchema, table: str, part: Part) -> None:
+def quarantine_part(target: TargetSchema, table: str, part: Part, strict: bool = False) -> None:
     """Add a written part that has a `REFUSAL` column."""
-    target.attach(_side_table(target, table, part.schema), part)
+    target.attach(_side_table(target, table, part.schema, strict), part)
 
 
-def quarantine_rows(target: TargetSchema, table: str, rows: DataFrame) -> DataFrame:
-    """Add rows that have a `reasons` column, and return them as written."""
+def quarantine_rows(
+    target: TargetSchema, table: str, rows: DataFrame, strict: bool = False
+) -> Part:
+    """Add rows that have a `reasons` column."""
     wrapped = rows.select(F.struct("*").alias(REFUSAL))
-    return unwrap(target.append(_side_table(target, table, wrapped.schema), wrapped).rows)
+    return target.append(_side_table(target, table, wrapped.schema, strict), wrapped)
 
 
 def unwrap(refusals: DataFrame) -> DataFrame:
     return refusals.select(f"{REFUSAL}.*")
 
 
-def _side_table(target: TargetSchema, table: str, schema: StructType) -> str:
+def _side_table(target: TargetSchema, table: str, schema: StructType, strict: bool) -> str:
     refusal = StructType([schema[REFUSAL]])
     name = f"{table}.refused.{sha256(refusal.simpleString().encode()).hexdigest()[:12]}"
+    name += STRICT if strict else ""
     target.add_side_table(name, refusal)
     return name

@@ -30,7 +30,8 @@ def split_schema(source: TargetSchema, root: str) -> dict[str, DataFrame]:
     There the dataset takes key 1. The other tables follow without gaps, parents first and each in
     the order of its old keys. A row belongs to the dataset that its first reference into these
     tables leads to, and is left out if there is none. References are rewritten to the new keys, or
-    to null where they leave the dataset. Those to code lists, which are not copied, stay.
+    to null where they leave the dataset; one that can leave it keeps its value in `old_<column>`.
+    Those to code lists, which are not copied, stay.
 
     Each table is numbered and written once for all datasets, in one folder per dataset. The written
     tables are returned, with the columns `OLD_DATASET` and `OLD_KEY` added.
@@ -78,7 +79,8 @@ def _renumber(
         if field.references in key_maps and field.name != owner:
             within_dataset = {OLD_DATASET: F.col(OLD_DATASET), "_old": F.col(field.name)}
             rows = spread_lookup(rows, key_maps[field.references], within_dataset)
-            rows = rows.withColumn(field.name, F.col("_new")).drop("_new")
+            rewritten = {f"old_{field.name}": F.col(field.name), field.name: F.col("_new")}
+            rows = rows.withColumns(rewritten).drop("_new")
     return rows
 
 

@@ -8,12 +8,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.binding import as_names
+from loadwright.definitions import Table
+from loadwright.functions.predicates import any_of, has_null
+from loadwright.operators.binding import as_names, names_except
 from loadwright.operators.merge import conflict_columns
 from loadwright.operators.patches import compact
 from loadwright.operators.relations import union_all
 from loadwright.operators.rules import (
     FAILED_BATCH,
+    NULL_SEQUENCE,
     check_key_changes,
     check_no_repeats,
     check_required,
@@ -22,6 +25,7 @@ from loadwright.operators.rules import (
     match_rows,
 )
 from loadwright.operators.screening import REASONS, Screening
+from loadwright.operators.skew import mark_members, spread_lookup
 from loadwright.plans.intake import (
     BY_NAME,
     Binding,
@@ -35,31 +39,60 @@ from loadwright.plans.intake import (
     start_screening,
     update_stored_rows,
 )
+from loadwright.plans.quarantine import quarantine_rows, unwrap
+from loadwright.sources.scratch import stage
 from loadwright.sources.target import TargetSchema
 
 SEQUENCE = "_sequence"
 FIRST_PATCH = "_first_patch"
+_PATCH, _ALONE, _CLAIMS, _SENT = "_patch", "_alone_patch", "_claims", "_as_sent"
 
 
 @dataclass(frozen=True)
 class SoundPatches:
-    """Patches that have passed the rules for single rows, numbered in the column `SEQUENCE`."""
+    """Patches that have passed the rules one by one, numbered in the column `SEQUENCE`."""
 
     intake: Intake
     on: Sequence[str]
+    protect: Sequence[str]
 
-    def match(self, target: TargetSchema, protect: Sequence[str], **stamps: Column) -> Intake:
+    def match(
+        self, target: TargetSchema, key_order: Sequence[str] = (), **stamps: Column
+    ) -> Intake:
         """Compact the patches to one row per key, and sort these rows into new and matched ones.
 
         Each keeps the number of its `FIRST_PATCH`, and any `stamps`: aggregates over its patches.
+        Patches can also break a unique key together, each setting a part of it. Those are then
+        quarantined as they were sent, and the others are compacted again.
         """
-        stamps = {FIRST_PATCH: F.min(SEQUENCE), **stamps}
-        patches = self.intake.new.rows.select(*self.intake.supplied, SEQUENCE)
-        compacted = compact(patches, self.on, SEQUENCE, protect, stamps)
-        screening = Screening(compacted, self.intake.table, unstored=stamps)
-        check_keys(target, screening, self.on, protect)
-        intake = sort_out(target, screening, *stamps)
-        return replace(intake, refusals=[*self.intake.refusals, *intake.refusals])
+        table, supplied, strict = self.intake.table, self.intake.supplied, self.intake.is_strict
+        claims = any_of(map(F.isnotnull, set(_claimed_columns(table, self.on)) & set(supplied)))
+        marks = {_ALONE: F.when(has_null(self.on), F.col(_PATCH)), _CLAIMS: claims}
+        stamps = {FIRST_PATCH: F.min(SEQUENCE), **{k: F.max(v) for k, v in marks.items()}, **stamps}
+        patches = union_all(part.rows for part in (self.intake.new, self.intake.matched))
+        refusals = list(self.intake.refusals)
+        while True:
+            log = patches.select(*supplied, SEQUENCE, _PATCH)
+            rows = compact(log, self.on, SEQUENCE, self.protect, stamps, _PATCH)
+            screening = Screening(rows, table, unstored=stamps)
+            check_keys(target, screening, self.on, self.protect)
+            intake = sort_out(target, screening, *stamps, key_order=key_order, keeps_refused=False)
+            if not intake.refusals[0].count:
+                return replace(intake, refusals=refusals, is_strict=strict)
+            blamed = self._blame(patches.withColumns(marks), unwrap(intake.refusals[0].rows))
+            refused = blamed.where(F.isnotnull(REASONS)).select(f"{_SENT}.*", REASONS)
+            refusals.append(quarantine_rows(target, table.name, refused, strict))
+            patches = blamed.where(F.isnull(REASONS)).drop(REASONS)
+
+    def _blame(self, patches: DataFrame, refused_rows: DataFrame) -> DataFrame:
+        """Give a refused row's reasons to its patches that set a unique column, or else to all."""
+        on = {name: F.col(name) for name in (*self.on, _ALONE, _CLAIMS)}
+        verdicts = refused_rows.select(*on, REASONS)
+        marked = stage(spread_lookup(patches, verdicts, on, null_safe=True))
+        failed = marked.where(F.isnotnull(REASONS)).select(SEQUENCE).distinct()
+        marked = mark_members(marked, F.col(SEQUENCE), failed, "_failed")
+        reasons = F.coalesce(REASONS, F.when(F.col("_failed"), FAILED_BATCH))
+        return stage(marked.withColumn(REASONS, reasons).drop("_failed"))
 
 
 def upsert(
@@ -81,8 +114,9 @@ def upsert(
         screening = start_screening(target, table, source, binding)
         on = check_keys(target, screening, as_names(on), protect)
         check_together(target, screening)
-        intake = sort_out(target, screening, *binding.carried(screening.table))
-        return _apply(target, intake, on, protect, binding.key_order)
+        carried = binding.carried(screening.table)
+        intake = sort_out(target, screening, *carried, key_order=binding.key_order)
+        return _apply(target, intake, on, protect)
 
 
 def upsert_patches(
@@ -98,20 +132,21 @@ def upsert_patches(
 ) -> LoadResult:
     """Upsert a log of patches as if one at a time, in the order of their `sequence` numbers.
 
-    Rows with the same number are copies of one patch. With `strict_batches` they are one delivery
-    instead, which fails whole if a row breaks a rule or two rows share a key.
+    Identical rows count once, and different ones with the same number are refused. With
+    `strict_batches` they are one delivery instead, which fails whole if a row breaks a rule or two
+    rows share a key. A row without a number is refused either way.
 
     The log is compacted to one row per key, so the table is written once however long the log is.
-    Unique keys other than `on` are tested on these rows. New rows are numbered in the order of
-    their first patches. `inserted` and `matched` count keys.
+    Before that, each patch is tested against the other unique keys. A value counts as taken if it
+    was stored when the load began, or an earlier patch gives it to another row. New rows are
+    numbered in the order of their first patches. `inserted` and `matched` count keys.
     """
-    protect = as_names(protect)
     with loading(target):
-        if not strict_batches:
-            patches = patches.dropDuplicates([sequence])
-        sound = screen_patches(target, table, patches, on, sequence, binding, strict_batches)
-        intake = sound.match(target, protect)
-        return _apply(target, intake, sound.on, protect, [FIRST_PATCH, *sound.on])
+        sound = screen_patches(
+            target, table, patches, on, sequence, protect, binding, strict_batches
+        )
+        intake = sound.match(target, key_order=[FIRST_PATCH, *sound.on])
+        return _apply(target, intake, sound.on, sound.protect)
 
 
 def failed_batches(refused_rows: DataFrame, batch: str) -> DataFrame:
@@ -130,28 +165,42 @@ def screen_patches(
     patches: DataFrame,
     on: str | Sequence[str],
     sequence: str,
+    protect: str | Sequence[str],
     binding: Binding,
     strict_batches: bool = False,
 ) -> SoundPatches:
-    """Quarantine the patches, or the deliveries, that break a rule whatever else is applied."""
+    """Quarantine the patches, or the deliveries, that break a rule by themselves."""
+    protect = as_names(protect)
+    binding = replace(binding, sequence=None if strict_batches else sequence)
     screening = start_screening(target, table, patches, binding)
     on = conflict_columns(screening.table, screening.supplied, as_names(on))
+    screening.refuse(NULL_SEQUENCE, F.isnull(sequence))
     check_required(screening)
     check_row_by_row(target, screening)
+    carried = [F.col(sequence).alias(SEQUENCE), F.monotonically_increasing_id().alias(_PATCH)]
+
+    claimed = map(screening.table.__getitem__, _claimed_columns(screening.table, on))
+    if screening.lacking or any(f.name in screening.values or f.has_default for f in claimed):
+        check_keys(target, screening, on, protect, sequence)
+        carried.append(screening.as_sent().alias(_SENT))
     if strict_batches:
         key = {name: screening.values[name] for name in on}
         check_no_repeats(screening, "_".join(on), {SEQUENCE: F.col(sequence), **key})
         fail_together(screening, sequence)
-    return SoundPatches(sort_out(target, screening, F.col(sequence).alias(SEQUENCE)), on)
+    return SoundPatches(sort_out(target, screening, *carried, keeps_new=False), on, protect)
 
 
 def check_keys(
-    target: TargetSchema, screening: Screening, on: Sequence[str], protect: Sequence[str]
+    target: TargetSchema,
+    screening: Screening,
+    on: Sequence[str],
+    protect: Sequence[str],
+    sequence: str | None = None,
 ) -> list[str]:
     """Match the rows and test the rules that depend on it. Returns the columns matched on."""
     table = screening.table
     stored = target.read(table.name)
-    match = match_rows(screening, stored, on, protect)
+    match = match_rows(screening, stored, on, protect, sequence)
     check_required(screening, match)
     check_unique(screening, stored, match)
     if table.key in match.updated and (referrers := target.definition.referrers(table.name)):
@@ -165,16 +214,17 @@ def check_keys(
     return list(match.on)
 
 
+def _claimed_columns(table: Table, on: Sequence[str]) -> list[str]:
+    """The columns by which a row can break a unique key other than `on`."""
+    others = [key for key in table.unique_keys.values() if set(key) != set(on)]
+    return [column for key in others for column in names_except(key, on) or key]
+
+
 def _apply(
-    target: TargetSchema,
-    intake: Intake,
-    on: Sequence[str],
-    protect: Sequence[str],
-    key_order: Sequence[str],
+    target: TargetSchema, intake: Intake, on: Sequence[str], protect: Sequence[str]
 ) -> LoadResult:
     changed = 0
     if intake.matched.count and intake.writable(on, protect):
         updates = intake.matched.rows.select(intake.supplied)
-        changed = update_stored_rows(target, intake.table.name, updates, on, protect)
-    add_new_rows(target, intake, key_order)
-    return intake.result(changed)
+        changed = update_stored_rows(target, intake, updates, on, protect)
+    return intake.result(add_new_rows(target, intake), changed)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,12 +27,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def walk_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The qualified path of every file below a folder."""
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The qualified paths of the folders in a folder."""
     filesystem, location = locate(spark, folder)
-    files = filesystem.listFiles(location, True)
-    while files.hasNext():
-        yield files.next().getPath().toString()
+    entries = filesystem.listStatus(location)
+    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

@@ -6,15 +6,15 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from posixpath import basename
-from urllib.parse import unquote, urlsplit
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.sources.filesystem import list_folders
+
 ROUTE = "_route"
+PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,21 @@ class Part:
     schema: StructType
     count: int
     max_key: int | None
+    is_partitioned: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
-        return read_parquet(self.spark, [self.path] if self.count else [], self.schema)
+        rows = read_parquet(self.spark, [self.path] if self.count else [], self.schema)
+        return rows.drop(PARTITION) if self.is_partitioned else rows
+
+    def partitions(self) -> dict[str, str]:
+        """The subfolder of each partition's number."""
+        return {path.rpartition("=")[2]: path for path in list_folders(self.spark, self.path)}
+
+
+def partition_number(expression: str | None) -> Column | None:
+    """The column for a table's `partition_by`, with -1 for null."""
+    return F.coalesce(F.expr(expression).cast("bigint"), F.lit(-1)) if expression else None
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -41,21 +52,6 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*literal)
 
 
-def list_files(rows: DataFrame) -> list[str]:
-    """The files behind a scan, as paths that `read_parquet` takes."""
-    return [_plain_path(uri) for uri in rows.inputFiles()]
-
-
-def files_with(rows: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """The files behind a scan that hold a row which `wanted` keeps, and rarely one that does not.
-
-    Rows carry a checksum of their file's name through `wanted`, which is far shorter than a path.
-    """
-    located = wanted(rows.withColumn("_file", F.crc32("_metadata.file_name")))
-    found = {checksum for (checksum,) in located.select("_file").distinct().collect()}
-    return [_plain_path(uri) for uri in rows.inputFiles() if crc32(basename(uri).encode()) in found]
-
-
 def write_measured(
     rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: Sequence[str] = ()
 ) -> dict:
@@ -72,39 +68,45 @@ def counted(rows: DataFrame, flag: str) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, F.count_if(flag).alias(flag)), lambda: observation.get[flag]
 
 
-def write_part(rows: DataFrame, path: str, key: str | None = None) -> Part:
-    measured = write_measured(rows, path, {"count": F.count("*"), "max": F.max(_key(key))})
-    return Part(rows.sparkSession, path, rows.schema, measured["count"], measured["max"])
+def write_part(
+    rows: DataFrame, path: str, key: str | None = None, partition: Column | None = None
+) -> Part:
+    metrics, is_split = {"count": F.count("*"), "max": F.max(_key(key))}, partition is not None
+    placed, by = (rows.withColumn(PARTITION, partition), [PARTITION]) if is_split else (rows, [])
+    measured = write_measured(placed, path, metrics, by)
+    return Part(rows.sparkSession, path, rows.schema, measured["count"], measured["max"], is_split)
 
 
 def write_routed(
-    rows: DataFrame, path: str, routes: Sequence[str], key: str | None = None
+    rows: DataFrame,
+    path: str,
+    routes: Sequence[str],
+    key: str | None = None,
+    partition: Column | None = None,
 ) -> list[Part]:
-    """Split rows by their `ROUTE` column in one pass, giving one part for each of `routes`."""
+    """Split rows by their `ROUTE` column in one pass, giving one part for each of `routes`.
+
+    The rows of the first route are split further by `partition`.
+    """
     metrics = {}
     for route in routes:
         taken = F.col(ROUTE) == route
         metrics[f"count_{route}"] = F.count_if(taken)
         metrics[f"max_{route}"] = F.max(F.when(taken, _key(key)))
-    measured = write_measured(rows, path, metrics, [ROUTE])
-    schema = StructType([field for field in rows.schema if field.name != ROUTE])
-    return [
-        Part(
-            rows.sparkSession,
-            f"{path}/{ROUTE}={route}",
-            schema,
-            measured[f"count_{route}"],
-            measured[f"max_{route}"],
-        )
-        for route in routes
-    ]
+    schema, by = StructType([field for field in rows.schema if field.name != ROUTE]), [ROUTE]
+    if partition is not None:
+        number = F.when(F.col(ROUTE) == routes[0], partition).otherwise(0)
+        rows, by = rows.withColumn(PARTITION, number), [ROUTE, PARTITION]
+    measured = write_measured(rows, path, metrics, by)
 
+    def part(route: str) -> Part:
+        is_split = PARTITION in by and route == routes[0]
+        below = f"/{PARTITION}=0" if PARTITION in by and not is_split else ""
+        found = measured[f"count_{route}"], measured[f"max_{route}"]
+        return Part(rows.sparkSession, f"{path}/{ROUTE}={route}{below}", schema, *found, is_split)
 
-def _key(name: str | None) -> Column:
-    return F.col(name) if name else F.lit(None).cast("bigint")
+    return [part(route) for route in routes]
 
 
-def _plain_path(uri: str) -> str:
-    """Spark reports files as encoded URIs, but reads plain paths."""
-    scheme, host, path, *_ = urlsplit(uri)
-    return f"{scheme}://{host}{unquote(path)}" if host else f"{scheme}:{unquote(path)}"
+def _key(name: str | None) -> Column:
+    return F.col(name) if name else F.lit(None).cast("bigint")

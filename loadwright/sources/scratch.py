@@ -54,8 +54,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         for folder in folders:
-            filesystem, location = locate(spark, folder)
-            filesystem.delete(location, True)
+            _free(spark, folder)
 
 
 def free_with_scope(part: Part) -> None:
@@ -64,11 +63,11 @@ def free_with_scope(part: Part) -> None:
         folders.append(part.path)
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and read them back, in their own session or in `spark`."""
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back."""
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return read_parquet(spark or rows.sparkSession, [path], rows.schema)
+    return read_parquet(rows.sparkSession, [path], rows.schema)
 
 
 def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -78,5 +77,25 @@ def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, di
     return read_parquet(rows.sparkSession, [path], rows.schema), measured
 
 
+class Passes:
+    """Stages the state of a loop. Each pass is freed as soon as the next one is written."""
+
+    def __init__(self) -> None:
+        self._last: str | None = None
+
+    def stage(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+        spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+        measured = write_measured(rows, path, metrics)
+        if self._last:
+            _free(spark, self._last)
+        self._last = path
+        return read_parquet(spark, [path], rows.schema), measured
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = locate(spark, own_folder)
+    filesystem.delete(location, True)
+
+
 def _new_folder_name(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/loadwright-{uuid4().hex}"

@@ -2,8 +2,11 @@
 
 Spark's own overwrite deletes the old files before the new ones are complete, and it cannot change
 two tables together. So a load only ever writes new Parquet folders, and then publishes one small
-JSON record that says which paths make up each table, where the key counter stands and how far
+JSON record that says which folders make up each table, where the key counter stands and how far
 resumable runs have come. A load that stops before that record exists has changed nothing.
+
+The record names no files. It has a bounded number of folders for each partition of a table, and a
+change to stored rows writes the partitions that hold them anew.
 """
 
 from __future__ import annotations
@@ -13,29 +16,38 @@ import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
+from posixpath import basename, dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadwright.counter import KeyCounter
 from loadwright.definitions import SchemaDefinition
 from loadwright.errors import ConflictError, DefinitionError, LoadError
 from loadwright.operators.key_space import highest_key
-from loadwright.operators.sizing import is_small
 from loadwright.sources import filesystem
-from loadwright.sources.parquet import Part, files_with, list_files, read_parquet, write_part
+from loadwright.sources.parquet import PARTITION, Part, partition_number, read_parquet, write_part
+
+MAX_PARTITIONS = 4096
+MAX_FOLDERS = 16
 
 _RECORDS = "_published"
+_RECORDS_PER_FOLDER = 1000
+# In place of a partition: the rows of an unpartitioned table, or those that a table started with.
+_UNSORTED = "any"
+
+Fold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
 class _State:
-    paths: dict[str, list[str]]
-    # Paths, by table, whose keys the counter has yet to be moved past.
+    # By table and partition.
+    folders: dict[str, dict[str, list[str]]]
+    # Folders, by table, whose keys the counter has yet to be moved past.
     uncounted: dict[str, list[str]] = field(default_factory=dict)
-    side_schemas: dict[str, dict] = field(default_factory=dict)
+    side_tables: dict[str, dict] = field(default_factory=dict)
     progress: dict[str, object] = field(default_factory=dict)
     keys: KeyCounter = field(default_factory=KeyCounter)
     working_keys: KeyCounter = field(default_factory=KeyCounter)
@@ -67,17 +79,17 @@ class TargetSchema:
         """Create a schema, or open it as it is, counter included, if it is already there.
 
         `existing` gives tables their first rows from unpartitioned Parquet files or folders. These
-        are read where they lie and never changed.
+        are read where they lie and never changed; the first update copies them into partitions.
         """
         if _latest_record(spark, root):
             target = cls.open(spark, root)
             if json.dumps(target.definition.to_dict()) != json.dumps(definition.to_dict()):
                 raise DefinitionError(f"{root} holds a schema with another definition")
             return target
-        paths = {name: [] for name in definition.names}
+        folders = {name: {} for name in definition.names}
         for name, path in (existing or {}).items():
-            paths[definition[name].name].append(filesystem.qualified(spark, path))
-        target = cls(spark, root, definition, _State(paths))
+            folders[definition[name].name][_UNSORTED] = [filesystem.qualified(spark, path)]
+        target = cls(spark, root, definition, _State(folders))
         target.restart_keys()
         target._publish()
         return target
@@ -94,7 +106,7 @@ class TargetSchema:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later loads do not change the returned rows."""
-        return self._read(name, self._state.paths.get(name, []))
+        return self._read(name, self.folders(name))
 
     def read_keys(self, name: str) -> DataFrame:
         return self.read(name).select(self.definition[name].key)
@@ -113,25 +125,35 @@ class TargetSchema:
         with self.publishing():
             self._state = copy.deepcopy(trial._state)
 
-    def read_since(self, earlier: TargetSchema, name: str) -> DataFrame:
-        """A table only appended to since a snapshot, with the added rows marked `is_new`."""
-        known = set(earlier._state.paths[name])
-        added = self._read(name, [path for path in self._state.paths[name] if path not in known])
-        old = earlier.read(name).withColumn("is_new", F.lit(False))
-        return old.union(added.withColumn("is_new", F.lit(True)))
+    def folders(self, name: str) -> list[str]:
+        return [path for paths in self._state.folders.get(name, {}).values() for path in paths]
+
+    def edition(self, name: str) -> str:
+        """A mark that changes whenever the table does."""
+        return sha256(json.dumps(self.folders(name)).encode()).hexdigest()[:16]
+
+    def partition_of(self, name: str) -> Column | None:
+        """The number of a row's partition, if the table has partitions."""
+        side = self._state.side_tables.get(name)
+        expression = side["partition_by"] if side else self.definition[name].partition_by
+        return partition_number(expression)
 
     def side_tables(self, prefix: str) -> list[str]:
-        return [name for name in self._state.side_schemas if name.startswith(f"{prefix}.")]
-
-    def obsolete_files(self) -> list[str]:
-        """Data files below the root that no table uses, for a retention job between loads."""
-        latest = self.open(self.spark, self.root)._state
-        used = set().union(*latest.paths.values(), *latest.uncounted.values())
-        return [
-            file
-            for file in filesystem.walk_files(self.spark, self.root)
-            if file.endswith(".parquet") and not used & {file, file.rpartition("/")[0]}
-        ]
+        return [name for name in self._state.side_tables if name.startswith(f"{prefix}.")]
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders below the root that no table uses, for a retention job between loads."""
+        latest = TargetSchema.open(self.spark, self.root)
+        used = set().union(*map(latest.folders, latest._state.folders))
+        used = used.union(*latest._state.uncounted.values())
+        above, level = set(), used
+        while level := set(map(dirname, level)) - above:
+            above |= level
+        tables = filesystem.list_folders(self.spark, self.root)
+        found = [path for path in tables if not basename(path).startswith("_")]
+        for path in found:
+            found += filesystem.list_folders(self.spark, path) if path in above else []
+        return [path for path in found if path not in used and path not in above]
 
     @property
     def keys(self) -> KeyCounter:
@@ -171,59 +193,91 @@ class TargetSchema:
         """Restart the counter at 1, or right after the highest key that is still stored."""
         self._state.keys.restart()
         self._state.uncounted = {
-            table.name: list(paths)
+            table.name: folders
             for table in self.definition.tables
-            if table.key and (paths := self._state.paths[table.name])
+            if table.key and (folders := self.folders(table.name))
         }
 
-    def add_side_table(self, name: str, schema: StructType) -> None:
+    def add_side_table(
+        self, name: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
         """Declare a side table, unless it exists."""
         with self.publishing():
-            self._state.side_schemas.setdefault(name, schema.jsonValue())
-            self._state.paths.setdefault(name, [])
+            layout = {"schema": schema.jsonValue(), "partition_by": partition_by}
+            self._state.side_tables.setdefault(name, layout)
+            self._state.folders.setdefault(name, {})
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid4().hex}"
 
-    def attach(self, name: str, part: Part) -> None:
-        """Add a written part to a table. The counter moves past the keys of a defined table."""
+    def attach(self, name: str, part: Part, fold: Fold | None = None) -> None:
+        """Add a written part to a table. The counter moves past the keys of a defined table.
+
+        A partition that gets too many folders has its smallest ones merged, by way of `fold`.
+        """
         if part.count:
-            self._paths_to_change(name).append(part.path)
+            held = self._folders_to_change(name)
+            added = part.partitions() if part.is_partitioned else {_UNSORTED: part.path}
+            for partition, path in added.items():
+                held.setdefault(partition, []).append(path)
+                if len(held[partition]) > MAX_FOLDERS:
+                    held[partition] = self._merge_smallest(name, held[partition], fold)
+            if len(held.keys() - {_UNSORTED}) > MAX_PARTITIONS:
+                raise DefinitionError(f"{name} would have more than {MAX_PARTITIONS} partitions")
         if name in self.definition.names:
             self._state.keys.advance_past(part.max_key)
 
-    def append(self, name: str, rows: DataFrame) -> Part:
+    def append(self, name: str, rows: DataFrame, fold: Fold | None = None) -> Part:
         """Write rows that have the table's columns, without checking any rule."""
-        key = None if name in self._state.side_schemas else self.definition[name].key
-        part = write_part(rows.select(self._schema(name).names), self.new_folder(name), key)
-        self.attach(name, part)
+        rows, partition = rows.select(self._schema(name).names), self.partition_of(name)
+        is_side_table = name in self._state.side_tables
+        if is_side_table and partition is not None:
+            # These are partitioned by a hash, so every task would write to every partition.
+            rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+            rows = rows.drop(PARTITION)
+        key = None if is_side_table else self.definition[name].key
+        part = write_part(rows, self.new_folder(name), key, partition)
+        self.attach(name, part, fold)
         return part
 
     def clear(self, name: str) -> None:
-        self._paths_to_change(name).clear()
+        self._folders_to_change(name).clear()
 
     def withdraw(self, name: str, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Take out the files that hold any row which `affected` keeps, and return all their rows.
+        """Take out the partitions with any row that `affected` keeps, and return all their rows.
 
-        The caller appends what should stay. A small change thus rewrites few files of a large
-        table. A small table is taken out whole, which costs less than a search.
+        The caller appends what should stay.
         """
-        rows = self.read(name)
-        files = touched = list_files(rows)
-        if len(files) > 1 and not is_small(rows):
-            touched = files_with(rows, affected)
-        if touched:
-            self._paths_to_change(name)[:] = sorted(set(files).difference(touched))
-        return self._read(name, touched)
-
-    def _paths_to_change(self, name: str) -> list[str]:
+        number = self.partition_of(name)
+        return self.withdraw_partitions(
+            name, lambda: affected(self.read(name)).select(number, number).toDF("first", "last")
+        )
+
+    def withdraw_partitions(self, name: str, spans: Callable[[], DataFrame]) -> DataFrame:
+        """The same without a search: `spans` gives rows of a first and a last partition number."""
+        held = self._folders_to_change(name)
+        wanted = spans().distinct().collect() if held.keys() - {_UNSORTED} else []
+        taken = [p for p in held if p == _UNSORTED or any(a <= int(p) <= b for a, b in wanted)]
+        return self._read(name, [path for partition in taken for path in held.pop(partition)])
+
+    def _merge_smallest(self, name: str, paths: list[str], fold: Fold | None) -> list[str]:
+        """Beyond the first two, a folder is merged only with as many bytes as it has itself."""
+        sizes = {path: filesystem.size_of(self.spark, path) for path in paths}
+        paths, count = sorted(paths, key=sizes.get), 2
+        while count < len(paths) and sizes[paths[count]] <= sum(map(sizes.get, paths[:count])):
+            count += 1
+        rows, merged = self._read(name, paths[:count]), self.new_folder(name)
+        (fold(rows) if fold else rows).write.parquet(merged)
+        return [*paths[count:], merged]
+
+    def _folders_to_change(self, name: str) -> dict[str, list[str]]:
         if not self._open_blocks:
             raise LoadError(f"{name} can only be changed inside `publishing()`")
-        return self._state.paths[name]
+        return self._state.folders[name]
 
     def _schema(self, name: str) -> StructType:
-        if name in self._state.side_schemas:
-            return StructType.fromJson(self._state.side_schemas[name])
+        if name in self._state.side_tables:
+            return StructType.fromJson(self._state.side_tables[name]["schema"])
         return self.definition[name].schema
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
@@ -232,7 +286,8 @@ class TargetSchema:
     def _publish(self) -> None:
         self._state.version += 1
         record = {"definition": self.definition.to_dict(), **asdict(self._state)}
-        path = f"{self.root}/{_RECORDS}/{self._state.version:012d}.json"
+        folder, number = divmod(self._state.version, _RECORDS_PER_FOLDER)
+        path = f"{self.root}/{_RECORDS}/{folder:09d}/{number:03d}.json"
         try:
             filesystem.write_new_text(self.spark, path, json.dumps(record))
         except FileExistsError:
@@ -240,6 +295,9 @@ class TargetSchema:
 
 
 def _latest_record(spark: SparkSession, root: str) -> str | None:
-    folder = f"{root}/{_RECORDS}"
-    names = [name for name in filesystem.list_names(spark, folder) if name.endswith(".json")]
-    return f"{folder}/{names[-1]}" if names else None
+    """Records lie in numbered folders, so that finding the last one never lists them all."""
+    for name in reversed(filesystem.list_names(spark, f"{root}/{_RECORDS}")):
+        folder = f"{root}/{_RECORDS}/{name}"
+        if records := [n for n in filesystem.list_names(spark, folder) if n.endswith(".json")]:
+            return f"{folder}/{records[-1]}"
+    return None

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.plans.insert import insert
 from loadwright.plans.intake import BY_NAME, Binding
 from loadwright.sources.target import TargetSchema
-from loadwright.streaming.copies import first_deliveries
+from loadwright.streaming.copies import unseen
 from loadwright.streaming.runner import StreamOptions, start_load
 
 
@@ -21,10 +23,13 @@ def append_stream(
     *,
     binding: Binding = BY_NAME,
 ) -> StreamingQuery:
-    """`insert` each message once, however late copies with its `sequence` number arrive."""
-    return start_load(
-        target,
-        first_deliveries(messages, sequence),
-        lambda increment: insert(target, table, increment, binding=binding),
-        options,
-    )
+    """`insert` each message once, however late copies with its `sequence` number arrive.
+
+    Messages without a number are refused, as are different ones with one number in one increment.
+    """
+    binding = replace(binding, sequence=sequence)
+
+    def load(increment: DataFrame) -> None:
+        insert(target, table, unseen(target, options.name, increment, sequence), binding=binding)
+
+    return start_load(target, messages, load, options)

@@ -1,24 +1,57 @@
-"""Dropping the messages that a stream delivers more than once."""
+"""Dropping the messages that a stream delivers more than once.
+
+The numbers seen so far lie in a side table, which is published together with the rows. On a stream,
+`dropDuplicates` would send every copy of a message to one task. Here copies are counted and merged
+by ordinary aggregation, so a flood of one message is gone before any shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-
-def first_deliveries(messages: DataFrame, sequence: str) -> DataFrame:
-    """Each `sequence` number once, however far apart its copies arrive.
-
-    On a stream, `dropDuplicates` sends every copy of a message to one task. So each task first
-    drops the copies that it can see by itself, and a flood of one message is gone before that.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch.column(sequence)
-            yield batch.take(pc.index_in(numbers.unique(), value_set=numbers))
-
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates([sequence])
+from pyspark.sql import functions as F
+
+from loadwright.operators.relations import distinct_rows
+from loadwright.operators.rules import NULL_SEQUENCE
+from loadwright.operators.screening import REASONS
+from loadwright.operators.sizing import is_broadcast, stage_if_large, with_keys
+from loadwright.operators.skew import hottest, spread_lookup
+from loadwright.plans.quarantine import quarantine_rows
+from loadwright.sources.parquet import counted
+from loadwright.sources.scratch import stage
+from loadwright.sources.target import TargetSchema
+
+
+def unseen(target: TargetSchema, stream: str, increment: DataFrame, sequence: str) -> DataFrame:
+    """Note the `sequence` numbers; give the rows whose number is null or was not noted before."""
+    return _unseen(target, stream, increment, sequence)[0]
+
+
+def first_deliveries(
+    target: TargetSchema, stream: str, increment: DataFrame, sequence: str
+) -> DataFrame:
+    """The `unseen` rows, each once. Those without a number go to the quarantine of the stream."""
+    rows, any_unnumbered = _unseen(target, stream, increment, sequence)
+    if any_unnumbered:
+        unnumbered = increment.where(F.isnull(sequence))
+        quarantine_rows(target, stream, unnumbered.withColumn(REASONS, F.lit(NULL_SEQUENCE)))
+    return distinct_rows(rows.where(F.isnotnull(sequence)))
+
+
+def _unseen(
+    target: TargetSchema, stream: str, increment: DataFrame, sequence: str
+) -> tuple[DataFrame, bool]:
+    name = f"{stream}.seen"
+    numbers = increment.groupBy(sequence).agg(F.count("*").alias("_copies"))
+    target.add_side_table(name, numbers.schema)
+    is_first, earlier = not target.folders(name), target.read(name).select(sequence)
+    numbers, unnumbered = counted(numbers.withColumn("_null", F.isnull(sequence)), "_null")
+    numbers = target.append(name, numbers).rows
+    if is_first:
+        return increment, bool(unnumbered())
+
+    again = stage(with_keys(earlier, numbers.select(sequence)))
+    hot = partial(hottest, numbers, [sequence], "_copies")
+    rows = spread_lookup(increment, again, {sequence: F.col(sequence)}, "left_anti", hot=hot)
+    return rows if is_broadcast(again) else stage_if_large(rows), bool(unnumbered())

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.relations import union_all
-from loadwright.operators.sizing import candidates, with_keys
+from loadwright.operators.relations import in_types_of, union_all
+from loadwright.operators.sizing import candidates
 from loadwright.operators.skew import mark_members
 from loadwright.sources.parquet import ROUTE, Part, write_routed
+from loadwright.sources.scratch import free_with_scope
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.copies import first_deliveries
 from loadwright.streaming.runner import StreamOptions, start_load
 
+# The value of `on`, in the type that the parent table stores.
+_PARENT = "_parent"
+
 
 @dataclass(frozen=True)
 class ParentGate:
@@ -34,50 +39,75 @@ class ParentGate:
     @property
     def arrived(self) -> DataFrame:
         """The parents that only the stream made known."""
-        return self.target.read(self._side_table("arrived"))
+        return self.target.read(self._side_table("arrived")).toDF(self.on)
 
     @property
     def released(self) -> DataFrame:
-        return self.target.read(self._side_table("released"))
+        return self.target.read(self._side_table("released")).drop(_PARENT)
 
     @property
     def waiting(self) -> DataFrame:
-        return self.target.read(self._side_table("waiting"))
+        return self.target.read(self._side_table("waiting")).drop(_PARENT)
 
     def start(self, parents: DataFrame, children: DataFrame, sequence: str) -> StreamingQuery:
-        """Read both streams in one query. Children with the same `sequence` number count once."""
-        self.target.add_side_table(self._side_table("arrived"), parents.select(self.on).schema)
-        for purpose in ("released", "waiting"):
-            self.target.add_side_table(self._side_table(purpose), children.schema)
+        """Read both streams in one query. Copies of a child count once, by its `sequence` number.
+
+        Children without a number go to the quarantine that has the stream's name.
+        """
+        parents, children = map(self._with_parent, (parents.select(self.on), children))
+        by_parent = self.options.partition_by(self.target.spark, [_PARENT])
+        self.target.add_side_table(self._side_table("arrived"), parents.select(_PARENT).schema)
+        self.target.add_side_table(self._side_table("released"), children.schema)
+        self.target.add_side_table(self._side_table("waiting"), children.schema, by_parent)
+        named = parents.select(_PARENT, F.lit(False).alias("_is_child"))
         both = union_all(
             [
-                first_deliveries(children, sequence).withColumn("_is_child", F.lit(True)),
-                parents.select(self.on, F.lit(False).alias("_is_child")),
+                children.where(F.isnotnull(self.on)).withColumn("_is_child", F.lit(True)),
+                named.where(F.isnotnull(_PARENT)),
             ]
         )
-        return start_load(self.target, both.where(F.isnotnull(self.on)), self._load, self.options)
-
-    def _load(self, increment: DataFrame) -> None:
-        known = self._learn_parents(increment)
-        woken = self.target.withdraw(
-            self._side_table("waiting"), lambda rows: with_keys(rows, known)
-        )
-        children = increment.where("_is_child").drop("_is_child").unionByName(woken)
-        marked = mark_members(children, F.col(self.on), known, "_known")
+        return start_load(self.target, both, partial(self._load, sequence), self.options)
+
+    def _with_parent(self, rows: DataFrame) -> DataFrame:
+        name = in_types_of(self.target.read(self.parent_table), rows, {self.on: F.col(self.on)})
+        return rows.withColumn(_PARENT, name[self.on])
+
+    def _load(self, sequence: str, increment: DataFrame) -> None:
+        """Only new parents wake children, unless another load has changed the parent table."""
+        target, backlog = self.target, self._side_table("waiting")
+        edition = target.edition(self.parent_table)
+        parents_changed = target.progress.get(backlog, edition) != edition
+        target.progress[backlog] = edition
+
+        asked = increment.select(_PARENT, "_is_child")
+        if parents_changed:
+            asked = union_all([asked, target.read(backlog).select(_PARENT)])
+        old, new = self._learn_parents(asked)
+        known = old.rows.union(new.rows)
+
+        children = increment.where("_is_child").drop("_is_child", _PARENT)
+        children = first_deliveries(target, self.options.name, children, sequence)
+        children = self._with_parent(children)
+        if parents_changed or new.count:
+            woken = target.withdraw(backlog, lambda _: known if parents_changed else new.rows)
+            children = children.unionByName(woken)
+        marked = mark_members(children, F.col(_PARENT), known, "_known")
         released, waiting = self._split(marked, "_known")
-        self.target.attach(self._side_table("released"), released)
-        self.target.attach(self._side_table("waiting"), waiting)
-
-    def _learn_parents(self, increment: DataFrame) -> DataFrame:
-        """Note the parents that are new. Returns those known that any child may be asking for."""
-        asked = union_all([increment.select(self.on, "_is_child"), self.waiting.select(self.on)])
+        free_with_scope(waiting)
+        target.attach(self._side_table("released"), released)
+        if waiting.count:
+            target.append(backlog, waiting.rows)
+
+    def _learn_parents(self, asked: DataFrame) -> list[Part]:
+        """Of the parents asked for or named, those known before and those that are new."""
+        stored = self.target.read(self.parent_table).select(F.col(self.on).alias(_PARENT))
         earlier = (
-            candidates(parents, asked, [self.on]).select(self.on, F.lit(True).alias("_earlier"))
-            for parents in (self.target.read(self.parent_table), self.arrived)
+            candidates(parents, asked, [_PARENT]).withColumn("_earlier", F.lit(True))
+            for parents in (stored, self.arrived.toDF(_PARENT))
         )
         known = (
             union_all([asked.withColumn("_earlier", F.lit(False)), *earlier])
-            .groupBy(self.on)
+            .groupBy(_PARENT)
             .agg(
                 F.bool_or("_earlier").alias("_was_known"),
                 F.bool_or(~F.col("_earlier")).alias("_is_asked"),
@@ -85,9 +115,10 @@ class ParentGate:
             )
             .where("_is_asked AND (_was_known OR _is_named)")
         )
-        old, new = self._split(known.select(self.on, "_was_known"), "_was_known")
+        old, new = self._split(known.select(_PARENT, "_was_known"), "_was_known")
+        free_with_scope(old)
         self.target.attach(self._side_table("arrived"), new)
-        return old.rows.union(new.rows)
+        return [old, new]
 
     def _split(self, rows: DataFrame, flag: str) -> list[Part]:
         """Write the rows for which the flag is true, and those for which it is false."""

@@ -53,5 +53,5 @@ def replay(
             for source in replays:
                 source.deliver_next()
             start(target, *(source.stream for source in replays)).awaitTermination()
-            target = TargetSchema.open(target.spark, target.root)
+            target = target.open(target.spark, target.root)
     return target

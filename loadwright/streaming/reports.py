@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.predicates import has_null
-from loadwright.operators.relations import distinct_keys, lookup
-from loadwright.operators.sizing import candidates, with_keys
+from loadwright.operators.relations import distinct_keys
+from loadwright.operators.sizing import candidates
 from loadwright.operators.skew import mark_members
 from loadwright.sources.parquet import read_parquet
+from loadwright.sources.scratch import stage, stage_measured
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.copies import first_deliveries
+from loadwright.streaming.ledger import Ledger
 from loadwright.streaming.runner import StreamOptions, start_load
 
 
@@ -30,26 +32,35 @@ def watch_repeated_keys(
     sequence: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Report the keys that arrive under more than one `sequence` number, however far apart."""
-    findings = (
-        first_deliveries(messages.where(~has_null(on)).select(*on, sequence), sequence)
-        .groupBy(*on)
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min(sequence).alias(f"first_{sequence}"),
-            F.max(sequence).alias(f"last_{sequence}"),
-        )
-        .where("message_count > 1")
-    )
-    report = _report(options)
-    target.add_side_table(report, findings.schema)
+    """Report the keys that arrive under more than one `sequence` number, however far apart.
 
-    def load(updated: DataFrame) -> None:
-        keys = updated.select(*on)
-        touched = target.withdraw(report, lambda rows: with_keys(rows, keys))
-        target.append(report, lookup(touched, keys, on, "left_anti").unionByName(updated))
+    Messages without a number go to the quarantine that has the stream's name.
+    """
+    keyed, number = messages.where(~has_null(on)).select(*on, sequence), F.col(sequence)
+    first, last, report = f"first_{sequence}", f"last_{sequence}", _report(options)
+    entry = {"message_count": F.lit(1).cast("bigint"), first: number, last: number}
+    totals = {"message_count": F.sum, first: F.min, last: F.max}
+    ledger = Ledger(target, f"{options.name}.keys", on, totals)
+    columns = keyed.withColumns(entry).drop(sequence).schema
+    target.add_side_table(report, columns, options.partition_by(target.spark, on))
+
+    def load(increment: DataFrame) -> None:
+        fresh = first_deliveries(target, options.name, increment, sequence)
+        earlier, added = ledger.add(ledger.fold(fresh.withColumns(entry)))
+        known = candidates(earlier, added, on).withColumn("_is_new", F.lit(False))
+        sums = (
+            added.withColumn("_is_new", F.lit(True))
+            .unionByName(known)
+            .groupBy(*on)
+            .agg(*(add(c).alias(c) for c, add in {**totals, "_is_new": F.bool_or}.items()))
+        )
+        news = sums.where("_is_new AND message_count > 1").drop("_is_new")
+        news, found = stage_measured(news, keys=F.count("*"))
+        if found["keys"]:
+            touched = target.withdraw(report, lambda _: news)
+            target.append(report, touched.join(news, list(on), "left_anti").unionByName(news))
 
-    return start_load(target, findings, load, options)
+    return start_load(target, keyed, load, options)
 
 
 def watch_violations(
@@ -96,10 +107,10 @@ def watch_violations(
             )
         return summary.select(*by, *counts, latest)
 
-    def load(summary: DataFrame) -> None:
+    def load(increment: DataFrame) -> None:
         totals = (
             target.read(report)
-            .unionByName(count_unknown(summary))
+            .unionByName(count_unknown(stage(summarize(increment))))
             .groupBy(*by)
             .agg(*(F.sum(name).alias(name) for name in counts), F.max(latest).alias(latest))
         )
@@ -109,7 +120,7 @@ def watch_violations(
     report = _report(options)
     no_rows = read_parquet(target.spark, [], rows.schema)
     target.add_side_table(report, count_unknown(summarize(no_rows)).schema)
-    return start_load(target, rows, load, options, summarize)
+    return start_load(target, rows, load, options)
 
 
 def _report(options: StreamOptions) -> str:

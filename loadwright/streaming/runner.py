@@ -6,73 +6,69 @@ If a restart delivers the same increment again, it is recognised by that number
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.errors import ConflictError
-from loadwright.session import overridden
-from loadwright.sources.scratch import scratch_scope, stage
-from loadwright.sources.target import TargetSchema
-
-# Defaults for the state store. Nothing is dropped for being late, so state has to live on disk.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
+from loadwright.plans.intake import loading
+from loadwright.sources.target import MAX_PARTITIONS, TargetSchema
 
 
 @dataclass(frozen=True)
 class StreamOptions:
     """`name` identifies a streaming load across restarts; its checkpoint lies with the target.
 
-    Without an `interval` such as '1 minute', the load takes what has arrived and then stops.
-    `state_partitions` is fixed at the first start and defaults to the cores of the cluster.
+    Without an `interval` such as '1 minute', the load takes what has arrived and then stops. State
+    that changes by key is split into `state_partitions`, by default the session's number of shuffle
+    partitions. That is fixed at the first start.
     """
 
     name: str
     interval: str | None = None
     state_partitions: int | None = None
 
+    def partition_by(self, spark: SparkSession, key: Sequence[str]) -> str:
+        count = self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        columns = ", ".join(f"`{column}`" for column in key)
+        return f"pmod(xxhash64({columns}), {min(count, MAX_PARTITIONS)})"
+
 
 def start_load(
     target: TargetSchema,
     stream: DataFrame,
     load: Callable[[DataFrame], object],
     options: StreamOptions,
-    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start calling `load` with each increment of the stream, or with its `summarize`d form."""
-    spark, progress = target.spark, f"stream.{options.name}"
+    """Start calling `load` with each increment of a stream that has no stateful operator."""
+    progress = f"stream.{options.name}"
 
     def load_once(rows: DataFrame, increment: int) -> None:
         loaded = target.progress.get(progress, -1)
         if increment < loaded:
             raise ConflictError(f"the checkpoint of {options.name!r} is older than its target")
-        with scratch_scope(spark), target.publishing():
-            # Staging runs the stateful operators once, as a repeated increment must too. It also
-            # leaves the stream's session, in which adaptive execution is switched off.
-            staged = stage(summarize(rows) if summarize else rows, spark)
-            if increment > loaded:
-                load(staged)
+        if increment > loaded:
+            with loading(target):
+                load(_in_session(rows, target.spark))
                 target.progress[progress] = increment
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
-    store = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
-    # A query copies the session's settings when it starts, so they are only needed until then.
-    with _STARTING, overridden(spark, {**store, "spark.sql.shuffle.partitions": partitions}):
-        return (
-            stream.writeStream.foreachBatch(load_once)
-            .outputMode("update")
-            .option("checkpointLocation", f"{target.root}/_streams/{options.name}")
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        stream.writeStream.foreachBatch(load_once)
+        .option("checkpointLocation", f"{target.root}/_streams/{options.name}")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Take an increment out of the stream's own session, whose settings are not the caller's."""
+    view = f"increment_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

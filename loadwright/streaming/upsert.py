@@ -10,7 +10,6 @@ columns, since in order it would have been the insert.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.functions.predicates import has_null
 from loadwright.operators.binding import as_names, names_except
 from loadwright.operators.patches import sequence_if_set
-from loadwright.operators.relations import lookup, union_all
-from loadwright.operators.sizing import sized_for, with_keys
+from loadwright.operators.relations import union_all
+from loadwright.operators.sizing import sized_for
 from loadwright.plans.intake import BY_NAME, Binding, Intake, add_new_rows, update_stored_rows
 from loadwright.plans.upsert import FIRST_PATCH, SEQUENCE, screen_patches
 from loadwright.sources.target import TargetSchema
-from loadwright.streaming.copies import first_deliveries
+from loadwright.streaming.copies import unseen
+from loadwright.streaming.ledger import Ledger
 from loadwright.streaming.runner import StreamOptions, start_load
 
 _INSERTED = "_inserted"
-# The history gains a row per key and increment, and is folded to one row per key this often.
-_INCREMENTS_PER_FOLD = 16
 
 
 def upsert_stream(
@@ -47,75 +45,47 @@ def upsert_stream(
     protect = as_names(protect)
 
     def load(increment: DataFrame) -> None:
-        sound = screen_patches(target, table, increment, on, sequence, binding)
+        fresh = unseen(target, options.name, increment, sequence)
+        sound = screen_patches(target, table, fresh, on, sequence, protect, binding)
         writable = sound.intake.writable(sound.on, protect)
-        history = _PatchHistory(target, f"{table}.patched.{options.name}", sound.on, writable)
         latest = {_set_by(name): F.max(sequence_if_set(name, SEQUENCE)) for name in writable}
-        intake = sound.match(target, protect, **latest)
+        intake = sound.match(target, **latest)
 
-        earlier = history.record(intake)
-        if intake.matched.count:
-            news = sized_for(target.read(table), history.news(intake, earlier))
-            update_stored_rows(target, table, news, sound.on, protect, F.col("_precedes_insert"))
-        add_new_rows(target, intake)
-
-    return start_load(target, first_deliveries(patches, sequence), load, options)
-
-
-@dataclass(frozen=True)
-class _PatchHistory:
-    """The side table `name`, with the sequence numbers behind the values of each patched row."""
-
-    target: TargetSchema
-    name: str
-    on: Sequence[str]
-    writable: Sequence[str]
-
-    @property
-    def columns(self) -> list[str]:
-        return [FIRST_PATCH, *map(_set_by, self.writable)]
-
-    def record(self, intake: Intake) -> DataFrame:
-        """Add an increment to the history, and return the history before it."""
+        totals = {FIRST_PATCH: F.min, **dict.fromkeys(latest, F.max), _INSERTED: F.bool_or}
+        history = Ledger(target, f"{table}.patched.{options.name}", sound.on, totals)
         entries = union_all(
-            part.rows.select(*self.on, *self.columns, F.lit(inserted).alias(_INSERTED))
-            for part, inserted in ((intake.new, True), (intake.matched, False))
-        ).where(~has_null(self.on))
-        self.target.add_side_table(self.name, entries.schema)
-        earlier = self.target.read(self.name)
-        increments = self.target.progress[self.name] = self.target.progress.get(self.name, 0) + 1
-        if increments % _INCREMENTS_PER_FOLD == 0:
-            self.target.clear(self.name)
-            entries = self._fold(earlier.unionByName(entries))
-        self.target.append(self.name, entries)
-        return earlier
-
-    def news(self, intake: Intake, earlier: DataFrame) -> DataFrame:
-        """The matched rows, without the values that a later patch has replaced already."""
-        rows = intake.matched.rows
-        before = self._fold(with_keys(earlier, rows.select(*self.on)))
-        before = before.select(*self.on, F.struct(*self.columns, _INSERTED).alias("_before"))
-        past = F.col("_before")
-        current = {
-            name: F.when(past[_set_by(name)] > F.col(_set_by(name)), None).otherwise(F.col(name))
-            for name in self.writable
-        }
-        precedes_insert = past[_INSERTED] & (F.col(FIRST_PATCH) < past[FIRST_PATCH])
-        # A protected unique column stays as it was inserted: other rows may rely on it by now.
-        unique = set().union(*intake.table.unique_keys.values())
-        columns = names_except(intake.supplied, unique.difference(self.on, self.writable))
-        return (
-            lookup(rows, before, self.on)
-            .withColumns(current)
-            .select(*columns, precedes_insert.alias("_precedes_insert"))
+            part.rows.withColumn(_INSERTED, F.lit(part is intake.new))
+            for part in (intake.new, intake.matched)
         )
+        earlier, _ = history.add(entries.where(~has_null(sound.on)))
+        if intake.matched.count:
+            news = _news(intake, history.fold(earlier, intake.matched.rows), sound.on, writable)
+            news = sized_for(target.read(table), news)
+            update_stored_rows(target, intake, news, sound.on, protect, F.col("_precedes_insert"))
+        add_new_rows(target, intake)
 
-    def _fold(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self.on).agg(
-            F.min(FIRST_PATCH).alias(FIRST_PATCH),
-            *(F.max(_set_by(name)).alias(_set_by(name)) for name in self.writable),
-            F.bool_or(_INSERTED).alias(_INSERTED),
-        )
+    return start_load(target, patches, load, options)
+
+
+def _news(
+    intake: Intake, history: DataFrame, on: Sequence[str], writable: Sequence[str]
+) -> DataFrame:
+    """The matched rows, without the values that a later patch has replaced already."""
+    before = history.select(*on, F.struct(*names_except(history.columns, on)).alias("_before"))
+    past = F.col("_before")
+    current = {
+        name: F.when(past[_set_by(name)] > F.col(_set_by(name)), None).otherwise(F.col(name))
+        for name in writable
+    }
+    precedes_insert = past[_INSERTED] & (F.col(FIRST_PATCH) < past[FIRST_PATCH])
+    # A protected unique column stays as it was inserted: other rows may rely on it by now.
+    unique = set().union(*intake.table.unique_keys.values())
+    columns = names_except(intake.supplied, unique.difference(on, writable))
+    return (
+        intake.matched.rows.join(before, list(on), "left")
+        .withColumns(current)
+        .select(*columns, precedes_insert.alias("_precedes_insert"))
+    )
 
 
 def _set_by(column: str) -> str:

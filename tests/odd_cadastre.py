@@ -70,6 +70,7 @@ class _Generator(random.Random):
                 [self.message(n, [number for _, number in sent[::4]]) for n in self.sequence(400)]
             ),
             "catalog_columns": [row for schema in TEXTS[:6] for row in self.catalog(schema)],
+            "reading_fixes": self.with_copies([self.fix(busy) for _ in range(60)]),
         }
 
     def maybe(self, values: list, null_share: float = 0.08):
@@ -144,6 +145,10 @@ class _Generator(random.Random):
     def sent_reading(self, springs: list[int]) -> dict:
         return self.reading() | dict(t_id=self.maybe(self.readings), spring=self.maybe(springs))
 
+    def fix(self, springs: list[int]) -> dict:
+        months = [datetime(2020, month, 1) for month in range(1, 7)]
+        return self.sent_reading(springs) | {"measured_at": self.maybe(months, 0.3)}
+
     def sent_at(self) -> datetime:
         return datetime(2024, 1, 1) - timedelta(microseconds=self.choice([0, 1, 10**11]))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -40,6 +42,16 @@ PLOTS = Table(
     unique={"place": ["farm", "number"]},
 )
 LAND = SchemaDefinition([*registry_tables(), CROPS, FARMS, PLOTS])
+NUMBERED_FARMS = SchemaDefinition(
+    [
+        Table("farms", [Field("t_id", "bigint"), Field("number", "int")], unique={"n": ["number"]}),
+        Table("plots", [Field("t_id", "bigint"), Field("farm", "bigint", references="farms")]),
+    ]
+)
+
+
+def numbered_farms(spark: SparkSession) -> DataFrame:
+    return spark.range(50_000).selectExpr("id + 100 t_id", "int(id) number")
 
 
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
@@ -82,6 +94,18 @@ def stop(*_args, **_kwargs):
     raise Stopped
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that ends up with the rows that each stage of the block wrote to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for job in range(first, context.dagScheduler().numTotalJobs()):
+        stages = spark.sparkContext.statusTracker().getJobInfo(job).stageIds
+        counts += (context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+
 def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import re
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 
 from loadwright import (
+    LOAD_TIME,
+    NEW_UUID,
     Binding,
     Field,
     SchemaDefinition,
@@ -15,9 +19,10 @@ from loadwright import (
     report_violations,
     retry_refused,
     try_replace,
+    upsert,
 )
 from loadwright.errors import BindingError, OrphanError
-from tests.support import bag, frame, new_target, reopened, rows_of, values_of
+from tests.support import UUID_V4, bag, frame, new_target, reopened, rows_of, values_of
 
 FARM = "t_id bigint, code string, label string"
 
@@ -145,6 +150,43 @@ def test_a_retry_releases_only_rows_whose_parent_has_come(spark, target):
         assert values_of(read_quarantine(reopened(target), "plots"), "t_id") == [30, 41]
 
 
+def test_a_failed_batch_is_retried_whole_or_not_at_all(spark, target):
+    rows = [(40, 1, "a"), (41, 2, "a"), (42, 7, "a"), (43, 7, "b"), (30, 1, "b")]
+    plots = frame(spark, "t_id bigint, farm bigint, sender string", *rows)
+    row_by_row = partial(insert, target, "plots", binding=Binding(unstored=["sender"]))
+    strictly = partial(row_by_row, batch="sender")
+    assert strictly(plots).inserted == 0
+    insert(target, "farms", frame(spark, FARM, (7, "G", "g")))
+
+    assert retry_refused(target, "plots", row_by_row) == []
+    assert values_of(target.read("plots"), "t_id") == [30]
+    retry_refused(target, "plots", strictly)
+    assert values_of(reopened(target).read("plots"), "t_id") == [30, 40, 41, 42]
+    assert rows_of(read_quarantine(target, "plots"), "t_id reasons") == bag(
+        (30, "stored_t_id"), (43, "failed_batch")
+    )
+
+
+def test_computed_defaults_are_given_once_and_only_to_omitted_columns(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    computed = [
+        Field("tid", "string", required=True, default_sql=NEW_UUID),
+        Field("seen", "timestamp_ntz", default_sql=LOAD_TIME),
+    ]
+    fields = [Field("t_id", "bigint"), Field("label", "string"), *computed]
+    notes = SchemaDefinition([Table("notes", fields, unique={"tid": ["tid"]})])
+    target, start = new_target(spark, tmp_path, notes), datetime.now(UTC)
+    insert(target, "notes", frame(spark, "t_id bigint", (1,), (2,)))
+    insert(target, "notes", frame(spark, "t_id bigint, seen timestamp_ntz", (3, None)))
+    one, two, three = sorted(first := rows_of(target.read("notes"), "t_id tid seen"))
+    assert start <= one[2].replace(tzinfo=UTC) <= datetime.now(UTC)
+    assert (two[2], three[2]) == (one[2], None)
+    assert len({tid for _, tid, _ in first if re.fullmatch(UUID_V4, tid)}) == 3
+
+    upsert(reopened(target), "notes", frame(spark, "t_id bigint, label string", (1, "x")), "t_id")
+    assert rows_of(reopened(target).read("notes"), "t_id tid seen") == first
+
+
 def test_rows_that_depend_on_a_refused_row_of_their_own_table_are_refused_too(spark, tmp_path):
     parents = [Field(name, "bigint", references="people") for name in ("mother", "father")]
     people = Table("people", [Field("t_id", "bigint"), *parents])

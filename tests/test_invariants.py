@@ -51,9 +51,10 @@ def load_somehow(target: TargetSchema, chance: random.Random, way: str) -> None:
     protect = [name for name in columns if chance.random() < 0.25]
     source, binding = random_rows(target.spark, chance, [*columns, "n"]), Binding(unstored=["n"])
 
-    if way == "patches":
+    if way in ("patches", "deliveries"):
+        strict = way == "deliveries"
         upsert_patches(
-            target, "nodes", source, on, "n", protect, binding=binding, strict_batches=True
+            target, "nodes", source, on, "n", protect, binding=binding, strict_batches=strict
         )
         return
     if way == "insert":
@@ -66,7 +67,7 @@ def load_somehow(target: TargetSchema, chance: random.Random, way: str) -> None:
     assert result.inserted + result.matched + result.refused_rows.count() == source.count()
 
 
-@pytest.mark.parametrize("way", ["insert", "upsert", "patches", "natural keys"])
+@pytest.mark.parametrize("way", ["insert", "upsert", "patches", "deliveries", "natural keys"])
 @pytest.mark.parametrize("seed", range(2))
 def test_the_rules_hold_after_any_load(spark, tmp_path, seed, way):
     chance = random.Random(f"{way} {seed}")
@@ -91,6 +92,32 @@ def test_the_rules_hold_after_any_load(spark, tmp_path, seed, way):
     assert target.keys.next_key > max(row.t_id for row in rows)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_every_patch_is_applied_or_a_copy_or_quarantined_as_sent(spark, tmp_path, seed):
+    chance = random.Random(seed)
+
+    def maybe(span: int, null_share: float) -> int | None:
+        return None if chance.random() < null_share else chance.randrange(span)
+
+    columns = "t_id bigint, code bigint, x bigint, y bigint"
+    expected = {key: (key, key, key // 2, key % 2) for key in range(4)}
+    stored = frame(spark, columns, *expected.values())
+    target = new_target(spark, tmp_path, SchemaDefinition([NODES]), nodes=stored)
+    shares = [(150, 0.1), (8, 0.05), (60, 0.05), (4, 0.5), (3, 0.5)]
+    sent = [tuple(maybe(*share) for share in shares) for _ in range(40)]
+    source = frame(spark, f"n bigint, {columns}", *sent, *sent[::3])
+    result = upsert_patches(target, "nodes", source, "t_id", "n", binding=Binding(["n"]))
+
+    refused = {row[:-1] for row in rows_of(result.refused_rows)}
+    assert refused < set(sent)
+    for _, *patch in sorted(set(sent) - refused):
+        before = expected.get(patch[0], patch)
+        expected[patch[0]] = tuple(old if new is None else new for new, old in zip(patch, before))
+    assert rows_of(target.read("nodes"), "t_id code x y") == bag(*expected.values())
+    places = [row[2:] for row in expected.values() if None not in row]
+    assert len(set(places)) == len(places)
+
+
 def test_a_key_cannot_change_while_another_source_row_starts_to_refer_to_it(spark, tmp_path):
     columns = "t_id bigint, code bigint, parent bigint"
     stored = frame(spark, columns, (1, 10, None))

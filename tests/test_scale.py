@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from loadwright import Binding, insert, upsert
 from loadwright.operators.merge import merge_rows
 from loadwright.operators.profiling import estimate_distinct, estimate_overlap, key_ranges
 from loadwright.operators.relations import lookup
@@ -15,7 +17,16 @@ from loadwright.operators.screening import Screening
 from loadwright.operators.sizing import candidates
 from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import stage
-from tests.support import PLOTS, executed_plan, frame, rows_of, values_of
+from tests.support import (
+    NUMBERED_FARMS,
+    PLOTS,
+    executed_plan,
+    frame,
+    new_target,
+    numbered_farms,
+    rows_of,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -86,6 +97,43 @@ def test_screening_spreads_a_hot_parent_copies_and_nulls(spark, plots, hot_row):
     assert not re.search("Window|Python|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("without_adaptive_help")
+def test_a_hot_backlog_behind_a_small_increment_is_spread(spark, plots, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    both = stage(plots.limit(3)).union(plots)
+    farms = stage(spark.range(60_000).toDF("farm"))
+    assert largest_task(spread_lookup(both, farms, {"farm": F.col("farm")})) < 10_000
+
+
+@pytest.mark.parametrize("threshold", ["10m", "32k", "-1"])
+def test_parents_named_as_text_are_found_at_any_size(spark, tmp_path, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    target = new_target(spark, tmp_path, NUMBERED_FARMS, farms=numbered_farms(spark))
+    few = frame(spark, "number string", ("9",), ("10",), ("nine",))
+    many = spark.range(60_000).selectExpr("id", "'009' number")
+    binding = Binding(unstored=["id"], parents_by={"farm": "number"})
+    results = [insert(target, "plots", stage(rows), binding=binding) for rows in (few, many)]
+    assert [result.refused for result in results] == [1, 0]
+    assert rows_of(target.read("plots"), "farm") == {(109,): 60_001, (110,): 1}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_load_scans_for_hot_keys_once_and_writes_its_rows_thrice(spark, tmp_path, monkeypatch):
+    target = new_target(spark, tmp_path, farms=frame(spark, "t_id bigint, code string", (1, "A")))
+    source = frame(spark, "n int, code string, number int, crop bigint", *[(1, "A", 1, None)] * 2)
+    scans, writes, scan, write = [], [], type(source).freqItems, DataFrameWriter.parquet
+    monkeypatch.setattr(type(source), "freqItems", lambda *a: scans.append(a) or scan(*a))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, path: writes.append(self._df) or write(self, path)
+    )
+
+    binding = Binding(["n"], {"farm": "code"}, key_order=["n"], sequence="n")
+    assert insert(target, "plots", source, binding=binding).inserted == 1
+    assert (len(scans), sum("crop" in rows.columns for rows in writes)) == (1, 3)
+    assert upsert(target, "plots", source, ["farm", "number"], binding=binding).matched == 1
+    assert len(scans) == 2
+
+
 def test_a_large_sound_source_is_screened_without_shuffling_its_rows(plots, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     screening = Screening(plots, PLOTS)

@@ -10,6 +10,7 @@ from loadwright import (
     ParentGate,
     StreamOptions,
     append_stream,
+    insert,
     read_quarantine,
     read_report,
     upsert_stream,
@@ -17,8 +18,18 @@ from loadwright import (
     watch_violations,
 )
 from loadwright.sources import filesystem
-from loadwright.streaming import upsert as streaming_upsert
-from tests.support import bag, frame, new_target, reopened, rows_of, stop, values_of
+from tests.support import (
+    NUMBERED_FARMS,
+    bag,
+    frame,
+    new_target,
+    numbered_farms,
+    reopened,
+    rows_of,
+    shuffled_rows,
+    stop,
+    values_of,
+)
 
 OPTIONS = StreamOptions("feed", state_partitions=2)
 NUMBERED = Binding(unstored=["n"])
@@ -71,16 +82,57 @@ def test_an_increment_counts_once_wherever_the_load_stops(
 def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "inbox", "n int, label string")
     inbox.deliver(*[(1, "flood")] * 30_000, (2, "other"))
-    query = append_stream(target, "farms", inbox.stream, "n", OPTIONS, binding=NUMBERED)
-    query.awaitTermination()
+    with shuffled_rows(spark) as shuffled:
+        query = append_stream(target, "farms", inbox.stream, "n", OPTIONS, binding=NUMBERED)
+        query.awaitTermination()
     assert values_of(target.read("farms"), "label") == ["flood", "other", "stored"]
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert 0 < max(shuffled) < 10
+
+
+def test_messages_without_a_number_of_their_own_are_quarantined(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path / "inbox", "n int, label string")
+    unnumbered = [(None, "a", "null_sequence"), (None, "b", "null_sequence")]
+    refused = [*unnumbered, (1, "c", "repeated_n"), (1, "d", "repeated_n")]
+    inbox.deliver(*(row[:2] for row in refused), (2, "e"))
+    append_stream(target, "farms", inbox.stream, "n", OPTIONS, binding=NUMBERED).awaitTermination()
+    assert values_of(target.read("farms"), "label") == ["e", "stored"]
+    assert rows_of(read_quarantine(target, "farms")) == bag(*refused)
+
+    watch = StreamOptions("watch")
+    watch_repeated_keys(target, inbox.stream, ["label"], "n", watch).awaitTermination()
+    assert rows_of(read_quarantine(target, watch.name), "n label reasons") == bag(*unnumbered)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "32k", "-1"])
+def test_parents_named_as_text_are_found_at_any_size(spark, tmp_path, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    target = new_target(spark, tmp_path, NUMBERED_FARMS, farms=numbered_farms(spark))
+    inbox = Inbox(spark, tmp_path / "inbox", "n int, number string")
+    inbox.deliver((-1, "9"), (-2, "10"), (-3, "nine"), *((n, "009") for n in range(12_000)))
+    by_number = {"farm": "number"}
+    binding = Binding(unstored=["n"], parents_by=by_number)
+    append_stream(target, "plots", inbox.stream, "n", OPTIONS, binding=binding).awaitTermination()
+    assert rows_of(target.read("plots"), "farm") == {(109,): 12_001, (110,): 1}
+
+    watch = StreamOptions("watch")
+    query = watch_violations(target, "plots", inbox.stream, [], "n", watch, parents_by=by_number)
+    query.awaitTermination()
+    assert read_report(target, watch).first().unknown_farm_rows == 1
+
+    gate = ParentGate(target, "farms", "number", StreamOptions("gate"))
+    gate.start(inbox.stream.where("n = -1"), inbox.stream, "n").awaitTermination()
+    assert (gate.released.count(), values_of(gate.waiting, "number")) == (12_002, ["nine"])
+
+
+def test_state_partitions_follow_the_session(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 300})
+    assert StreamOptions("feed").partition_by(spark, ["code"]).endswith(" 300)")
 
 
 def test_late_patches_leave_the_table_as_if_all_had_come_in_order(
     spark, tmp_path, target, monkeypatch
 ):
-    monkeypatch.setattr(streaming_upsert, "_INCREMENTS_PER_FOLD", 2)
+    monkeypatch.setattr("loadwright.sources.target.MAX_FOLDERS", 1)
     columns = "n int, code string, label string, size int, origin string"
     inbox = Inbox(spark, tmp_path / "inbox", columns)
 
@@ -120,6 +172,15 @@ def test_children_wait_across_restarts_until_their_parent_arrives(spark, tmp_pat
     children.deliver((1, "A"), (2, "late"), (5, "early"))
     assert run() == ([1, 2, 5], [3])
 
+    backlog = reopened(target).folders("feed.waiting")
+    children.deliver((6, "late"))
+    assert run() == ([1, 2, 5, 6], [3])
+    assert reopened(target).folders("feed.waiting") == backlog
+
+    insert(reopened(target), "farms", frame(spark, "code string, label string", ("never", "x")))
+    children.deliver((7, "other"))
+    assert run() == ([1, 2, 3, 5, 6], [7])
+
 
 def test_the_report_of_repeated_keys_is_current_after_each_increment(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "inbox", "n int, code string")

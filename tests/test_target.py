@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +12,11 @@ from loadwright import SchemaDefinition, TargetSchema, insert, upsert
 from loadwright.errors import ConflictError, DefinitionError, LoadError
 from loadwright.sources import filesystem
 from loadwright.sources.scratch import scratch_scope, shared_folder, stage
+from loadwright.sources.target import MAX_FOLDERS
 from tests.support import CROPS, LAND, Stopped, bag, frame, new_target, reopened, rows_of, stop
 
+BY_TENS = SchemaDefinition([replace(CROPS, partition_by="t_id div 10")])
+
 
 def crops(spark, *keys: int):
     return frame(spark, "t_id bigint, name string", *((key, f"crop {key}") for key in keys))
@@ -88,8 +92,8 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
-    target = new_target(spark, tmp_path / "odd [name] 100%")
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    target = new_target(spark, tmp_path / "odd [name] 100%", BY_TENS)
     with target.publishing():
         target.append("crops", spark.range(40, numPartitions=4).selectExpr("id t_id", "'old' name"))
     earlier = target.read("crops")
@@ -100,10 +104,41 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert rows_of(table) == bag(*((n, "crop 15" if n == 15 else "old") for n in range(40)))
     assert rows_of(earlier, "name") == {("old",): 40}
 
-    for file in target.obsolete_files():
-        Path(file.removeprefix("file:")).unlink()
-    assert target.obsolete_files() == []
-    assert reopened(target).read("crops").count() == 40
+    obsolete = target.obsolete_folders()
+    assert sum(folder.endswith("_partition=1") for folder in obsolete) == 1
+    assert not any(used.startswith(tuple(obsolete)) for used in target.folders("crops"))
+
+
+def test_the_record_names_no_files_and_does_not_grow_with_upserts(spark, tmp_path):
+    stored = spark.range(40, numPartitions=40).selectExpr("id t_id", "'old' name")
+    target, sizes = new_target(spark, tmp_path, BY_TENS, crops=stored), set()
+    for key in (3, 15, 27, 16):
+        upsert(target, "crops", crops(spark, key), "t_id")
+        sizes.add(max(Path(target.root.removeprefix("file:")).rglob("*.json")).stat().st_size)
+        assert len(target.folders("crops")) == 4
+    assert len(sizes) == 1
+    assert rows_of(target.read("crops"), "name")[("old",)] == 36
+
+
+def test_a_row_that_changes_its_partition_is_stored_once(spark, tmp_path):
+    by_name = SchemaDefinition([replace(CROPS, partition_by="length(name)")])
+    target = new_target(spark, tmp_path, by_name)
+    stored = frame(spark, "t_id bigint, name string", (1, None), (2, "x"), (3, "oat"))
+    insert(target, "crops", stored)
+    upsert(target, "crops", crops(spark, 1, 2), "t_id")
+    assert rows_of(reopened(target).read("crops")) == bag((1, "crop 1"), (2, "crop 2"), (3, "oat"))
+    assert len(target.folders("crops")) == 2
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadwright.sources.target._RECORDS_PER_FOLDER", 7)
+    target = new_target(spark, tmp_path, crops=crops(spark, *range(100, 20_100)))
+    (large,) = target.folders("crops")
+    for key in range(MAX_FOLDERS + 2):
+        with target.publishing():
+            target.append("crops", crops(spark, key))
+        assert large in target.folders("crops") and len(target.folders("crops")) <= MAX_FOLDERS
+    assert reopened(target).read("crops").count() == 20_000 + MAX_FOLDERS + 2
 
 
 @pytest.mark.usefixtures("as_if_large")

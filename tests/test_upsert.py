@@ -127,6 +127,41 @@ def test_a_failed_delivery_changes_nothing_and_later_ones_still_apply(spark, tar
     assert rows_of(result.refused_rows, "delivery") == {(1,): 3, (3,): 2}
 
 
+@pytest.mark.usefixtures("small_and_large")
+def test_a_bad_patch_is_quarantined_as_sent_and_takes_no_sound_one_with_it(spark, target):
+    sound = [(1, 1, "N", 11), (3, 1, None, 12), (5, 2, None, 21)]
+    bad = [(2, 1, "B", 99, "stored_code"), (4, 2, "N", 99, "repeated_code")]
+    bad += [(None, 3, None, 98, "null_sequence"), (None, 4, None, 99, "null_sequence")]
+    bad += [(6, 50, None, 99, "null_required")]
+    columns = "n int, t_id bigint, code string, size int"
+    patches = frame(spark, columns, *sound, *sound, *(row[:-1] for row in bad))
+    result = upsert_patches(target, "farms", patches, "t_id", "n", binding=Binding(["n"]))
+    assert rows_of(result.refused_rows) == bag(*bad)
+    assert rows_of(target.read("farms"), "t_id code size") == bag(
+        (1, "N", 12), (2, "B", 21), (3, "C", 30), (4, None, 40)
+    )
+
+
+def test_patches_that_break_a_key_only_together_leave_the_others_standing(spark, tmp_path):
+    columns = "t_id bigint, farm bigint, number int, crop bigint"
+    keys = frame(spark, "t_id bigint", (1,), (2,))
+    plots = frame(spark, columns, (7, 1, 1, None), (8, 2, 2, None))
+    target = new_target(spark, tmp_path, crops=keys, farms=keys, plots=plots)
+    together = [(1, 7, 1, 2, None), (2, 7, 2, None, None)]
+    patches = frame(spark, f"n int, {columns}", *together, (5, 8, 2, None, 1))
+    result = upsert_patches(target, "plots", patches, "t_id", "n", binding=Binding(["n"]))
+    reasons = "repeated_place,stored_place"
+    assert rows_of(result.refused_rows) == bag(*((*row, reasons) for row in together))
+    assert rows_of(target.read("plots")) == bag((7, 1, 1, None), (8, 2, 2, 1))
+
+
+def test_rows_of_one_delivery_without_a_key_are_all_inserted(spark, target):
+    patches = frame(spark, "n int, code string, label string", (1, None, "x"), (1, None, "y"))
+    binding = Binding(unstored=["n"])
+    upsert_patches(target, "farms", patches, "code", "n", binding=binding, strict_batches=True)
+    assert rows_of(target.read("farms").where("t_id > 9"), "label") == bag(("x",), ("y",))
+
+
 @pytest.mark.parametrize(
     ("kind", "old", "new"),
     [
