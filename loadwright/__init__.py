@@ -27,6 +27,7 @@ from loadwright.plans.split import split_schema
 from loadwright.plans.transfer import Model, transfer
 from loadwright.plans.upsert import failed_batches, upsert, upsert_patches
 from loadwright.session import build_session
+from loadwright.sources.catalog import CatalogSchema
 from loadwright.sources.database import Database
 from loadwright.sources.target import TargetSchema
 from loadwright.streaming.append import append_stream
@@ -39,6 +40,7 @@ __all__ = [
     "LOAD_TIME",
     "NEW_UUID",
     "Binding",
+    "CatalogSchema",
     "Database",
     "Field",
     "KeyCounter",
