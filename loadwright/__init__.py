@@ -11,6 +11,7 @@ from loadwright.definitions import (
 )
 from loadwright.errors import LoadError
 from loadwright.operators.registry_config import RegistryConfig
+from loadwright.plans.database_transfer import transfer_to_database
 from loadwright.plans.identifiers import fill_identifiers
 from loadwright.plans.insert import insert, report_violations, retry_refused, try_replace
 from loadwright.plans.intake import Binding, LoadResult
@@ -73,6 +74,7 @@ __all__ = [
     "split_schema",
     "transfer",
     "transfer_by_natural_keys",
+    "transfer_to_database",
     "truncate",
     "try_replace",
     "upsert",
