@@ -2,23 +2,49 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.cadastre.tables import (
     PATCHES,
     READING_KEY,
+    READINGS,
     SPRING_KEY,
     SPRINGS,
     next_key,
     read,
     working_copy,
 )
+from loadwright.definitions import LOAD_TIME, NEW_UUID, Field, SchemaDefinition, Table
 from loadwright.operators.binding import names_except
-from loadwright.operators.relations import union_all
+from loadwright.operators.relations import sole_rows, union_all
+from loadwright.plans.insert import insert
 from loadwright.plans.upsert import failed_batches, upsert, upsert_patches
+from loadwright.sources.scratch import scratch_path
 from loadwright.sources.target import TargetSchema
 
+# Readings as they were reported, unchecked, each with an identifier and the time of its arrival.
+STAMPED_READINGS = Table(
+    "stamped_readings",
+    [
+        *(
+            Field(f.name, f.type, default_sql=LOAD_TIME)
+            if f.name == "measured_at"
+            else Field(f.name, f.type, default=f.default)
+            for f in READINGS.fields
+        ),
+        Field("t_ili_tid", "string", default_sql=NEW_UUID),
+        Field("created_at", "timestamp_ntz", default_sql=LOAD_TIME),
+    ],
+)
+MONTHLY_READINGS = Table(
+    "monthly_readings",
+    [replace(field, references=None) for field in READINGS.fields],
+    partition_by="year(measured_at) * 100 + month(measured_at)",
+)
+
 
 def upsert_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the reading model on `t_id`, with nothing protected.
@@ -116,6 +142,53 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return patched_springs(target, first_new_key)
 
 
+def load_with_computed_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the readings to `STAMPED_READINGS` and upsert the model; defaults are given once.
+
+    `first_tid` is a row's identifier as read between the two loads.
+    """
+    target, name = _empty_target(spark, STAMPED_READINGS), STAMPED_READINGS.name
+    insert(target, name, read(spark, data_dir, "readings"))
+    first = target.read(name).select("t_id", F.col("t_ili_tid").alias("first_tid"))
+    upsert(target, name, read(spark, data_dir, "reading_mirror"), "t_id")
+    both = target.read(name).join(first, "t_id", "left")
+    is_new = F.isnull("first_tid").alias("is_new")
+    return both.select(*STAMPED_READINGS.columns, is_new, "first_tid")
+
+
+def upsert_small_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the hand corrections into readings stored by month; other months keep their files.
+
+    One row per month, with its rows before and after, and how many of its files were rewritten.
+    """
+    target, name = _empty_target(spark, MONTHLY_READINGS), MONTHLY_READINGS.name
+    with target.publishing():
+        target.append(name, read(spark, data_dir, "readings"))
+    before, fixes = target.read(name), read(spark, data_dir, "reading_fixes")
+    upsert(target, name, fixes, "t_id")
+
+    applied = sole_rows(fixes, ["t_id"]).dropna(subset=MONTHLY_READINGS.required)
+    states = union_all(
+        rows.withColumns({"is_after": F.lit(is_after), "file": F.input_file_name()})
+        for rows, is_after in ((before, False), (target.read(name), True))
+    ).join(applied.select("t_id", F.lit(True).alias("is_fixed")), "t_id", "left")
+    is_after, month = F.col("is_after"), F.trunc(F.col("measured_at").cast("date"), "month")
+    files = states.groupBy(month.alias("month_start"), "file").agg(
+        F.count_if(~is_after).alias("rows_before"),
+        F.count_if(is_after).alias("rows_after"),
+        F.count_if(is_after & F.col("verified")).alias("verified_rows"),
+        F.sum(F.when(is_after, F.col("amount"))).alias("amount"),
+        F.count("is_fixed").alias("fixed"),
+    )
+    return files.groupBy("month_start").agg(
+        *(F.sum(count).alias(count) for count in ("rows_before", "rows_after", "verified_rows")),
+        F.zeroifnull(F.sum("amount")).cast("decimal(22,3)").alias("amount_sum"),
+        (F.sum("fixed") > 0).alias("is_touched"),
+        F.count_if(F.col("rows_before") > 0).alias("files_before"),
+        F.count_if(F.col("rows_after") == 0).alias("files_rewritten"),
+    )
+
+
 def patched_springs(target: TargetSchema, first_new_key: int) -> DataFrame:
     """The columns of `springs` that patches affect, with the springs that they added marked."""
     return target.read("springs").select(
@@ -130,3 +203,7 @@ def patched_springs(target: TargetSchema, first_new_key: int) -> DataFrame:
         "note",
         (F.col("t_id") >= first_new_key).alias("is_new"),
     )
+
+
+def _empty_target(spark: SparkSession, table: Table) -> TargetSchema:
+    return TargetSchema.create(spark, scratch_path(spark), SchemaDefinition([table]))
