@@ -143,9 +143,7 @@ class TargetSchema:
 
     def obsolete_folders(self) -> list[str]:
         """The folders below the root that no table uses, for a retention job between loads."""
-        latest = TargetSchema.open(self.spark, self.root)
-        used = set().union(*map(latest.folders, latest._state.folders))
-        used = used.union(*latest._state.uncounted.values())
+        used = self.open(self.spark, self.root)._used_folders()
         above, level = set(), used
         while level := set(map(dirname, level)) - above:
             above |= level
@@ -260,6 +258,9 @@ class TargetSchema:
         taken = [p for p in held if p == _UNSORTED or any(a <= int(p) <= b for a, b in wanted)]
         return self._read(name, [path for partition in taken for path in held.pop(partition)])
 
+    def _used_folders(self) -> set[str]:
+        return set().union(*map(self.folders, self._state.folders), *self._state.uncounted.values())
+
     def _merge_smallest(self, name: str, paths: list[str], fold: Fold | None) -> list[str]:
         """Beyond the first two, a folder is merged only with as many bytes as it has itself."""
         sizes = {path: filesystem.size_of(self.spark, path) for path in paths}
