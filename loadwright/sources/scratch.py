@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.errors import LoadError
 from loadwright.sources.filesystem import locate
@@ -85,7 +86,7 @@ class Passes:
 
     def stage(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
         spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
-        measured = write_measured(rows, path, metrics)
+        measured = write_measured(rows, path, metrics or {"rows": F.count("*")})
         if self._last:
             _free(spark, self._last)
         self._last = path
