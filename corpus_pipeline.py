@@ -16,7 +16,7 @@ from loadwright.llm.quality import keep_good_documents
 from loadwright.llm.queries import line_model, multilingual_tokenizer, read_table
 from loadwright.llm.similarity.join import drop_near_duplicates
 from loadwright.llm.site_lines import drop_boilerplate_lines
-from loadwright.sources.scratch import stage
+from loadwright.sources.scratch import Passes
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -81,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, written = read_table(spark, sf_dir, "documents"), Passes()
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs, _ = written.stage(apply(spark, docs, sf_dir))
     return docs
