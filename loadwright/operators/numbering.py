@@ -7,11 +7,12 @@ always read from written files, so a task that is run again gives the same keys.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loadwright.counter import KeyCounter
 from loadwright.definitions import KEY
@@ -129,13 +130,13 @@ def _with_offsets(
     labels = [*by, "_block"]
     needed = (F.sum(size) if size else F.count("*")).alias("_size")
     per_block = blocks.groupBy(labels).agg(needed, F.min("_position").alias("_start"))
-    sizes = per_block.toArrow().sort_by("_block")
-    offsets = [
-        counter_for(*(block[name] for name in by)).take(block["_size"]) - block["_start"]
-        for block in sizes.to_pylist()
-    ]
-    table = sizes.select(labels).append_column("_offset", pa.array(offsets, pa.int64()))
-    return blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(table)), labels)
+    found = [row.asDict() for row in per_block.collect()]
+    for block in sorted(found, key=lambda block: block["_block"]):
+        counter = counter_for(*(block[name] for name in by))
+        block["_offset"] = counter.take(block.pop("_size")) - block.pop("_start")
+    columns = ArrayType(per_block.select(*labels, F.col("_start").alias("_offset")).schema)
+    offsets = F.inline(F.from_json(F.lit(json.dumps(found)), columns))
+    return blocks.join(F.broadcast(blocks.sparkSession.range(0, 1, 1, 1).select(offsets)), labels)
 
 
 def _number(blocks: DataFrame, key: str) -> DataFrame:
