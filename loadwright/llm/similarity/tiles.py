@@ -5,6 +5,9 @@ under that order. Shingles that are about equally rare and have the same first h
 so near copies meet once and not once for each shingle. The sets with a bundle in their prefix form
 a group, which is split where sizes are too far apart, and cut into blocks if it is large. A tile is
 one block or two, and reports each set's links as a count and a root, never as pairs.
+
+Sets of one size that differ only in shingles which no other set holds are twins, like the pages
+that one template fills with serial numbers. Twins have the same links, so one is dealt for all.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.frames import shuffle_partitions
@@ -34,6 +37,34 @@ def tile_links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Dat
     a key add up to the copies of the sets that are similar to it.
     """
     prefixes = stage(_prefix_bundles(sets, threshold))
+    twins = prefixes.where(F.size("earlier") == 0).select("key", "copies", "kind")
+    kinds = stage(
+        twins.groupBy("kind").agg(F.min("key").alias("key"), F.sum("copies").alias("copies"))
+    )
+    dealt = stage(prefixes.drop("copies", "kind").join(kinds.drop("kind"), "key"))
+    found = stage(_join_tiles(dealt, sets.drop("copies"), threshold, block_shingles))
+
+    outward = found.groupBy("key").agg(F.sum("links").alias("outward"))
+    answers = kinds.join(outward, "key", "left").select(
+        "kind", F.col("key").alias("root"), F.col("copies").alias("all_copies"), "outward"
+    )
+    shared, union = F.col("kind.shared"), 2 * F.col("kind.size") - F.col("kind.shared")
+    inward = F.when(_reaches(shared, union, threshold), F.col("all_copies") - F.col("copies"))
+    return (
+        spread_lookup(twins, answers, {"kind": F.col("kind")})
+        .select("key", "root", (F.zeroifnull("outward") + F.zeroifnull(inward)).alias("links"))
+        .where(F.col("links") > 0)
+        .union(found.withColumn("links", F.lit(0)))
+    )
+
+
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
+
+
+def _join_tiles(
+    prefixes: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
+) -> DataFrame:
     groups = stage(_groups(prefixes, block_shingles))
     members = spread_lookup(prefixes, groups, {c: F.col(c) for c in ("bundle", "band")}, "inner")
     tiles = (
@@ -49,10 +80,13 @@ def tile_links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Dat
 
 
 def _prefix_bundles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each bundle in a set's prefix, with the `earlier` ones and the set's size band."""
-    postings = sets.select(
-        "key", F.size("shingles").cast("long").alias("size"), "shingles"
-    ).select("key", "size", F.explode("shingles").alias("shingle"))
+    """A row for each bundle in a set's prefix, with the `earlier` ones.
+
+    It also has the set's size `band`, and the `kind` that it has in common with its twins.
+    """
+    postings = sets.withColumn("size", F.size("shingles").cast("long")).select(
+        "key", "copies", "size", F.explode("shingles").alias("shingle")
+    )
     shared = (
         postings.groupBy("shingle")
         .agg(F.ceil(F.log2(F.count("*"))).alias("rarity"), F.min("key").alias("first_holder"))
@@ -60,19 +94,31 @@ def _prefix_bundles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     held = (
         spread_lookup(postings, stage(shared), {"shingle": F.col("shingle")}, "inner")
-        .groupBy("key", "size", "rarity", "first_holder")
-        .count()
+        .groupBy("key", "copies", "size", "rarity", "first_holder")
+        .agg(
+            F.count("*").alias("count"),
+            F.bit_xor("shingle").alias("digest"),
+            F.bit_xor(F.xxhash64("shingle")).alias("second_digest"),
+        )
         .withColumn("bundle", F.xxhash64("rarity", "first_holder"))
     )
     in_order = Window.partitionBy("key").orderBy("rarity", "first_holder")
     from_the_end = Window.partitionBy("key").orderBy(F.desc("rarity"), F.desc("first_holder"))
     # The sizes of similar sets lie in one band or in two neighbouring ones.
     band_width = 0.001 - math.log(threshold)
+    whole_set = Window.partitionBy("key")
+    kind = F.struct(
+        "size",
+        F.sum("count").over(whole_set).alias("shared"),
+        *(F.bit_xor(name).over(whole_set).alias(name) for name in ("digest", "second_digest")),
+    )
     return (
-        held.withColumn("unread", F.sum("count").over(from_the_end))
-        .where(F.col("unread") * threshold.denominator >= F.col("size") * threshold.numerator)
+        held.withColumns({"unread": F.sum("count").over(from_the_end), "kind": kind})
+        .where(_reaches(F.col("unread"), F.col("size"), threshold))
         .select(
             "key",
+            "copies",
+            "kind",
             "size",
             "bundle",
             F.floor(F.log("size") / band_width).alias("band"),

@@ -22,7 +22,7 @@ def flat(sets) -> tuple[np.ndarray, np.ndarray]:
 
 
 def drifting_copies(chance: Random) -> list[str]:
-    """Families in which each text is an earlier one with a few changes, and unrelated texts."""
+    """Families in which each text is an earlier one with a few changes, templates, and others."""
     texts = [prose(chance, chance.randint(1, 80)) for _ in range(40)]
     for size, length in ((130, 70), (25, 200), (12, 12), (8, 2)):
         family = [prose(chance, length).split()]
@@ -34,6 +34,10 @@ def drifting_copies(chance: Random) -> list[str]:
             family.append(copy)
         texts += [chance.choice((str, str.upper))(" ".join(copy)) for copy in family]
     texts += [" ".join(chance.choices("ab", k=chance.randint(5, 40))) for _ in range(40)]
+    for length in (9, 14, 24, 60):
+        template = prose(chance, length)
+        texts += [f"{template} {length}-{serial // 2}" for serial in range(7)]
+        texts += [template] * (length != 9)
     chance.shuffle(texts)
     return [*texts, None, ""]
 
@@ -78,6 +82,16 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, configure, width, thr
     assert rows_of(found) == bag(*plain_classes(texts, width, threshold))
 
 
+def test_the_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    def no_tile(tile, threshold):
+        raise AssertionError("twins were dealt into a tile")
+
+    monkeypatch.setattr("loadwright.llm.similarity.tiles._link", no_tile)
+    text = F.concat(F.lit(prose(Random(0), 40)), "doc_id")
+    docs = spark.range(5000).toDF("doc_id").withColumn("text", text)
+    assert rows_of(similarity_classes(docs), "component_id n_links") == {(0, 4999): 5000}
+
+
 def test_only_texts_without_a_possible_link_are_pruned(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "a b c d e f g h x y", "p q r"]
     keyed = frame(spark, "key long, text string", *enumerate(texts)).repartition(2)
