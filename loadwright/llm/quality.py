@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,18 +33,23 @@ _VERDICT = {
 }
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 3000) -> Crf:
+def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 2000) -> Crf:
     """Learn from at most `max_documents` of the `labels` (doc_id, quality), and their `docs`.
 
     Lines inherit their document's label: content if its quality is 1, boilerplate if it is 0. Null
-    labels are left out. So that the model also learns where one kind gives way to the other, every
-    second document has some lines of another one spliced in. Unless there are examples of both
-    kinds, the model takes every line for content.
+    labels are left out. So that layout is not taken for quality, every document is also shown with
+    its lines wrapped or its punctuation gone. So that the model learns where one kind gives way to
+    the other, half of the examples are cut up and spliced together anew. Unless there are examples
+    of both kinds, the model takes every line for content.
     """
     known = labels.select("doc_id", F.col("quality").cast("boolean").alias("good")).dropna()
     sample = F.broadcast(bounded_sample(known, max_documents))
-    described = docs.select("doc_id", "text").join(sample, "doc_id")
-    rows = described.select(text_function(_line_features, "binary")("text"), "good").collect()
+    shown = (
+        docs.select("doc_id", "text")
+        .join(sample, "doc_id")
+        .withColumn("text", F.explode(F.array("text", _laid_out_anew(F.col("text")))))
+    )
+    rows = shown.select(text_function(_line_features, "binary")("text"), "good").collect()
 
     examples = []
     for described_lines, good in sorted(rows):
@@ -98,6 +105,13 @@ def _verdict(model: Crf, min_content_share: float) -> Column:
     return text_function(judge, ", ".join(map(" ".join, _VERDICT.items())))("text")
 
 
+def _laid_out_anew(text: Column) -> Column:
+    """The text without punctuation and capitals, or hard-wrapped, or both."""
+    way = F.pmod(F.xxhash64(text), 3)
+    plain = F.when(way > 0, F.lower(F.regexp_replace(text, "[.,]", ""))).otherwise(text)
+    return F.when(way < 2, F.regexp_replace(plain, "(.{60,90}?) ", "$1\n")).otherwise(plain)
+
+
 def _line_features(texts: pa.Array) -> pa.Array:
     found = profile(texts)
     lines = np.bincount(found.text, minlength=len(texts))
@@ -105,12 +119,9 @@ def _line_features(texts: pa.Array) -> pa.Array:
 
 
 def _spliced(examples: list[np.ndarray]) -> list[np.ndarray]:
-    """Insert up to three consecutive lines of some example into every second one."""
-    chance = np.random.default_rng(0)
-    mixed = list(examples)
-    for number in range(0, len(examples), 2):
-        host, guest = examples[number], examples[chance.integers(len(examples))]
-        first, place = chance.integers(len(guest)), chance.integers(len(host) + 1)
-        visitors = guest[first : first + chance.integers(1, 4)]
-        mixed[number] = np.concatenate([host[:place], visitors, host[place:]])
-    return mixed
+    """Cut a random half of the examples into runs of two lines, and deal these out four by four."""
+    chance = Random(0)
+    chance.shuffle(examples)
+    runs = [lines[at : at + 2] for lines in examples[::2] for at in range(0, len(lines), 2)]
+    chance.shuffle(runs)
+    return examples[1::2] + [np.concatenate(runs[at : at + 4]) for at in range(0, len(runs), 4)]

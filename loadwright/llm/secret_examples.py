@@ -15,7 +15,7 @@ from loadwright.llm.secret_tokens import HARMLESS_WORDS, KEY_PREFIXES, SECRET_WO
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 _WORDS = "access admin app client data home mail main server service shop site test the web".split()
-_ASSIGNMENTS = ('{} = "', "{} = '", "{} = ", "{}=", '{}="', "{}: ", '"{}": "')
+_ASSIGNMENTS = ('{} = "', "{} = '", "{} = ", "{}=", '{}="', "{}: ", '"{}": "', "{} is ")
 
 Example = tuple[str, list[tuple[int, int]]]
 
@@ -31,7 +31,7 @@ def training_examples(passages: Sequence[str], count: int, seed: int = 0) -> lis
             pieces.insert(chance.randint(0, len(pieces)), (chance.choice(SECRET_WORDS), "", ""))
         else:
             pieces, separator = [_item(chance, False, True) for _ in range(2)], "\n"
-        for is_secret in (False, chance.random() < 0.7):
+        for is_secret in (False, False, chance.random() < 0.7):
             item = _item(chance, is_secret, separator == "\n" or chance.random() < 0.4)
             pieces.insert(chance.randint(0, len(pieces)), item)
 
@@ -52,6 +52,9 @@ def _item(chance: Random, is_secret: bool, is_assigned: bool) -> tuple[str, str,
         name = chance.choice((name, name, f"{chance.choice(_WORDS)}_{name}"))
         lead = chance.choice(_ASSIGNMENTS).format(chance.choice((name, name.upper())))
         tail = lead[-1] if lead[-1] in "'\"" else ""
+    elif is_secret and chance.random() < 0.1:
+        is_assigned, (user, host) = True, chance.sample(_WORDS, 2)
+        lead, tail = f"{chance.choice(('https', 'mysql'))}://{user}:", f"@{host}.example.com"
     tail += chance.choice(("", "", "", ",", ".", ";", ")", "!"))
     if is_secret:
         return lead, _credential(chance, is_assigned), tail
@@ -74,8 +77,9 @@ def _credential(chance: Random, is_announced: bool) -> str:
         f"eyJ{draw(url_safe, 15, 30)}.eyJ{draw(url_safe, 20, 50)}.{draw(_ALPHANUMERIC, 30, 43)}",
     ]
     if is_announced:
-        weak_password = chance.choice(_WORDS).title() + draw(string.digits, 2, 4)
-        kinds += [draw(_ALPHANUMERIC, 8, 16), weak_password]
+        weak_password = "".join(chance.sample(_WORDS, 2)) + draw(string.digits, 2, 4)
+        kinds += [draw(_ALPHANUMERIC, 8, 16), draw(_ALPHANUMERIC, 8, 16).lower()] * 2
+        kinds += [weak_password, weak_password.title()]
     return chance.choice(kinds)
 
 
@@ -99,6 +103,13 @@ def _look_alike(chance: Random) -> str:
             f"{one}_{two}_{three}".upper(),
             f"{one}{two}{three}{one}".upper(),
             f"{one}{digits(2)}",
+            f"{one[:2].upper()}{two[:1]}{digits(chance.randint(1, 3))}{three.title()}",
+            f"{one.title()}{digits(2)}{two[:2].upper()}",
+            f"{one.title()}/_{two}/{three.title()}_{one.upper()}{digits(1)}.h",
+            f"{one[: chance.randint(1, 4)]}{digits(chance.randint(1, 2))}{two}",
+            f"0x{digits(8, _HEX).upper()}",
+            f"0x{digits(chance.choice((2, 4, 8)), chance.choice((_HEX, string.digits)))}",
+            chance.choice("==-_*#") * chance.randint(2, 12),
             one,
         )
     )

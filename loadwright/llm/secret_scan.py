@@ -34,6 +34,7 @@ BASE_PATTERNS = {
 _KINDS = [*BASE_PATTERNS, TAGGED]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _PASSAGE_LENGTH = 100
+_SHORTEST_TAGGED = 8
 
 
 def sample_passages(docs: DataFrame, max_passages: int = 2000) -> list[str]:
@@ -62,9 +63,9 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     """Add `secrets`, the spans (kind, start, end) in each whole `text`, replacing such a column.
 
     Positions are code points, the end exclusive. The kinds are those of `BASE_PATTERNS`, whose
-    spans may overlap each other, and `tagged` for what the tagger finds beyond them. Spans are
-    ordered by start and then by kind. A null or empty text has none. Each row is scanned by itself,
-    and no rows give no rows.
+    spans may overlap each other, and `tagged` for eight or more characters that the tagger finds
+    beyond them. Spans are ordered by start and then by kind. A null or empty text has none. Each
+    row is scanned by itself, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -117,7 +118,8 @@ def _tagged_spans(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int,
         in_bytes = bounds[rows.searchsorted(row) : rows.searchsorted(row, "right")]
         trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80).searchsorted(in_bytes)
         for start, end in (in_bytes - trailing_bytes).tolist():
-            yield row, start, _KINDS.index(TAGGED), end
+            if end - start >= _SHORTEST_TAGGED:
+                yield row, start, _KINDS.index(TAGGED), end
 
 
 def _without_known(spans: list[list[int]]) -> Iterator[tuple[str, int, int]]:

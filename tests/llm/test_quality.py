@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import textwrap
 from random import Random
 
 import pyarrow as pa
@@ -53,6 +54,13 @@ def test_the_share_of_content_lines_decides(spark, model):
     assert not found[1].base_failed and not found[1].kept
 
 
+def test_clean_text_is_kept_in_any_layout(spark, model):
+    texts = [prose(Random(seed), 120) for seed in range(10)]
+    plain = [text.lower().replace(".", "") for text in texts]
+    docs = documents(spark, [*plain, *(textwrap.fill(text, 72) for text in (*texts, *plain))])
+    assert keep_good_documents(docs, model).count() == 30
+
+
 def test_odd_rows(odd_docs, model):
     judged = judge_quality(odd_docs, model)
     assert rows_of(judged, COUNTS) == bag(*(plain_counts(row[1]) for row in odd_rows()))
