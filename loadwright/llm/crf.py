@@ -99,7 +99,7 @@ def fit_crf(
         by_label = by_score.T.copy()
         by_emission = [[np.bincount(v, errors, shape[1]) for errors in by_label] for v in features]
         gradient = np.append(by_transition, np.swapaxes(by_emission, 1, 2))
-        return loss + penalty * weights @ weights / 2, gradient + penalty * weights
+        return loss + penalty * _dot(weights, weights) / 2, gradient + penalty * weights
 
     weights = np.zeros(labels**2 + math.prod(shape))
     if len(np.unique(truth)) > 1:
@@ -153,16 +153,31 @@ def _minimise(objective: Callable, point: np.ndarray, iterations: int) -> np.nda
         if np.abs(gradient).max() < 1e-3:
             break
         direction, factors = -gradient, []
-        for move, change in reversed(history):
-            factors.append(move @ direction / (move @ change))
-            direction = direction - factors[-1] * change
-        move, change = history[-1] if history else (gradient / np.linalg.norm(gradient), gradient)
-        direction *= move @ change / (change @ change)
-        for (move, change), factor in zip(history, reversed(factors)):
-            direction += (factor - change @ direction / (move @ change)) * move
-
-        while not (tried := objective(point + direction))[0] <= value + 1e-4 * gradient @ direction:
+        for move, change, curvature in reversed(history):
+            factors.append(_dot(move, direction) / curvature)
+            direction -= factors[-1] * change
+        if history:
+            _, change, curvature = history[-1]
+            direction *= curvature / _dot(change, change)
+        else:
+            direction /= math.sqrt(_dot(gradient, gradient))
+        for (move, change, curvature), factor in zip(history, reversed(factors)):
+            direction += (factor - _dot(change, direction) / curvature) * move
+
+        while True:
+            new_value, new_gradient = objective(point + direction)
+            if new_value <= value + 1e-4 * _dot(gradient, direction):
+                break
             direction /= 2
-        history.append((direction, tried[1] - gradient))
-        point, (value, gradient) = point + direction, tried
+        change = new_gradient - gradient
+        if (curvature := _dot(direction, change)) <= 0:
+            # The step has become smaller than floats can tell.
+            break
+        history.append((direction, change, curvature))
+        point, value, gradient = point + direction, new_value, new_gradient
     return point
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """`@` would start BLAS threads, which crawl on a machine whose cores Spark keeps busy."""
+    return np.einsum("i,i", left, right)
