@@ -61,5 +61,10 @@ def filter_by_key(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> D
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows to fit a model on; the same ones, however the rows are split."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most `size` distinct rows to fit a model on; the same ones, however the rows are split.
+
+    A filter on a hash first leaves about twice as many, so that not every task sends `size` rows.
+    """
+    lot = F.xxhash64(*rows.columns)
+    drawn = rows.where(F.pmod(lot, max(rows.count() // (2 * size), 1)) == 0)
+    return drawn.distinct().orderBy(lot, *rows.columns).limit(size)
