@@ -7,6 +7,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Mapping
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -33,8 +34,11 @@ _TOO_NEW_RANGES = """
 _TOO_NEW = re.compile(
     "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _TOO_NEW_RANGES) + "]"
 )
+# A much faster test that most texts in Latin, Greek or Cyrillic letters already fail.
+_PERHAPS_TOO_NEW = re.compile(r"[^\x00-\u0557]")
 
 _NO_PAIR = 1 << 62
+_LONG_PIECE = 10_000
 _CACHED_PIECES = 600_000
 _CACHED_LENGTH = 40
 
@@ -50,7 +54,9 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         return [ranks[piece]]
     size = len(piece)
     bits = size.bit_length()
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    # Lists are faster, but take five times the memory of arrays.
+    numbers = list if size < _LONG_PIECE else partial(array, "q")
+    following, preceding = numbers(range(1, size + 2)), numbers(range(-1, size))
 
     def leaf(start: int) -> int:
         stop = following[following[start]]
@@ -65,9 +71,10 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
                 value = tree[node ^ 1]
             node >>= 1
 
-    tree = [_NO_PAIR] * size + [leaf(start) for start in range(size)]
+    tree = numbers(map(leaf, range(size))) * 2
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     while tree[1] != _NO_PAIR:
         start = tree[1] & ((1 << bits) - 1)
@@ -181,7 +188,7 @@ class _Codec:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() or not _TOO_NEW.search(text):
+        if text.isascii() or not (_PERHAPS_TOO_NEW.search(text) and _TOO_NEW.search(text)):
             return self.pattern.findall(text, concurrent=False)
         ends = accumulate(map(len, self.pattern.findall(_TOO_NEW.sub("#", text))), initial=0)
         return [text[start:stop] for start, stop in pairwise(ends)]
