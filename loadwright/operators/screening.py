@@ -118,9 +118,11 @@ class Screening:
 
     def settle(self, *fetched_from: DataFrame) -> None:
         """Make what has been fetched so far part of what the rows would write."""
-        if self._is_shuffled or not all(map(is_broadcast, fetched_from)):
-            # Every test reads these rows again, and should not repeat a shuffle to do so.
-            self.rows, self._is_shuffled = stage_if_large(self.rows), False
+        # Every test reads these rows again, and should not repeat a shuffle to do so.
+        if self._is_shuffled:
+            self.rows, self._is_shuffled = stage(self.rows), False
+        elif not all(map(is_broadcast, fetched_from)):
+            self.rows = stage_if_large(self.rows)
         self._settled = self.rows
 
     def select(self, values: Mapping[str, Column]) -> DataFrame:
