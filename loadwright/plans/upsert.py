@@ -45,7 +45,10 @@ from loadwright.sources.target import TargetSchema
 
 SEQUENCE = "_sequence"
 FIRST_PATCH = "_first_patch"
-_PATCH, _ALONE, _CLAIMS, _SENT = "_patch", "_alone_patch", "_claims", "_as_sent"
+# A patch's own id, and that id again if a null in its key makes the patch a row by itself.
+_PATCH, _ALONE = "_patch", "_alone_patch"
+# Whether a patch sets a column of another unique key, and the patch as it was sent.
+_CLAIMS, _SENT = "_claims", "_as_sent"
 
 
 @dataclass(frozen=True)

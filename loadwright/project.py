@@ -18,10 +18,11 @@ from loadwright.errors import DefinitionError
 from loadwright.operators.registry_config import RegistryConfig
 from loadwright.plans.intake import Binding
 from loadwright.plans.transfer import Model
+from loadwright.sources.catalog import CatalogSchema
 from loadwright.sources.scratch import stage
 from loadwright.sources.target import TargetSchema
 
-_SECTIONS = {"target", "registries", "tables", "datasets", "baskets", "models"}
+_SECTIONS = {"target", "catalog", "registries", "tables", "datasets", "baskets", "models"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ class Project:
     def target(self) -> TargetSchema:
         """The target schema, which is created on first use."""
         root = self._path(self.settings["target"])
+        if database := self.settings.get("catalog"):
+            return CatalogSchema.connect(self.spark, database, self.definition(), root)
         return TargetSchema.create(self.spark, root, self.definition())
 
     def definition(self) -> SchemaDefinition:

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from loadwright import Binding, upsert, upsert_patches
 from loadwright.errors import BindingError
@@ -200,6 +201,11 @@ def test_both_ways_to_merge_treat_nulls_and_protection_alike(spark, monkeypatch,
     )
 
 
+def test_compacting_a_patch_without_a_number_fails_instead_of_losing_it(spark):
+    with pytest.raises(SparkRuntimeException, match="has no n"):
+        compact(frame(spark, "n int, k int, v int", (None, 1, 1)), ["k"], "n").collect()
+
+
 maybe_number = st.none() | st.integers(0, 2)
 maybe_key = st.none() | st.integers(0, 4)
 row_lists = st.lists(st.tuples(maybe_key, maybe_number, maybe_number), max_size=25)
