@@ -111,6 +111,8 @@ def _pruned(nodes: DataFrame, max_entries: int) -> DataFrame:
         "level", F.when(F.col("node") == _ROOT, -1).otherwise(rarity)
     )
     sizes = dict(sorted(ranked.groupBy("level").agg(F.sum(F.size("entries"))).collect()))
+    if sizes.get(-1, 0) > max_entries:
+        raise ValueError(f"{max_entries} entries are too few for the single bytes of all languages")
     running = zip(sizes, accumulate(sizes.values()))
     fitting = (level for level, entries in running if entries <= max_entries)
     kept = ranked.where(F.col("level") <= max(fitting, default=-1))

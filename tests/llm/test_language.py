@@ -67,6 +67,11 @@ def test_a_pruned_tree_is_bounded_and_still_gives_distributions(training):
         assert np.exp2(-pruned["aa"].code_lengths(gram + np.arange(256))).sum() == pytest.approx(1)
 
 
+def test_the_bound_on_entries_is_never_exceeded(training):
+    with pytest.raises(ValueError, match="too few"):
+        fit_language_models(training, max_entries=5)
+
+
 def test_unseen_texts_get_their_language(spark, models):
     seeds = range(50, 70)
     rows = [(prose(Random(n), 8, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in seeds]
