@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.frames import shuffle_partitions
+from loadwright.llm.frames import filter_by_key, shuffle_partitions
 from loadwright.llm.similarity.skipping import similar_sets
 from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import stage
@@ -37,11 +37,12 @@ def tile_links(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Dat
     a key add up to the copies of the sets that are similar to it.
     """
     prefixes = stage(_prefix_bundles(sets, threshold))
-    twins = prefixes.where(F.size("earlier") == 0).select("key", "copies", "kind")
+    twins = prefixes.where(F.size("earlier") == 0).select("key", "kind")
+    twins = twins.join(sets.select("key", "copies"), "key")
     kinds = stage(
         twins.groupBy("kind").agg(F.min("key").alias("key"), F.sum("copies").alias("copies"))
     )
-    dealt = stage(prefixes.drop("copies", "kind").join(kinds.drop("kind"), "key"))
+    dealt = stage(prefixes.drop("kind").join(kinds.drop("kind"), "key"))
     found = stage(_join_tiles(dealt, sets.drop("copies"), threshold, block_shingles))
 
     outward = found.groupBy("key").agg(F.sum("links").alias("outward"))
@@ -66,16 +67,23 @@ def _join_tiles(
     prefixes: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
 ) -> DataFrame:
     groups = stage(_groups(prefixes, block_shingles))
-    members = spread_lookup(prefixes, groups, {c: F.col(c) for c in ("bundle", "band")}, "inner")
-    tiles = (
-        members.join(sets, "key")
+    in_band = {name: F.col(name) for name in ("bundle", "band")}
+    members = stage(spread_lookup(prefixes, groups, in_band, "inner"))
+    # A group's tiles go to consecutive tasks. By their hashes, several would meet in one.
+    tasks = shuffle_partitions(sets)
+    first_task = F.pmod(F.xxhash64("bundle", "run"), tasks)
+    tile = ["task", "bundle", "run", "low", "high"]
+    return (
+        members.join(filter_by_key(sets, members), "key")
         .withColumn("block", F.pmod("key", "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("bundle", "run", "low", "high", "block", "key", "copies", "earlier", "shingles")
-    )
-    return tiles.groupBy("bundle", "run", "low", "high").applyInArrow(
-        lambda tile: _link(tile, threshold), "key long, root long, links long"
+        .withColumn("task", first_task + F.expr("high * (high + 1) div 2 + low"))
+        .withColumn("task", F.pmod("task", tasks).cast("int"))
+        .select(*tile, "block", "key", "copies", "earlier", "shingles")
+        .repartitionById(tasks, "task")
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: _link(rows, threshold), "key long, root long, links long")
     )
 
 
@@ -85,7 +93,7 @@ def _prefix_bundles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     It also has the set's size `band`, and the `kind` that it has in common with its twins.
     """
     postings = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        "key", "copies", "size", F.explode("shingles").alias("shingle")
+        "key", "size", F.explode("shingles").alias("shingle")
     )
     shared = (
         postings.groupBy("shingle")
@@ -94,7 +102,7 @@ def _prefix_bundles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     held = (
         spread_lookup(postings, stage(shared), {"shingle": F.col("shingle")}, "inner")
-        .groupBy("key", "copies", "size", "rarity", "first_holder")
+        .groupBy("key", "size", "rarity", "first_holder")
         .agg(
             F.count("*").alias("count"),
             F.bit_xor("shingle").alias("digest"),
@@ -117,7 +125,6 @@ def _prefix_bundles(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_reaches(F.col("unread"), F.col("size"), threshold))
         .select(
             "key",
-            "copies",
             "kind",
             "size",
             "bundle",
