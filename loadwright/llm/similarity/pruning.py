@@ -15,18 +15,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from loadwright.llm.batches import (
-    SLICE_ROWS,
-    as_binary,
-    bytes_of,
-    codes_of,
-    offsets_of,
-    owners_of,
-    slices,
-)
+from loadwright.llm.batches import SLICE_ROWS, as_binary, bytes_of, offsets_of, slices
 from loadwright.llm.frames import shuffle_partitions
 from loadwright.llm.similarity.shingles import shingle_sets
 from loadwright.llm.similarity.skipping import prefix_length
@@ -63,10 +56,11 @@ def isolated_keys(texts: DataFrame, width: int, threshold: Fraction, shingles: i
 def _parcels(chunk: pa.RecordBatch, width: int, threshold: Fraction, buckets: int):
     sets = shingle_sets(chunk["text"], width)
     sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
-    codes, hashes = codes_of(sets.values.to_numpy())
-    rows = np.empty(len(hashes), np.uint16)
-    rows[codes] = owners_of(sizes)
-    rows[np.bincount(codes, minlength=len(hashes)) > 1] = _SHARED
+    hashes = sets.values.to_numpy()
+    once, repeated = _find_repeats(hashes)
+    rows = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+    rows = np.append(rows[once], np.full(len(repeated), _SHARED, np.uint16))
+    hashes = np.append(hashes[once], repeated)
 
     bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
@@ -94,12 +88,18 @@ def _keep_unshared(parcels: pa.Table) -> pa.Table:
     hashes, _ = bytes_of(parcels["hashes"].combine_chunks())
     rows, offsets = bytes_of(parcels["rows"].combine_chunks())
     rows = rows.view(np.uint16)
-    codes, _ = codes_of(hashes.view(np.uint32))
-    unshared = (np.bincount(codes)[codes] == 1) & (rows != _SHARED)
+    unshared = _find_repeats(hashes.view(np.uint32))[0] & (rows != _SHARED)
     kept = as_binary(rows[unshared], offsets_of(unshared)[offsets // rows.itemsize])
     return parcels.select(["chunk", "keys", "limits"]).add_column(1, "rows", kept)
 
 
+def _find_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values occur once, and each of the others. Sorting needs less memory than hashing."""
+    ordered = np.sort(values)
+    repeated = pc.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    return ~pc.is_in(values, repeated).to_numpy(zero_copy_only=False), repeated.to_numpy()
+
+
 def _rule_out(parcels: pa.Table) -> pa.Table:
     keys, limits = (
         bytes_of(parcels[column].combine_chunks().drop_null()[:1])[0].view(np.int64)
