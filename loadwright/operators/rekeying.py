@@ -12,7 +12,7 @@ from loadwright.definitions import KEY
 from loadwright.operators.numbering import assign_keys, fill_missing_keys
 from loadwright.operators.relations import lookup
 from loadwright.operators.sizing import candidates
-from loadwright.operators.skew import spread_lookup
+from loadwright.operators.skew import HotKeys, spread_lookup
 from loadwright.sources.scratch import stage
 
 WORKING_KEY = "_working_key"
@@ -42,10 +42,12 @@ def stored_keys(rows: DataFrame, stored: DataFrame, on: Sequence[str], key: str
     return lookup(rows, known, on)
 
 
-def translate(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
+def translate(
+    rows: DataFrame, column: str, key_map: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Rewrite a reference by pairs of (working key, target key); null where there is no pair."""
     return (
-        spread_lookup(rows, key_map.toDF("_from", "_to"), {"_from": F.col(column)})
+        spread_lookup(rows, key_map.toDF("_from", "_to"), {"_from": F.col(column)}, hot=hot)
         .withColumn(column, F.col("_to"))
         .drop("_to")
     )

@@ -64,7 +64,7 @@ class Screening:
         self.is_strict = False
         self._source = source
         self._is_shuffled = merge_copies
-        self._parent_names = {c: self.values[c] for c in table.references if c in self.values}
+        self._parent_names = {c: value for c, value in self.values.items() if table[c].references}
         self._drawn = self._draw_unique_defaults()
         # The rows with only those joins that `values` depend on.
         self._settled = self.rows

@@ -52,9 +52,9 @@ def transfer_by_natural_keys(
                 key_maps[name] = _key_map(intake, new)
             changed = 0
             if intake.matched.count:
-                updates = _translate_links(matched, intake, key_maps).select(intake.supplied)
+                updates = _translate_links(matched, screening, key_maps).select(intake.supplied)
                 changed = update_stored_rows(target, intake, updates, natural_key)
-            added = target.append(name, _translate_links(new, intake, key_maps))
+            added = target.append(name, _translate_links(new, screening, key_maps))
             results[name] = intake.result(added, changed)
     return results
 
@@ -89,11 +89,12 @@ def _key_map(intake: Intake, new: DataFrame) -> DataFrame:
 
 
 def _translate_links(
-    rows: DataFrame, intake: Intake, key_maps: Mapping[str, DataFrame]
+    rows: DataFrame, screening: Screening, key_maps: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Translate the references that `_bind` did not: unenforced ones and self-references."""
-    table = intake.table
-    for field in (table[column] for column in intake.supplied):
+    table = screening.table
+    for field in (table[column] for column in screening.supplied):
         if field.references in key_maps and (field.references == table.name or not field.enforced):
-            rows = translate(rows, field.name, key_maps[field.references])
+            hot = screening.hot_parents(field.name)
+            rows = translate(rows, field.name, key_maps[field.references], hot)
     return rows
