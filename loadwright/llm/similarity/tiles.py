@@ -143,10 +143,11 @@ def _groups(prefixes: DataFrame, block_shingles: int) -> DataFrame:
     )
     run = F.col("band") - F.row_number().over(Window.partitionBy("bundle").orderBy("band"))
     totals = {c: F.sum(c).over(Window.partitionBy("bundle", "run")) for c in ("sets", "shingles")}
-    for_every_task = F.lit(math.isqrt(2 * shuffle_partitions(prefixes)))
+    # Every block is another copy of the group, so it gets only twice its share of the tasks.
+    tasks = 2 * shuffle_partitions(prefixes) * F.col("sets") / max(prefixes.count(), 1)
     blocks = F.greatest(
         F.ceil(F.col("shingles") / block_shingles),
-        F.least(F.ceil(F.col("sets") / _FEWEST_SETS), for_every_task),
+        F.least(F.ceil(F.col("sets") / _FEWEST_SETS), F.floor(F.sqrt(2 * tasks))),
     )
     return (
         bands.withColumn("run", run)
