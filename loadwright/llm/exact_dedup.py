@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.frames import WHITESPACE, whole_text
+from loadwright.llm.frames import WHITESPACE, packed, settled, unpacked, whole_text
+from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import scratch_path, scratch_scope, stage_measured
 
 BUCKET_BYTES = 1 << 20
@@ -86,9 +87,8 @@ def build_index(
     """
     spark = docs.sparkSession
     folder = folder or scratch_path(spark)
-    bare = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITESPACE, whole_text())
     rows = docs.select(
-        "doc_id", F.length(whole_text()).alias("length"), bare.cast("binary").alias("content")
+        "doc_id", F.length(whole_text()).alias("length"), _content().alias("content")
     ).withColumn("key", F.shiftrightunsigned(hash_function(F.col("content")), 64 - _KEY_BITS))
 
     with scratch_scope(spark):
@@ -110,6 +110,38 @@ def build_index(
     return HashIndex.open(spark, folder)
 
 
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text) that stay by the rules of `build_index`, with all columns.
+
+    Ids may be null or repeat. Of rows that agree in id, text and length, any one stays.
+    """
+    on = {name: F.col(name) for name in ("doc_id", "text_sha256")}
+    surplus = settled(
+        docs.sparkSession,
+        lambda: build_index(docs)
+        .groups()
+        .where(F.col("group_size") > 1)
+        .groupBy(*on)
+        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+        .where(~F.col("all_stay"))
+        .drop("all_stay"),
+    )
+    rows = packed(docs, doc_id=F.col("doc_id"), text_sha256=F.sha2(_content(), 256))
+    kept = spread_lookup(rows, surplus, on, "left_anti", null_safe=True).select("row")
+    repeated = surplus.where("one_stays")
+    if not repeated.isEmpty():
+        longest = F.max_by("row", F.length(whole_text("row.text"))).alias("row")
+        rivals = spread_lookup(rows, repeated, on, "left_semi", null_safe=True)
+        kept = kept.union(rivals.groupBy(*on).agg(longest).select("row"))
+    return unpacked(kept)
+
+
+def _content() -> Column:
+    """The bytes that are compared: those of the text without its white space."""
+    bare = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITESPACE, whole_text())
+    return bare.cast("binary")
+
+
 def _with_bucket(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     slot = F.shiftright("key", _KEY_BITS - depth)
     return rows.withColumn("slot", slot).join(F.broadcast(directory), "slot", "left").drop("slot")

@@ -7,9 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.llm.exact_dedup import HashIndex, build_index
-from tests.llm.corpus import documents, prose, words
-from tests.support import bag, rows_of
+from loadwright.llm.exact_dedup import HashIndex, build_index, drop_exact_copies
+from tests.llm.corpus import documents, prose, with_clashing_columns, words
+from tests.support import bag, frame, rows_of
 
 
 def copied_texts() -> list:
@@ -66,5 +66,16 @@ def test_odd_rows(odd_docs):
     assert found == bag(*alone, *empty, (7, 7, 2, True), (7, 7, 2, False))
 
 
+def test_dropping_copies_keeps_whole_rows_whatever_their_ids(spark, small_and_large):
+    staying = [(2, "a  b"), (3, "twice"), (4, "c  d"), (1, "other"), (None, "x y"), (6, " ")]
+    going = [(1, "a b"), (3, "twice"), (4, "cd"), (None, "xy"), (None, "other"), (5, None)]
+    docs = with_clashing_columns(frame(spark, "doc_id long, text string", *going, *staying))
+    docs = docs.withColumn("text_sha256", F.create_map(F.lit("my"), F.lit("own")))
+    kept = drop_exact_copies(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id text") == bag(*staying)
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert build_index(no_docs).groups().count() == 0
+    assert drop_exact_copies(no_docs).count() == 0
