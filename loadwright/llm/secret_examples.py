@@ -2,6 +2,7 @@
 
 Real credentials must not be gathered to train on. These are random strings in the public formats
 of credentials, set among harmless look-alikes into passages of the corpus and into settings files.
+Words like `key` also come with program code and placeholders, so that they alone prove nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from loadwright.llm.secret_tokens import HARMLESS_WORDS, KEY_PREFIXES, SECRET_WO
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 _WORDS = "access admin app client data home mail main server service shop site test the web".split()
+_CODE_WORDS = "cache char copy current file get index item list load name next read string".split()
 _ASSIGNMENTS = ('{} = "', "{} = '", "{} = ", "{}=", '{}="', "{}: ", '"{}": "', "{} is ")
 
 Example = tuple[str, list[tuple[int, int]]]
@@ -34,6 +36,7 @@ def training_examples(passages: Sequence[str], count: int, seed: int = 0) -> lis
         for is_secret in (False, False, chance.random() < 0.7):
             item = _item(chance, is_secret, separator == "\n" or chance.random() < 0.4)
             pieces.insert(chance.randint(0, len(pieces)), item)
+        pieces.insert(chance.randint(0, len(pieces)), (_code(chance), "", ""))
 
         text, spans = "", []
         for lead, secret, tail in pieces:
@@ -61,6 +64,29 @@ def _item(chance: Random, is_secret: bool, is_assigned: bool) -> tuple[str, str,
     return lead + _look_alike(chance) + tail, "", ""
 
 
+def _code(chance: Random) -> str:
+    """A line of a program or template that speaks of a secret without giving one away."""
+
+    def identifier() -> str:
+        words = chance.sample(_CODE_WORDS + _WORDS, chance.choice((1, 2, 2, 2, 3, 5)))
+        camel = "".join(map(str.title, words))
+        return chance.choice(("".join(words), "".join(words), "_".join(words), camel, f"to{camel}"))
+
+    name, one, two = chance.choice(SECRET_WORDS), identifier(), identifier()
+    name = chance.choice((name, name, name.upper(), f"self.{name}", f"{two}[{name}]"))
+    value = chance.choice((one, one, f"{one}({two})", f"{one}.{two}", f"{one}[0]", f"{one}, {two}"))
+    placeholder = chance.choice((f"${{{one.upper()}}}", f"<{one}>", f"{one} {two}"))
+    return chance.choice(
+        (
+            name + chance.choice(("=", ": ", " += ", " == ")) + value,
+            f"{name} = {value}",
+            f"{two}({name}={value})",
+            f"def {two}({name}):\n    {identifier()} = {value}",
+            f'{name}: "{placeholder}"',
+        )
+    )
+
+
 def _credential(chance: Random, is_announced: bool) -> str:
     def draw(alphabet: str, shortest: int, longest: int) -> str:
         return "".join(chance.choices(alphabet, k=chance.randint(shortest, longest)))
