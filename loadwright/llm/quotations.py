@@ -112,8 +112,9 @@ def _reply_trees(rows: DataFrame) -> DataFrame:
         spread_lookup(nodes, trees, {"conv_id": F.col("conv_id")}, null_safe=True)
         .join(_quoted_parents(numbered), "node", "left")
         .withColumn("parent", F.coalesce("parent", F.when(node > root, node - 1)))
+        .drop("conv_id")
     )
-    return nodes.join(depth_first_order(nodes), "node").select(
+    return depth_first_order(nodes).select(
         "digest",
         (node - root).alias("number"),
         (F.col("parent") - root).alias("parent"),

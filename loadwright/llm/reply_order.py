@@ -1,4 +1,7 @@
-"""The depth-first order of reply trees of any size or depth, by ranking their Euler tours.
+"""The depth-first order of reply trees of any size or depth.
+
+Nearly all trees are small. Each of these is gathered into one row, where the paths from its root
+are sorted. The others are never gathered: their Euler tours are ranked, with the same outcome.
 
 A tour enters a message, visits its replies in order, and leaves it. Each step knows the one before.
 Pointer jumping then adds up the steps before each one in a logarithmic number of joins, and no two
@@ -14,16 +17,52 @@ from loadwright.operators.numbering import with_previous
 from loadwright.operators.relations import union_all
 from loadwright.sources.scratch import stage
 
+SMALL_TREE = 128
+
 
-def depth_first_order(nodes: DataFrame) -> DataFrame:
-    """For written `nodes` (node, parent, tree_size), give node, position and depth, both from 0.
+def depth_first_order(nodes: DataFrame, small_tree: int = SMALL_TREE) -> DataFrame:
+    """Add position and depth, both from 0, to written `nodes` (node, parent, root, tree_size).
 
-    Nodes are positive numbers, siblings go in ascending order, and each tree has one root.
+    A tree's nodes are consecutive positive numbers from its root on, and each follows its parent.
+    Siblings go in ascending order. No row gathers more than `small_tree` nodes.
     """
-    (largest,) = nodes.agg(F.max("tree_size")).first()
+    is_small = F.col("tree_size") <= small_tree
+    ordered = _by_sorted_paths(nodes.where(is_small))
+    large = nodes.where(~is_small)
+    (largest,) = large.agg(F.max("tree_size")).first()
+    if largest is None:
+        return ordered
+    return ordered.unionByName(large.join(_by_ranked_tours(large, largest), "node"))
+
+
+def _by_sorted_paths(nodes: DataFrame) -> DataFrame:
+    """A path lists the places, within their tree, of the nodes from the root down to one node."""
+
+    def extend(paths: Column, member: Column) -> Column:
+        above = F.get(paths, (member["parent"] - member["root"]).cast("int"))
+        own = F.array(F.size(paths))
+        return F.array_append(paths, F.coalesce(F.concat(above, own), own))
+
+    columns = ["node", *(name for name in nodes.columns if name != "node")]
+    paths = F.aggregate("members", F.array().cast("array<array<int>>"), extend)
+    visits = F.transform(
+        F.sort_array(paths),
+        lambda path: F.get("members", F.element_at(path, -1)).withField("depth", F.size(path) - 1),
+    )
+    return (
+        nodes.groupBy("root")
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("members"))
+        .select(F.posexplode(visits).alias("position", "visit"))
+        .select("visit.*", "position")
+        .withColumns({name: F.col(name).cast("long") for name in ("position", "depth")})
+    )
+
+
+def _by_ranked_tours(nodes: DataFrame, largest: int) -> DataFrame:
+    """Gives node, position and depth, for trees of up to `largest` nodes."""
     steps = stage(_tour(nodes))
-    finished, reach = [steps.limit(0)], 1
-    while reach < 2 * (largest or 0):
+    finished, reach = [], 1
+    while reach < 2 * largest:
         steps = stage(_jump(steps.where(2 * F.col("tree_size") > reach)))
         reach *= 2
         finished.append(steps.where(2 * F.col("tree_size") <= reach))
