@@ -40,13 +40,16 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 2000
     labels are left out. So that layout is not taken for quality, every document is also shown with
     its lines wrapped or its punctuation gone. So that the model learns where one kind gives way to
     the other, half of the examples are cut up and spliced together anew. Unless there are examples
-    of both kinds, the model takes every line for content.
+    of both kinds, the model takes every line for content. Of the rows that share a doc_id, only the
+    one whose text sorts first is shown, so that the bound holds however often an id repeats.
     """
     known = labels.select("doc_id", F.col("quality").cast("boolean").alias("good")).dropna()
     sample = F.broadcast(bounded_sample(known, max_documents))
     shown = (
         docs.select("doc_id", "text")
         .join(sample, "doc_id")
+        .groupBy("doc_id", "good")
+        .agg(F.min("text").alias("text"))
         .withColumn("text", F.explode(F.array("text", _laid_out_anew(F.col("text")))))
     )
     rows = shown.select(text_function(_line_features, "binary")("text"), "good").collect()

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadwright.llm import quality
 from loadwright.llm.quality import fit_line_model, judge_quality, keep_good_documents
 from loadwright.llm.queries import read_table
 from loadwright.llm.text_profile import profile
@@ -68,6 +69,15 @@ def test_odd_rows(odd_docs, model):
     assert rows_of(kept, "doc_id kept") == bag(*((n, "mine") for n in (6, 7, 7, None)))
 
 
+def test_a_repeated_id_is_one_example(spark, monkeypatch):
+    def lines_shown(copies: int) -> int:
+        docs = spark.range(copies).selectExpr("1L doc_id", "'Page ' || id text")
+        return fit_line_model(docs, frame(spark, "doc_id long, quality int", (1, 1)))
+
+    monkeypatch.setattr(quality, "fit_crf", lambda features, starts, truth, labels: len(truth))
+    assert lines_shown(5000) == lines_shown(1)
+
+
 def test_without_examples_every_line_is_content(spark, no_docs):
     untrained = fit_line_model(no_docs, frame(spark, "doc_id long, quality int", (1, None)))
     assert judge_quality(no_docs, untrained).count() == 0
