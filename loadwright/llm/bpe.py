@@ -5,10 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from array import array
+import string
 from collections.abc import Mapping
-from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,9 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.batches import offsets_of, share, text_function
+from loadwright.llm.batches import as_binary, bytes_of, offsets_of, share, text_function
+from loadwright.llm.frames import WHITESPACE
+from loadwright.llm.merge_trees import Merger
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,60 +38,14 @@ _TOO_NEW = re.compile(
 # A much faster test that most texts in Latin, Greek or Cyrillic letters already fail.
 _PERHAPS_TOO_NEW = re.compile(r"[^\x00-\u0557]")
 
-_NO_PAIR = 1 << 62
-_LONG_PIECE = 10_000
-_CACHED_PIECES = 600_000
-_CACHED_LENGTH = 40
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge the pair of lowest rank, the leftmost of equals, until none is left: O(n log n).
+# The first bytes, in UTF-8, of the control characters and of all that Unicode takes as white space.
+_MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_BLANK = np.isin(np.arange(256), list(WHITESPACE.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
-    A segment tree has a leaf for each byte position. The leaf of a live part holds the rank of the
-    pair that starts there, with the position in its low bits, so the root names the next merge.
-    A merge changes three leaves: its own, its left neighbour's and that of the part it swallows.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    bits = size.bit_length()
-    # Lists are faster, but take five times the memory of arrays.
-    numbers = list if size < _LONG_PIECE else partial(array, "q")
-    following, preceding = numbers(range(1, size + 2)), numbers(range(-1, size))
-
-    def leaf(start: int) -> int:
-        stop = following[following[start]]
-        rank = ranks.get(piece[start:stop]) if stop <= size else None
-        return _NO_PAIR if rank is None else rank << bits | start
-
-    def update(position: int, value: int) -> None:
-        node = size + position
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    tree = numbers(map(leaf, range(size))) * 2
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    while tree[1] != _NO_PAIR:
-        start = tree[1] & ((1 << bits) - 1)
-        swallowed = following[start]
-        following[start] = following[swallowed]
-        preceding[following[start]] = start
-        update(swallowed, _NO_PAIR)
-        if start:
-            update(preceding[start], leaf(preceding[start]))
-        update(start, leaf(start))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+_CACHED_WORDS = 600_000
+_CACHED_LENGTH = 40
 
 
 class Tokenizer:
@@ -149,36 +104,23 @@ class Tokenizer:
         return text_function(digest, ", ".join(map(" ".join, fields.items())))(text)
 
 
-class _PieceCache(dict):
-    """Maps a piece to its packed ids, and remembers a bounded number of short pieces."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_LENGTH:
-            self[piece] = ids
-        return ids
-
-
 class _Codec:
-    """What each worker holds of a vocabulary."""
+    """What each worker holds: a vocabulary, and the packed ids of a bounded number of words."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self.pattern = regex.compile(pattern)
-        self.pieces = _PieceCache(ranks)
-        by_id = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        self.splits_words = pattern == SPLIT_PATTERN
+        self.merger = Merger(ranks)
+        self.tokens = self.merger.tokens
+        self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of = self.pieces.__getitem__
-        rows = [b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()]
-        offsets = pa.array(offsets_of([len(row) // 4 for row in rows]), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
+        data, offsets = bytes_of(texts)
+        bounds = self._word_bounds(data, offsets)
+        words = as_binary(data, bounds).view(pa.string()).dictionary_encode()
+        ids, ends = bytes_of(self._recall(words.dictionary).take(words.indices))
+        ends = ends[bounds.searchsorted(offsets)] // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.view(np.int32))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten()
@@ -187,9 +129,44 @@ class _Codec:
         tokens = self.tokens.take(pc.if_else(known, ids, None))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
+    def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut texts into words that split, each by itself, into the same pieces as in their text.
+
+        `SPLIT_PATTERN` always begins a piece at the last blank before something else, and at
+        punctuation that follows a letter. With any other pattern, a whole text is one word.
+        """
+        is_bound = np.zeros(len(data) + 1, bool)
+        if self.splits_words:
+            is_bound[:-2] = _IS_BLANK[data[:-1]] & ~_MAY_BEGIN_BLANK[data[1:]]
+            is_bound[offsets - 1] = False
+            is_bound[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+        is_bound[offsets] = True
+        return np.flatnonzero(is_bound)
+
+    def _recall(self, distinct: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each word; those that are not remembered are encoded together."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self.cache.get, words)), pa.binary())
+        unknown = found.is_null()
+        new = words[unknown.to_numpy(zero_copy_only=False)]
+        encoded = self._encode_words(new)
+        if len(self.cache) >= _CACHED_WORDS:
+            self.cache.clear()
+        short = pc.binary_length(distinct).filter(unknown).to_numpy() <= _CACHED_LENGTH
+        self.cache.update(zip(new[short], encoded.filter(short).to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(found, unknown, encoded)
+
+    def _encode_words(self, words: np.ndarray) -> pa.BinaryArray:
+        split = list(map(self._split, words))
+        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        ids = self.merger.merge(pieces.dictionary).take(pieces.indices)
+        ends = ids.offsets.to_numpy()[offsets_of(list(map(len, split)))]
+        return as_binary(ids.values.to_numpy(), ends)
+
     def _split(self, text: str) -> list[str]:
         if text.isascii() or not (_PERHAPS_TOO_NEW.search(text) and _TOO_NEW.search(text)):
-            return self.pattern.findall(text, concurrent=False)
+            is_piece = self.splits_words and text.removeprefix(" ").isalpha()
+            return [text] if is_piece else self.pattern.findall(text, concurrent=False)
         ends = accumulate(map(len, self.pattern.findall(_TOO_NEW.sub("#", text))), initial=0)
         return [text[start:stop] for start, stop in pairwise(ends)]
 

@@ -3,16 +3,19 @@ from __future__ import annotations
 import base64
 import os
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadwright.llm.bpe import SPLIT_PATTERN, Tokenizer, merge_piece
+from loadwright.llm.bpe import SPLIT_PATTERN, Tokenizer
+from loadwright.llm.merge_trees import Merger, merge_piece
 from loadwright.llm.queries import VOCABULARY, multilingual_tokenizer
 from tests.llm.corpus import documents
 from tests.support import frame
@@ -45,6 +48,30 @@ def test_the_tree_merges_like_a_linear_search(piece, merged):
     assert merge_piece(piece.encode(), ranks) == [ranks[part] for part in parts]
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), max_size=20), st.integers(0, 400))
+def test_trees_side_by_side_merge_like_each_by_itself(merged, count):
+    tokens = dict.fromkeys([*map(str.encode, merged), *(bytes([byte]) for byte in range(256))])
+    ranks, chance = {token: rank for rank, token in enumerate(tokens)}, Random(count)
+    pieces = [bytes(chance.choices(b"ab", k=chance.randint(1, 33))) for _ in range(count)]
+    found = Merger(ranks).merge(pa.array(pieces, pa.binary()))
+    assert found.to_pylist() == [merge_piece(piece, ranks) for piece in pieces]
+
+
+def test_blanks_of_every_kind_split_as_published(spark, tokenizer, published):
+    blanks = [character for character in map(chr, range(0x3100)) if character.isspace()]
+    texts = [f"a{x}{y}{z}b" for x, y, z in product(" \n", blanks, blanks)]
+    texts += ["".join(text) for size in range(6) for text in product("s' \n\u00a0", repeat=size)]
+    for text, ids in documents(spark, texts).select("text", tokenizer.encode("text")).collect():
+        assert ids == published.encode_ordinary(text)
+
+
+def test_another_pattern_may_merge_across_blanks(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256, b"a b": 257}
+    ids = Tokenizer(spark, ranks, "(?s).+").encode("text")
+    assert documents(spark, ["a ba b"]).select(ids).first()[0] == [257, 257]
+
+
 def test_ids_equal_the_published_ones_and_decode_to_the_text(spark, tokenizer, published):
     chance = Random(0)
     points = [*range(0x3400), *range(0xA700, 0xAC00), *range(0xE000, 0x40000, 7)]
