@@ -8,6 +8,8 @@ of the conversation that holds it unquoted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,11 @@ UNKNOWN_ROLE = "unknown"
 
 _QUOTE_MARKS = r"\A[ \t>]*"
 # A quoted line, or a line like "On Monday, Kim wrote:" that stands before one.
-_QUOTED_LINE = r"(?dm)^(?:[ \t]*>.*|.*\b(?:wrote|writes|said):[ \t\r]*(?=\n\s*>))(?:\n|\z)"
+_QUOTED_LINE = r"(?dm)^(?:[ \t]*>.*|.*:(?<=\b(?:wrote|writes|said):)[ \t\r]*(?=\n\s*>))(?:\n|\z)"
+# All but letters, digits, line feeds and the marks that end a sentence.
+_IGNORED = r"[^\pL\pN\n.!?]+|[.!?](?!\s)"
+# One mark ends all sentences, and a sigma is the same wherever in a word it stands.
+_FOLDED = {"!": ".", "?": ".", "\n\n": ".\n", "ς": "σ"}
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -42,7 +48,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     digest. Texts are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
-    rows = rows.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*")))))
+    header = F.to_json(F.struct("conv_id", "turn", "role"))
+    rows = rows.withColumn("digest", F.unhex(F.md5(F.concat(header, "text"))))
     links = settled(messages.sparkSession, lambda: _reply_trees(rows))
     content = trimmed(F.regexp_replace("text", _QUOTED_LINE, ""))
     spoken = rows.withColumn("content", content).drop("text").dropDuplicates(["digest"])
@@ -75,17 +82,21 @@ def passages(text: Column) -> Column:
     """The passages of a text: level, hash and length, each once."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.regexp_replace(line, _QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), body.alias("body"))
+        marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+        level = F.when(line.contains(">"), marks).otherwise(0)
+        return F.struct(level.alias("level"), line.alias("body"))
+
+    def lines_and_sentences(plain: Column) -> Column:
+        lines = F.split(F.replace(plain, F.lit(".")), "\n")
+        return F.concat(lines, F.split(F.replace(plain, F.lit("\n")), r"\."))
 
     def at_level(lines: Column, level: Column) -> Column:
         bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]))
-        block = F.array_join(bodies, "\n", "")
-        units = F.concat(F.array_compact(bodies), F.split(block, r"[.!?]\s+|\n\s*\n"))
-        plain = F.transform(units, lambda unit: F.lower(F.regexp_replace(unit, r"[^\pL\pN]+", "")))
+        plain = F.lower(F.regexp_replace(F.array_join(bodies, "\n", ""), _IGNORED, ""))
+        for written, folded in _FOLDED.items():
+            plain = F.replace(plain, F.lit(written), F.lit(folded))
         return F.transform(
-            F.array_distinct(F.array_remove(plain, "")),
+            F.array_distinct(F.array_remove(_once(plain, lines_and_sentences), "")),
             lambda unit: F.struct(
                 level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")
             ),
@@ -95,7 +106,12 @@ def passages(text: Column) -> Column:
         levels = F.array_distinct(F.transform(lines, lambda line: line["level"]))
         return F.flatten(F.transform(levels, lambda level: at_level(lines, level)))
 
-    return F.transform(F.array(F.transform(F.split(text, "\n"), parse)), at_every_level)[0]
+    return _once(F.transform(F.split(text, "\n"), parse), at_every_level)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `use` reads it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _reply_trees(rows: DataFrame) -> DataFrame:

@@ -37,6 +37,21 @@ def test_quotes_link_to_their_originals_and_are_removed(spark):
     )
 
 
+def test_a_quote_is_found_despite_case_marks_and_line_ends(spark):
+    quotes = {
+        "Η οδος μας κλείνει. Ναι.": "> Η ΟΔΟΣ\r\n> ΜΑΣ ΚΛΕΊΝΕΙ!\r\nreply",
+        "Take version 3.5 now! It works.": "Kim said: \r\n> take version\n> 3.5 now\nreply",
+        "A heading\n---\nand two\nlines": "> and two lines\nreply",
+    }
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, (original, quote) in enumerate(quotes.items())
+        for turn, text in enumerate((original, "Something else.", quote))
+    ]
+    replies = link_replies(frame(spark, MESSAGES, *rows)).where("turn = 2")
+    assert rows_of(replies, "parent quote_level content") == bag(*[(0, 1, "reply")] * 3)
+
+
 def test_large_trees_come_in_depth_first_order_and_bounded_parts(spark, as_if_large):
     chance, rows, expected = Random(0), [], []
     for conv_id, size in enumerate((1, 2, 4, 9, 130)):
