@@ -36,6 +36,7 @@ def spread_lookup(
 
     Keys are compared, and hashed, in the types that the table stores. If the join will shuffle and
     the `hot` keys are not known, the rows are counted first. That only steers the work.
+    If the table has several rows for a hot key, each of them is sent to every salt.
     """
     on = in_types_of(table, rows, on)
     if is_small(rows) or is_broadcast(table):

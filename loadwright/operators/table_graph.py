@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.relations import lookup, stack, union_all
+from loadwright.operators.skew import spread_lookup
 from loadwright.sources.scratch import Passes, stage, stage_measured
 
 _TABLE = ["schema_name", "table_name"]
@@ -104,7 +105,8 @@ def _shortest_paths(references: DataFrame, limit: int | None = None) -> DataFram
         second_leg = known.withColumnRenamed("table_name", "via")
         if limit is not None and _join_size(first_leg, second_leg, via) > limit:
             return None
-        both_legs = first_leg.join(second_leg, via)
+        # Most paths may lead through one hub table, like a registry.
+        both_legs = spread_lookup(first_leg, second_leg, {c: F.col(c) for c in via}, "inner")
         longer = both_legs.select(*_TABLE, "parent", F.col("distance") + reach)
         shortest = F.min("distance").alias("distance")
         known, reach = known.union(longer).groupBy(*_TABLE, "parent").agg(shortest), 2 * reach
