@@ -59,18 +59,21 @@ def fit_secret_tagger(examples: Sequence[Example]) -> Crf:
     return fit_crf(np.array(tokens.features), tokens.starts, truth, labels=3, iterations=50)
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`, the spans (kind, start, end) in each whole `text`, replacing such a column.
 
     Positions are code points, the end exclusive. The kinds are those of `BASE_PATTERNS`, whose
     spans may overlap each other, and `tagged` for eight or more characters that the tagger finds
     beyond them. Spans are ordered by start and then by kind. A null or empty text has none. Each
     row is scanned by itself, and no rows give no rows.
+
+    The span of an assignment is its value. With `whole_matches` it is all that the pattern matched,
+    from the name on; the least length still applies to the value.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for row, *span in (*_base_spans(texts), *_tagged_spans(texts, tagger)):
+        for row, *span in (*_base_spans(texts, whole_matches), *_tagged_spans(texts, tagger)):
             found[row].append(span)
         return pa.array([list(_without_known(sorted(spans))) for spans in found], _SPANS)
 
@@ -95,14 +98,16 @@ def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
     )
 
 
-def _base_spans(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+def _base_spans(
+    texts: pa.Array, whole_matches: bool = False
+) -> Iterator[tuple[int, int, int, int]]:
     """Row, start, number of the kind and end. Arrow first tells which texts match at all."""
     for kind, (pattern, shortest) in enumerate(BASE_PATTERNS.values()):
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                 start, end = match.span(match.lastindex)
                 if end - start >= shortest:
-                    yield row, start, kind, end
+                    yield row, match.start() if whole_matches else start, kind, end
 
 
 def _tagged_spans(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, int, int, int]]:

@@ -91,11 +91,11 @@ def plain_classes(texts: list, width: int, threshold: str) -> list[tuple[int, in
     return [(n, len(sets[n]), component[n], links[n]) for n in range(len(sets))]
 
 
-def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def plain_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ia){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in [*kinds, ("hex", "[0-9a-f]+", 0, 16)]
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from loadwright.llm import queries, statements
-from tests.llm.corpus import plain_counts, plain_secrets
+from tests.llm.corpus import documents, plain_counts, plain_secrets
 from tests.support import rows_of
 
 
@@ -56,11 +56,22 @@ def test_held_out_languages(spark, sample_folder, docs):
     assert len(found) == len(docs) and sum(right) > 0.97 * len(right) > 0
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ['😀 Token = "0123456789abcdef"', "password = elevenchars", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:5] for row in found] == [
+        (1, 0, 1, sha256(b"assign:2:27,hex:11:27").hexdigest()),
+        *[(0, 0, 0, sha256(b"").hexdigest())] * 2,
+    ]
+
+
 def test_secret_spans(spark, sample_folder, docs):
     found = queries.secret_spans(spark, sample_folder).collect()
     added = 0
     for row in found:
-        spans = plain_secrets(docs[row.doc_id].text)
+        spans = plain_secrets(docs[row.doc_id].text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
