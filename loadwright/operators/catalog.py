@@ -37,7 +37,8 @@ def binding_problems(catalog: DataFrame) -> DataFrame:
     tables = catalog.groupBy(*_TABLE).agg(
         F.bool_or(is_target).alias("has_target"), F.bool_or(is_mirror).alias("has_mirror")
     )
-    mirrored = lookup(columns, tables.where("has_mirror"), _TABLE, "inner")
+    # Both grow with the catalog, whose files compress so well that Spark would broadcast them.
+    mirrored = lookup(columns, tables.where("has_mirror").hint("merge"), _TABLE, "inner")
 
     same_type = F.expr("data_type = first_type AND data_type = last_type")
     needs_value = F.col("is_required") & F.isnull("default_value")
@@ -48,7 +49,7 @@ def binding_problems(catalog: DataFrame) -> DataFrame:
         "missing_required": is_target & needs_value & ~F.col("is_supplied"),
     }
     return (
-        lookup(mirrored, names, [*_TABLE, "folded"])
+        lookup(mirrored, names.hint("merge"), [*_TABLE, "folded"])
         .select(
             *_TABLE,
             F.when(F.col("has_target"), F.col("column_name")).otherwise("").alias("column_name"),

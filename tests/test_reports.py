@@ -9,7 +9,8 @@ from loadwright.operators.checks import missing_parents, null_counts, repeated_k
 from loadwright.operators.comparison import column_effects, preview_upsert, reconcile
 from loadwright.operators.key_space import audit_counter_sync, shared_keys
 from loadwright.operators.profiling import profile_keys
-from tests.support import bag, frame, rows_of
+from loadwright.sources.scratch import stage
+from tests.support import bag, executed_plan, frame, rows_of
 
 COLUMNS = "k int, a string, b int"
 
@@ -107,3 +108,18 @@ def test_column_names_match_apart_from_the_case_of_ascii_letters(spark):
         ("t", "é", "missing_required"),
         ("T", "", "no_target"),
     )
+
+
+def test_binding_problems_broadcast_no_part_of_the_catalog(spark):
+    columns = spark.range(2000).selectExpr(
+        "string(id div 20) schema_name",
+        "if(id % 2 = 0, 'target', 'mirror') side",
+        "'t' table_name",
+        "string(id div 2) column_name",
+        "if(id = 1, 'text', 'bigint') data_type",
+        "true is_required",
+        "string(null) default_value",
+    )
+    problems = binding_problems(stage(columns))
+    assert "Broadcast" not in executed_plan(problems)
+    assert rows_of(problems) == bag(("0", "t", "0", "type_differs"))
