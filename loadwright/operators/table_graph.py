@@ -2,6 +2,9 @@
 
 All schemas are handled together by repeated joins, and none has to fit into one task. References
 to tables that the catalog does not list are ignored.
+
+The joins ask for a shuffle. A catalog compresses so well that Spark would otherwise broadcast one
+side, and so send the tables of all schemas through the driver at every step.
 """
 
 from __future__ import annotations
@@ -44,20 +47,22 @@ def load_levels(catalog: DataFrame) -> DataFrame:
         )
     )
     rising, settled = links.groupBy(*_TABLE).agg(F.max("rise").alias("load_level")), []
-    level = F.col("load_level")
+    level, open_links, passes = F.col("load_level"), links, Passes()
     # After n steps a table stands at its level or at n, whichever is lower. Levels have no holes,
     # so once no table stands at n - 1, those at n will rise for ever.
     for steps in count(1 + _STEPS_PER_PASS, _STEPS_PER_PASS):
         for _ in range(_STEPS_PER_PASS):
             highest = F.max(level + F.col("rise")).alias("load_level")
-            rising = _with_parent(links, rising).groupBy(*_TABLE).agg(highest)
+            rising = _with_parent(open_links, rising).groupBy(*_TABLE).agg(highest)
         levels, found = stage_measured(rising, just_settled=F.count_if(level == steps - 1))
         settled.append(levels.where(level < steps))
         if not found["just_settled"]:
             break
         rising = levels.where(level == steps)
+        # A link to a settled table raises no level any more, and need not be shuffled again.
+        open_links, _ = passes.stage(_with_parent(open_links, rising.select(*_TABLE)))
     parents = links.groupBy(*_TABLE).agg(F.sum("rise").alias("parent_count"))
-    return parents.join(union_all(settled), _TABLE, "left")
+    return parents.join(union_all(settled).hint("merge"), _TABLE, "left")
 
 
 def cycle_groups(catalog: DataFrame, paths_per_reference: int = 100) -> DataFrame:
@@ -71,7 +76,7 @@ def cycle_groups(catalog: DataFrame, paths_per_reference: int = 100) -> DataFram
     paths = _shortest_paths(references, limit=paths_per_reference * found["size"])
     groups = _groups_by_names(references) if paths is None else _groups_by_paths(paths)
     sizes = groups.groupBy("schema_name", "group_name").agg(F.count("*").alias("group_size"))
-    return lookup(groups, sizes, ["schema_name", "group_name"])
+    return lookup(groups, sizes.hint("merge"), ["schema_name", "group_name"])
 
 
 def _tables(catalog: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def _references(catalog: DataFrame) -> DataFrame:
 def _with_parent(links: DataFrame, tables: DataFrame, *also_on: str) -> DataFrame:
     """Add to each link the columns that `tables` has for its parent."""
     on = {name: F.col(name) for name in ("schema_name", *also_on)}
-    return lookup(links, tables, {**on, "table_name": F.col("parent")}, "inner")
+    return lookup(links, tables.hint("merge"), {**on, "table_name": F.col("parent")}, "inner")
 
 
 def _shortest_paths(references: DataFrame, limit: int | None = None) -> DataFrame | None:
@@ -121,7 +126,7 @@ def _join_size(left: DataFrame, right: DataFrame, on: list[str]) -> int:
 
 
 def _groups_by_paths(paths: DataFrame) -> DataFrame:
-    mutual = paths.join(_reversed(paths), [*_TABLE, "parent"])
+    mutual = paths.join(_reversed(paths).hint("merge"), [*_TABLE, "parent"])
     return mutual.groupBy(*_TABLE).agg(F.min("parent").alias("group_name"))
 
 
@@ -135,7 +140,7 @@ def _groups_by_names(references: DataFrame) -> DataFrame:
     members = [own_parent.select(*_TABLE, F.col("table_name").alias("group_name"))]
     links = references.where("table_name != parent")
     while True:
-        names = _first_names(links)
+        names = _first_names(links).hint("merge")
         ends = _with_parent(lookup(links, names, _TABLE), names.toDF(*_TABLE, "parent_names"))
         settled = F.col("names.reached") == F.col("names.reaching")
         alike, found = stage_measured(ends.where("names = parent_names"), open=F.count_if(~settled))

@@ -6,10 +6,11 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadwright.operators.chains import load_waves, refusal_chains
 from loadwright.operators.table_graph import cascade_pairs, cycle_groups, load_levels
-from tests.support import bag, frame, rows_of
+from tests.support import bag, executed_plan, frame, rows_of
 
 
 def make_graphs() -> dict[str, dict[str, set[str]]]:
@@ -76,6 +77,19 @@ def test_load_levels(catalog):
     assert rows_of(load_levels(catalog)) == bag(*expected)
 
 
+def test_load_levels_broadcast_no_tables(catalog, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write(writer, path)
+        plans.append(executed_plan(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(executed_plan(load_levels(catalog.where("schema_name != 'chain'"))))
+    assert len(plans) >= 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("paths_per_reference", [0, 100])
 def test_cycle_groups_are_the_same_either_way(catalog, paths_per_reference):
     groups = {(s, t): [o for o in distances(s, t) if t in distances(s, o)] for s, t in TABLES}
