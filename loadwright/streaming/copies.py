@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.key_filter import join_likely_rows
 from loadwright.operators.relations import distinct_rows
 from loadwright.operators.rules import NULL_SEQUENCE
 from loadwright.operators.screening import REASONS
@@ -53,5 +54,9 @@ def _unseen(
 
     again = stage(with_keys(earlier, numbers.select(sequence)))
     hot = partial(hottest, numbers, [sequence], "_copies")
-    rows = spread_lookup(increment, again, {sequence: F.col(sequence)}, "left_anti", hot=hot)
-    return rows if is_broadcast(again) else stage_if_large(rows), bool(unnumbered())
+
+    def without_seen(rows: DataFrame) -> DataFrame:
+        rows = spread_lookup(rows, again, {sequence: F.col(sequence)}, "left_anti", hot=hot)
+        return rows if is_broadcast(again) else stage_if_large(rows)
+
+    return join_likely_rows(increment, again, [sequence], without_seen), bool(unnumbered())

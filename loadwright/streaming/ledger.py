@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from loadwright.operators.key_filter import likely_rows
 from loadwright.operators.sizing import with_keys
 from loadwright.sources.target import TargetSchema
 
@@ -32,5 +33,5 @@ class Ledger:
 
     def fold(self, entries: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """The totals of all keys, or of the written `keys`."""
-        wanted = entries if keys is None else with_keys(entries, keys.select(*self.on))
+        wanted = entries if keys is None else with_keys(entries, keys.select(*self.on), likely_rows)
         return wanted.groupBy(*self.on).agg(*(add(c).alias(c) for c, add in self.totals.items()))

@@ -156,6 +156,24 @@ def test_late_patches_leave_the_table_as_if_all_had_come_in_order(
     )
 
 
+def test_an_increment_shuffles_only_the_stored_rows_it_may_change(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    farms = spark.range(20_000).selectExpr("id + 1 t_id", "string(id) code", "'stored' label")
+    target = new_target(spark, tmp_path, farms=farms)
+    inbox = Inbox(spark, tmp_path / "inbox", "n int, code string, label string")
+    later = [(code + 50_000, str(code), "later") for code in range(19_000, 22_000)]
+    earlier = [(code, str(code), "earlier") for code in range(18_000, 21_000)]
+    with shuffled_rows(spark) as shuffled:
+        for patches in ([*later, *later[:100]], [*earlier, *later[:1000]]):
+            inbox.deliver(*patches)
+            upsert_stream(
+                target, "farms", inbox.stream, "code", "n", OPTIONS, binding=NUMBERED
+            ).awaitTermination()
+    labels = {("stored",): 18_000, ("earlier",): 1000, ("later",): 3000}
+    assert rows_of(target.read("farms"), "label") == labels
+    assert max(shuffled) < 5000
+
+
 def test_children_wait_across_restarts_until_their_parent_arrives(spark, tmp_path, target):
     parents = Inbox(spark, tmp_path / "parents", "code string")
     children = Inbox(spark, tmp_path / "children", "n int, code string")
