@@ -101,9 +101,13 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     first = context.dagScheduler().numTotalJobs()
     yield counts
     context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     for job in range(first, context.dagScheduler().numTotalJobs()):
-        stages = spark.sparkContext.statusTracker().getJobInfo(job).stageIds
-        counts += (context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+        stages = tracker.getJobInfo(job).stageIds
+        # A long session forgets its skipped stages first. They have written nothing.
+        known = [stage for stage in stages if tracker.getStageInfo(stage)]
+        assert len(stages) - len(known) <= store.job(job).numSkippedStages()
+        counts += (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
 
 
 def executed_plan(rows: DataFrame) -> str:
