Write partitions without sorting a task's rows first

Symptom: stream_upsert_readings spills, because a task that writes to several folders holds all its rows until the last one has come.
Evidence: On 0.07 GB, 13 of its 46 sorts only order rows by output folder, most of them on top of a join's own sorts. The largest task holds 94 MB, and a task that rewrites the table 67 MB.
Fix: Partitioned writes keep up to 16 files open and pass rows straight into them; a task with more folders sorts the rest. A session's own setting is respected, and any other session is restored after the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1887 -> 1829 s, shuffle 3.47 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 7.68 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 941 -> 193 MB; at 6 GB of input CPU 7175 -> 6666 s, shuffle 21.59 -> 20.15 GB, spill 3.32 -> 0.00 GB, read 54.31 -> 47.76 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 914 -> 604 MB; with hot keys, at 1 GB of input CPU 1848 -> 1923 s, shuffle 3.29 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 7.23 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 806 -> 193 MB.

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task that writes to several folders keeps a file open in each, instead of sorting all its
+    # rows by folder first. If it gets to this many files, it sorts the rows that are left.
+    OPEN_FILES: "16",
     # A load builds many plans, and a stream builds the same ones again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -32,6 +38,8 @@ LOCAL_SETTINGS = {
     ),
 }
 
+_writes_lock, _write_settings, _running_writes = Lock(), ExitStack(), 0
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,3 +67,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Apply the `OPEN_FILES` of `SETTINGS` to a block, unless the session has a value of its own.
+
+    A write that was planned without a sort needs the setting until it ends. Where blocks overlap,
+    as those of two streams do, the last one to end therefore takes it back.
+    """
+    global _running_writes
+    with _writes_lock:
+        if spark.conf.get(OPEN_FILES, None) is None:
+            _write_settings.enter_context(overridden(spark, {OPEN_FILES: SETTINGS[OPEN_FILES]}))
+        _running_writes += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _running_writes -= 1
+            if not _running_writes:
+                _write_settings.close()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.session import unsorted_writes
 from loadwright.sources.filesystem import list_folders
 
 ROUTE = "_route"
@@ -58,7 +60,8 @@ def write_measured(
     """Write rows to a new folder, and compute aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    observed.write.partitionBy(*partition_by).parquet(path)
+    with unsorted_writes(rows.sparkSession) if partition_by else nullcontext():
+        observed.write.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 

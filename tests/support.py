@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -94,9 +94,14 @@ def stop(*_args, **_kwargs):
     raise Stopped
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that ends up with the rows that each stage of the block wrote to a shuffle."""
+    return stage_counts(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def stage_counts(spark: SparkSession, counter: str) -> Iterator[list[int]]:
+    """A list that ends up with one of Spark's counters for each stage of the block."""
     context, counts = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().numTotalJobs()
     yield counts
@@ -107,7 +112,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
         # A long session forgets its skipped stages first. They have written nothing.
         known = [stage for stage in stages if tracker.getStageInfo(stage)]
         assert len(stages) - len(known) <= store.job(job).numSkippedStages()
-        counts += (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+        counts += (getattr(store.lastStageAttempt(stage), counter)() for stage in known)
 
 
 def executed_plan(rows: DataFrame) -> str:
