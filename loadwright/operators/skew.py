Steer the parent gate's lookup by its own tally of parents

Symptom: stream_parents_first reads each increment four times, and removes the copies among its messages twice.
Evidence: On 0.06 GB, the search for busy parents repeats the scan and the 37 MB shuffle of that step in every increment, although the gate has just grouped the same rows by parent. The lookup then shuffles all messages a third time.
Fix: That grouping now also counts each parent's children and keeps the missing parents. Busy parents come from these counts, children are looked up among the known or the missing parents, whichever are fewer, and woken children among the parents that woke them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 898 -> 812 s, shuffle 4.22 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 3464 -> 2590 s, shuffle 25.32 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 16.62 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 669 -> 669 MB; with hot keys, at 1 GB of input CPU 967 -> 774 s, shuffle 4.11 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -73,7 +73,10 @@ def hottest(counts: DataFrame, key: Iterable[Column | str], count: str) -> list[
     return [row[0] for row in crowded.orderBy(F.desc(count)).take(round(1 / _HOT_SHARE))]
 
 
-def mark_members(rows: DataFrame, value: Column, members: DataFrame, flag: str) -> DataFrame:
+def mark_members(
+    rows: DataFrame, value: Column, members: DataFrame, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add `flag`: whether `value` is in `members`, a single column without repeats."""
     marked = members.toDF("_member").withColumn(flag, F.lit(True))
-    return spread_lookup(rows, marked, {"_member": value}).withColumn(flag, F.isnotnull(flag))
+    found = spread_lookup(rows, marked, {"_member": value}, hot=hot)
+    return found.withColumn(flag, F.isnotnull(flag))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadwright.functions.predicates import first_label
 from loadwright.operators.relations import in_types_of, union_all
 from loadwright.operators.sizing import candidates
-from loadwright.operators.skew import mark_members
+from loadwright.operators.skew import hottest, mark_members
 from loadwright.sources.parquet import ROUTE, Part, write_routed
 from loadwright.sources.scratch import free_with_scope
 from loadwright.sources.target import TargetSchema
@@ -82,48 +84,65 @@ class ParentGate:
         asked = increment.select(_PARENT, "_is_child")
         if parents_changed:
             asked = union_all([asked, target.read(backlog).select(_PARENT)])
-        old, new = self._learn_parents(asked)
-        known = old.rows.union(new.rows)
+        old, new, missing = self._learn_parents(asked)
 
         children = increment.where("_is_child").drop("_is_child", _PARENT)
         children = first_deliveries(target, self.options.name, children, sequence)
-        children = self._with_parent(children)
-        if parents_changed or new.count:
-            woken = target.withdraw(backlog, lambda _: known if parents_changed else new.rows)
-            children = children.unionByName(woken)
-        marked = mark_members(children, F.col(_PARENT), known, "_known")
-        released, waiting = self._split(marked, "_known")
+        marked = _mark_known(self._with_parent(children), old, new, missing)
+        if target.folders(backlog) and (parents_changed or new.count):
+            waking = _names(old, new) if parents_changed else _names(new)
+            woken = target.withdraw(backlog, lambda _: waking)
+            marked = marked.unionByName(mark_members(woken, F.col(_PARENT), waking, "_known"))
+        routed = marked.withColumn(ROUTE, F.col("_known").cast("string")).drop("_known")
+        released, waiting = self._split(routed, ["true", "false"])
         free_with_scope(waiting)
         target.attach(self._side_table("released"), released)
         if waiting.count:
             target.append(backlog, waiting.rows)
 
     def _learn_parents(self, asked: DataFrame) -> list[Part]:
-        """Of the parents asked for or named, those known before and those that are new."""
+        """Of the parents asked for or named: those known before, the new and the missing ones.
+
+        Each comes with the number of its `_children` in the increment, copies included.
+        """
         stored = self.target.read(self.parent_table).select(F.col(self.on).alias(_PARENT))
         earlier = (
             candidates(parents, asked, [_PARENT]).withColumn("_earlier", F.lit(True))
             for parents in (stored, self.arrived.toDF(_PARENT))
         )
-        known = (
+        states = {"old": F.bool_or("_earlier"), "new": F.bool_or(~F.col("_is_child"))}
+        tally = (
             union_all([asked.withColumn("_earlier", F.lit(False)), *earlier])
             .groupBy(_PARENT)
             .agg(
-                F.bool_or("_earlier").alias("_was_known"),
+                first_label(states, "missing").alias(ROUTE),
                 F.bool_or(~F.col("_earlier")).alias("_is_asked"),
-                F.bool_or(~F.col("_is_child")).alias("_is_named"),
+                F.count_if("_is_child").alias("_children"),
             )
-            .where("_is_asked AND (_was_known OR _is_named)")
+            .where("_is_asked")
         )
-        old, new = self._split(known.select(_PARENT, "_was_known"), "_was_known")
+        old, new, missing = self._split(tally.drop("_is_asked"), [*states, "missing"])
         free_with_scope(old)
+        free_with_scope(missing)
         self.target.attach(self._side_table("arrived"), new)
-        return [old, new]
+        return [old, new, missing]
 
-    def _split(self, rows: DataFrame, flag: str) -> list[Part]:
-        """Write the rows for which the flag is true, and those for which it is false."""
-        routed = rows.withColumn(ROUTE, F.col(flag).cast("string")).drop(flag)
-        return write_routed(routed, self.target.new_folder(self.options.name), ["true", "false"])
+    def _split(self, rows: DataFrame, routes: Sequence[str]) -> list[Part]:
+        return write_routed(rows, self.target.new_folder(self.options.name), routes)
 
     def _side_table(self, purpose: str) -> str:
         return f"{self.options.name}.{purpose}"
+
+
+def _mark_known(children: DataFrame, old: Part, new: Part, missing: Part) -> DataFrame:
+    """Look the children up among the known parents or the missing ones, whichever are fewer."""
+    tally = union_all(part.rows for part in (old, new, missing))
+    parent, hot = F.col(_PARENT), partial(hottest, tally, [_PARENT], "_children")
+    if old.count + new.count <= missing.count:
+        return mark_members(children, parent, _names(old, new), "_known", hot)
+    marked = mark_members(children, parent, _names(missing), "_missing", hot)
+    return marked.withColumn("_known", parent.isNotNull() & ~F.col("_missing")).drop("_missing")
+
+
+def _names(*parents: Part) -> DataFrame:
+    return union_all(part.rows.select(_PARENT) for part in parents)

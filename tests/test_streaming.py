@@ -27,6 +27,7 @@ from tests.support import (
     reopened,
     rows_of,
     shuffled_rows,
+    stage_counts,
     stop,
     values_of,
 )
@@ -200,6 +201,55 @@ def test_children_wait_across_restarts_until_their_parent_arrives(spark, tmp_pat
     assert run() == ([1, 2, 3, 5, 6], [7])
 
 
+def test_a_gate_reads_its_children_thrice_and_merges_their_copies_once(
+    spark, tmp_path, target, as_if_large
+):
+    parents = Inbox(spark, tmp_path / "parents", "code string")
+    children = Inbox(spark, tmp_path / "children", "n int, code string")
+    parents.deliver(("B",))
+    children.deliver(*((n, "AB"[n % 2]) for n in range(5000)), (-1, "C"))
+    gate = ParentGate(target, "farms", "code", OPTIONS)
+    with stage_counts(spark, "inputRecords") as read, shuffled_rows(spark) as shuffled:
+        gate.start(parents.stream, children.stream, "n").awaitTermination()
+    assert (gate.released.count(), values_of(gate.waiting, "n")) == (5000, [-1])
+    assert (sum(read) // 5000, sum(shuffled) // 5000) == (3, 3)
+
+
+@pytest.mark.parametrize("others", [[], [-2, -3, -4, -5]], ids=["few missing", "most missing"])
+def test_a_gate_treats_odd_children_alike_however_many_parents_are_missing(spark, tmp_path, others):
+    farms = frame(spark, "t_id bigint, number int", (1, 9), (2, 9), (3, None))
+    target = new_target(spark, tmp_path, NUMBERED_FARMS, farms=farms)
+    parents = Inbox(spark, tmp_path / "parents", "number string")
+    children = Inbox(spark, tmp_path / "children", "n int, number string")
+    released = [(1, "9"), (2, "009"), (2, "7")]
+    waiting = [(3, "nine"), (4, ""), (5, "-1"), *((n, str(n)) for n in others)]
+    parents.deliver(("7",), ("7",), (None,), ("nine",))
+    children.deliver(*released, *released, *waiting, *waiting, (6, None), (None, "9"))
+    gate = ParentGate(target, "farms", "number", OPTIONS)
+    gate.start(parents.stream, children.stream, "n").awaitTermination()
+    children.deliver()
+    gate.start(parents.stream, children.stream, "n").awaitTermination()
+    assert (rows_of(gate.released), rows_of(gate.waiting)) == (bag(*released), bag(*waiting))
+    assert rows_of(gate.arrived) == bag((7,))
+    assert rows_of(read_quarantine(target, OPTIONS.name)) == bag((None, "9", "null_sequence"))
+
+
+def test_the_children_of_a_busy_parent_are_released_by_several_tasks(
+    spark, tmp_path, target, configure, as_if_large
+):
+    configure({"spark.sql.adaptive.enabled": False})
+    parents = Inbox(spark, tmp_path / "parents", "code string")
+    children = Inbox(spark, tmp_path / "children", "n int, code string")
+    for first in range(0, 8000, 2000):
+        children.deliver(*((n, "AB"[n % 2]) for n in range(first, first + 2000)))
+    gate = ParentGate(target, "farms", "code", OPTIONS)
+    for code in "AB":
+        parents.deliver((code,))
+        gate.start(parents.stream, children.stream, "n").awaitTermination()
+    per_file = rows_of(gate.released.selectExpr("code", "input_file_name()"))
+    assert per_file.total() == 8000 and max(per_file.values()) < 4000
+
+
 def test_the_report_of_repeated_keys_is_current_after_each_increment(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "inbox", "n int, code string")
 
