@@ -30,6 +30,7 @@ def append_stream(
     binding = replace(binding, sequence=sequence)
 
     def load(increment: DataFrame) -> None:
-        insert(target, table, unseen(target, options.name, increment, sequence), binding=binding)
+        fresh, repeated = unseen(target, options.name, increment, sequence)
+        insert(target, table, fresh, binding=replace(binding, repeated=repeated))
 
     return start_load(target, messages, load, options)

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.predicates import first_label
 from loadwright.operators.key_filter import join_likely_rows
 from loadwright.operators.relations import distinct_rows
 from loadwright.operators.rules import NULL_SEQUENCE
@@ -19,21 +20,26 @@ from loadwright.operators.screening import REASONS
 from loadwright.operators.sizing import is_broadcast, stage_if_large, with_keys
 from loadwright.operators.skew import hottest, spread_lookup
 from loadwright.plans.quarantine import quarantine_rows
-from loadwright.sources.parquet import counted
+from loadwright.sources.parquet import ROUTE, counted, read_parquet, write_routed
 from loadwright.sources.scratch import stage
 from loadwright.sources.target import TargetSchema
 
 
-def unseen(target: TargetSchema, stream: str, increment: DataFrame, sequence: str) -> DataFrame:
-    """Note the `sequence` numbers; give the rows whose number is null or was not noted before."""
-    return _unseen(target, stream, increment, sequence)[0]
+def unseen(
+    target: TargetSchema, stream: str, increment: DataFrame, sequence: str
+) -> tuple[DataFrame, DataFrame]:
+    """Note the `sequence` numbers; give the rows whose number is null or was not noted before.
+
+    With them come the numbers that several rows of the increment hold, for `Binding.repeated`.
+    """
+    return _unseen(target, stream, increment, sequence)[:2]
 
 
 def first_deliveries(
     target: TargetSchema, stream: str, increment: DataFrame, sequence: str
 ) -> DataFrame:
     """The `unseen` rows, each once. Those without a number go to the quarantine of the stream."""
-    rows, any_unnumbered = _unseen(target, stream, increment, sequence)
+    rows, _, any_unnumbered = _unseen(target, stream, increment, sequence)
     if any_unnumbered:
         unnumbered = increment.where(F.isnull(sequence))
         quarantine_rows(target, stream, unnumbered.withColumn(REASONS, F.lit(NULL_SEQUENCE)))
@@ -42,21 +48,28 @@ def first_deliveries(
 
 def _unseen(
     target: TargetSchema, stream: str, increment: DataFrame, sequence: str
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, DataFrame, bool]:
     name = f"{stream}.seen"
     numbers = increment.groupBy(sequence).agg(F.count("*").alias("_copies"))
     target.add_side_table(name, numbers.schema)
     is_first, earlier = not target.folders(name), target.read(name).select(sequence)
     numbers, unnumbered = counted(numbers.withColumn("_null", F.isnull(sequence)), "_null")
-    numbers = target.append(name, numbers).rows
+    route = first_label({"several": F.col("_copies") > 1}, "one")
+    routed = numbers.select(sequence, "_copies", route.alias(ROUTE))
+    one, several = parts = write_routed(routed, target.new_folder(name), ["one", "several"])
+    for part in parts:
+        target.attach(name, part)
+    repeated = several.rows.select(sequence)
     if is_first:
-        return increment, bool(unnumbered())
+        return increment, repeated, bool(unnumbered())
 
+    numbers = read_parquet(target.spark, [part.path for part in parts if part.count], one.schema)
     again = stage(with_keys(earlier, numbers.select(sequence)))
-    hot = partial(hottest, numbers, [sequence], "_copies")
+    hot = partial(hottest, several.rows, [sequence], "_copies")
 
     def without_seen(rows: DataFrame) -> DataFrame:
         rows = spread_lookup(rows, again, {sequence: F.col(sequence)}, "left_anti", hot=hot)
         return rows if is_broadcast(again) else stage_if_large(rows)
 
-    return join_likely_rows(increment, again, [sequence], without_seen), bool(unnumbered())
+    fresh = join_likely_rows(increment, again, [sequence], without_seen)
+    return fresh, repeated, bool(unnumbered())

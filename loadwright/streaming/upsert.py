@@ -10,6 +10,7 @@ columns, since in order it would have been the insert.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,9 @@ def upsert_stream(
     protect = as_names(protect)
 
     def load(increment: DataFrame) -> None:
-        fresh = unseen(target, options.name, increment, sequence)
-        sound = screen_patches(target, table, fresh, on, sequence, protect, binding)
+        fresh, repeated = unseen(target, options.name, increment, sequence)
+        counted = replace(binding, repeated=repeated)
+        sound = screen_patches(target, table, fresh, on, sequence, protect, counted)
         writable = sound.intake.writable(sound.on, protect)
         latest = {_set_by(name): F.max(sequence_if_set(name, SEQUENCE)) for name in writable}
         intake = sound.match(target, **latest)

@@ -34,6 +34,7 @@ from tests.support import (
 
 OPTIONS = StreamOptions("feed", state_partitions=2)
 NUMBERED = Binding(unstored=["n"])
+FARM_BY_NUMBER = Binding(unstored=["n"], parents_by={"farm": "number"})
 
 
 class Inbox:
@@ -125,6 +126,42 @@ def test_parents_named_as_text_are_found_at_any_size(spark, tmp_path, configure,
     assert (gate.released.count(), values_of(gate.waiting, "number")) == (12_002, ["nine"])
 
 
+def test_a_large_increment_has_its_numbers_counted_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    farms = numbered_farms(spark).where("number < 1000")
+    target = new_target(spark, tmp_path, NUMBERED_FARMS, farms=farms)
+    inbox = Inbox(spark, tmp_path / "inbox", "n int, number int")
+    inbox.deliver(*((n, n % 1000) for n in range(20_000)), (5, 5))
+    with stage_counts(spark, "inputRecords") as read, shuffled_rows(spark) as shuffled:
+        query = append_stream(target, "plots", inbox.stream, "n", OPTIONS, binding=FARM_BY_NUMBER)
+        query.awaitTermination()
+    assert values_of(target.read("plots"), "t_id") == list(range(1100, 21_100))
+    assert (sum(read) // 20_000, sum(shuffled) // 20_000) == (6, 2)
+
+
+@pytest.mark.parametrize("namesakes", [[], [(3, 8)]], ids=["sole parents", "a name stored twice"])
+def test_odd_messages_of_large_increments_are_refused(spark, tmp_path, configure, namesakes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    farms = frame(spark, "t_id bigint, number int", (1, 7), (2, 8), *namesakes).coalesce(1)
+    target = new_target(spark, tmp_path, NUMBERED_FARMS, farms=farms)
+    inbox = Inbox(spark, tmp_path / "inbox", "n int, number int")
+    messages = [(1, 7), (1, 7), (2, 8), (3, 7), (3, None), (4, None), (5, 9), (None, 7), (None, 7)]
+    for increment in (messages, [(1, 7), (3, 7), (6, 7)], []):
+        inbox.deliver(*increment)
+        query = append_stream(target, "plots", inbox.stream, "n", OPTIONS, binding=FARM_BY_NUMBER)
+        query.awaitTermination()
+
+    sole, doubled = ([], [(2, 8, "repeated_n")] * 2) if namesakes else ([(2,)], [])
+    assert rows_of(target.read("plots"), "farm") == bag((1,), (1,), (None,), *sole)
+    assert rows_of(read_quarantine(target, "plots")) == bag(
+        (3, 7, "repeated_n"),
+        (3, None, "repeated_n"),
+        (5, 9, "unknown_farm"),
+        (None, 7, "null_sequence"),
+        *doubled,
+    )
+
+
 def test_state_partitions_follow_the_session(spark, configure):
     configure({"spark.sql.shuffle.partitions": 300})
     assert StreamOptions("feed").partition_by(spark, ["code"]).endswith(" 300)")
